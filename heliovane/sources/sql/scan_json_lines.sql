@@ -1,0 +1,3 @@
+SELECT source_stream, file_name,
+       row_number() OVER (PARTITION BY source_stream, file_name ORDER BY h.line_no) AS line_no, line_text
+FROM history_lines h
