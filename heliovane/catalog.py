@@ -12,9 +12,10 @@ from heliovane.plans import queries as batch_queries
 from heliovane.quality import queries as quality_queries
 from heliovane.reports import queries as report_queries
 from heliovane.sources import queries as source_queries
+from heliovane.sources.tables import Source
 from heliovane.streaming import queries as streaming_queries
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 _MODULES = (
     batch_queries,
@@ -29,7 +30,7 @@ _MODULES = (
 
 
 def all_queries() -> dict[str, Query]:
-    """Every function of a session and a snapshot folder that the ``queries`` modules offer."""
+    """Every function of a session and a source of tables that the ``queries`` modules offer."""
     return {
         name: function
         for module in _MODULES

@@ -1,36 +1,36 @@
-"""Each calendar and score expression beside its inputs, for every reading of a snapshot folder."""
+"""Each calendar and score expression beside its inputs, for every reading of a lake or a snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.schemas import READING_KEY
-from heliovane.sources.snapshot import load_gold
+from heliovane.sources.tables import Source, load_gold
 
 
-def epoch_to_text(spark: SparkSession, snapshot: str) -> DataFrame:
+def epoch_to_text(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's time as UTC text."""
-    return load_gold(spark, snapshot).select(*READING_KEY, "timestamp_str")
+    return load_gold(spark, source).select(*READING_KEY, "timestamp_str")
 
 
-def epoch_to_date(spark: SparkSession, snapshot: str) -> DataFrame:
+def epoch_to_date(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's UTC date."""
-    return load_gold(spark, snapshot).select(*READING_KEY, "obs_date")
+    return load_gold(spark, source).select(*READING_KEY, "obs_date")
 
 
-def epoch_to_hour(spark: SparkSession, snapshot: str) -> DataFrame:
+def epoch_to_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's UTC hour."""
-    return load_gold(spark, snapshot).select(*READING_KEY, "obs_hour")
+    return load_gold(spark, source).select(*READING_KEY, "obs_hour")
 
 
-def epoch_to_month(spark: SparkSession, snapshot: str) -> DataFrame:
+def epoch_to_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's UTC month."""
-    return load_gold(spark, snapshot).select(*READING_KEY, "obs_month")
+    return load_gold(spark, source).select(*READING_KEY, "obs_month")
 
 
-def solar_potential(spark: SparkSession, snapshot: str) -> DataFrame:
+def solar_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's solar score and what it is made of."""
-    return load_gold(spark, snapshot).select(*READING_KEY, "obs_hour", "temp", "clouds", "solar_potential")
+    return load_gold(spark, source).select(*READING_KEY, "obs_hour", "temp", "clouds", "solar_potential")
 
 
-def wind_potential(spark: SparkSession, snapshot: str) -> DataFrame:
+def wind_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's wind score and what it is made of."""
-    return load_gold(spark, snapshot).select(*READING_KEY, "wind_speed", "wind_potential")
+    return load_gold(spark, source).select(*READING_KEY, "wind_speed", "wind_potential")

@@ -1,22 +1,28 @@
 """The solar and wind scores: unitless indicators of renewable potential with two decimals."""
 
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In hundredths: more than the binary noise of the formulas, far less than any reported digit.
-_TIE_NUDGE = 1e-9
+# In hundredths: a sum this close to a half could have been pushed across it by binary noise.
+_NEAR_HALF = 0.4999
 
 
-def round_score(value: Column) -> Column:
-    """Round to two decimals, halves away from zero.
+def weighted_score(*terms: tuple[float, Column]) -> Column:
+    """The sum of weights times values, rounded to two decimals with halves away from zero.
 
-    The built-in ``round`` builds a big decimal from the text of every double, which costs more
-    than the scan that feeds it. This form stays in floating-point arithmetic.
+    The built-in ``round`` makes a big decimal from the text of every double, which costs more than
+    the scan that feeds it. Here only the rare sums next to a half are worked out in decimals.
     """
-    scaled = value * 100
-    return F.rint(scaled + F.signum(scaled) * _TIE_NUDGE) / 100 + 0.0
+    scaled = reduce(add, (value * (100.0 * weight) for weight, value in terms))
+    nearest = F.rint(scaled)
+    exact = reduce(add, (value.try_cast("decimal(28,20)") * Decimal(str(weight)) for weight, value in terms))
+    settled_tie = F.when(F.abs(scaled - nearest) > _NEAR_HALF, F.round(exact, 2).cast("double"))
+    return F.coalesce(settled_tie, nearest / 100 + 0.0)
 
 
 @dataclass(frozen=True)
@@ -35,12 +41,12 @@ class Scoring:
 
     def solar(self, hour: Column, temp: Column, clouds: Column) -> Column:
         """Warmth less cloud cover by day, which may be negative; 0 by night or at an unknown hour."""
-        by_day = round_score(temp * self.temp_weight - clouds * self.cloud_weight)
+        by_day = weighted_score((self.temp_weight, temp), (-self.cloud_weight, clouds))
         return F.when(self.is_daylight(hour), by_day).otherwise(0.0)
 
     def wind(self, wind_speed: Column) -> Column:
         """A multiple of the wind speed, at any hour and without a cap."""
-        return round_score(wind_speed * self.wind_weight)
+        return weighted_score((self.wind_weight, wind_speed))
 
 
 STANDARD = Scoring()

@@ -20,56 +20,49 @@ _CENTRE_MARGIN = 1e-15
 class SigmaClipping(Estimator):
     """Narrows the range of kept values to the mean plus and minus some deviations, until it loses nothing.
 
-    Moments are taken about the previous mean, in units of the largest magnitude still allowed.
-    When dropping a far outlier has moved the mean a long way, that pass only moves the centre.
+    Moments are taken about the middle of the range and in units of it, so no value can overflow
+    them. If the kept values turn out to fill only a sliver of the range, that pass just tightens it.
     """
 
     deviations: float = 3.0
-    sums = ("n_values", "n_distinct", "any_value", "offsets", "squares")
+    sums = ("n_values", "offsets", "squares")
+    maxima = ("greatest", "negated_least")
 
     def start(self) -> dict[str, Column]:
-        return {
-            "n_all": F.sum("weight"),
-            "n_kept": F.lit(0),
-            "low": F.min("value"),
-            "high": F.max("value"),
-            "mean": F.sum(F.col("value") * F.col("weight")) / F.sum("weight"),
-            "stddev": F.lit(0),
-        }
+        unknown = dict.fromkeys(("n_kept", "mean", "stddev"), F.lit(0))
+        return {"n_all": F.sum("weight"), "low": F.min("value"), "high": F.max("value")} | unknown
 
     @staticmethod
-    def _unit(state: Arrays) -> np.ndarray:
-        return np.ldexp(0.5, np.frexp(np.maximum(np.abs(state["low"]), np.abs(state["high"])))[1])
+    def _middle_and_unit(state: Arrays) -> tuple[np.ndarray, np.ndarray]:
+        half_range = state["high"] / 2 - state["low"] / 2
+        return state["low"] + half_range, np.where(half_range > 0, half_range, 1)
 
     def terms(self, entries: Arrays, state: Arrays) -> Arrays:
-        kept = (state["low"] <= entries["value"]) & (entries["value"] <= state["high"])
-        weight = entries["weight"] * kept
-        offset = np.where(kept, entries["value"] - state["mean"], 0) / self._unit(state)
+        value, (middle, unit) = entries["value"], self._middle_and_unit(state)
+        kept = (state["low"] <= value) & (value <= state["high"])
+        weight, offset = entries["weight"] * kept, (np.where(kept, value, middle) - middle) / unit
         return {
             "n_values": weight,
-            "n_distinct": kept,
-            "any_value": entries["value"] * kept,
             "offsets": weight * offset,
             "squares": weight * offset**2,
+            "greatest": np.where(kept, value, -np.inf),
+            "negated_least": np.where(kept, -value, -np.inf),
         }
 
     def step(self, state: Arrays, sums: Arrays) -> tuple[Arrays, np.ndarray]:
-        unit, all_alike = self._unit(state), sums["n_distinct"] == 1
+        middle, unit = self._middle_and_unit(state)
+        least, greatest = -sums["negated_least"], sums["greatest"]
         shift = sums["offsets"] / sums["n_values"]
         variance = np.maximum(sums["squares"] / sums["n_values"] - shift**2, 0)
-        mean = np.where(all_alike, sums["any_value"], state["mean"] + shift * unit)
-        stddev = np.where(all_alike, 0, np.sqrt(variance) * unit)
+        mean = np.clip(middle + shift * unit, least, greatest)
+        stddev = np.where(least < greatest, np.sqrt(variance) * unit, 0)
 
-        off_centre = (shift**2 > 100 * variance) & (mean != state["mean"]) & ~all_alike
-        reach = np.where(off_centre, np.inf, self.deviations * stddev * (1 + _SPREAD_MARGIN) + np.abs(mean) * _CENTRE_MARGIN)
-        changes = {
-            "n_kept": np.where(off_centre, state["n_kept"], sums["n_values"]),
-            "low": np.fmax(state["low"], mean - reach),
-            "high": np.fmin(state["high"], mean + reach),
-            "mean": mean,
-            "stddev": stddev,
-        }
-        return changes, all_alike | (sums["n_values"] == state["n_kept"])
+        is_sliver = (least < greatest) & (greatest / 2 - least / 2 < (state["high"] / 2 - state["low"] / 2) / 4)
+        reach = self.deviations * stddev * (1 + _SPREAD_MARGIN) + np.abs(mean) * _CENTRE_MARGIN
+        low = np.where(is_sliver, least, np.maximum(least, mean - reach))
+        high = np.where(is_sliver, greatest, np.minimum(greatest, mean + reach))
+        changes = {"n_kept": sums["n_values"], "low": low, "high": high, "mean": mean, "stddev": stddev}
+        return changes, ~(is_sliver | (least < low) | (high < greatest))
 
 
 def clipped_site_baseline(
@@ -81,7 +74,7 @@ def clipped_site_baseline(
     """Per site and measure, the mean and population deviation of the values that repeated clipping keeps."""
     if deviations < 1:
         raise ValueError("clipping at less than one deviation can remove every value")
-    values = readings.unpivot([SITE], list(measures), "measure", "value").where(F.col("value").isNotNull())
+    values = readings.unpivot([SITE], list(measures), "measure", "value").dropna(subset="value")
     fits = fit_groups(values, [SITE, "measure"], ["value"], SigmaClipping(deviations), shard_entries)
     return fits.select(
         SITE,

@@ -37,25 +37,29 @@ def _resampled_sums(
     def draw(n: int) -> np.ndarray:
         if by_row:
             return pool[random.integers(size, size=(n, size))].sum(axis=1)
-        counts = random.multinomial(size, weights / size, n) if is_whole_group else random.poisson(weights, (n, pool.size))
-        return (counts * pool).sum(axis=1)
+        if is_whole_group:
+            return (random.multinomial(size, weights / size, n) * pool).sum(axis=1)
+        return (random.poisson(weights, (n, pool.size)) * pool).sum(axis=1)
 
     at_once = max(1, _DRAWS_HELD // pool.size)
     return np.concatenate([draw(min(at_once, resamples - done)) for done in range(0, resamples, at_once)])
 
 
+def _resample_batch(batch: pa.RecordBatch, resamples: int) -> pa.RecordBatch:
+    entries, owner = unpack_entries(batch)
+    cuts = np.flatnonzero(np.diff(owner)) + 1
+    histograms = zip(np.split(entries["solar_potential"], cuts), np.split(entries["weight"], cuts))
+    shards, sums = batch.drop_columns("entries"), []
+    for shard, (scores, weights) in zip(shards.to_pylist(), histograms):
+        random = np.random.default_rng(shard["seed"] % 2**64)
+        sums.append(_resampled_sums(scores - shard["mean_solar"], weights, shard["n_shards"] == 1, resamples, random))
+    return shards.append_column("sums", pa.array(sums))
+
+
 def _resample_shards(resamples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch.slice(row, _SHARDS_PER_BATCH) for batch in batches for row in range(0, len(batch), _SHARDS_PER_BATCH))
-    for part in parts:
-        entries, owner = unpack_entries(part)
-        cuts = np.flatnonzero(np.diff(owner)) + 1
-        described = part.drop_columns("entries")
-        shards = zip(described.to_pylist(), np.split(entries["solar_potential"], cuts), np.split(entries["weight"], cuts))
-        sums = []
-        for shard, scores, weights in shards:
-            random = np.random.default_rng(shard["seed"] % 2**64)
-            sums.append(_resampled_sums(scores - shard["mean_solar"], weights, shard["n_shards"] == 1, resamples, random))
-        yield described.append_column("sums", pa.array(sums))
+    for batch in batches:
+        for first in range(0, len(batch), _SHARDS_PER_BATCH):
+            yield _resample_batch(batch.slice(first, _SHARDS_PER_BATCH), resamples)
 
 
 def hourly_solar_bootstrap_band(
@@ -84,7 +88,9 @@ def hourly_solar_bootstrap_band(
 
     in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "sums")))["sums"]
     added = F.aggregate(
-        in_shard_order, F.array_repeat(F.lit(0.0), resamples), lambda total, sums: F.zip_with(total, sums, lambda a, b: a + b)
+        in_shard_order,
+        F.array_repeat(F.lit(0.0), resamples),
+        lambda total, sums: F.zip_with(total, sums, lambda a, b: a + b),
     )
     groups = resampled.groupBy(*keys, *summaries).agg(F.sort_array(added).alias("sums"))
 

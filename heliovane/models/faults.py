@@ -88,7 +88,8 @@ def _stuck_stretches(readings: DataFrame) -> DataFrame:
     """Per site and date, the ``stretches`` of a stuck sensor. Each lasts hours, so a day has only a few."""
     dates = F.sequence(epoch_to_date(F.col("first_dt")), epoch_to_date(F.col("last_dt")))
     by_date = stuck_sensor_runs(readings, STICKING_SENSORS).withColumn("obs_date", F.explode(dates))
-    return by_date.groupBy(*_DAY).agg(F.collect_list(F.struct("measure", "first_dt", "last_dt", "stuck_value")).alias("stretches"))
+    stretch = F.struct("measure", "first_dt", "last_dt", "stuck_value")
+    return by_date.groupBy(*_DAY).agg(F.collect_list(stretch).alias("stretches"))
 
 
 def _is_stuck(name: str) -> Column:

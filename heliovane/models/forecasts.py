@@ -67,7 +67,9 @@ def wind_next_day_forecast(gold: DataFrame, test_from: date) -> DataFrame:
     The model predicts the change from the previous day, so it also serves sites it has never seen.
     """
     days = _site_days(
-        dated(gold).where(is_plausible("wind_speed")), mean_score("wind"), _evening_mean("wind_potential").alias("evening")
+        dated(gold).where(is_plausible("wind_speed")),
+        mean_score("wind"),
+        _evening_mean("wind_potential").alias("evening"),
     )
     today, evening_lead = F.col("mean_wind"), F.col("evening") - F.col("mean_wind")
     features = {

@@ -26,7 +26,7 @@ def impute_missing_clouds(readings: DataFrame, test_from: date) -> DataFrame:
     """
     usable = keyed(readings).where(is_plausible("temp", "humidity"))
     usable = usable.select(SITE, "dt", "temp", "humidity", "clouds", epoch_to_date(F.col("dt")).alias("obs_date"))
-    days = usable.groupBy(SITE, "obs_date").agg(F.avg("humidity").alias("day_humidity"), F.avg("temp").alias("day_temp"))
+    days = usable.groupBy(SITE, "obs_date").agg(*(F.avg(name).alias(f"day_{name}") for name in ("humidity", "temp")))
     row_kind = (
         F.when(F.col("clouds").isNull(), "missing")
         .when(~is_plausible("clouds"), "impossible")

@@ -1,60 +1,61 @@
-"""The models, ready to run on a snapshot folder."""
+"""The models, ready to run on a lake or a snapshot."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.models import baseline, bootstrap, cloud_response, faults, forecasts, imputation, regimes, weibull
-from heliovane.sources.snapshot import load, load_gold, scratch_lake
+from heliovane.sources.restore import scratch_lake
+from heliovane.sources.tables import Source, load, load_gold
 
 TEST_FROM = date(2025, 2, 1)
 
 
-def hourly_solar_bootstrap_band(spark: SparkSession, snapshot: str) -> DataFrame:
+def hourly_solar_bootstrap_band(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly solar profile with a 95% band from 1,000 resamples."""
-    return bootstrap.hourly_solar_bootstrap_band(load_gold(spark, snapshot))
+    return bootstrap.hourly_solar_bootstrap_band(load_gold(spark, source))
 
 
-def wind_weibull_fit(spark: SparkSession, snapshot: str) -> DataFrame:
+def wind_weibull_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The Weibull distribution of each site's wind speed."""
-    return weibull.wind_weibull_fit(load(spark, snapshot, "readings"))
+    return weibull.wind_weibull_fit(load(spark, source, "readings"))
 
 
-def clipped_site_baseline(spark: SparkSession, snapshot: str) -> DataFrame:
+def clipped_site_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's normal temperature and wind after repeated three-sigma clipping."""
-    return baseline.clipped_site_baseline(load(spark, snapshot, "readings"))
+    return baseline.clipped_site_baseline(load(spark, source, "readings"))
 
 
-def cloud_solar_regression(spark: SparkSession, snapshot: str) -> DataFrame:
+def cloud_solar_regression(spark: SparkSession, source: Source) -> DataFrame:
     """The solar score that each site loses per percent of cloud cover."""
-    return cloud_response.cloud_solar_regression(load_gold(spark, snapshot))
+    return cloud_response.cloud_solar_regression(load_gold(spark, source))
 
 
-def negative_solar_probability(spark: SparkSession, snapshot: str) -> DataFrame:
+def negative_solar_probability(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's chance of a negative solar score under clear, half and full cover."""
-    return cloud_response.negative_solar_probability(load_gold(spark, snapshot))
+    return cloud_response.negative_solar_probability(load_gold(spark, source))
 
 
-def wind_next_day_forecast(spark: SparkSession, snapshot: str, test_from: date = TEST_FROM) -> DataFrame:
+def wind_next_day_forecast(spark: SparkSession, source: Source, test_from: date = TEST_FROM) -> DataFrame:
     """Day-ahead forecasts of the mean wind score on held-out dates."""
-    return forecasts.wind_next_day_forecast(load_gold(spark, snapshot), test_from)
+    return forecasts.wind_next_day_forecast(load_gold(spark, source), test_from)
 
 
-def poor_solar_day_warning(spark: SparkSession, snapshot: str, test_from: date = TEST_FROM) -> DataFrame:
+def poor_solar_day_warning(spark: SparkSession, source: Source, test_from: date = TEST_FROM) -> DataFrame:
     """Day-ahead probabilities of a negative mean solar score on held-out dates."""
-    return forecasts.poor_solar_day_warning(load_gold(spark, snapshot), test_from)
+    return forecasts.poor_solar_day_warning(load_gold(spark, source), test_from)
 
 
-def impute_missing_clouds(spark: SparkSession, snapshot: str, test_from: date = TEST_FROM) -> DataFrame:
+def impute_missing_clouds(spark: SparkSession, source: Source, test_from: date = TEST_FROM) -> DataFrame:
     """Estimated cloud cover for readings that lack it and for held-out ones."""
-    return imputation.impute_missing_clouds(load(spark, snapshot, "readings"), test_from)
+    return imputation.impute_missing_clouds(load(spark, source, "readings"), test_from)
 
 
-def weather_regimes(spark: SparkSession, snapshot: str) -> DataFrame:
+def weather_regimes(spark: SparkSession, source: Source) -> DataFrame:
     """Every site-day assigned to one of six typical kinds of weather."""
-    return regimes.publish_regimes(load_gold(spark, snapshot), scratch_lake(spark).analytics("regimes"))
+    return regimes.publish_regimes(load_gold(spark, source), scratch_lake(spark).analytics("regimes"))
 
 
-def sensor_fault_scoring(spark: SparkSession, snapshot: str) -> DataFrame:
+def sensor_fault_scoring(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading scored for how likely it is a sensor fault."""
-    return faults.sensor_fault_scoring(load(spark, snapshot, "readings"), load(spark, snapshot, "sites"))
+    return faults.sensor_fault_scoring(load(spark, source, "readings"), load(spark, source, "sites"))

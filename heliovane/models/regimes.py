@@ -30,7 +30,8 @@ class Regimes:
 
 def _with_scaled_means(days: DataFrame) -> DataFrame:
     """Add the four daily means scaled to mean 0 and variance 1; a constant one becomes 0."""
-    moments = days.agg(*(F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in MEANS)).first()
+    wanted = [F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in MEANS]
+    moments = days.agg(*wanted).first()
     return days.withColumns(
         {
             scaled: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

@@ -37,7 +37,12 @@ class WeibullLikelihood(Estimator):
         near_top = entries["wind_speed"] > state["fastest"] / 2
         log[near_top] = np.log((entries["wind_speed"] / state["fastest"])[near_top])
         power = entries["weight"] * np.exp(state["shape"] * log)
-        return {"logs": entries["weight"] * log, "powers": power, "powers_log": power * log, "powers_log2": power * log**2}
+        return {
+            "logs": entries["weight"] * log,
+            "powers": power,
+            "powers_log": power * log,
+            "powers_log2": power * log**2,
+        }
 
     def step(self, state: Arrays, sums: Arrays) -> tuple[Arrays, np.ndarray]:
         shape = state["shape"]
@@ -49,7 +54,8 @@ class WeibullLikelihood(Estimator):
         too_high = np.where(excess > 0, shape, state["too_high"])
         newton = shape - excess / slope
         inside = (too_low < newton) & (newton < too_high)
-        finished = (state["fittable"] == 0) | (np.minimum(np.abs(newton - shape), too_high - too_low) <= _TOLERANCE * shape)
+        uncertainty = np.minimum(np.abs(newton - shape), too_high - too_low)
+        finished = (state["fittable"] == 0) | (uncertainty <= _TOLERANCE * shape)
         changes = {
             "shape": np.select([finished, inside], [shape, newton], (too_low + too_high) / 2),
             "scale": state["fastest"] * (sums["powers"] / state["n_readings"]) ** (1 / shape),

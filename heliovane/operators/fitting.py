@@ -1,8 +1,8 @@
 """Iterative estimates for very many groups, any of which may be huge.
 
 Rows are first reduced to a histogram per group, cut into shards of bounded size. An estimator
-sees the data only through sums, so it runs unchanged in two ways: a group with one shard iterates
-inside its task, and a group with several iterates as Spark jobs that add up the shards' sums.
+sees the data only through sums and maxima, so it runs unchanged in two ways: a group with one shard
+iterates inside its task, and a group with several iterates as Spark jobs that combine the shards.
 """
 
 from abc import ABC, abstractmethod
@@ -30,7 +30,10 @@ class Estimator(ABC):
     """An iteration over sums, written for many groups at once: each array has one element per group or entry."""
 
     sums: tuple[str, ...]
-    """The names of the arrays that :meth:`terms` returns."""
+    """The arrays of :meth:`terms` that are added up over a group."""
+
+    maxima: tuple[str, ...] = ()
+    """The arrays of :meth:`terms` of which a group's greatest element is taken instead."""
 
     @abstractmethod
     def start(self) -> dict[str, Column]:
@@ -96,7 +99,11 @@ def _updated(batch: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Reco
 
 def _sum_terms(estimator: Estimator, entries: Arrays, owner: np.ndarray, state: Arrays, n_shards: int) -> Arrays:
     terms = estimator.terms(entries, _pick(state, owner))
-    return {name: np.bincount(owner, terms[name], n_shards) for name in estimator.sums}
+    sums = {name: np.bincount(owner, terms[name], n_shards) for name in estimator.sums}
+    for name in estimator.maxima:
+        sums[name] = np.full(n_shards, -np.inf)
+        np.maximum.at(sums[name], owner, terms[name])
+    return sums
 
 
 def _finish_whole_groups(
@@ -132,14 +139,15 @@ def _step_groups(
     estimator: Estimator, state_names: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        changes, finished = estimator.step(_arrays(batch, state_names), _arrays(batch, estimator.sums))
+        sums = _arrays(batch, estimator.sums + estimator.maxima)
+        changes, finished = estimator.step(_arrays(batch, state_names), sums)
         yield _updated(batch, **changes, finished=finished)
 
 
 def _step_across_shards(states: DataFrame, shards: DataFrame, keys: Sequence[str], estimator: Estimator) -> DataFrame:
     """One step for groups whose shards lie in different tasks."""
     state_names = [name for name in states.columns if name not in (*keys, "finished")]
-    with_sums = extend(states.schema, **dict.fromkeys(estimator.sums, DoubleType()))
+    with_sums = extend(states.schema, **dict.fromkeys(estimator.sums + estimator.maxima, DoubleType()))
     stepped = (
         shards.join(states, list(keys))
         .select(*states.columns, "entries")
@@ -148,6 +156,7 @@ def _step_across_shards(states: DataFrame, shards: DataFrame, keys: Sequence[str
         .agg(
             *(F.first(name).alias(name) for name in (*state_names, "finished")),
             *(F.sum(name).alias(name) for name in estimator.sums),
+            *(F.max(name).alias(name) for name in estimator.maxima),
         )
         .mapInArrow(partial(_step_groups, estimator, state_names), with_sums)
     )

@@ -1,12 +1,12 @@
 """From observations to gold rows: calendar, scores, and the selections that reports start from."""
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions.scores import STANDARD, Scoring
-from heliovane.functions.timeparts import calendar_columns, epoch_to_hour, wall_clock_seconds
+from heliovane.functions.timeparts import calendar_columns, wall_clock_seconds
 from heliovane.schemas import OBSERVATION, SITE
 
 # IANA zone names that the JVM's list leaves out, with the zones they stand for.
@@ -20,24 +20,33 @@ _UNLISTED_ZONES = {
 }
 
 
+@cache
+def _calendar_of(seconds: str) -> dict[str, Column]:
+    """Kept, like the scores, because every step of building an expression is a call to the JVM."""
+    return calendar_columns(F.col(seconds))
+
+
+@cache
+def _scores(scoring: Scoring) -> dict[str, Column]:
+    return {
+        "solar_potential": scoring.solar(F.col("obs_hour"), F.col("temp"), F.col("clouds")),
+        "wind_potential": scoring.wind(F.col("wind_speed")),
+    }
+
+
 def with_calendar(observations: DataFrame) -> DataFrame:
     """Add ``timestamp_str``, ``obs_date``, ``obs_hour`` and ``obs_month`` in UTC."""
-    return observations.withColumns(calendar_columns(F.col("dt")))
+    return observations.withColumns(_calendar_of("dt"))
 
 
 def with_hour(observations: DataFrame) -> DataFrame:
     """Add or recompute ``obs_hour``, the only calendar column that the scores need."""
-    return observations.withColumn("obs_hour", epoch_to_hour(F.col("dt")))
+    return observations.withColumn("obs_hour", _calendar_of("dt")["obs_hour"])
 
 
 def with_scores(rows: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
     """Add ``solar_potential`` and ``wind_potential`` to rows that have an ``obs_hour``."""
-    return rows.withColumns(
-        {
-            "solar_potential": scoring.solar(F.col("obs_hour"), F.col("temp"), F.col("clouds")),
-            "wind_potential": scoring.wind(F.col("wind_speed")),
-        }
-    )
+    return rows.withColumns(_scores(scoring))
 
 
 def to_gold(observations: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
@@ -63,7 +72,7 @@ def to_local_gold(observations: DataFrame, sites: DataFrame, scoring: Scoring =
     local = zoned.select(
         *OBSERVATION.names, "time_zone", wall_clock_seconds(F.col("dt"), F.col("clock")).alias("local_dt")
     )
-    return with_scores(local.withColumns(calendar_columns(F.col("local_dt"))).drop("local_dt"), scoring)
+    return with_scores(local.withColumns(_calendar_of("local_dt")).drop("local_dt"), scoring)
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ line yields no partial reading and one unfit field doesn't spoil the others.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("document", marked).withColumn("document", F.when(is_one_object, _field("$[0]")))
 
 
+@cache
 def _field(path: str, kind: str = "variant") -> Column:
     return F.try_variant_get("document", path, kind)
 
@@ -78,11 +80,8 @@ def flatten_fields(documents: DataFrame, layout: Layout = ENVELOPE_LAYOUT) -> Da
     return documents.withColumns({name: _field(path, "string") for name, path in layout.items()})
 
 
-def cast_measures(texts: DataFrame, strict: bool = False) -> DataFrame:
-    """Give the seven flattened fields their declared types, so that all sites agree.
-
-    A value that is no number, or too large, becomes null; with ``strict`` it fails the job.
-    """
+@cache
+def _typed_measures(strict: bool) -> dict[str, Column]:
     typed = {}
     for name in ENVELOPE_LAYOUT:
         text = F.col(name)
@@ -90,7 +89,15 @@ def cast_measures(texts: DataFrame, strict: bool = False) -> DataFrame:
         if strict:
             refusal = F.raise_error(F.concat(F.lit(f"unusable value for {name}: "), text))
             typed[name] = F.when(text.isNotNull(), F.coalesce(typed[name], refusal))
-    return texts.withColumns(typed)
+    return typed
+
+
+def cast_measures(texts: DataFrame, strict: bool = False) -> DataFrame:
+    """Give the seven flattened fields their declared types, so that all sites agree.
+
+    A value that is no number, or too large, becomes null; with ``strict`` it fails the job.
+    """
+    return texts.withColumns(_typed_measures(strict))
 
 
 def with_reading(
@@ -139,6 +146,11 @@ def _message_field(name: str, layout: str) -> Column:
     return flat if layout == "flat" else wrapped
 
 
+@cache
+def _typed_message_fields() -> dict[str, Column]:
+    return {column.name: strict_value(F.col(column.name), column.dataType) for column in OBSERVATION}
+
+
 def decode_messages(messages: DataFrame, layout: str = "flat") -> DataFrame:
     """Add the eight observation columns and ``is_readable`` to rows with a binary ``value``.
 
@@ -151,7 +163,7 @@ def decode_messages(messages: DataFrame, layout: str = "flat") -> DataFrame:
     return (
         documents.withColumn("is_wrapped", _field(PAYLOAD, "struct<dt:variant>").isNotNull())
         .withColumns({name: _message_field(name, layout) for name in OBSERVATION.names})
-        .withColumns({column.name: strict_value(F.col(column.name), column.dataType) for column in OBSERVATION})
+        .withColumns(_typed_message_fields())
         .withColumn("is_readable", F.col("document").isNotNull())
         .drop("payload", "document", "is_wrapped")
     )

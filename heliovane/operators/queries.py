@@ -1,4 +1,4 @@
-"""Single decoding, scoring and cleaning steps, ready to run on a snapshot folder to inspect what each does."""
+"""Single decoding, scoring and cleaning steps, ready to run on a lake or a snapshot to inspect what each does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,58 +7,58 @@ from heliovane.operators import cleaning, gold, normalize
 from heliovane.operators.normalize import CURRENT_LAYOUT, ENVELOPE_LAYOUT
 from heliovane.schemas import SITE
 from heliovane.session import use_all_cores
-from heliovane.sources.snapshot import load, load_gold
+from heliovane.sources.tables import Source, load, load_gold
 
 
-def flatten_envelope(spark: SparkSession, snapshot: str) -> DataFrame:
+def flatten_envelope(spark: SparkSession, source: Source) -> DataFrame:
     """The seven fields of each history line as text, before they are typed."""
-    documents = normalize.parse_lines(use_all_cores(load(spark, snapshot, "history_lines")))
+    documents = normalize.parse_lines(use_all_cores(load(spark, source, "history_lines")))
     return normalize.flatten_fields(documents).select(SITE, "file_name", "line_no", *ENVELOPE_LAYOUT)
 
 
-def cast_measures(spark: SparkSession, snapshot: str) -> DataFrame:
+def cast_measures(spark: SparkSession, source: Source) -> DataFrame:
     """The seven fields of each history line with their declared types."""
-    return normalize.cast_measures(flatten_envelope(spark, snapshot))
+    return normalize.cast_measures(flatten_envelope(spark, source))
 
 
-def flatten_current_layout(spark: SparkSession, snapshot: str) -> DataFrame:
+def flatten_current_layout(spark: SparkSession, source: Source) -> DataFrame:
     """Observations from history that mixes the usual envelope with the 'current' layout."""
-    lines = use_all_cores(load(spark, snapshot, "history_lines"))
+    lines = use_all_cores(load(spark, source, "history_lines"))
     return normalize.refine_lines(lines, [ENVELOPE_LAYOUT, CURRENT_LAYOUT])
 
 
-def decode_payload(spark: SparkSession, snapshot: str) -> DataFrame:
+def decode_payload(spark: SparkSession, source: Source) -> DataFrame:
     """Each message's bytes as text."""
     payload = normalize.payload_text(F.col("value")).alias("payload")
-    return load(spark, snapshot, "topic_messages").select("msg_offset", payload)
+    return load(spark, source, "topic_messages").select("msg_offset", payload)
 
 
-def parse_payload(spark: SparkSession, snapshot: str) -> DataFrame:
+def parse_payload(spark: SparkSession, source: Source) -> DataFrame:
     """Each message read against the flat observation schema, and whether it was readable."""
-    return normalize.decode_messages(use_all_cores(load(spark, snapshot, "topic_messages"))).drop("sent_at", "value")
+    return normalize.decode_messages(use_all_cores(load(spark, source, "topic_messages"))).drop("sent_at", "value")
 
 
-def gold_local_time(spark: SparkSession, snapshot: str) -> DataFrame:
+def gold_local_time(spark: SparkSession, source: Source) -> DataFrame:
     """Readings scored by each site's own clock, so that daylight hours mean daylight everywhere."""
-    return gold.to_local_gold(load(spark, snapshot, "readings"), load(spark, snapshot, "sites"))
+    return gold.to_local_gold(load(spark, source, "readings"), load(spark, source, "sites"))
 
 
-def filter_daylight(spark: SparkSession, snapshot: str) -> DataFrame:
+def filter_daylight(spark: SparkSession, source: Source) -> DataFrame:
     """The gold rows of the daylight hours."""
-    return gold.daylight(load_gold(spark, snapshot))
+    return gold.daylight(load_gold(spark, source))
 
 
-def union_batch_stream(spark: SparkSession, snapshot: str) -> DataFrame:
+def union_batch_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Refined and processed-stream rows stacked by column name."""
-    processed = gold.with_calendar(load(spark, snapshot, "stream_readings").drop("landed_at"))
-    return gold.stack(load(spark, snapshot, "readings"), processed)
+    processed = gold.with_calendar(load(spark, source, "stream_readings").drop("landed_at"))
+    return gold.stack(load(spark, source, "readings"), processed)
 
 
-def drop_incomplete(spark: SparkSession, snapshot: str) -> DataFrame:
+def drop_incomplete(spark: SparkSession, source: Source) -> DataFrame:
     """The readings that have every field the scores need."""
-    return cleaning.drop_incomplete(load(spark, snapshot, "readings"))
+    return cleaning.drop_incomplete(load(spark, source, "readings"))
 
 
-def dedupe_observations(spark: SparkSession, snapshot: str) -> DataFrame:
+def dedupe_observations(spark: SparkSession, source: Source) -> DataFrame:
     """One reading per site and second."""
-    return cleaning.dedupe_observations(load(spark, snapshot, "readings"))
+    return cleaning.dedupe_observations(load(spark, source, "readings"))

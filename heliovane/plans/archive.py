@@ -9,21 +9,21 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.schemas import SITE
 from heliovane.session import task_count
-from heliovane.sources import folders
 from heliovane.sources.lake import Lake
 from heliovane.sources.listing import file_name, list_site_files, site_files_in_inventory
-from heliovane.sources.object_store import ObjectStore
+from heliovane.sources.object_store import ObjectStore, map_with_store
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.scratch import materialize
 
 STAMP_FORMAT = "%Y%m%dT%H%M%SZ"
 
+_MANIFEST = f"{SITE} string, object_key string, history_key string, size_bytes long, sha256 string"
+
 log = logging.getLogger(__name__)
 
 
@@ -58,26 +58,18 @@ def landing_files(sites: DataFrame, lake: Lake, inventory: DataFrame | None = No
     return site_files_in_inventory(inventory, sites, lake.landing_prefix)
 
 
+def _copy_files(store: ObjectStore, orders: Iterator[tuple]) -> Iterator[tuple]:
+    for site, source_key, target_key in orders:
+        store.copy(source_key, target_key)
+        yield site, source_key, target_key, *store.measure(target_key)
+
+
 def _copy_to_history(chosen: DataFrame, lake: Lake, run_time: datetime, manifest: str) -> DataFrame:
     """Copy the chosen files and record the size and checksum of each copy as read back."""
-    spark = chosen.sparkSession
-    root = folders.qualified(spark, lake.root)
-
-    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = ObjectStore(root)
-        for batch in batches:
-            targets = batch["history_key"].to_pylist()
-            for source, target in zip(batch["object_key"].to_pylist(), targets):
-                store.copy(source, target)
-            sizes, digests = zip(*map(store.measure, targets))
-            yield batch.append_column("size_bytes", pa.array(sizes)).append_column("sha256", pa.array(digests))
-
     target_key = history_key(F.col(SITE), F.col("object_key"), run_time, lake.history_prefix)
     orders = chosen.select(SITE, "object_key", target_key.alias("history_key"))
-    copies = orders.repartition(task_count(spark), "object_key").mapInArrow(
-        copy_files, f"{SITE} string, object_key string, history_key string, size_bytes long, sha256 string"
-    )
-    return replace_table(copies, manifest)
+    spread = orders.repartition(task_count(chosen.sparkSession), "object_key")
+    return replace_table(map_with_store(spread, lake.root, _copy_files, _MANIFEST), manifest)
 
 
 def archive_latest(sites: DataFrame, lake: Lake, run_time: datetime, inventory: DataFrame | None = None) -> ArchiveRun:

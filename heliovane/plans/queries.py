@@ -1,4 +1,4 @@
-"""The batch jobs, rehearsed on a snapshot folder. Each run gets a scratch lake of its own."""
+"""The batch jobs, rehearsed on a lake or a snapshot. Each run gets a scratch lake of its own."""
 
 from datetime import datetime, timezone
 
@@ -8,77 +8,76 @@ from pyspark.sql import functions as F
 from heliovane.plans import archive, gold, refine, unified
 from heliovane.plans.business_report import write_business_report
 from heliovane.plans.lake_runs import run_daily_batch, run_whole_lake
-from heliovane.schemas import SITE
+from heliovane.schemas import GOLD, SITE
 from heliovane.session import use_all_cores
 from heliovane.sources.parquet import replace_table
-from heliovane.sources.snapshot import (
+from heliovane.sources.restore import (
     lake_with_history,
-    load,
     restore_gold_csv,
     restore_history,
     restore_landing,
     restore_processed_stream,
     scratch_lake,
-    table_path,
 )
+from heliovane.sources.tables import Source, load, table_path
 from heliovane.streaming.topic import follow_mirror
 
 RUN_TIME = datetime(2025, 3, 15, 6, tzinfo=timezone.utc)
 BUSIEST_SITE = "weather_altobrisal"
 
 
-def _listing(spark: SparkSession, snapshot: str) -> DataFrame:
+def _listing(spark: SparkSession, source: Source) -> DataFrame:
     lake = scratch_lake(spark)
-    inventory = restore_landing(load(spark, snapshot, "landing_objects"), lake)
-    return archive.landing_files(load(spark, snapshot, "sites"), lake, inventory)
+    inventory = restore_landing(load(spark, source, "landing_objects"), lake)
+    return archive.landing_files(load(spark, source, "sites"), lake, inventory)
 
 
-def list_landing_files(spark: SparkSession, snapshot: str) -> DataFrame:
+def list_landing_files(spark: SparkSession, source: Source) -> DataFrame:
     """The landing files of every configured site, with their times and sizes."""
     modified = F.unix_seconds("last_modified").alias("modified_epoch")
-    return _listing(spark, snapshot).select(SITE, "object_key", modified, "size_bytes")
+    return _listing(spark, source).select(SITE, "object_key", modified, "size_bytes")
 
 
-def latest_file(spark: SparkSession, snapshot: str) -> DataFrame:
+def latest_file(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's newest landing file."""
-    return archive.newest_files(_listing(spark, snapshot), SITE)
+    return archive.newest_files(_listing(spark, source), SITE)
 
 
-def archive_name(spark: SparkSession, snapshot: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def archive_name(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """The name under which a run would archive each landing file."""
     key = archive.history_key(F.col(SITE), F.col("object_key"), run_time)
-    return _listing(spark, snapshot).select(SITE, "object_key", key.alias("history_key"))
+    return _listing(spark, source).select(SITE, "object_key", key.alias("history_key"))
 
 
-def job_archive_latest(spark: SparkSession, snapshot: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def job_archive_latest(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Archive each site's newest landing file; returns the manifest."""
     lake = scratch_lake(spark)
-    inventory = restore_landing(load(spark, snapshot, "landing_objects"), lake)
-    return archive.archive_latest(load(spark, snapshot, "sites"), lake, run_time, inventory).copies
+    inventory = restore_landing(load(spark, source, "landing_objects"), lake)
+    return archive.archive_latest(load(spark, source, "sites"), lake, run_time, inventory).copies
 
 
-def archive_catch_up(spark: SparkSession, snapshot: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def archive_catch_up(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Archive every landing file that history lacks; returns the manifest."""
-    lake = lake_with_history(spark, snapshot)
-    inventory = restore_landing(load(spark, snapshot, "landing_objects"), lake)
-    return archive.archive_missing(load(spark, snapshot, "sites"), lake, run_time, inventory)
+    lake = lake_with_history(spark, source)
+    inventory = restore_landing(load(spark, source, "landing_objects"), lake)
+    return archive.archive_missing(load(spark, source, "sites"), lake, run_time, inventory)
 
 
-def job_refine(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_refine(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the refined table from gzipped JSON history."""
-    lake = lake_with_history(spark, snapshot)
+    lake = lake_with_history(spark, source)
     return refine.rebuild_refined(spark, lake.history, lake.refined)
 
 
-def refine_validated(spark: SparkSession, snapshot: str) -> DataFrame:
+def refine_validated(spark: SparkSession, source: Source) -> DataFrame:
     """Refine with a quarantine, keeping the newest archived version of each reading."""
-    lake, lines = scratch_lake(spark), use_all_cores(load(spark, snapshot, "history_lines"))
+    lake, lines = scratch_lake(spark), use_all_cores(load(spark, source, "history_lines"))
     return refine.refine_validated(lines, lake.refined, lake.path("quarantine/weather")).clean
 
 
-def refine_new_files(spark: SparkSession, snapshot: str, runs: int = 2) -> DataFrame:
+def refine_new_files(spark: SparkSession, source: Source, runs: int = 2) -> DataFrame:
     """Keep refined current while all history files arrive, in no particular order, over several runs."""
-    lake, lines = scratch_lake(spark), load(spark, snapshot, "history_lines")
+    lake, lines = scratch_lake(spark), load(spark, source, "history_lines")
     arrives_in = F.pmod(F.xxhash64(SITE, "file_name"), F.lit(runs))
     for run in range(runs):
         restore_history(lines.where(arrives_in == run), lake)
@@ -86,59 +85,60 @@ def refine_new_files(spark: SparkSession, snapshot: str, runs: int = 2) -> DataF
     return refined
 
 
-def job_gold(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_gold(spark: SparkSession, source: Source) -> DataFrame:
     """Score the refined table and publish it as Parquet by site and as CSV."""
     lake = scratch_lake(spark)
-    return gold.publish_gold(spark, table_path(snapshot, "readings"), lake.gold, lake.gold_csv)
+    return gold.publish_gold(spark, table_path(source, "readings"), lake.gold, lake.gold_csv)
 
 
-def filter_site(spark: SparkSession, snapshot: str, site: str = BUSIEST_SITE) -> DataFrame:
+def filter_site(spark: SparkSession, source: Source, site: str = BUSIEST_SITE) -> DataFrame:
     """Publish gold for all sites, then read one site's folder."""
     lake = scratch_lake(spark)
-    gold.publish_gold(spark, table_path(snapshot, "readings"), lake.gold)
+    gold.publish_gold(spark, table_path(source, "readings"), lake.gold)
     return gold.read_site(spark, lake.gold, site)
 
 
-def gold_backfill(spark: SparkSession, snapshot: str) -> DataFrame:
+def gold_backfill(spark: SparkSession, source: Source) -> DataFrame:
     """Fill gold's holes from the stream; returns the days that gained rows."""
     lake = scratch_lake(spark)
-    gold.publish_gold(spark, table_path(snapshot, "readings"), lake.gold)
-    return gold.backfill_gold(load(spark, snapshot, "stream_readings"), lake.gold)
+    gold.publish_gold(spark, table_path(source, "readings"), lake.gold)
+    return gold.backfill_gold(load(spark, source, "stream_readings"), lake.gold)
 
 
-def job_daily_batch(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_daily_batch(spark: SparkSession, source: Source) -> DataFrame:
     """The daily run from history files through refined to gold."""
-    return run_daily_batch(spark, lake_with_history(spark, snapshot))
+    return run_daily_batch(spark, lake_with_history(spark, source))
 
 
-def job_unified_gold(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_unified_gold(spark: SparkSession, source: Source) -> DataFrame:
     """Score batch and streamed readings together as unified gold."""
     lake = scratch_lake(spark)
-    restore_processed_stream(load(spark, snapshot, "stream_readings"), lake)
-    return unified.publish_unified(spark, table_path(snapshot, "readings"), lake.processed_stream, lake.unified_gold)
+    restore_processed_stream(load(spark, source, "stream_readings"), lake)
+    refined = table_path(source, "readings")
+    return unified.publish_unified(spark, refined, lake.processed_stream, lake.unified_gold).to(GOLD)
 
 
-def job_unified_gold_no_stream(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_unified_gold_no_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Publish unified gold before the stream table exists."""
     lake = scratch_lake(spark)
-    return unified.publish_unified(spark, table_path(snapshot, "readings"), lake.processed_stream, lake.unified_gold)
+    return unified.publish_unified(spark, table_path(source, "readings"), lake.processed_stream, lake.unified_gold)
 
 
-def unified_gold_deduped(spark: SparkSession, snapshot: str) -> DataFrame:
+def unified_gold_deduped(spark: SparkSession, source: Source) -> DataFrame:
     """Publish unified gold in which each reading counts once."""
-    refined, streamed = table_path(snapshot, "readings"), table_path(snapshot, "stream_readings")
+    refined, streamed = table_path(source, "readings"), table_path(source, "stream_readings")
     return unified.publish_unified_deduped(spark, refined, streamed, scratch_lake(spark).unified_gold)
 
 
-def job_business_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_business_report(spark: SparkSession, source: Source) -> DataFrame:
     """Answer the business questions from a tree of gold CSV exports."""
     lake = scratch_lake(spark)
-    restore_gold_csv(load(spark, snapshot, "readings"), lake)
+    restore_gold_csv(load(spark, source, "readings"), lake)
     return write_business_report(spark, lake.gold_csv, lake.analytics("business_report"))
 
 
-def job_lake_end_to_end(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_lake_end_to_end(spark: SparkSession, source: Source) -> DataFrame:
     """Run the whole lake, from history files and topic messages to unified gold."""
-    lake = lake_with_history(spark, snapshot)
-    replace_table(use_all_cores(load(spark, snapshot, "topic_messages")), lake.topic_mirror)
-    return run_whole_lake(follow_mirror(spark, lake.topic_mirror), lake)
+    lake = lake_with_history(spark, source)
+    replace_table(use_all_cores(load(spark, source, "topic_messages")), lake.topic_mirror)
+    return run_whole_lake(follow_mirror(spark, lake.topic_mirror), lake).to(GOLD)

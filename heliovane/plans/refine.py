@@ -55,10 +55,12 @@ def _rejection_reason() -> Column:
     return F.when(F.col("document").isNull(), "invalid_json").when(missing != "", F.concat(F.lit("missing:"), missing))
 
 
-def refine_validated(lines: DataFrame, clean_path: str, quarantine_path: str) -> Validation:
+def refine_validated(
+    lines: DataFrame, clean_path: str, quarantine_path: str, layouts: Sequence[Layout] = (ENVELOPE_LAYOUT,)
+) -> Validation:
     """Quarantine the numbered history lines that cannot be scored; keep each reading's newest archived version."""
     reason, origin = F.col("reason"), ["file_name", "line_no"]
-    judged = with_reading(parse_lines(lines)).withColumn("reason", _rejection_reason())
+    judged = with_reading(parse_lines(lines), layouts).withColumn("reason", _rejection_reason())
     rejected_text = F.when(reason.isNotNull(), F.col("line_text")).alias("line_text")
     judged = materialize(judged.select(*OBSERVATION.names, *origin, rejected_text, reason), "judged-lines")
 

@@ -1,4 +1,4 @@
-"""The audits, ready to run on a snapshot folder."""
+"""The audits, ready to run on a lake or a snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,61 +6,62 @@ from heliovane.operators.gold import stack
 from heliovane.quality import coverage, feed, raw_files, readings, timeline
 from heliovane.session import use_all_cores
 from heliovane.sources.parquet import replace_table
-from heliovane.sources.snapshot import load, scratch_lake
+from heliovane.sources.restore import scratch_lake
+from heliovane.sources.tables import Source, load
 
 
-def landing_file_audit(spark: SparkSession, snapshot: str) -> DataFrame:
+def landing_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each landing file unpacks and holds JSON lines."""
-    return raw_files.landing_file_audit(use_all_cores(load(spark, snapshot, "landing_objects")))
+    return raw_files.landing_file_audit(use_all_cores(load(spark, source, "landing_objects")))
 
 
-def history_repeat_copies(spark: SparkSession, snapshot: str) -> DataFrame:
+def history_repeat_copies(spark: SparkSession, source: Source) -> DataFrame:
     """History files that only repeat an earlier file of their site."""
-    return raw_files.history_repeat_copies(load(spark, snapshot, "history_lines"))
+    return raw_files.history_repeat_copies(load(spark, source, "history_lines"))
 
 
-def history_schema_census(spark: SparkSession, snapshot: str) -> DataFrame:
+def history_schema_census(spark: SparkSession, source: Source) -> DataFrame:
     """Every field and JSON type in each site's raw history."""
-    return raw_files.history_schema_census(use_all_cores(load(spark, snapshot, "history_lines")))
+    return raw_files.history_schema_census(use_all_cores(load(spark, source, "history_lines")))
 
 
-def reading_quality_profile(spark: SparkSession, snapshot: str) -> DataFrame:
+def reading_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Missing values, impossible values and repeats per site."""
-    return readings.reading_quality_profile(load(spark, snapshot, "readings"))
+    return readings.reading_quality_profile(load(spark, source, "readings"))
 
 
-def batch_stream_reconcile(spark: SparkSession, snapshot: str) -> DataFrame:
+def batch_stream_reconcile(spark: SparkSession, source: Source) -> DataFrame:
     """Whether batch and stream delivered the same readings, per site and day."""
-    return readings.batch_stream_reconcile(load(spark, snapshot, "readings"), load(spark, snapshot, "stream_readings"))
+    return readings.batch_stream_reconcile(load(spark, source, "readings"), load(spark, source, "stream_readings"))
 
 
-def reading_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
+def reading_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Outages of more than six hours."""
-    return timeline.reading_gaps(load(spark, snapshot, "readings"))
+    return timeline.reading_gaps(load(spark, source, "readings"))
 
 
-def stuck_sensor_runs(spark: SparkSession, snapshot: str) -> DataFrame:
+def stuck_sensor_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches in which a thermometer or anemometer repeated one value."""
-    return timeline.stuck_sensor_runs(load(spark, snapshot, "readings"))
+    return timeline.stuck_sensor_runs(load(spark, source, "readings"))
 
 
-def hourly_resample(spark: SparkSession, snapshot: str) -> DataFrame:
+def hourly_resample(spark: SparkSession, source: Source) -> DataFrame:
     """A regular hourly series per site, with gaps of up to six hours bridged."""
-    return timeline.hourly_resample(load(spark, snapshot, "readings"))
+    return timeline.hourly_resample(load(spark, source, "readings"))
 
 
-def site_freshness(spark: SparkSession, snapshot: str) -> DataFrame:
+def site_freshness(spark: SparkSession, source: Source) -> DataFrame:
     """How current each site's data is, silent and unconfigured sites included."""
-    return feed.site_freshness(*(load(spark, snapshot, name) for name in ("sites", "readings", "stream_readings")))
+    return feed.site_freshness(*(load(spark, source, name) for name in ("sites", "readings", "stream_readings")))
 
 
-def stream_delay_report(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_delay_report(spark: SparkSession, source: Source) -> DataFrame:
     """How late and how far out of order each site's readings land."""
-    return feed.stream_delay_report(load(spark, snapshot, "stream_readings"))
+    return feed.stream_delay_report(load(spark, source, "stream_readings"))
 
 
-def approx_distinct_readings(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_distinct_readings(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct readings and sites per day, month and overall, from stored daily sketches."""
-    everything = stack(load(spark, snapshot, "readings"), load(spark, snapshot, "stream_readings"))
+    everything = stack(load(spark, source, "readings"), load(spark, source, "stream_readings"))
     stored = replace_table(coverage.daily_summaries(everything), scratch_lake(spark).analytics("daily_sketches"))
     return coverage.distinct_counts(stored)

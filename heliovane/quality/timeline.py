@@ -24,8 +24,9 @@ def reading_gaps(readings: DataFrame, max_pause: int = 6 * HOUR) -> DataFrame:
         .groupBy(SITE, floor_to(F.col("dt"), max_pause + 1).alias("slot"))
         .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("gap_start"))
     )
+    timeline = Window.partitionBy(SITE).orderBy("slot")
     return (
-        slots.select(SITE, "gap_start", F.lead("first_dt").over(Window.partitionBy(SITE).orderBy("slot")).alias("gap_end"))
+        slots.select(SITE, "gap_start", F.lead("first_dt").over(timeline).alias("gap_end"))
         .withColumn("gap_seconds", F.col("gap_end") - F.col("gap_start"))
         .where(F.col("gap_seconds") > max_pause)
     )
@@ -38,7 +39,8 @@ def stuck_sensor_runs(
     min_seconds: int = 6 * HOUR,
 ) -> DataFrame:
     """Stretches in which a sensor kept reporting one value. Nulls and pauses don't end a stretch."""
-    seconds = drop_incomplete(readings, ["dt"]).groupBy(*READING_KEY).agg(*(F.max(name).alias(name) for name in measures))
+    greatest = [F.max(name).alias(name) for name in measures]
+    seconds = drop_incomplete(readings, ["dt"]).groupBy(*READING_KEY).agg(*greatest)
     points = seconds.unpivot(list(READING_KEY), list(measures), "measure", "stuck_value").dropna(subset="stuck_value")
     runs = equal_value_runs(points, [SITE, "measure"], "stuck_value", min_points, min_seconds)
     return runs.select(SITE, "measure", "first_dt", "last_dt", "n_points", "stuck_value")

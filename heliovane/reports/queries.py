@@ -1,159 +1,159 @@
-"""The reports, ready to run on a snapshot folder."""
+"""The reports, ready to run on a lake or a snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.operators.gold import stack, to_gold
 from heliovane.reports import business, daily, distributions, periods, regions, solar, wind
 from heliovane.session import use_all_cores
-from heliovane.sources.snapshot import load, load_gold
+from heliovane.sources.tables import Source, load, load_gold
 
 
-def hourly_solar_profile(spark: SparkSession, snapshot: str) -> DataFrame:
+def hourly_solar_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The mean solar score of each site and daylight hour."""
-    return solar.hourly_solar_profile(load_gold(spark, snapshot))
+    return solar.hourly_solar_profile(load_gold(spark, source))
 
 
-def hourly_solar_band(spark: SparkSession, snapshot: str) -> DataFrame:
+def hourly_solar_band(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly solar profile with a 95% confidence band."""
-    return solar.hourly_solar_band(load_gold(spark, snapshot))
+    return solar.hourly_solar_band(load_gold(spark, source))
 
 
-def monthly_solar_profile(spark: SparkSession, snapshot: str) -> DataFrame:
+def monthly_solar_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The mean daylight solar score of each site and month."""
-    return solar.monthly_solar_profile(load_gold(spark, snapshot))
+    return solar.monthly_solar_profile(load_gold(spark, source))
 
 
-def cloud_solar_points(spark: SparkSession, snapshot: str) -> DataFrame:
+def cloud_solar_points(spark: SparkSession, source: Source) -> DataFrame:
     """Every daylight pair of cloud cover and solar score."""
-    return solar.cloud_solar_points(load_gold(spark, snapshot))
+    return solar.cloud_solar_points(load_gold(spark, source))
 
 
-def cloud_solar_sample(spark: SparkSession, snapshot: str) -> DataFrame:
+def cloud_solar_sample(spark: SparkSession, source: Source) -> DataFrame:
     """A fair, repeatable sample of 500 cloud and solar points per site."""
-    return solar.cloud_solar_sample(load_gold(spark, snapshot))
+    return solar.cloud_solar_sample(load_gold(spark, source))
 
 
-def cloud_impact(spark: SparkSession, snapshot: str) -> DataFrame:
+def cloud_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The mean daylight solar score of each site by tenth of cloud cover."""
-    return solar.cloud_impact(load_gold(spark, snapshot))
+    return solar.cloud_impact(load_gold(spark, source))
 
 
-def potential_by_sky_condition(spark: SparkSession, snapshot: str) -> DataFrame:
+def potential_by_sky_condition(spark: SparkSession, source: Source) -> DataFrame:
     """Mean daylight scores under each sky condition that raw history records."""
-    return solar.potential_by_sky_condition(use_all_cores(load(spark, snapshot, "history_lines")))
+    return solar.potential_by_sky_condition(use_all_cores(load(spark, source, "history_lines")))
 
 
-def daily_potential(spark: SparkSession, snapshot: str) -> DataFrame:
+def daily_potential(spark: SparkSession, source: Source) -> DataFrame:
     """The mean solar and wind score of each site and day."""
-    return daily.daily_potential(load_gold(spark, snapshot))
+    return daily.daily_potential(load_gold(spark, source))
 
 
-def daily_wind_mean(spark: SparkSession, snapshot: str) -> DataFrame:
+def daily_wind_mean(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's wind score, day by day."""
-    return daily.daily_wind_mean(load_gold(spark, snapshot))
+    return daily.daily_wind_mean(load_gold(spark, source))
 
 
-def top_solar_days(spark: SparkSession, snapshot: str) -> DataFrame:
+def top_solar_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's three best days for sun."""
-    return daily.top_solar_days(daily_potential(spark, snapshot))
+    return daily.top_solar_days(daily_potential(spark, source))
 
 
-def worst_wind_day(spark: SparkSession, snapshot: str) -> DataFrame:
+def worst_wind_day(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's worst day for wind."""
-    return daily.worst_wind_day(daily_potential(spark, snapshot))
+    return daily.worst_wind_day(daily_potential(spark, source))
 
 
-def extreme_days(spark: SparkSession, snapshot: str) -> DataFrame:
+def extreme_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's three best and three worst days for both scores."""
-    return daily.extreme_days(daily_potential(spark, snapshot))
+    return daily.extreme_days(daily_potential(spark, source))
 
 
-def rolling_potential(spark: SparkSession, snapshot: str) -> DataFrame:
+def rolling_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Daily scores smoothed over 7 and 30 days."""
-    return daily.rolling_potential(daily_potential(spark, snapshot))
+    return daily.rolling_potential(daily_potential(spark, source))
 
 
-def low_potential_spells(spark: SparkSession, snapshot: str) -> DataFrame:
+def low_potential_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Runs of three or more days with both poor sun and poor wind."""
-    return daily.low_potential_spells(daily_potential(spark, snapshot))
+    return daily.low_potential_spells(daily_potential(spark, source))
 
 
-def solar_wind_complementarity(spark: SparkSession, snapshot: str) -> DataFrame:
+def solar_wind_complementarity(spark: SparkSession, source: Source) -> DataFrame:
     """How far wind makes up for poor sun at each site."""
-    return daily.solar_wind_complementarity(daily_potential(spark, snapshot))
+    return daily.solar_wind_complementarity(daily_potential(spark, source))
 
 
-def potential_drop_conditions(spark: SparkSession, snapshot: str) -> DataFrame:
+def potential_drop_conditions(spark: SparkSession, source: Source) -> DataFrame:
     """The weather of each site's poorest tenth of days against its other days."""
-    return daily.potential_drop_conditions(load_gold(spark, snapshot))
+    return daily.potential_drop_conditions(load_gold(spark, source))
 
 
-def wind_seasonality(spark: SparkSession, snapshot: str) -> DataFrame:
+def wind_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's wind score by month and hour."""
-    return wind.wind_seasonality(load_gold(spark, snapshot))
+    return wind.wind_seasonality(load_gold(spark, source))
 
 
-def wind_duration_curve(spark: SparkSession, snapshot: str) -> DataFrame:
+def wind_duration_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each site's readings that reach each level of wind score."""
-    return wind.wind_duration_curve(load_gold(spark, snapshot))
+    return wind.wind_duration_curve(load_gold(spark, source))
 
 
-def wind_ramps(spark: SparkSession, snapshot: str) -> DataFrame:
+def wind_ramps(spark: SparkSession, source: Source) -> DataFrame:
     """Changes of 20 points or more between readings at most three hours apart."""
-    return wind.wind_ramps(load_gold(spark, snapshot))
+    return wind.wind_ramps(load_gold(spark, source))
 
 
-def time_weighted_daily_wind(spark: SparkSession, snapshot: str) -> DataFrame:
+def time_weighted_daily_wind(spark: SparkSession, source: Source) -> DataFrame:
     """Daily wind scores that uneven sampling and repeats don't bias."""
-    return wind.time_weighted_daily_wind(load_gold(spark, snapshot))
+    return wind.time_weighted_daily_wind(load_gold(spark, source))
 
 
-def potential_rollup(spark: SparkSession, snapshot: str) -> DataFrame:
+def potential_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Both scores by month, year and all time, per site and overall."""
-    return periods.potential_rollup(load_gold(spark, snapshot))
+    return periods.potential_rollup(load_gold(spark, source))
 
 
-def year_over_year_change(spark: SparkSession, snapshot: str) -> DataFrame:
+def year_over_year_change(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly scores against the same month a year earlier."""
-    return periods.year_over_year_change(load_gold(spark, snapshot))
+    return periods.year_over_year_change(load_gold(spark, source))
 
 
-def monthly_site_ranking(spark: SparkSession, snapshot: str) -> DataFrame:
+def monthly_site_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """All sites ranked against each other, per month and score."""
-    return periods.monthly_site_ranking(load_gold(spark, snapshot))
+    return periods.monthly_site_ranking(load_gold(spark, source))
 
 
-def approx_score_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The 10th, 50th, 90th and 99th percentiles of each site's scores."""
-    return distributions.approx_score_quantiles(load_gold(spark, snapshot))
+    return distributions.approx_score_quantiles(load_gold(spark, source))
 
 
-def weather_score_correlation(spark: SparkSession, snapshot: str) -> DataFrame:
+def weather_score_correlation(spark: SparkSession, source: Source) -> DataFrame:
     """How strongly each weather measure moves with each score."""
-    return distributions.weather_score_correlation(load_gold(spark, snapshot))
+    return distributions.weather_score_correlation(load_gold(spark, source))
 
 
-def grid_potential_map(spark: SparkSession, snapshot: str) -> DataFrame:
+def grid_potential_map(spark: SparkSession, source: Source) -> DataFrame:
     """Both scores on a one-degree grid, from batch and streamed readings."""
-    everything = stack(load(spark, snapshot, "readings"), load(spark, snapshot, "stream_readings"))
+    everything = stack(load(spark, source, "readings"), load(spark, source, "stream_readings"))
     return regions.grid_potential_map(to_gold(everything))
 
 
-def nearest_site_wind_check(spark: SparkSession, snapshot: str) -> DataFrame:
+def nearest_site_wind_check(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's daily wind against its nearest neighbour's."""
-    return regions.nearest_site_wind_check(load_gold(spark, snapshot), load(spark, snapshot, "sites"))
+    return regions.nearest_site_wind_check(load_gold(spark, source), load(spark, source, "sites"))
 
 
-def regional_calm_events(spark: SparkSession, snapshot: str) -> DataFrame:
+def regional_calm_events(spark: SparkSession, source: Source) -> DataFrame:
     """Calms that spread over neighbouring sites and consecutive days."""
-    return regions.regional_calm_events(load_gold(spark, snapshot), load(spark, snapshot, "sites"))
+    return regions.regional_calm_events(load_gold(spark, source), load(spark, source, "sites"))
 
 
-def table_shape(spark: SparkSession, snapshot: str) -> DataFrame:
+def table_shape(spark: SparkSession, source: Source) -> DataFrame:
     """The numbers of rows and columns of gold."""
-    return business.table_shape(load_gold(spark, snapshot))
+    return business.table_shape(load_gold(spark, source))
 
 
-def preview(spark: SparkSession, snapshot: str) -> DataFrame:
+def preview(spark: SparkSession, source: Source) -> DataFrame:
     """The five earliest gold rows."""
-    return business.preview(load_gold(spark, snapshot))
+    return business.preview(load_gold(spark, source))

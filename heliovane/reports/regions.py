@@ -66,7 +66,7 @@ def regional_calm_events(
     spells = consecutive_dates(calm_days, [SITE]).join(sites.select(SITE, "lat", "lon"), SITE)
     spells = materialize(spells.withColumn("node", F.monotonically_increasing_id()), "calm-spells")
 
-    by_date = spells.select(F.explode(F.sequence(F.unix_date("first_date"), F.unix_date("last_date"))).alias("layer"), "*")
+    by_date = spells.withColumn("layer", F.explode(F.sequence(F.unix_date("first_date"), F.unix_date("last_date"))))
     events = connected_components(proximity_links(by_date, radius_m))
     return (
         spells.join(events, "node", "left")

@@ -55,5 +55,18 @@ GOLD = extend(PROCESSED, solar_potential=DoubleType(), wind_potential=DoubleType
 LANDED = extend(OBSERVATION, landed_at=TimestampType())
 """Streamed observations with the time at which they reached the lake."""
 
+SITE_CONFIG = extend(
+    StructType(), source_stream=StringType(), lat=DoubleType(), lon=DoubleType(), time_zone=StringType()
+)
+"""The configured sites, each with its position and its IANA time zone."""
+
+LANDING_OBJECT = extend(StructType(), object_key=StringType(), last_modified=TimestampType(), content=BinaryType())
+"""The files that the connector has landed, keyed by their path from the lake's root."""
+
+HISTORY_LINE = extend(
+    StructType(), source_stream=StringType(), file_name=StringType(), line_no=LongType(), line_text=StringType()
+)
+"""The lines of the archived JSON files."""
+
 MESSAGE = extend(StructType(), msg_offset=LongType(), sent_at=TimestampType(), value=BinaryType())
 """Undecoded messages of the live topic."""

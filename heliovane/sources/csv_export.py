@@ -16,6 +16,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A bare empty field is always null. Naming another null text keeps a quoted one an empty string.
+_NO_SUCH_TEXT = "\0"
+
 
 def export_csv(rows: DataFrame, path: str, single_file: bool = False, partition_by: str | None = None) -> None:
     """Replace the CSV copy at ``path``. Every file has a header.
@@ -42,6 +45,7 @@ def read_csv_tree(spark: SparkSession, root: str, schema: StructType) -> DataFra
         recursiveFileLookup=True,
         pathGlobFilter="*.csv",
         multiLine=True,
+        nullValue=_NO_SUCH_TEXT,
         enforceSchema=False,
         mode="FAILFAST",
         **_DIALECT,

@@ -23,6 +23,10 @@ class Lake:
         """The folder of a published table."""
         return self.path(f"analytics/{table}")
 
+    @property
+    def sites(self) -> str:
+        return self.path("config/sites")
+
     @property
     def history(self) -> str:
         return self.path(self.history_prefix)

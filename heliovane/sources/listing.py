@@ -1,18 +1,15 @@
 """File listings as DataFrames of ``source_stream``, ``object_key``, ``last_modified`` and ``size_bytes``."""
 
 from collections.abc import Iterator
-from itertools import islice
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.schemas import SITE
 from heliovane.session import task_count
-from heliovane.sources import folders
-from heliovane.sources.object_store import ObjectStore
+from heliovane.sources.object_store import ObjectStore, map_with_store
 
-_FILES_PER_BATCH = 10_000
+_FILE_COLUMNS = "object_key string, last_modified timestamp_ltz"
 
 
 def file_name(key: Column) -> Column:
@@ -25,24 +22,12 @@ def list_site_files(sites: DataFrame, lake_root: str, prefix: str) -> DataFrame:
 
     The sites are spread over the executors, which list their folders in parallel.
     """
-    spark = sites.sparkSession
-    root = folders.qualified(spark, lake_root)
-    names = [SITE, "object_key", "last_modified", "size_bytes"]
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = ObjectStore(root)
-        files = (
-            (site, *entry)
-            for batch in batches
-            for site in batch[SITE].to_pylist()
-            for entry in store.list_files(f"{prefix}/{site}")
-        )
-        while found := list(islice(files, _FILES_PER_BATCH)):
-            yield pa.record_batch([pa.array(column) for column in zip(*found)], names=names)
-
-    spread = sites.select(SITE).repartition(task_count(spark), SITE).distinct()
-    listed = spread.mapInArrow(list_folders, f"{SITE} string, object_key string, last_modified long, size_bytes long")
-    return listed.withColumn("last_modified", F.timestamp_micros("last_modified"))
+
+    def list_folders(store: ObjectStore, names: Iterator[tuple]) -> Iterator[tuple]:
+        return ((site, *file) for (site,) in names for file in store.list_files(f"{prefix}/{site}"))
+
+    spread = sites.select(SITE).repartition(task_count(sites.sparkSession), SITE).distinct()
+    return map_with_store(spread, lake_root, list_folders, f"{SITE} string, {_FILE_COLUMNS}, size_bytes long")
 
 
 def site_files_in_inventory(inventory: DataFrame, sites: DataFrame, prefix: str) -> DataFrame:
@@ -55,3 +40,23 @@ def site_files_in_inventory(inventory: DataFrame, sites: DataFrame, prefix: str)
     files = inventory.where(key.startswith(f"{prefix}/") & below_prefix.contains("/") & ~key.endswith("/"))
     labelled = files.select(F.substring_index(below_prefix, "/", 1).alias(SITE), key, "last_modified", "size_bytes")
     return labelled.join(sites, SITE, "left_semi")
+
+
+def read_objects(spark: SparkSession, lake_root: str, prefix: str) -> DataFrame:
+    """``object_key``, ``last_modified`` and ``content`` of every file under ``prefix``, whatever its folder or name."""
+
+    def find_folders(store: ObjectStore, _: Iterator[tuple]) -> Iterator[tuple]:
+        return ((folder,) for folder in [prefix, *store.list_subfolders(prefix)])
+
+    def find_files(store: ObjectStore, found: Iterator[tuple]) -> Iterator[tuple]:
+        return (file[:2] for (folder,) in found for file in store.list_files(folder, any_depth=folder != prefix))
+
+    def read_files(store: ObjectStore, files: Iterator[tuple]) -> Iterator[tuple]:
+        return ((key, modified, b"".join(store.chunks(key))) for key, modified in files)
+
+    tasks = task_count(spark)
+    folders = map_with_store(spark.range(1, numPartitions=1), lake_root, find_folders, "folder string")
+    files = map_with_store(folders.repartition(tasks, "folder"), lake_root, find_files, _FILE_COLUMNS)
+    return map_with_store(
+        files.repartition(tasks, "object_key"), lake_root, read_files, f"{_FILE_COLUMNS}, content binary", batch_rows=16
+    )

@@ -7,12 +7,18 @@ import hashlib
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from heliovane.sources import folders
 
 _CHUNK_BYTES = 1 << 20
 
@@ -44,15 +50,22 @@ class ObjectStore:
             raise ValueError(f"key leaves its folder: {key!r}")
         return f"{self._base}/{key}"
 
-    def list_files(self, folder: str) -> Iterator[tuple[str, int, int]]:
-        """Key, modification time in microseconds and size of every file under a folder, at any depth."""
+    def _entries(self, folder: str, any_depth: bool) -> list[fs.FileInfo]:
         path = self._path(folder)
         if self._files.get_file_info(path).type != fs.FileType.Directory:
-            return
-        for info in self._files.get_file_info(fs.FileSelector(path, recursive=True)):
+            return []
+        return self._files.get_file_info(fs.FileSelector(path, recursive=any_depth))
+
+    def list_files(self, folder: str, any_depth: bool = True) -> Iterator[tuple[str, int, int]]:
+        """Key, modification time in microseconds and size of every file under a folder."""
+        for info in self._entries(folder, any_depth):
             if info.is_file:
                 yield info.path[len(self._base) + 1 :], info.mtime_ns // 1_000, info.size
 
+    def list_subfolders(self, folder: str) -> list[str]:
+        """The keys of the folders directly under a folder."""
+        return [f"{folder}/{info.base_name}" for info in self._entries(folder, any_depth=False) if not info.is_file]
+
     def make_folder(self, key: str) -> None:
         """Create a folder and its parents."""
         self._files.create_dir(self._path(key))
@@ -90,3 +103,22 @@ class ObjectStore:
     def set_modified(self, key: str, micros: int) -> None:
         """Set a file's modification time. Only a mounted file system allows it."""
         os.utime(self._path(key), ns=(micros * 1_000, micros * 1_000))
+
+
+def map_with_store(
+    rows: DataFrame,
+    lake_root: str,
+    work: Callable[[ObjectStore, Iterator[tuple]], Iterator[tuple]],
+    schema: str,
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Run ``work`` on the executors: it gets the lake's files and a partition's rows, and yields rows of ``schema``."""
+    root = folders.qualified(rows.sparkSession, lake_root)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(ObjectStore(root), (row for batch in batches for row in zip(*batch.to_pydict().values())))
+        while some := list(islice(results, batch_rows)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return rows.mapInArrow(run_partition, schema)

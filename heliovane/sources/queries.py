@@ -1,57 +1,77 @@
-"""Each reader and writer, taken through a round trip of a snapshot's tables in a scratch lake."""
+"""Each reader and writer, taken through a round trip in a scratch lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heliovane.operators.gold import stack
+from heliovane.operators.gold import stack, to_gold
+from heliovane.operators.normalize import refine_lines
 from heliovane.schemas import GOLD, OBSERVATION, PROCESSED, SITE
-from heliovane.sources.csv_export import read_csv_tree
-from heliovane.sources.history import read_numbered_history
+from heliovane.session import use_all_cores
+from heliovane.sources import csv_export
+from heliovane.sources.history import read_history, read_numbered_history
 from heliovane.sources.parquet import read_optional, read_table, replace_table
-from heliovane.sources.snapshot import (
-    lake_with_history,
-    load,
-    restore_gold_csv,
-    restore_processed_stream,
-    scratch_lake,
-    table_path,
-)
+from heliovane.sources.restore import lake_with_history, restore_gold_csv, restore_processed_stream, scratch_lake
+from heliovane.sources.tables import Source, load, table_path
 
 
-def scan_json_lines(spark: SparkSession, snapshot: str) -> DataFrame:
+def scan_json_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every line of the gzipped history files, with its site, file and position."""
-    return read_numbered_history(spark, lake_with_history(spark, snapshot).history)
+    return read_numbered_history(spark, lake_with_history(spark, source).history)
 
 
-def scan_parquet(spark: SparkSession, snapshot: str) -> DataFrame:
+def tag_site(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of lines in each history file, under the site that its folder names."""
+    lines = read_history(spark, lake_with_history(spark, source).history)
+    return lines.groupBy(SITE, "file_name").agg(F.count("*").alias("n_lines"))
+
+
+def union_sites(spark: SparkSession, source: Source) -> DataFrame:
+    """The history of all sites as one typed table, straight from the files."""
+    return refine_lines(read_history(spark, lake_with_history(spark, source).history))
+
+
+def scan_parquet(spark: SparkSession, source: Source) -> DataFrame:
     """The refined table under its declared schema."""
-    return read_table(spark, table_path(snapshot, "readings"), OBSERVATION)
+    return read_table(spark, table_path(source, "readings"), OBSERVATION)
 
 
-def scan_stream_output(spark: SparkSession, snapshot: str) -> DataFrame:
+def scan_stream_output(spark: SparkSession, source: Source) -> DataFrame:
     """The processed-stream table, with each site recovered from its folder's name."""
     lake = scratch_lake(spark)
-    restore_processed_stream(load(spark, snapshot, "stream_readings"), lake)
+    restore_processed_stream(load(spark, source, "stream_readings"), lake)
     return read_table(spark, lake.processed_stream, PROCESSED)
 
 
-def scan_optional(spark: SparkSession, snapshot: str) -> DataFrame:
+def scan_optional(spark: SparkSession, source: Source) -> DataFrame:
     """The rows of two stream tables, one of which doesn't exist yet."""
-    tables = [table_path(snapshot, "stream_readings"), scratch_lake(spark).processed_stream]
+    tables = [table_path(source, "stream_readings"), scratch_lake(spark).processed_stream]
     return stack(*(read_optional(spark, table, OBSERVATION) for table in tables))
 
 
-def scan_csv_tree(spark: SparkSession, snapshot: str) -> DataFrame:
+def scan_csv_tree(spark: SparkSession, source: Source) -> DataFrame:
     """Gold exported to nested CSV folders and loaded again with its types."""
     lake = scratch_lake(spark)
-    restore_gold_csv(load(spark, snapshot, "readings"), lake)
-    return read_csv_tree(spark, lake.root, GOLD)
+    restore_gold_csv(load(spark, source, "readings"), lake)
+    return csv_export.read_csv_tree(spark, lake.root, GOLD)
+
+
+def export_csv(spark: SparkSession, source: Source) -> DataFrame:
+    """The CSV copy of gold, as read back."""
+    path = scratch_lake(spark).gold_csv
+    csv_export.export_csv(to_gold(use_all_cores(load(spark, source, "readings"))), path)
+    return csv_export.read_csv_tree(spark, path, GOLD)
+
+
+def parse_export_date(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows per date in the CSV copy, whose dates are dates again after the trip."""
+    return export_csv(spark, source).groupBy("obs_date").agg(F.count("*").alias("n_rows"))
 
 
-def write_parquet(spark: SparkSession, snapshot: str) -> DataFrame:
+def write_parquet(spark: SparkSession, source: Source) -> DataFrame:
     """The readings written as one table and read back."""
-    return replace_table(load(spark, snapshot, "readings"), scratch_lake(spark).refined)
+    return replace_table(load(spark, source, "readings"), scratch_lake(spark).refined)
 
 
-def write_partitioned(spark: SparkSession, snapshot: str) -> DataFrame:
+def write_partitioned(spark: SparkSession, source: Source) -> DataFrame:
     """The readings written with one folder per site and read back."""
-    return replace_table(load(spark, snapshot, "readings"), scratch_lake(spark).refined, SITE)
+    return replace_table(load(spark, source, "readings"), scratch_lake(spark).refined, SITE)

@@ -1,9 +1,4 @@
-"""Snapshots of a lake, and restoring their layers as files.
-
-A snapshot is a folder with one Parquet table ``<name>.parquet`` for each of ``sites``,
-``landing_objects``, ``history_lines``, ``readings``, ``topic_messages`` and ``stream_readings``.
-Restoring it into a scratch lake lets every job be rehearsed without touching the live one.
-"""
+"""Restoring tables as the files of a scratch lake, so that a job can be rehearsed without touching the live one."""
 
 import gzip
 from collections.abc import Callable, Iterator
@@ -11,50 +6,19 @@ from contextlib import nullcontext
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructType, TimestampType
 
 from heliovane.operators.gold import to_gold, with_calendar
-from heliovane.schemas import LANDED, MESSAGE, OBSERVATION, SITE, extend
+from heliovane.schemas import OBSERVATION, SITE
 from heliovane.session import task_count, use_all_cores
 from heliovane.sources import folders
 from heliovane.sources.csv_export import export_csv
 from heliovane.sources.lake import Lake
-from heliovane.sources.object_store import ObjectStore, is_mounted
+from heliovane.sources.object_store import ObjectStore, is_mounted, map_with_store
 from heliovane.sources.parquet import append_rows
 from heliovane.sources.scratch import scratch_folder
-
-TABLES = {
-    "sites": extend(
-        StructType(), source_stream=StringType(), lat=DoubleType(), lon=DoubleType(), time_zone=StringType()
-    ),
-    "landing_objects": extend(
-        StructType(), object_key=StringType(), last_modified=TimestampType(), content=BinaryType()
-    ),
-    "history_lines": extend(
-        StructType(), source_stream=StringType(), file_name=StringType(), line_no=LongType(), line_text=StringType()
-    ),
-    "readings": OBSERVATION,
-    "topic_messages": MESSAGE,
-    "stream_readings": LANDED,
-}
-
-
-def table_path(snapshot: str, name: str) -> str:
-    """Where a snapshot keeps one of its tables."""
-    return f"{str(snapshot).rstrip('/')}/{name}.parquet"
-
-
-def load(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
-    """One table of a snapshot."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(snapshot, name))
-
-
-def load_gold(spark: SparkSession, snapshot: str) -> DataFrame:
-    """A snapshot's readings as gold rows, scored on the fly. Only the columns that are used get computed."""
-    return to_gold(load(spark, snapshot, "readings"))
+from heliovane.sources.tables import Source, load
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
@@ -62,23 +26,18 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(scratch_folder(spark, "lake"))
 
 
-def _write_files(rows: DataFrame, root: str, write: Callable[[ObjectStore, Iterator[tuple]], None]) -> None:
-    """Hand each partition's rows, in order, to ``write`` on an executor."""
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write(ObjectStore(root), (row for batch in batches for row in zip(*batch.to_pydict().values())))
-        yield from ()
-
-    rows.mapInArrow(write_partition, "done boolean").write.format("noop").mode("append").save()
+def _write_files(rows: DataFrame, lake: Lake, write: Callable[[ObjectStore, Iterator[tuple]], Iterator[tuple]]) -> None:
+    map_with_store(rows, lake.root, write, "key string").write.format("noop").mode("append").save()
 
 
-def _write_lines(store: ObjectStore, lines: Iterator[tuple[str, str]]) -> None:
+def _write_lines(store: ObjectStore, lines: Iterator[tuple]) -> Iterator[tuple]:
     for key, file_lines in groupby(lines, key=itemgetter(0)):
         with store.create(key) as sink:
             packed = key.endswith(".gz")
             with gzip.GzipFile("", "wb", 1, sink, mtime=0) if packed else nullcontext(sink) as file:
                 for _, text in file_lines:
                     file.write(f"{text}\n".encode())
+        yield (key,)
 
 
 def restore_history(lines: DataFrame, lake: Lake) -> None:
@@ -87,7 +46,7 @@ def restore_history(lines: DataFrame, lake: Lake) -> None:
     folders.make_folder(spark, lake.history)
     keyed = lines.withColumn("key", F.concat_ws("/", F.lit(lake.history_prefix), SITE, "file_name"))
     in_order = keyed.repartition(task_count(spark), "key").sortWithinPartitions("key", "line_no")
-    _write_files(in_order.select("key", "line_text"), folders.qualified(spark, lake.root), _write_lines)
+    _write_files(in_order.select("key", "line_text"), lake, _write_lines)
 
 
 def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
@@ -96,10 +55,9 @@ def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
     An object store stamps files itself. In that case an inventory with the recorded times is
     returned, to be used in place of a listing.
     """
-    root = folders.qualified(objects.sparkSession, lake.root)
-    keeps_times = is_mounted(root)
+    keeps_times = is_mounted(folders.qualified(objects.sparkSession, lake.root))
 
-    def write_objects(store: ObjectStore, rows: Iterator[tuple[str, int, bytes]]) -> None:
+    def write_objects(store: ObjectStore, rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, modified, content in rows:
             if key.endswith("/"):
                 store.make_folder(key)
@@ -108,18 +66,19 @@ def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
                 sink.write(content)
             if keeps_times:
                 store.set_modified(key, modified)
+            yield (key,)
 
     stamped = objects.select("object_key", F.unix_micros("last_modified").alias("modified"), "content")
-    _write_files(use_all_cores(stamped), root, write_objects)
+    _write_files(use_all_cores(stamped), lake, write_objects)
     if keeps_times:
         return None
     return objects.select("object_key", "last_modified", F.octet_length("content").cast("long").alias("size_bytes"))
 
 
-def lake_with_history(spark: SparkSession, snapshot: str) -> Lake:
-    """A scratch lake that holds a snapshot's history files."""
+def lake_with_history(spark: SparkSession, source: Source) -> Lake:
+    """A scratch lake that holds the source's history files."""
     lake = scratch_lake(spark)
-    restore_history(load(spark, snapshot, "history_lines"), lake)
+    restore_history(load(spark, source, "history_lines"), lake)
     return lake
 
 

@@ -119,7 +119,12 @@ SLIDING_TOTALS = MergeRule(
 
 
 def start_sliding_wind(
-    stream: DataFrame, table: str, run: Run, slide: int = HOUR // 2, slides_per_window: int = 6, scoring: Scoring = STANDARD
+    stream: DataFrame,
+    table: str,
+    run: Run,
+    slide: int = HOUR // 2,
+    slides_per_window: int = 6,
+    scoring: Scoring = STANDARD,
 ) -> StreamingQuery:
     """Keep each site's wind score over windows that start every ``slide`` seconds.
 

@@ -7,9 +7,11 @@ from pyspark.sql.types import LongType, StringType
 
 from heliovane.operators.gold import stack, with_calendar
 from heliovane.operators.normalize import decode_messages, decoded_once, parse_messages
-from heliovane.schemas import OBSERVATION, SITE, extend
+from heliovane.schemas import LANDED, OBSERVATION, SITE, extend
+from heliovane.sources import folders
 from heliovane.sources.lake import Lake
 from heliovane.sources.parquet import read_table
+from heliovane.sources.tables import with_landing_time
 from heliovane.streaming.runner import Run, append_stream, follow_table
 
 ACCEPTED, NO_KEY, UNREADABLE = "accepted", "no_key", "unreadable"
@@ -25,11 +27,21 @@ def start_raw_hop(messages: DataFrame, raw_stream: str, run: Run, layout: str =
 def start_processed_hop(
     spark: SparkSession, raw_stream: str, processed_stream: str, run: Run, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Follow the raw-stream table, add the calendar and append by site. Nothing is filtered or merged."""
+    """Follow the raw-stream table, add the calendar and append by site. Nothing is filtered or merged.
+
+    A hop that keeps running may be started before the first one; a single run needs its input to exist.
+    """
+    if run.every is not None:
+        folders.make_folder(spark, raw_stream)
     observations = follow_table(spark, raw_stream, OBSERVATION, files_per_batch)
     return append_stream(with_calendar(observations), processed_stream, run, SITE)
 
 
+def follow_readings(spark: SparkSession, raw_stream: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw-stream table as a stream of readings with their ``landed_at``, the input of the live tables."""
+    return with_landing_time(follow_table(spark, raw_stream, LANDED, files_per_batch))
+
+
 def catch_up_raw(messages: DataFrame, lake: Lake, layout: str = "flat") -> None:
     """Run a lake's first hop over the messages that have arrived."""
     start_raw_hop(messages, lake.raw_stream, Run(lake.checkpoint(RAW_HOP)), layout).awaitTermination()

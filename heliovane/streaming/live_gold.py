@@ -55,3 +55,8 @@ def start_low_wind_alerts(
     compared = to_gold(keyed(stream), scoring).join(read_table(spark, stored, THRESHOLDS), SITE)
     low = compared.where(F.col("wind_potential") < F.col("wind_threshold"))
     return append_stream(low.select(*ALERTS.names), alerts, run)
+
+
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The alerts raised so far."""
+    return read_optional(spark, alerts, ALERTS)

@@ -1,4 +1,4 @@
-"""The streaming jobs, rehearsed on a snapshot folder.
+"""The streaming jobs, rehearsed on a lake or a snapshot.
 
 The recorded stream is replayed whole, in instalments. The job stops after each and restarts from
 its checkpoint, and its table is returned as read back at the end.
@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heliovane.operators.gold import stack
+from heliovane.operators.gold import stack, with_calendar
 from heliovane.schemas import LANDED, MESSAGE, OBSERVATION, PROCESSED, SITE
 from heliovane.session import use_all_cores
 from heliovane.sources.lake import Lake
 from heliovane.sources.parquet import read_table
+from heliovane.sources.restore import scratch_lake
 from heliovane.sources.scratch import scratch_folder
-from heliovane.sources.snapshot import load, scratch_lake
+from heliovane.sources.tables import Source, load
 from heliovane.streaming import aggregates, hops, live_gold, sessions, upserts
 from heliovane.streaming.compaction import compact_table
 from heliovane.streaming.monitor import lake_health
@@ -26,54 +27,54 @@ from heliovane.streaming.runner import Run, append_stream, await_all
 from heliovane.streaming.topic import start_mirror
 
 
-def _messages(spark: SparkSession, snapshot: str, lake: Lake) -> Iterator[DataFrame]:
-    return replay_messages(use_all_cores(load(spark, snapshot, "topic_messages")), lake.topic_mirror)
+def _messages(spark: SparkSession, source: Source, lake: Lake) -> Iterator[DataFrame]:
+    return replay_messages(use_all_cores(load(spark, source, "topic_messages")), lake.topic_mirror)
 
 
 def _feed_readings(
-    spark: SparkSession, snapshot: str, start: Callable[..., StreamingQuery], instalments: int = 2, **inputs: object
+    spark: SparkSession, source: Source, start: Callable[..., StreamingQuery], instalments: int = 2, **inputs: object
 ) -> str:
     """Replay the streamed readings through a job, and return the path of the table it kept."""
     lake = scratch_lake(spark)
     table, run = lake.analytics("live"), Run(lake.checkpoint("live"))
-    for stream in replay_readings(load(spark, snapshot, "stream_readings"), lake.raw_stream, instalments):
+    for stream in replay_readings(load(spark, source, "stream_readings"), lake.raw_stream, instalments):
         start(stream, table, run, **inputs).awaitTermination()
     return table
 
 
-def stream_broker_source(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_broker_source(spark: SparkSession, source: Source) -> DataFrame:
     """Mirror the topic from its earliest offset across a stop; the recording stands in for the broker."""
     lake = scratch_lake(spark)
-    for messages in replay_messages(load(spark, snapshot, "topic_messages"), scratch_folder(spark, "topic")):
+    for messages in replay_messages(load(spark, source, "topic_messages"), scratch_folder(spark, "topic")):
         start_mirror(messages, lake.topic_mirror, Run(lake.checkpoint("mirror"))).awaitTermination()
     return read_table(spark, lake.topic_mirror, MESSAGE)
 
 
-def job_stream_raw(spark: SparkSession, snapshot: str, layout: str = "flat") -> DataFrame:
+def job_stream_raw(spark: SparkSession, source: Source, layout: str = "flat") -> DataFrame:
     """Land every topic message as a typed row of the raw-stream table."""
     lake = scratch_lake(spark)
-    for messages in _messages(spark, snapshot, lake):
+    for messages in _messages(spark, source, lake):
         hops.catch_up_raw(messages, lake, layout)
     return read_table(spark, lake.raw_stream, OBSERVATION)
 
 
-def stream_parse(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_parse(spark: SparkSession, source: Source) -> DataFrame:
     """Land every topic message, decoding the wrapped ones too."""
-    return job_stream_raw(spark, snapshot, layout="auto")
+    return job_stream_raw(spark, source, layout="auto")
 
 
-def job_stream_processed(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_stream_processed(spark: SparkSession, source: Source) -> DataFrame:
     """Follow the raw-stream table and append it, with its calendar, by site."""
     lake = scratch_lake(spark)
-    for _ in replay_readings(load(spark, snapshot, "stream_readings"), lake.raw_stream):
+    for _ in replay_readings(load(spark, source, "stream_readings"), lake.raw_stream):
         hops.catch_up_processed(spark, lake)
     return read_table(spark, lake.processed_stream, PROCESSED)
 
 
-def job_stream_restart(spark: SparkSession, snapshot: str) -> DataFrame:
+def job_stream_restart(spark: SparkSession, source: Source) -> DataFrame:
     """Chain both hops through restarts: once with the second hop behind, and once with nothing new."""
     lake = scratch_lake(spark)
-    deliveries = _messages(spark, snapshot, lake)
+    deliveries = _messages(spark, source, lake)
     hops.catch_up(next(deliveries), lake)
     messages = next(deliveries)
     hops.catch_up_raw(messages, lake)
@@ -82,16 +83,16 @@ def job_stream_restart(spark: SparkSession, snapshot: str) -> DataFrame:
     return read_table(spark, lake.processed_stream, PROCESSED)
 
 
-def stream_ingest_validated(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_ingest_validated(spark: SparkSession, source: Source) -> DataFrame:
     """Ingest flat and wrapped messages, with unusable ones going to a dead-letter table."""
     lake = scratch_lake(spark)
     dead_letters, run = lake.path("dead-letters/weather"), Run(lake.checkpoint("ingest"))
-    for messages in _messages(spark, snapshot, lake):
+    for messages in _messages(spark, source, lake):
         await_all(*hops.start_validated_ingest(messages, lake.raw_stream, dead_letters, run))
     return hops.read_ingest_outcomes(spark, lake.raw_stream, dead_letters)
 
 
-def stream_latency_monitor(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_latency_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Throughput, backlog and latency of the hops, while the second is down and after it has caught up."""
     lake = scratch_lake(spark)
 
@@ -99,7 +100,7 @@ def stream_latency_monitor(spark: SparkSession, snapshot: str) -> DataFrame:
         health = lake_health(spark, lake, datetime.now(timezone.utc), stall_after=0)
         return health.select(F.lit(moment).alias("moment"), "*")
 
-    deliveries = _messages(spark, snapshot, lake)
+    deliveries = _messages(spark, source, lake)
     hops.catch_up(next(deliveries), lake)
     hops.catch_up_raw(next(deliveries), lake)
     during_outage = check("second_hop_down")
@@ -107,63 +108,89 @@ def stream_latency_monitor(spark: SparkSession, snapshot: str) -> DataFrame:
     return stack(during_outage, check("caught_up"))
 
 
-def stream_append_sink(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Follow a Parquet folder and append it to another, exactly once across a restart."""
-    return read_table(spark, _feed_readings(spark, snapshot, append_stream), OBSERVATION)
+def stream_file_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows that a stream picks up from a Parquet folder that already holds all of them."""
+    return read_table(spark, _feed_readings(spark, source, append_stream, instalments=1), OBSERVATION)
 
 
-def stream_table_compaction(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_append_sink(spark: SparkSession, source: Source) -> DataFrame:
+    """A table that successive batches were appended to."""
+    return read_table(spark, _feed_readings(spark, source, append_stream), OBSERVATION)
+
+
+def stream_partitioned_sink(spark: SparkSession, source: Source) -> DataFrame:
+    """A table that successive batches were appended to, one folder per site."""
+    return read_table(spark, _feed_readings(spark, source, append_stream, partition_by=SITE), OBSERVATION)
+
+
+def stream_enrich(spark: SparkSession, source: Source) -> DataFrame:
+    """Streamed readings with their calendar columns."""
+    table = _feed_readings(spark, source, lambda stream, path, run: append_stream(with_calendar(stream), path, run))
+    return read_table(spark, table, PROCESSED)
+
+
+def stream_resume(spark: SparkSession, source: Source) -> DataFrame:
+    """A table whose stream was restarted without new input after every instalment."""
+
+    def start_twice(stream: DataFrame, path: str, run: Run) -> StreamingQuery:
+        append_stream(stream, path, run).awaitTermination()
+        return append_stream(stream, path, run)
+
+    return read_table(spark, _feed_readings(spark, source, start_twice), OBSERVATION)
+
+
+def stream_table_compaction(spark: SparkSession, source: Source) -> DataFrame:
     """Compact a table that three batches were appended to; returns rows and files per site."""
-    table = _feed_readings(spark, snapshot, append_stream, instalments=3, partition_by=SITE)
+    table = _feed_readings(spark, source, append_stream, instalments=3, partition_by=SITE)
     return compact_table(spark, table, f"{table}_compact", LANDED)
 
 
-def stream_gold_live(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_gold_live(spark: SparkSession, source: Source) -> DataFrame:
     """Keep gold current by scoring streamed readings as they arrive."""
-    table = _feed_readings(spark, snapshot, live_gold.start_live_gold, history=load(spark, snapshot, "readings"))
+    table = _feed_readings(spark, source, live_gold.start_live_gold, history=load(spark, source, "readings"))
     return live_gold.read_live_gold(spark, table)
 
 
-def stream_low_wind_alerts(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_low_wind_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Alert on live readings below the lowest tenth of their site's historical wind."""
-    table = _feed_readings(spark, snapshot, live_gold.start_low_wind_alerts, history=load(spark, snapshot, "readings"))
-    return read_table(spark, table, live_gold.ALERTS)
+    table = _feed_readings(spark, source, live_gold.start_low_wind_alerts, history=load(spark, source, "readings"))
+    return live_gold.read_alerts(spark, table)
 
 
-def refined_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
+def refined_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Merge streamed readings and corrections into a table of latest versions."""
-    table = _feed_readings(spark, snapshot, upserts.start_refined_upsert, history=load(spark, snapshot, "readings"))
+    table = _feed_readings(spark, source, upserts.start_refined_upsert, history=load(spark, source, "readings"))
     return upserts.read_refined_upsert(spark, table)
 
 
-def stream_dedupe(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, source: Source) -> DataFrame:
     """Drop redelivered readings, however late the repeat arrives."""
-    return upserts.read_deduped(spark, _feed_readings(spark, snapshot, upserts.start_dedupe))
+    return upserts.read_deduped(spark, _feed_readings(spark, source, upserts.start_dedupe))
 
 
-def stream_latest_reading(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_latest_reading(spark: SparkSession, source: Source) -> DataFrame:
     """Keep each site's current conditions and scores."""
-    return upserts.read_latest_reading(spark, _feed_readings(spark, snapshot, upserts.start_latest_reading))
+    return upserts.read_latest_reading(spark, _feed_readings(spark, source, upserts.start_latest_reading))
 
 
-def unified_daily_potential(spark: SparkSession, snapshot: str) -> DataFrame:
+def unified_daily_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Keep daily scores over batch and stream current without rescanning history."""
-    table = _feed_readings(spark, snapshot, aggregates.start_daily_potential, history=load(spark, snapshot, "readings"))
+    table = _feed_readings(spark, source, aggregates.start_daily_potential, history=load(spark, source, "readings"))
     return aggregates.read_daily_potential(spark, table)
 
 
-def stream_hourly_potential(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_hourly_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Keep hourly scores, setting aside readings that land over two hours after their hour."""
     late_rows = scratch_folder(spark, "late-rows")
-    table = _feed_readings(spark, snapshot, aggregates.start_hourly_potential, late_rows=late_rows)
+    table = _feed_readings(spark, source, aggregates.start_hourly_potential, late_rows=late_rows)
     return aggregates.read_hourly_potential(spark, table)
 
 
-def stream_sliding_wind(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_sliding_wind(spark: SparkSession, source: Source) -> DataFrame:
     """Keep each site's wind score over three-hour windows that advance every half hour."""
-    return aggregates.read_sliding_wind(spark, _feed_readings(spark, snapshot, aggregates.start_sliding_wind))
+    return aggregates.read_sliding_wind(spark, _feed_readings(spark, source, aggregates.start_sliding_wind))
 
 
-def stream_reporting_sessions(spark: SparkSession, snapshot: str) -> DataFrame:
+def stream_reporting_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the periods in which each site reported at least hourly."""
-    return sessions.read_reporting_sessions(spark, _feed_readings(spark, snapshot, sessions.start_reporting_sessions))
+    return sessions.read_reporting_sessions(spark, _feed_readings(spark, source, sessions.start_reporting_sessions))

@@ -32,8 +32,7 @@ class Run:
 
 
 def follow_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet folder as a stream of its files, oldest first. The folder is created if its writer hasn't started."""
-    folders.make_folder(spark, path)
+    """A Parquet folder as a stream of its files, oldest first."""
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -60,6 +60,6 @@ def start_mirror(messages: DataFrame, mirror: str, run: Run) -> StreamingQuery:
     return append_stream(messages, mirror, run)
 
 
-def follow_mirror(spark: SparkSession, mirror: str) -> DataFrame:
+def follow_mirror(spark: SparkSession, mirror: str, files_per_batch: int | None = None) -> DataFrame:
     """A folder of mirrored messages as a stream from the earliest, usable wherever a subscription is."""
-    return follow_table(spark, mirror, MESSAGE)
+    return follow_table(spark, mirror, MESSAGE, files_per_batch)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from heliovane.sources.lake import Lake
+from tests.awkward import write_awkward_snapshot, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +19,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Santiago")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -29,14 +32,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def snapshots():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample():
+    """A realistic snapshot. ``TEST_SNAPSHOT`` picks another one from the same folder."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_SNAPSHOT", "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def snapshot(snapshots):
-    """The sample snapshot. ``TEST_SNAPSHOT`` picks another one from the same folder."""
-    return str(snapshots / os.environ.get("TEST_SNAPSHOT", "sf0.01"))
+def awkward(tmp_path_factory):
+    """A small snapshot of odd rows. ``TEST_SEED`` draws different ones."""
+    return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"), int(os.environ.get("TEST_SEED", "1")))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A snapshot without a single row."""
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def snapshot(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

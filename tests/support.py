@@ -1,15 +1,22 @@
 """Building small inputs and comparing results."""
 
+import gzip
+import json
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.schemas import LANDED, OBSERVATION
-from heliovane.sources.snapshot import TABLES, table_path
+from heliovane.schemas import LANDED, MESSAGE, OBSERVATION
+from heliovane.sources.lake import Lake
+from heliovane.sources.tables import TABLES, table_path
+from heliovane.specs import spec_sql
 
 HOUR, DAY = 3_600, 86_400
 MIDNIGHT = 1_704_067_200
@@ -38,6 +45,42 @@ def frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(rows, LANDED if rows and "landed_at" in rows[0] else OBSERVATION)
 
 
+def envelope(row: dict, **extra) -> dict:
+    """A reading in the connector's nested form."""
+    fields = {
+        "dt": row["dt"],
+        "coord": {"lat": row["lat"], "lon": row["lon"]},
+        "main": {"temp": row["temp"], "humidity": row["humidity"]},
+        "wind": {"speed": row["wind_speed"]},
+        "clouds": {"all": row["clouds"]},
+    }
+    return {"_airbyte_data": fields | extra}
+
+
+def put(lake: Lake, key: str, content: bytes, modified: float | None = None) -> Path:
+    file = Path(lake.path(key))
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content)
+    if modified is not None:
+        os.utime(file, (modified, modified))
+    return file
+
+
+def put_history(lake: Lake, site: str, name: str, rows: Iterable[dict]) -> Path:
+    lines = "".join(json.dumps(envelope(row)) + "\n" for row in rows)
+    return put(lake, f"{lake.history_prefix}/{site}/{name}.jsonl.gz", gzip.compress(lines.encode()))
+
+
+def send(spark: SparkSession, mirror: str, messages: Iterable) -> None:
+    """Add one file of JSON messages to a topic's mirror."""
+    rows = [(offset, instant(NOON), json.dumps(message).encode()) for offset, message in enumerate(messages)]
+    spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(mirror)
+
+
+def files_under(folder: str | Path) -> dict[str, bytes]:
+    return {str(file.relative_to(folder)): file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}
+
+
 def connect(snapshot: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a snapshot."""
     connection = duckdb.connect()
@@ -46,6 +89,12 @@ def connect(snapshot: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def grouped(snapshot: str, keys: str, value: str, condition: str) -> dict[tuple, np.ndarray]:
+    """The values of each group of a snapshot's gold rows, scored and gathered by DuckDB."""
+    sql = f"SELECT {keys}, list({value}) FROM ({spec_sql('job_gold')}) WHERE {condition} GROUP BY ALL"
+    return {row[:-1]: np.array(row[-1]) for row in connect(snapshot).sql(sql).fetchall()}
+
+
 def _sorted(rows: list[tuple], inexact: set[int]) -> list[tuple]:
     """Rows ordered by their exact columns first, so that noise in a double cannot change the pairing."""
 
@@ -59,7 +108,7 @@ def _sorted(rows: list[tuple], inexact: set[int]) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
     """Both sides hold the same rows, repeats included, in any order."""
-    sides = [[tuple(row) for row in (side.collect() if isinstance(side, DataFrame) else side)] for side in (actual, expected)]
+    sides = [list(map(tuple, side.collect() if isinstance(side, DataFrame) else side)) for side in (actual, expected)]
     inexact = {index for side in sides for row in side for index, value in enumerate(row) if isinstance(value, float)}
     for got, wanted in zip(*(_sorted(side, inexact) for side in sides)):
         if got != wanted:
