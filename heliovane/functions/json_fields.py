@@ -8,8 +8,13 @@ _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\z"
 
 
 def is_blank(text: Column) -> Column:
-    """Whether a line is empty or holds only white space."""
-    return ~text.rlike(r"(?U)\S")
+    """Whether a line is empty or holds only white space. The usual line is settled without the pattern."""
+    return ~(text.startswith("{") | text.rlike(r"(?U)\S"))
+
+
+def opens_object(text: Column) -> Column:
+    """Whether a JSON text starts with an object."""
+    return text.startswith("{") | text.rlike(r"\A\s*\{")
 
 
 def _finite(number: Column) -> Column:

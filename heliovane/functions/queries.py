@@ -2,35 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.schemas import READING_KEY
+from heliovane.schemas import SITE
 from heliovane.sources.tables import Source, load_gold
 
 
 def epoch_to_text(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's time as UTC text."""
-    return load_gold(spark, source).select(*READING_KEY, "timestamp_str")
+    return load_gold(spark, source).select(SITE, "dt", "timestamp_str")
 
 
 def epoch_to_date(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's UTC date."""
-    return load_gold(spark, source).select(*READING_KEY, "obs_date")
+    return load_gold(spark, source).select(SITE, "dt", "obs_date")
 
 
 def epoch_to_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's UTC hour."""
-    return load_gold(spark, source).select(*READING_KEY, "obs_hour")
+    return load_gold(spark, source).select(SITE, "dt", "obs_hour")
 
 
 def epoch_to_month(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's UTC month."""
-    return load_gold(spark, source).select(*READING_KEY, "obs_month")
+    return load_gold(spark, source).select(SITE, "dt", "obs_month")
 
 
 def solar_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's solar score and what it is made of."""
-    return load_gold(spark, source).select(*READING_KEY, "obs_hour", "temp", "clouds", "solar_potential")
+    return load_gold(spark, source).select(SITE, "dt", "obs_hour", "temp", "clouds", "solar_potential")
 
 
 def wind_potential(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's wind score and what it is made of."""
-    return load_gold(spark, source).select(*READING_KEY, "wind_speed", "wind_potential")
+    return load_gold(spark, source).select(SITE, "dt", "wind_speed", "wind_potential")

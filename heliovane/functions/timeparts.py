@@ -48,9 +48,14 @@ def epoch_to_month(dt: Column) -> Column:
     return F.month(epoch_to_date(dt))
 
 
-def wall_clock_seconds(dt: Column, zone: Column) -> Column:
-    """``dt`` shifted so that its UTC calendar fields are those of the clocks in ``zone``."""
-    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_on_calendar(dt)), zone))
+def epoch_to_instant(dt: Column) -> Column:
+    """The time as a timestamp."""
+    return F.timestamp_seconds(_on_calendar(dt))
+
+
+def wall_clock_seconds(instant: Column, zone: Column) -> Column:
+    """Epoch seconds whose UTC calendar fields are what the clocks in ``zone`` show at ``instant``."""
+    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
 
 
 def calendar_columns(dt: Column) -> dict[str, Column]:

@@ -15,7 +15,8 @@ from heliovane.operators.fitting import SHARD_ENTRIES, histogram_shards, unpack_
 from heliovane.operators.gold import scored_daylight
 from heliovane.schemas import SITE, extend
 
-_DRAWS_HELD = 1 << 18
+# Few enough for the arrays of draws to stay in the processor's cache.
+_DRAWS_HELD = 12_000
 _SHARDS_PER_BATCH = 256
 
 # Drawing how often each value occurs costs about this many times as much as drawing one row.

@@ -2,7 +2,7 @@
 
 Four kinds of evidence are weighed, and the strongest gives the score and the reason:
 
-* a value that is physically impossible;
+* a value that is physically impossible, or a clock reset to 1970;
 * a position far from where the site is configured;
 * a thermometer or anemometer that has been repeating one value;
 * a value far from what is normal at the site for that month and time of day, unless the
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from heliovane.functions.geo import great_circle_m
 from heliovane.functions.limits import has_impossible_value, is_plausible
-from heliovane.functions.timeparts import epoch_to_date, epoch_to_hour, epoch_to_month
+from heliovane.functions.timeparts import DAY, HOUR, epoch_to_date, floor_to
 from heliovane.models.linear import logistic
 from heliovane.operators.joins import attach
 from heliovane.operators.nearest import nearest_neighbours
@@ -26,7 +26,7 @@ from heliovane.sources.scratch import materialize
 MIN_SPREAD = {"temp": 1.0, "humidity": 3.0, "wind_speed": 0.5}
 STICKING_SENSORS = ("temp", "wind_speed")
 
-HOURS_PER_SLOT = 6
+SLOT = 6 * HOUR
 MIN_SLOT_READINGS = 8
 NEIGHBOUR_RANGE_M = 250_000
 POSITION_TOLERANCE_M = 10_000
@@ -36,18 +36,12 @@ EVEN_ODDS_DEVIATION = 5.0
 WRONG_POSITION_SCORE = 0.99
 STUCK_SCORE = 0.95
 
-_SLOT = [SITE, "month", "slot"]
-_DAY = [SITE, "obs_date"]
+_SLOT_KEY = ["slot", SITE]
+_DAY_KEY = ["obs_date", SITE]
 
 
-def _placed(readings: DataFrame) -> DataFrame:
-    dt = F.col("dt")
-    slot = F.floor(epoch_to_hour(dt) / HOURS_PER_SLOT)
-    return readings.withColumns({"obs_date": epoch_to_date(dt), "month": epoch_to_month(dt), "slot": slot})
-
-
-def _slot_moments(placed: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of each sensor's plausible values, per site, date and slot of the day."""
+def _slot_moments(slotted: DataFrame) -> DataFrame:
+    """Count, sum and sum of squares of each sensor's plausible values, per site and slot."""
     moments = []
     for name in MIN_SPREAD:
         value = F.when(is_plausible(name), F.col(name).cast("double"))
@@ -56,48 +50,63 @@ def _slot_moments(placed: DataFrame) -> DataFrame:
             F.sum(value).alias(f"{name}_sum"),
             F.sum(value * value).alias(f"{name}_squares"),
         ]
-    return placed.dropna(subset="obs_date").groupBy(*_SLOT, "obs_date").agg(*moments)
+    slots = slotted.dropna(subset="slot").groupBy(*_SLOT_KEY).agg(*moments)
+    return slots.withColumn("obs_date", epoch_to_date(F.col("slot")))
 
 
 def _expectations(moments: DataFrame) -> DataFrame:
-    """Per site, date and slot, each sensor's ``normal`` value, its ``spread``, and the day's mean ``anomaly``."""
-    site, slot, day = Window.partitionBy(SITE), Window.partitionBy(*_SLOT), Window.partitionBy(*_DAY)
+    """Per site and slot, each sensor's ``normal`` value, its ``spread``, and the summed ``excess`` over normal."""
+    site = Window.partitionBy(SITE)
+    season = Window.partitionBy(SITE, F.month("obs_date"), F.pmod("slot", F.lit(DAY)))
     normals, departures = {}, {}
     for name, min_spread in MIN_SPREAD.items():
         count, total, squares, normal = (F.col(f"{name}_{part}") for part in ("count", "sum", "squares", "normal"))
-        slot_mean, site_mean = (F.try_divide(F.sum(total).over(w), F.sum(count).over(w)) for w in (slot, site))
-        normals[f"{name}_normal"] = F.when(F.sum(count).over(slot) >= MIN_SLOT_READINGS, slot_mean).otherwise(site_mean)
+        seasonal, overall = (F.try_divide(F.sum(total).over(w), F.sum(count).over(w)) for w in (season, site))
+        normals[f"{name}_normal"] = F.when(F.sum(count).over(season) >= MIN_SLOT_READINGS, seasonal).otherwise(overall)
 
         squared_residuals = F.sum(squares - 2 * normal * total + count * normal * normal).over(site)
         variance = F.try_divide(squared_residuals, F.sum(count).over(site))
         departures[f"{name}_spread"] = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
-        departures[f"{name}_anomaly"] = F.try_divide(F.sum(total - count * normal).over(day), F.sum(count).over(day))
+        departures[f"{name}_excess"] = total - count * normal
     by_site = moments.repartition(SITE).withColumns(normals).withColumns(departures)
-    return by_site.select(*_DAY, "slot", *normals, *departures)
+    return by_site.select(*_SLOT_KEY, "obs_date", *normals, *departures, *(f"{name}_count" for name in MIN_SPREAD))
 
 
 def _neighbour_anomalies(expectations: DataFrame, sites: DataFrame) -> DataFrame:
     """Per site and date, how far from normal the nearest reporting site was, if one is in range."""
-    days = expectations.groupBy(*_DAY).agg(*(F.max(f"{name}_anomaly").alias(f"{name}_nearby") for name in MIN_SPREAD))
-    reporting = sites.select(SITE, "lat", "lon").join(days.select(SITE).distinct(), SITE, "left_semi")
+    days = expectations.groupBy("obs_date", F.col(SITE).alias("neighbour")).agg(
+        *(F.try_divide(F.sum(f"{name}_excess"), F.sum(f"{name}_count")).alias(f"{name}_nearby") for name in MIN_SPREAD)
+    )
+    reporting = sites.select(SITE, "lat", "lon").join(expectations.select(SITE).distinct(), SITE, "left_semi")
     pairs = nearest_neighbours(reporting).where(F.col("distance_m") <= NEIGHBOUR_RANGE_M)
-    return pairs.join(days.withColumnRenamed(SITE, "neighbour"), "neighbour").drop("neighbour", "distance_m")
+    return pairs.join(days, "neighbour").drop("neighbour", "distance_m")
 
 
-def _stuck_stretches(readings: DataFrame) -> DataFrame:
-    """Per site and date, the ``stretches`` of a stuck sensor. Each lasts hours, so a day has only a few."""
-    dates = F.sequence(epoch_to_date(F.col("first_dt")), epoch_to_date(F.col("last_dt")))
-    by_date = stuck_sensor_runs(readings, STICKING_SENSORS).withColumn("obs_date", F.explode(dates))
-    stretch = F.struct("measure", "first_dt", "last_dt", "stuck_value")
-    return by_date.groupBy(*_DAY).agg(F.collect_list(stretch).alias("stretches"))
+def _stuck_slots(readings: DataFrame) -> DataFrame:
+    """Per site and slot, until when and from when each sensor was stuck.
+
+    A stuck stretch lasts at least a slot, so it covers the start or the end of any slot that it touches.
+    """
+    first, last, slot = F.col("first_dt"), F.col("last_dt"), F.col("slot")
+    edges = []
+    for name in STICKING_SENSORS:
+        own = F.col("measure") == name
+        edges.append(F.max(F.when(own & (first <= slot), last)).alias(f"{name}_stuck_until"))
+        edges.append(F.min(F.when(own & (first > slot), first)).alias(f"{name}_stuck_from"))
+    stretches = stuck_sensor_runs(readings.where(F.col("dt") > 0), STICKING_SENSORS, min_seconds=SLOT)
+    touched = F.explode(F.sequence(floor_to(first, SLOT), last, F.lit(SLOT)))
+    return stretches.withColumn("slot", touched).groupBy(*_SLOT_KEY).agg(*edges)
 
 
 def _is_stuck(name: str) -> Column:
-    def covers(stretch: Column) -> Column:
-        during = F.col("dt").between(stretch.first_dt, stretch.last_dt)
-        return during & (stretch.measure == name) & (stretch.stuck_value == F.col(name))
+    during = (F.col("dt") <= F.col(f"{name}_stuck_until")) | (F.col("dt") >= F.col(f"{name}_stuck_from"))
+    return F.col(name).isNotNull() & during
+
 
-    return F.exists("stretches", covers)
+def _is_displaced() -> Column:
+    lat, lon, site_lat, site_lon = map(F.col, ("lat", "lon", "site_lat", "site_lon"))
+    differs = (lat != site_lat) | (lon != site_lon)
+    return differs & (great_circle_m(lat, lon, site_lat, site_lon) > POSITION_TOLERANCE_M)
 
 
 def _deviation(name: str) -> Column:
@@ -108,11 +117,10 @@ def _deviation(name: str) -> Column:
 
 def _evidence() -> dict[str, Column]:
     """A score for each possible reason; null where the reason doesn't apply."""
-    displacement = great_circle_m(F.col("lat"), F.col("lon"), F.col("site_lat"), F.col("site_lon"))
     return {
         "impossible_value": F.when(has_impossible_value(), 1.0),
         "clock_reset": F.when(F.col("dt") <= 0, 1.0),
-        "wrong_position": F.when(displacement > POSITION_TOLERANCE_M, WRONG_POSITION_SCORE),
+        "wrong_position": F.when(_is_displaced(), WRONG_POSITION_SCORE),
         **{f"stuck_{name}": F.when(_is_stuck(name), STUCK_SCORE) for name in STICKING_SENSORS},
         **{f"unusual_{name}": logistic(2 * (_deviation(name) - EVEN_ODDS_DEVIATION)) for name in MIN_SPREAD},
     }
@@ -121,20 +129,20 @@ def _evidence() -> dict[str, Column]:
 def sensor_fault_scoring(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Every reading with a ``fault_score`` from 0 to 1 and, from 0.5 up, the ``fault_reason``.
 
-    All that is learned is gathered per site, date and slot, so the readings are joined only once.
+    All that is learned is gathered per site and six-hour slot, so the readings are joined only once.
     """
-    placed = _placed(readings)
-    expectations = materialize(_expectations(_slot_moments(placed)), "expectations")
+    slotted = readings.withColumn("slot", floor_to(F.col("dt"), SLOT))
+    expectations = materialize(_expectations(_slot_moments(slotted)), "expectations")
     context = (
-        expectations.join(_neighbour_anomalies(expectations, sites), _DAY, "left")
-        .join(_stuck_stretches(readings), _DAY, "left")
+        expectations.join(_neighbour_anomalies(expectations, sites), _DAY_KEY, "left")
+        .join(_stuck_slots(readings), _SLOT_KEY, "left")
         .join(sites.select(SITE, F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")), SITE, "left")
     )
     evidence = _evidence()
     score = F.col("fault_score")
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in evidence))
     return (
-        attach(placed, context, [*_DAY, "slot"], "left")
+        attach(slotted, context, _SLOT_KEY, "left")
         .withColumns(evidence)
         .withColumn("fault_score", F.greatest(F.lit(0.0), *evidence))
         .select(*OBSERVATION.names, score, F.when(score >= 0.5, reason).alias("fault_reason"))

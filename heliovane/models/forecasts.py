@@ -13,15 +13,20 @@ from heliovane.functions.limits import is_plausible
 from heliovane.functions.scores import STANDARD, Scoring
 from heliovane.functions.stats import mean_score
 from heliovane.functions.timeparts import DAY, HOUR
-from heliovane.models.linear import LinearModel, fit_least_squares, fit_logistic
+from heliovane.models.linear import LinearModel, fit_least_squares, logistic
 from heliovane.operators.gold import dated, daylight
 from heliovane.schemas import SITE
 from heliovane.sources.scratch import materialize
 
 # Rules of thumb for a lake too young to train on: wind drifts back to its usual level and partly
-# keeps its evening trend, and a poor solar day tends to follow a poor one.
+# keeps its evening trend, and the sun is about as it was, give or take five points.
 UNTRAINED_WIND = LinearModel({"gap_to_usual": 0.25, "evening_trend": 0.5, "last_change": 0.0})
-UNTRAINED_SOLAR = LinearModel({"mean_solar": -0.3, "usual_solar": 0.0, "mean_clouds": 0.0, "evening_clouds": 0.0})
+UNTRAINED_SOLAR = LinearModel(
+    {"mean_solar": 0.75, "usual_solar": 0.25, "mean_clouds": 0.0, "evening_clouds": 0.0}, error=5.0
+)
+
+# With this slope the logistic curve stays within 0.01 of the normal distribution function.
+_NORMAL_SLOPE = 1.702
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +98,10 @@ def wind_next_day_forecast(gold: DataFrame, test_from: date) -> DataFrame:
 
 
 def poor_solar_day_warning(gold: DataFrame, test_from: date, scoring: Scoring = STANDARD) -> DataFrame:
-    """From ``test_from`` on, the probability, a day ahead, that a site's mean daylight score is negative."""
+    """From ``test_from`` on, the probability, a day ahead, that a site's mean daylight score is negative.
+
+    The score itself is forecast, and the probability is that of an error large enough to put it below zero.
+    """
     days = _site_days(
         daylight(gold, scoring).where(is_plausible("temp", "clouds")),
         mean_score("solar"),
@@ -104,5 +112,6 @@ def poor_solar_day_warning(gold: DataFrame, test_from: date, scoring: Scoring =
     cases = _with_next_day(days.withColumn("usual_solar", usual), "mean_solar")
 
     is_test, is_poor = F.col("obs_date") >= test_from, F.col("outcome") < 0
-    model = fit_logistic(cases.where(~is_test), is_poor, UNTRAINED_SOLAR)
-    return cases.where(is_test).select(SITE, "obs_date", is_poor.alias("is_poor"), model.probability().alias("p_poor"))
+    model = fit_least_squares(cases.where(~is_test), F.col("outcome"), UNTRAINED_SOLAR)
+    p_poor = logistic(model.value() * (-_NORMAL_SLOPE / model.error))
+    return cases.where(is_test).select(SITE, "obs_date", is_poor.alias("is_poor"), p_poor.alias("p_poor"))

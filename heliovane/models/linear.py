@@ -1,56 +1,60 @@
-"""Linear models trained with MLlib on all sites together and applied as plain column expressions."""
+"""Linear models, trained on all sites together in one aggregation and applied as column expressions."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_ROWS_PER_FEATURE = 10
 
+# Directions with less variance than this, such as a constant or a repeated feature, get no weight.
+_RIDGE = 1e-6
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each feature column, and an intercept."""
+    """A weight for each feature column, an intercept, and the typical error on the training rows."""
 
     weights: Mapping[str, float]
     intercept: float = 0.0
+    error: float = 0.0
 
     def value(self) -> Column:
-        """The weighted sum of a row's features."""
+        """The model's estimate for a row."""
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
 
-    def probability(self) -> Column:
-        """:meth:`value` read as log-odds."""
-        return logistic(self.value())
-
 
 def logistic(log_odds: Column) -> Column:
     """The probability that belongs to the given log-odds."""
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _train(learner: LinearRegression | LogisticRegression, rows: DataFrame, features: list[str]) -> LinearModel:
-    fitted = learner.fit(VectorAssembler(inputCols=features, outputCol="features").transform(rows))
-    return LinearModel(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
-
-
 def fit_least_squares(training: DataFrame, label: Column, untrained: LinearModel) -> LinearModel:
-    """Fit the features of ``untrained`` in one pass; with too few rows to learn from, keep that model."""
-    features = list(untrained.weights)
-    rows = training.select(*features, label.cast("double").alias("label"))
-    if rows.count() < MIN_ROWS_PER_FEATURE * len(features):
-        return untrained
-    return _train(LinearRegression(solver="normal", regParam=1e-3), rows, features)
+    """Fit the features of ``untrained``; with too few rows to learn from, keep that model.
 
-
-def fit_logistic(training: DataFrame, label: Column, untrained: LinearModel) -> LinearModel:
-    """Fit the features of ``untrained`` to a boolean label; if either class is too rare, keep that model."""
+    Spark reduces the rows to their means and covariances, so only that small matrix is collected.
+    """
     features = list(untrained.weights)
-    if min(training.agg(F.count_if(label), F.count_if(~label)).first()) < MIN_ROWS_PER_FEATURE * len(features):
+    columns = [*features, "label"]
+    n_rows, means, upper_triangle = (
+        training.select(*features, label.alias("label"))
+        .agg(
+            F.count("*"),
+            F.array(*map(F.avg, columns)),
+            F.array(*(F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2))),
+        )
+        .first()
+    )
+    if n_rows < MIN_ROWS_PER_FEATURE * len(features):
         return untrained
-    rows = training.select(*features, label.cast("double").alias("label"))
-    return _train(LogisticRegression(regParam=1e-3, tol=1e-4), rows, features)
+
+    covariance = np.zeros((len(columns), len(columns)))
+    covariance[np.triu_indices(len(columns))] = upper_triangle
+    covariance += np.triu(covariance, 1).T
+    weights = np.linalg.solve(covariance[:-1, :-1] + _RIDGE * np.eye(len(features)), covariance[:-1, -1])
+    unexplained = max(covariance[-1, -1] - weights @ covariance[:-1, -1], _RIDGE)
+    intercept = means[-1] - weights @ means[:-1]
+    return LinearModel(dict(zip(features, weights.tolist())), float(intercept), float(np.sqrt(unexplained)))

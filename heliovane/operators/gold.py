@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.functions.scores import STANDARD, Scoring
-from heliovane.functions.timeparts import calendar_columns, wall_clock_seconds
+from heliovane.functions.timeparts import calendar_columns, epoch_to_instant, wall_clock_seconds
 from heliovane.schemas import OBSERVATION, SITE
 
 # IANA zone names that the JVM's list leaves out, with the zones they stand for.
@@ -18,6 +18,7 @@ _UNLISTED_ZONES = {
     "MST": "America/Phoenix",
     "ROC": "Asia/Taipei",
 }
+_ZONES_SPELLED_OUT = 32
 
 
 @cache
@@ -65,12 +66,27 @@ def _usable_zone(spark: SparkSession, name: str) -> Column:
     return usable
 
 
+def _local_seconds(zones: DataFrame) -> Column:
+    """``dt`` on the wall clock of each row's ``clock`` zone.
+
+    Spark looks up a zone that comes from a column anew for every row, so the most used ones are spelled out.
+    """
+    dt, clock = F.col("dt"), F.col("clock")
+    seconds = F.when(clock.isNull(), dt)
+    for zone, _ in zones.groupBy(clock).count().orderBy(F.desc("count"), clock).take(_ZONES_SPELLED_OUT):
+        seconds = seconds.when(clock == zone, wall_clock_seconds(F.col("instant"), F.lit(zone)))
+    return seconds.otherwise(wall_clock_seconds(F.col("instant"), clock))
+
+
 def to_local_gold(observations: DataFrame, sites: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
     """Gold rows by each site's own clock, with its ``time_zone``; UTC where no valid zone is set."""
     zones = sites.select(SITE, "time_zone", _usable_zone(sites.sparkSession, "time_zone").alias("clock"))
-    zoned = observations.join(zones.dropna(subset="clock"), SITE, "left").fillna("UTC", ["time_zone", "clock"])
+    zones = zones.dropna(subset="clock")
+    zoned = observations.join(zones, SITE, "left").withColumn("instant", epoch_to_instant(F.col("dt")))
     local = zoned.select(
-        *OBSERVATION.names, "time_zone", wall_clock_seconds(F.col("dt"), F.col("clock")).alias("local_dt")
+        *OBSERVATION.names,
+        F.coalesce("time_zone", F.lit("UTC")).alias("time_zone"),
+        _local_seconds(zones).alias("local_dt"),
     )
     return with_scores(local.withColumns(_calendar_of("local_dt")).drop("local_dt"), scoring)
 

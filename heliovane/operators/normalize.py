@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from heliovane.functions.json_fields import is_blank, lenient_number, strict_value
+from heliovane.functions.json_fields import is_blank, lenient_number, opens_object, strict_value
 from heliovane.schemas import OBSERVATION, SITE
 
 Layout = Mapping[str, str]
 
-# Where each wire format keeps the fields of a reading, as JSON paths.
-PAYLOAD = "$._airbyte_data"
+# Where each wire format keeps the fields of a reading, as dotted paths.
+PAYLOAD = "_airbyte_data"
 ENVELOPE_LAYOUT: Layout = {
     "dt": f"{PAYLOAD}.dt",
     "lat": f"{PAYLOAD}.coord.lat",
@@ -38,7 +38,7 @@ CURRENT_LAYOUT: Layout = {
     "clouds": f"{PAYLOAD}.current.clouds",
 }
 WRAPPED_MESSAGE_LAYOUT: Layout = {**ENVELOPE_LAYOUT, SITE: f"{PAYLOAD}.{SITE}"}
-FLAT_MESSAGE_LAYOUT: Layout = {name: f"$.{name}" for name in OBSERVATION.names}
+FLAT_MESSAGE_LAYOUT: Layout = {name: name for name in OBSERVATION.names}
 SKY_CONDITION = f"{PAYLOAD}.weather[0].main"
 
 MESSAGE_LAYOUTS = ("flat", "envelope", "auto")
@@ -47,19 +47,19 @@ _END_MARK = "end of document"
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the column ``text`` as a variant if it is exactly one JSON object, else null.
+    """Add ``document``: the column ``text``, parsed, if it is exactly one JSON object, and otherwise null.
 
-    Spark stops reading after the first value and would accept whatever follows it. Parsing the
-    text as the first element of an array shows whether the end mark comes next.
+    Spark stops reading after the first value and would accept whatever follows it. The text is
+    therefore parsed as the first element of an array, in which the end mark must come next.
     """
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_one_object = F.col(text).rlike(r"\A\s*\{") & (_field("$[1]", "string") == _END_MARK)
-    return rows.withColumn("document", marked).withColumn("document", F.when(is_one_object, _field("$[0]")))
+    is_one_object = opens_object(F.col(text)) & (F.try_variant_get("document", "$[1]", "string") == _END_MARK)
+    return rows.withColumn("document", marked).withColumn("document", F.when(is_one_object, F.col("document")))
 
 
 @cache
 def _field(path: str, kind: str = "variant") -> Column:
-    return F.try_variant_get("document", path, kind)
+    return F.try_variant_get("document", f"$[0].{path}", kind)
 
 
 def decoded_once(rows: DataFrame) -> DataFrame:

@@ -13,9 +13,15 @@ from heliovane.functions.timeparts import WEEK
 from heliovane.operators.cleaning import drop_incomplete
 
 
-def points_per_second(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One point per series and second, with the greatest non-null ``value`` reported for it."""
-    return drop_incomplete(rows, ["dt", value]).groupBy(*keys, "dt").agg(F.max(value).alias(value))
+def points_per_second(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One point per series and second, with the greatest of each of the ``values`` reported for it."""
+    return drop_incomplete(rows, ["dt"]).groupBy("dt", *keys).agg(*(F.max(name).alias(name) for name in values))
+
+
+def _in_blocks(points: DataFrame, keys: Sequence[str], block: Column) -> tuple[DataFrame, list[str]]:
+    """Add ``block``, and name the columns to partition by. A hash leads, which sorts far faster than a name."""
+    blocked = points.withColumn("block", block).withColumn("block_hash", F.xxhash64(*keys, "block"))
+    return blocked, ["block_hash", "block", *keys]
 
 
 def with_next_point(points: DataFrame, keys: Sequence[str], value: str, reach: int) -> DataFrame:
@@ -26,14 +32,14 @@ def with_next_point(points: DataFrame, keys: Sequence[str], value: str, reach: i
     block_seconds = max(WEEK, reach)
     dt = F.col("dt")
     own_block = F.floor(dt / block_seconds)
-    visits = points.withColumn("block", F.explode(F.sequence(F.floor((dt - reach) / block_seconds), own_block)))
-    in_block = Window.partitionBy(*keys, "block").orderBy("dt")
+    visits, block = _in_blocks(points, keys, F.explode(F.sequence(F.floor((dt - reach) / block_seconds), own_block)))
+    in_block = Window.partitionBy(*block).orderBy("dt")
     paired = visits.withColumns({"next_dt": F.lead("dt").over(in_block), "next_value": F.lead(value).over(in_block)})
     in_reach = F.col("next_dt") - dt <= reach
     return (
         paired.where(F.col("block") == own_block)
         .withColumns({name: F.when(in_reach, F.col(name)) for name in ("next_dt", "next_value")})
-        .drop("block")
+        .drop("block", "block_hash")
     )
 
 
@@ -43,36 +49,62 @@ def _number_runs(rows: DataFrame, order: WindowSpec, continues: Column) -> DataF
     return flagged.withColumn("run", F.sum("run").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
+def _repeats_and_ends(blocked: DataFrame, block: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per ``measure``, the points that repeat the one before them or that begin or end their block."""
+    in_block = Window.partitionBy(*block).orderBy("dt")
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    described = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.col(name).cast("double").alias("value"),
+            F.col(name).eqNullSafe(F.last(name, ignorenulls=True).over(before)).alias("repeats"),
+            F.max(F.when(F.col(name).isNotNull(), F.col("dt"))).over(before).alias("previous_dt"),
+            F.count(name).over(before).alias("position"),
+            (F.count(name).over(whole) - 1).alias("last_position"),
+        )
+        for name in measures
+    ]
+    points = blocked.withColumn("measures", F.array(*described)).select(*block, "dt", F.inline("measures"))
+    at_an_end = (F.col("position") == 0) | (F.col("position") == F.col("last_position"))
+    return points.where(F.col("value").isNotNull() & (F.col("repeats") | at_an_end))
+
+
 def equal_value_runs(
-    points: DataFrame, keys: Sequence[str], value: str, min_points: int, min_seconds: int
+    points: DataFrame, keys: Sequence[str], measures: Sequence[str], min_points: int, min_seconds: int
 ) -> DataFrame:
-    """The longest runs of consecutive equal points that reach both minimums.
+    """Per ``measure``, the longest runs of one ``value`` that reach both minimums, skipping nulls.
 
-    Runs are found within each week. Only those that touch the week's ends, or that already
-    qualify, go on to be joined across weeks. Gives ``first_dt``, ``last_dt`` and ``n_points``.
+    One sort per week finds the repeats of all measures, and most points end there. Of the week's
+    runs, only those that touch its ends or already qualify go on to be joined across weeks.
+    Gives ``first_dt``, ``last_dt`` and ``n_points``.
     """
+    if min_points < 2:
+        raise ValueError("a run has at least two points")
     qualifies = (F.col("n_points") >= min_points) & (F.col("last_dt") - F.col("first_dt") >= min_seconds)
 
-    in_week = Window.partitionBy(*keys, "week").orderBy("dt")
-    weekly = points.withColumn("week", F.floor(F.col("dt") / WEEK))
-    weekly = weekly.withColumn("ends_week", F.lead("dt").over(in_week).isNull())
+    blocked, block = _in_blocks(points, keys, F.floor(F.col("dt") / WEEK))
+    in_week = Window.partitionBy(*block, "measure").orderBy("dt")
+    repeats = F.col("repeats")
+    first_position = F.min(F.col("position") - repeats.cast("int"))
+    follows_on = repeats & (F.col("previous_dt") == F.lag("dt").over(in_week))
     pieces = (
-        _number_runs(weekly, in_week, F.col(value) == F.lag(value).over(in_week))
-        .groupBy(*keys, "week", "run", value)
+        _number_runs(_repeats_and_ends(blocked, block, measures), in_week, follows_on)
+        .groupBy(*block, "measure", "run", "value")
         .agg(
-            F.min("dt").alias("first_dt"),
+            F.min(F.when(repeats, F.col("previous_dt")).otherwise(F.col("dt"))).alias("first_dt"),
             F.max("dt").alias("last_dt"),
-            F.count("*").alias("n_points"),
-            F.max("ends_week").alias("ends_week"),
+            (F.max("position") - first_position + 1).alias("n_points"),
+            (first_position == 0).alias("starts_week"),
+            (F.max("position") == F.max("last_position")).alias("ends_week"),
         )
-        .withColumn("starts_week", F.col("run") == 1)
         .where(F.col("starts_week") | F.col("ends_week") | qualifies)
     )
 
-    in_series = Window.partitionBy(*keys).orderBy("first_dt")
+    in_series = Window.partitionBy(*keys, "measure").orderBy("first_dt")
     return (
-        _number_runs(pieces, in_series, F.col("starts_week") & (F.col(value) == F.lag(value).over(in_series)))
-        .groupBy(*keys, "run", value)
+        _number_runs(pieces, in_series, F.col("starts_week") & (F.col("value") == F.lag("value").over(in_series)))
+        .groupBy(*keys, "measure", "run", "value")
         .agg(
             F.min("first_dt").alias("first_dt"),
             F.max("last_dt").alias("last_dt"),

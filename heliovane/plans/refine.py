@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from heliovane.operators.cleaning import greatest_per_key
 from heliovane.operators.normalize import ENVELOPE_LAYOUT, Layout, parse_lines, refine_lines, with_reading
 from heliovane.schemas import OBSERVATION, READING_KEY, READING_VALUES, SCORE_INPUTS, SITE
+from heliovane.session import tuned_for_small_files
 from heliovane.sources.history import follow_history, read_history
 from heliovane.sources.parquet import read_optional, replace_table
 from heliovane.sources.scratch import materialize
@@ -45,7 +46,8 @@ def refine_new_files(
 ) -> DataFrame:
     """Append the rows of the history files that no earlier run has seen, each with its ``file_name``."""
     rows = refine_lines(follow_history(spark, history), layouts, keep=["file_name"])
-    append_stream(rows, refined, Run(checkpoint)).awaitTermination()
+    with tuned_for_small_files(spark):
+        append_stream(rows, refined, Run(checkpoint)).awaitTermination()
     return read_optional(spark, refined, rows.schema)
 
 

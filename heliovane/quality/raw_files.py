@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from heliovane.operators.joins import attach
 from heliovane.operators.ranks import with_running_count
 from heliovane.schemas import SITE
+from heliovane.sources.scratch import materialize
 
 GZIP_MAGIC = b"\x1f\x8b"
 LINES_PER_BLOCK = 4_096
@@ -112,7 +113,7 @@ def history_repeat_copies(lines: DataFrame, lines_per_block: int = LINES_PER_BLO
         .groupBy(*file)
         .agg(_digest_in_order("block"), F.sum("n_lines").alias("n_lines"))
     )
-    content = [SITE, "digest", "n_lines"]
+    files, content = materialize(files, "file-digests"), ["digest", "n_lines", SITE]
     originals = files.groupBy(*content).agg(F.min("file_name").alias("first_file_name"))
     copies = attach(files, originals, content).where(F.col("file_name") != F.col("first_file_name"))
     return copies.select(*file, "first_file_name", "n_lines")

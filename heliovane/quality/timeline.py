@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from heliovane.functions.timeparts import HOUR, floor_to
 from heliovane.operators.cleaning import drop_incomplete
-from heliovane.operators.series import equal_value_runs
-from heliovane.schemas import READING_KEY, SITE
+from heliovane.operators.series import equal_value_runs, points_per_second
+from heliovane.schemas import SITE
 
 RESAMPLED_MEASURES = ("temp", "wind_speed", "clouds")
 
@@ -39,11 +39,8 @@ def stuck_sensor_runs(
     min_seconds: int = 6 * HOUR,
 ) -> DataFrame:
     """Stretches in which a sensor kept reporting one value. Nulls and pauses don't end a stretch."""
-    greatest = [F.max(name).alias(name) for name in measures]
-    seconds = drop_incomplete(readings, ["dt"]).groupBy(*READING_KEY).agg(*greatest)
-    points = seconds.unpivot(list(READING_KEY), list(measures), "measure", "stuck_value").dropna(subset="stuck_value")
-    runs = equal_value_runs(points, [SITE, "measure"], "stuck_value", min_points, min_seconds)
-    return runs.select(SITE, "measure", "first_dt", "last_dt", "n_points", "stuck_value")
+    runs = equal_value_runs(points_per_second(readings, [SITE], measures), [SITE], measures, min_points, min_seconds)
+    return runs.select(SITE, "measure", "first_dt", "last_dt", "n_points", F.col("value").alias("stuck_value"))
 
 
 def hourly_resample(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.functions.scores import STANDARD, Scoring
@@ -11,27 +11,35 @@ from heliovane.operators.gold import dated
 from heliovane.schemas import MEASURES, SITE
 
 
-def _scores_by_metric(gold: DataFrame, scoring: Scoring) -> DataFrame:
-    """Each row once per ``metric`` with its ``score``. The solar score counts only by day."""
+def _scores(scoring: Scoring) -> dict[str, Column]:
+    """Each metric's score. The solar score counts only by day."""
     solar = F.when(scoring.is_daylight(F.col("obs_hour")), F.col("solar_potential"))
-    scores = F.array(
-        F.struct(F.lit("solar").alias("metric"), solar.alias("score")),
-        F.struct(F.lit("wind").alias("metric"), F.col("wind_potential").alias("score")),
-    )
-    return gold.select(SITE, *MEASURES, F.inline(scores))
+    return {"solar": solar, "wind": F.col("wind_potential")}
 
 
 def approx_score_quantiles(
     gold: DataFrame, percents: Sequence[int] = (10, 50, 90, 99), accuracy: int = 1_000, scoring: Scoring = STANDARD
 ) -> DataFrame:
-    """Percentiles of each site's scores from mergeable sketches, within ``1 / accuracy`` in rank."""
-    sketch = F.percentile_approx("score", [percent / 100 for percent in percents], accuracy)
+    """Percentiles of each site's scores from mergeable sketches, within ``1 / accuracy`` in rank.
+
+    Spark sorts the rows to build many sketches, and a hash of the site sorts faster than its name.
+    """
+    scores = _scores(scoring)
+    sketches = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.count(metric).alias("n_scores"),
+            F.percentile_approx(metric, [percent / 100 for percent in percents], accuracy).alias("estimates"),
+        )
+        for metric in scores
+    ]
     labels = F.array(*(F.lit(percent) for percent in percents))
     return (
-        _scores_by_metric(dated(gold), scoring)
-        .where(F.col("score").isNotNull())
-        .groupBy(SITE, "metric")
-        .agg(F.count("*").alias("n_scores"), sketch.alias("estimates"))
+        dated(gold)
+        .withColumns(scores)
+        .groupBy(F.xxhash64(SITE), SITE)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(SITE, F.inline("sketches"))
         .select("*", F.explode(F.map_from_arrays(labels, "estimates")).alias("pct", "estimate"))
         .select(SITE, "metric", "pct", "n_scores", "estimate")
     )
@@ -39,7 +47,7 @@ def approx_score_quantiles(
 
 def weather_score_correlation(gold: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
     """Pearson's coefficient of each score with each weather measure, per site, in one pass."""
-    score = F.col("score")
+    scores, score = _scores(scoring), F.col("score")
     by_measure = [
         F.struct(
             F.lit(name).alias("measure"),
@@ -48,5 +56,10 @@ def weather_score_correlation(gold: DataFrame, scoring: Scoring = STANDARD) -> D
         )
         for name in MEASURES
     ]
-    groups = _scores_by_metric(gold, scoring).groupBy(SITE, "metric")
-    return groups.agg(F.array(*by_measure).alias("by_measure")).select(SITE, "metric", F.inline("by_measure"))
+    return (
+        gold.withColumns(scores)
+        .unpivot([SITE, *MEASURES], list(scores), "metric", "score")
+        .groupBy(SITE, "metric")
+        .agg(F.array(*by_measure).alias("by_measure"))
+        .select(SITE, "metric", F.inline("by_measure"))
+    )

@@ -156,4 +156,4 @@ def table_shape(spark: SparkSession, source: Source) -> DataFrame:
 
 def preview(spark: SparkSession, source: Source) -> DataFrame:
     """The five earliest gold rows."""
-    return business.preview(load_gold(spark, source))
+    return to_gold(business.preview(load(spark, source, "readings")))

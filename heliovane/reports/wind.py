@@ -16,7 +16,7 @@ def _with_wind(gold: DataFrame) -> DataFrame:
 
 
 def _successive_points(gold: DataFrame, reach: int) -> DataFrame:
-    points = points_per_second(_with_wind(gold), [SITE], "wind_potential")
+    points = points_per_second(_with_wind(gold), [SITE], ["wind_potential"])
     return with_next_point(points, [SITE], "wind_potential", reach)
 
 

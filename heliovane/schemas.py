@@ -15,8 +15,11 @@ from pyspark.sql.types import (
 
 SITE = "source_stream"
 
-READING_KEY = (SITE, "dt")
-"""One site at one second. Nothing upstream enforces this key."""
+READING_KEY = ("dt", SITE)
+"""One second at one site. Nothing upstream enforces this key.
+
+The time comes first because Spark sorts fastest on the first eight bytes of a key, which site names tend to share.
+"""
 
 READING_VALUES = ("lat", "lon", "temp", "humidity", "wind_speed", "clouds")
 """What a reading reports, in the order in which competing versions of it are compared."""

@@ -1,7 +1,7 @@
 """Session helpers. No result depends on the session's time zone or ANSI mode."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,21 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def tuned_for_small_files(spark: SparkSession, many_folders: bool = False) -> AbstractContextManager[None]:
+    """Settings for a lake of many small files, which Spark's defaults would give a task each to list.
+
+    A task also reads hundreds of such files rather than a few dozen. With ``many_folders``, a
+    write of few bytes to many folders is not merged into a single task.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark)),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    if many_folders:
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
+    return preferring(spark, settings)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that costs far more than its size in bytes suggests."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -34,4 +49,4 @@ def task_count(spark: SparkSession) -> int:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of very few splits ahead of costly per-row work. A large scan is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *scan.columns) if 2 * scan.rdd.getNumPartitions() <= cores else scan

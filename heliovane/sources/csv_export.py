@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
-from heliovane.sources.parquet import no_rows, tuned_for_many_folders
+from heliovane.sources.parquet import no_rows
 
 ROWS_PER_FILE = 1_000_000
 
@@ -50,5 +51,5 @@ def read_csv_tree(spark: SparkSession, root: str, schema: StructType) -> DataFra
         mode="FAILFAST",
         **_DIALECT,
     )
-    with tuned_for_many_folders(spark):
+    with tuned_for_small_files(spark):
         return reader.csv(root)

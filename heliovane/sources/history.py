@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heliovane.schemas import SITE
+from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
-from heliovane.sources.parquet import tuned_for_many_folders
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -37,7 +37,7 @@ def _tag_with_origin(text: DataFrame, root: str, *extra: Column) -> DataFrame:
 
 def _scan(spark: SparkSession, root: str) -> DataFrame:
     pattern = folders.escape_glob(root) if folders.is_empty(spark, root) else _site_folders(root)
-    with tuned_for_many_folders(spark):
+    with tuned_for_small_files(spark):
         return spark.read.options(**_TEXT_OPTIONS).text(pattern)
 
 
@@ -60,5 +60,5 @@ def read_numbered_history(spark: SparkSession, root: str) -> DataFrame:
 def follow_history(spark: SparkSession, root: str) -> DataFrame:
     """:func:`read_history` as a stream of unseen files, those of sites added later included."""
     reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **_TEXT_OPTIONS)
-    with tuned_for_many_folders(spark):
+    with tuned_for_small_files(spark):
         return _tag_with_origin(reader.text(_site_folders(root)), root)

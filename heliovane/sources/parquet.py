@@ -1,31 +1,15 @@
 """Parquet tables addressed by path, always read under a declared schema."""
 
 from collections.abc import Iterable
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heliovane.session import preferring
+from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
 
 
-def tuned_for_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for work whose cost is per folder, not per byte.
-
-    Listing takes one task per core instead of one per folder, and a small write to many folders
-    is not merged into a single task.
-    """
-    return preferring(
-        spark,
-        {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        },
-    )
-
-
 def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
     """Bring each folder's rows together, so that it gets few files. Spark splits an oversized folder."""
     return rows.hint("rebalance", partition_by)
@@ -37,7 +21,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     The declared schema keeps a site named ``007`` a string. Of a table that a stream appends to,
     only committed files are read.
     """
-    with tuned_for_many_folders(spark):
+    with tuned_for_small_files(spark):
         return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -60,7 +44,7 @@ def read_partitions(
     paths = folders.existing(spark, path, (f"{partition_by}={value}" for value in values))
     if not paths:
         return no_rows(spark, schema)
-    with tuned_for_many_folders(spark):
+    with tuned_for_small_files(spark):
         return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(*schema.names)
 
 
@@ -70,11 +54,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, mode: str, partition_by: str | None, **options: str) -> None:
-    if partition_by is None:
-        rows.write.options(**options).parquet(path, mode=mode)
-        return
-    with tuned_for_many_folders(rows.sparkSession):
-        clustered(rows, partition_by).write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
+    arranged = rows if partition_by is None else clustered(rows, partition_by)
+    with tuned_for_small_files(rows.sparkSession, many_folders=partition_by is not None):
+        arranged.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from heliovane.operators.joins import attach
 from heliovane.schemas import SITE
+from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
-from heliovane.sources.parquet import read_table, tuned_for_many_folders
+from heliovane.sources.parquet import read_table
 from heliovane.sources.scratch import OwnFolder, materialize
 
 ROWS_PER_FILE = 10_000_000
@@ -49,7 +50,7 @@ def _write_compact(rows: DataFrame, inventory: DataFrame, path: str, rows_per_fi
     n_groups = F.ceil(F.col("n_rows") / rows_per_file).alias("n_groups")
     dealt = attach(rows, inventory.select(SITE, n_groups), [SITE])
     grouped = dealt.repartition(SITE, F.pmod(F.xxhash64("file"), "n_groups")).drop("file", "n_groups")
-    with tuned_for_many_folders(rows.sparkSession):
+    with tuned_for_small_files(rows.sparkSession, many_folders=True):
         grouped.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=SITE)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
-from heliovane.sources.parquet import clustered, tuned_for_many_folders
+from heliovane.sources.parquet import clustered
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,9 @@ def follow_table(spark: SparkSession, path: str, schema: StructType, files_per_b
     return reader.parquet(path)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, run: Run, many_folders: bool = False) -> StreamingQuery:
     trigger = {"availableNow": True} if run.every is None else {"processingTime": run.every}
-    with tuned_for_many_folders(spark):
+    with tuned_for_small_files(spark, many_folders):
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()
 
 
@@ -51,7 +52,7 @@ def append_stream(rows: DataFrame, path: str, run: Run, partition_by: str | None
         writer = rows.writeStream
     else:
         writer = clustered(rows, partition_by).writeStream.partitionBy(partition_by)
-    return _start(rows.sparkSession, writer.format("parquet").option("path", path), run)
+    return _start(rows.sparkSession, writer.format("parquet").option("path", path), run, partition_by is not None)
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], run: Run) -> StreamingQuery:
