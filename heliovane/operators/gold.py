@@ -112,5 +112,5 @@ def scored_daylight(gold: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
 
 
 def of_site(rows: DataFrame, site: str) -> DataFrame:
-    """The rows of exactly this site. Of a table stored by site, only its folder is read."""
+    """The rows of exactly this site, case and spaces included."""
     return rows.where(F.col(SITE) == site)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from heliovane.operators import cleaning, gold, normalize
 from heliovane.operators.normalize import CURRENT_LAYOUT, ENVELOPE_LAYOUT
 from heliovane.schemas import SITE
-from heliovane.session import use_all_cores
-from heliovane.sources.tables import Source, load, load_gold
+from heliovane.sources.tables import Source, load, load_gold, load_spread
 
 
 def flatten_envelope(spark: SparkSession, source: Source) -> DataFrame:
     """The seven fields of each history line as text, before they are typed."""
-    documents = normalize.parse_lines(use_all_cores(load(spark, source, "history_lines")))
+    documents = normalize.parse_lines(load_spread(spark, source, "history_lines"))
     return normalize.flatten_fields(documents).select(SITE, "file_name", "line_no", *ENVELOPE_LAYOUT)
 
 
@@ -23,7 +22,7 @@ def cast_measures(spark: SparkSession, source: Source) -> DataFrame:
 
 def flatten_current_layout(spark: SparkSession, source: Source) -> DataFrame:
     """Observations from history that mixes the usual envelope with the 'current' layout."""
-    lines = use_all_cores(load(spark, source, "history_lines"))
+    lines = load_spread(spark, source, "history_lines")
     return normalize.refine_lines(lines, [ENVELOPE_LAYOUT, CURRENT_LAYOUT])
 
 
@@ -35,7 +34,7 @@ def decode_payload(spark: SparkSession, source: Source) -> DataFrame:
 
 def parse_payload(spark: SparkSession, source: Source) -> DataFrame:
     """Each message read against the flat observation schema, and whether it was readable."""
-    return normalize.decode_messages(use_all_cores(load(spark, source, "topic_messages"))).drop("sent_at", "value")
+    return normalize.decode_messages(load_spread(spark, source, "topic_messages")).drop("sent_at", "value")
 
 
 def gold_local_time(spark: SparkSession, source: Source) -> DataFrame:

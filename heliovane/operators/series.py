@@ -54,8 +54,8 @@ def _repeats_and_ends(blocked: DataFrame, block: Sequence[str], measures: Sequen
     in_block = Window.partitionBy(*block).orderBy("dt")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    described = [
-        F.struct(
+    described = {
+        f"{name}_point": F.struct(
             F.lit(name).alias("measure"),
             F.col(name).cast("double").alias("value"),
             F.col(name).eqNullSafe(F.last(name, ignorenulls=True).over(before)).alias("repeats"),
@@ -64,8 +64,8 @@ def _repeats_and_ends(blocked: DataFrame, block: Sequence[str], measures: Sequen
             (F.count(name).over(whole) - 1).alias("last_position"),
         )
         for name in measures
-    ]
-    points = blocked.withColumn("measures", F.array(*described)).select(*block, "dt", F.inline("measures"))
+    }
+    points = blocked.withColumns(described).select(*block, "dt", F.inline(F.array(*described)))
     at_an_end = (F.col("position") == 0) | (F.col("position") == F.col("last_position"))
     return points.where(F.col("value").isNotNull() & (F.col("repeats") | at_an_end))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from heliovane.schemas import SITE
 from heliovane.session import task_count
 from heliovane.sources.lake import Lake
-from heliovane.sources.listing import file_name, list_site_files, site_files_in_inventory
+from heliovane.sources.listing import file_name, landing_name, list_site_files, site_files_in_inventory
 from heliovane.sources.object_store import ObjectStore, map_with_store
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.scratch import materialize
@@ -45,6 +45,12 @@ def history_key(site: Column, object_key: Column, run_time: datetime, prefix: st
     return F.concat(F.lit(f"{prefix}/"), site, F.lit(f"/{run_stamp(run_time)}_"), file_name(object_key))
 
 
+def archived_at(history_name: Column) -> Column:
+    """The run time in a history file's name; null if the name has none."""
+    stamp = F.regexp_extract(history_name, r"^\d{8}T\d{6}Z", 0)
+    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
+
+
 def newest_files(listing: DataFrame, *keys: str) -> DataFrame:
     """Per group, the ``object_key`` modified last; the smallest key wins a tie."""
     newest = F.min(F.struct(-F.unix_micros("last_modified"), "object_key"))
@@ -94,11 +100,7 @@ def archive_missing(sites: DataFrame, lake: Lake, run_time: datetime, inventory:
     name = file_name(F.col("object_key"))
     is_data = (F.col("size_bytes") > 0) & name.endswith(".jsonl.gz")
     candidates = landing_files(sites, lake, inventory).where(is_data).withColumn("name", name)
-    archived = (
-        list_site_files(sites, lake.root, lake.history_prefix)
-        .where(name.contains("_"))
-        .select(SITE, F.substr(name, F.instr(name, "_") + 1).alias("name"))
-    )
+    archived = list_site_files(sites, lake.root, lake.history_prefix).select(SITE, landing_name(name).alias("name"))
     missing = newest_files(candidates, SITE, "name").join(archived, [SITE, "name"], "left_anti")
     manifest = lake.path(f"logs/archive_missing/{run_stamp(run_time)}/copies")
     return _copy_to_history(materialize(missing, "missing-files"), lake, run_time, manifest)

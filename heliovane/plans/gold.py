@@ -10,7 +10,7 @@ from heliovane.operators.joins import attach, on_dates_of
 from heliovane.reports.daily import daily_potential
 from heliovane.schemas import GOLD, OBSERVATION, READING_KEY, SITE
 from heliovane.sources.csv_export import export_csv
-from heliovane.sources.parquet import append_rows, read_table, replace_table
+from heliovane.sources.parquet import append_rows, read_partitions, read_table, replace_table
 from heliovane.sources.scratch import materialize
 
 
@@ -22,16 +22,17 @@ def publish_gold(
     single_csv: bool = False,
     scoring: Scoring = STANDARD,
 ) -> DataFrame:
-    """Replace gold, one folder per site, and then its CSV copy, which is made from the written table."""
-    published = replace_table(to_gold(read_table(spark, refined, OBSERVATION), scoring), gold, SITE)
+    """Replace gold, one folder per site, and then its CSV copy. Both come from the same refined files."""
+    observations = read_table(spark, refined, OBSERVATION)
+    published = replace_table(observations, gold, SITE, derive=lambda rows: to_gold(rows, scoring))
     if csv is not None:
-        export_csv(published, csv, single_csv)
+        export_csv(to_gold(observations, scoring), csv, single_csv)
     return published
 
 
 def read_site(spark: SparkSession, gold: str, site: str) -> DataFrame:
-    """One site's gold rows, read from its folder alone. An unknown site has no rows."""
-    return of_site(read_table(spark, gold, GOLD), site)
+    """One site's gold rows, for which no other folder is even listed. An unknown site has no rows."""
+    return of_site(read_partitions(spark, gold, GOLD, SITE, [site]), site)
 
 
 def missing_readings(gold: DataFrame, streamed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from heliovane.plans import archive, gold, refine, unified
 from heliovane.plans.business_report import write_business_report
 from heliovane.plans.lake_runs import run_daily_batch, run_whole_lake
 from heliovane.schemas import GOLD, SITE
-from heliovane.session import use_all_cores
+from heliovane.sources import folders
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.restore import (
     lake_with_history,
@@ -19,7 +19,8 @@ from heliovane.sources.restore import (
     restore_processed_stream,
     scratch_lake,
 )
-from heliovane.sources.tables import Source, load, table_path
+from heliovane.sources.tables import Source, load, load_spread, table_path
+from heliovane.streaming.replay import instalments
 from heliovane.streaming.topic import follow_mirror
 
 RUN_TIME = datetime(2025, 3, 15, 6, tzinfo=timezone.utc)
@@ -28,7 +29,7 @@ BUSIEST_SITE = "weather_altobrisal"
 
 def _listing(spark: SparkSession, source: Source) -> DataFrame:
     lake = scratch_lake(spark)
-    inventory = restore_landing(load(spark, source, "landing_objects"), lake)
+    inventory = restore_landing(load_spread(spark, source, "landing_objects"), lake)
     return archive.landing_files(load(spark, source, "sites"), lake, inventory)
 
 
@@ -52,14 +53,14 @@ def archive_name(spark: SparkSession, source: Source, run_time: datetime = RUN_T
 def job_archive_latest(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Archive each site's newest landing file; returns the manifest."""
     lake = scratch_lake(spark)
-    inventory = restore_landing(load(spark, source, "landing_objects"), lake)
+    inventory = restore_landing(load_spread(spark, source, "landing_objects"), lake)
     return archive.archive_latest(load(spark, source, "sites"), lake, run_time, inventory).copies
 
 
 def archive_catch_up(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Archive every landing file that history lacks; returns the manifest."""
     lake = lake_with_history(spark, source)
-    inventory = restore_landing(load(spark, source, "landing_objects"), lake)
+    inventory = restore_landing(load_spread(spark, source, "landing_objects"), lake)
     return archive.archive_missing(load(spark, source, "sites"), lake, run_time, inventory)
 
 
@@ -71,16 +72,15 @@ def job_refine(spark: SparkSession, source: Source) -> DataFrame:
 
 def refine_validated(spark: SparkSession, source: Source) -> DataFrame:
     """Refine with a quarantine, keeping the newest archived version of each reading."""
-    lake, lines = scratch_lake(spark), use_all_cores(load(spark, source, "history_lines"))
+    lake, lines = scratch_lake(spark), load_spread(spark, source, "history_lines")
     return refine.refine_validated(lines, lake.refined, lake.path("quarantine/weather")).clean
 
 
 def refine_new_files(spark: SparkSession, source: Source, runs: int = 2) -> DataFrame:
-    """Keep refined current while all history files arrive, in no particular order, over several runs."""
+    """Keep refined current while all history files arrive over several runs, in the order they were archived."""
     lake, lines = scratch_lake(spark), load(spark, source, "history_lines")
-    arrives_in = F.pmod(F.xxhash64(SITE, "file_name"), F.lit(runs))
-    for run in range(runs):
-        restore_history(lines.where(arrives_in == run), lake)
+    for arrived in instalments(lines, F.unix_seconds(archive.archived_at(F.col("file_name"))), runs):
+        restore_history(arrived, lake)
         refined = refine.refine_new_files(spark, lake.history, lake.refined, lake.checkpoint("refine"))
     return refined
 
@@ -119,9 +119,11 @@ def job_unified_gold(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def job_unified_gold_no_stream(spark: SparkSession, source: Source) -> DataFrame:
-    """Publish unified gold before the stream table exists."""
-    lake = scratch_lake(spark)
-    return unified.publish_unified(spark, table_path(source, "readings"), lake.processed_stream, lake.unified_gold)
+    """Publish unified gold from batch alone: while the stream's folder is missing, and again while it is empty."""
+    lake, refined = scratch_lake(spark), table_path(source, "readings")
+    unified.publish_unified(spark, refined, lake.processed_stream, lake.unified_gold)
+    folders.make_folder(spark, lake.processed_stream)
+    return unified.publish_unified(spark, refined, lake.processed_stream, lake.unified_gold)
 
 
 def unified_gold_deduped(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,5 +142,5 @@ def job_business_report(spark: SparkSession, source: Source) -> DataFrame:
 def job_lake_end_to_end(spark: SparkSession, source: Source) -> DataFrame:
     """Run the whole lake, from history files and topic messages to unified gold."""
     lake = lake_with_history(spark, source)
-    replace_table(use_all_cores(load(spark, source, "topic_messages")), lake.topic_mirror)
+    replace_table(load_spread(spark, source, "topic_messages"), lake.topic_mirror)
     return run_whole_lake(follow_mirror(spark, lake.topic_mirror), lake).to(GOLD)

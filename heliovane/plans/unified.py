@@ -34,24 +34,29 @@ def publish_unified(
         log.warning("no streamed rows at %s; publishing batch history alone", processed_stream)
     else:
         rows = stack(rows, streamed)
-    timed = with_calendar(rows) if full_calendar else with_hour(rows)
-    return replace_table(with_scores(timed, scoring), unified, SITE)
+    with_time = with_calendar if full_calendar else with_hour
+    return replace_table(rows, unified, SITE, derive=lambda stacked: with_scores(with_time(stacked), scoring))
 
 
-def unify_deduped(batch: DataFrame, streamed: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
-    """Gold rows with one version of each reading and its ``origin``; batch outranks stream."""
+def unify_deduped(batch: DataFrame, streamed: DataFrame) -> DataFrame:
+    """One version of each reading, with its ``origin``; batch outranks stream."""
     both = stack(
         batch.select(*OBSERVATION.names, F.lit(True).alias("is_batch")),
         streamed.select(*OBSERVATION.names, F.lit(False).alias("is_batch")),
     )
     winners = greatest_per_key(attributable(both), READING_KEY, ["is_batch", *READING_VALUES])
     origin = F.when(F.col("is_batch"), "batch").otherwise("stream")
-    return to_gold(winners, scoring).select(*GOLD.names, origin.alias("origin"))
+    return winners.select(*OBSERVATION.names, origin.alias("origin"))
 
 
 def publish_unified_deduped(
     spark: SparkSession, refined: str, stream_table: str, unified: str, scoring: Scoring = STANDARD
 ) -> DataFrame:
-    """Replace unified gold with :func:`unify_deduped` of the refined table and either stream table."""
+    """Replace unified gold with the scored :func:`unify_deduped` of the refined table and either stream table."""
     batch, streamed = read_table(spark, refined, OBSERVATION), read_optional(spark, stream_table, OBSERVATION)
-    return replace_table(unify_deduped(batch, streamed, scoring), unified, SITE)
+    return replace_table(
+        unify_deduped(batch, streamed),
+        unified,
+        SITE,
+        derive=lambda winners: to_gold(winners, scoring).select(*GOLD.names, "origin"),
+    )

@@ -1,11 +1,12 @@
-"""Timeliness of the live feed: which sites have gone silent, and how late readings land."""
+"""The live feed: which sites have gone silent or misname themselves, and how late readings land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.functions.timeparts import HOUR
 from heliovane.operators.cleaning import keyed
 from heliovane.operators.gold import stack
+from heliovane.operators.joins import attach
 from heliovane.operators.ranks import percentile, value_ranks, with_earlier_max
 from heliovane.schemas import SITE
 
@@ -39,6 +40,37 @@ def site_freshness(sites: DataFrame, batch: DataFrame, stream: DataFrame) -> Dat
     )
 
 
+def site_name_aliases(sites: DataFrame, stream: DataFrame) -> DataFrame:
+    """The streamed site names that aren't configured, each with the configured site it probably means.
+
+    A name matches if only case and surrounding spaces differ. Failing that, the position it
+    reports most often may be a site's. A clue that fits several sites is no match.
+    """
+    plain_name = F.lower(F.trim(SITE)).alias("plain_name")
+
+    def only_site_with(clue: Column, label: str) -> DataFrame:
+        return sites.groupBy(clue).agg(F.when(F.count("*") == 1, F.min(SITE)).alias(label))
+
+    position = F.struct("lat", "lon").alias("position")
+    located = F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.struct("count", position))
+    strangers = (
+        stream.where(F.col(SITE).isNotNull())
+        .groupBy(SITE, "lat", "lon")
+        .count()
+        .groupBy(SITE)
+        .agg(F.sum("count").alias("n_rows"), F.max(located)["position"].alias("position"))
+        .join(sites, SITE, "left_anti")
+    )
+    matched_by = F.when(F.col("by_name").isNotNull(), "name").when(F.col("by_position").isNotNull(), "position")
+    return (
+        strangers.select("*", plain_name)
+        .join(only_site_with(plain_name, "by_name"), "plain_name", "left")
+        .transform(attach, only_site_with(position, "by_position"), ["position"], "left")
+        .withColumns({"configured_site": F.coalesce("by_name", "by_position"), "matched_by": matched_by})
+        .select(SITE, "n_rows", "configured_site", "matched_by")
+    )
+
+
 def _out_of_order_counts(rows: DataFrame) -> DataFrame:
     """Per site, the rows older than something that landed before them. Clocks that run ahead set no mark."""
     trusted_dt = F.when(F.col("delay") >= 0, F.col("dt"))

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.operators.gold import stack
 from heliovane.quality import coverage, feed, raw_files, readings, timeline
-from heliovane.session import use_all_cores
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.restore import scratch_lake
-from heliovane.sources.tables import Source, load
+from heliovane.sources.tables import Source, load, load_spread
 
 
 def landing_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each landing file unpacks and holds JSON lines."""
-    return raw_files.landing_file_audit(use_all_cores(load(spark, source, "landing_objects")))
+    return raw_files.landing_file_audit(load_spread(spark, source, "landing_objects"))
 
 
 def history_repeat_copies(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,9 +19,14 @@ def history_repeat_copies(spark: SparkSession, source: Source) -> DataFrame:
     return raw_files.history_repeat_copies(load(spark, source, "history_lines"))
 
 
+def history_truncated_copies(spark: SparkSession, source: Source) -> DataFrame:
+    """History files that were archived half-written, with their full copies."""
+    return raw_files.history_truncated_copies(load(spark, source, "history_lines"))
+
+
 def history_schema_census(spark: SparkSession, source: Source) -> DataFrame:
     """Every field and JSON type in each site's raw history."""
-    return raw_files.history_schema_census(use_all_cores(load(spark, source, "history_lines")))
+    return raw_files.history_schema_census(load_spread(spark, source, "history_lines"))
 
 
 def reading_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,6 +59,11 @@ def site_freshness(spark: SparkSession, source: Source) -> DataFrame:
     return feed.site_freshness(*(load(spark, source, name) for name in ("sites", "readings", "stream_readings")))
 
 
+def site_name_aliases(spark: SparkSession, source: Source) -> DataFrame:
+    """Unconfigured names in the stream, and the sites they probably mean."""
+    return feed.site_name_aliases(load(spark, source, "sites"), load(spark, source, "stream_readings"))
+
+
 def stream_delay_report(spark: SparkSession, source: Source) -> DataFrame:
     """How late and how far out of order each site's readings land."""
     return feed.stream_delay_report(load(spark, source, "stream_readings"))

@@ -1,4 +1,4 @@
-"""Audits of the raw layer: broken landing files, repeated history files and drifting fields."""
+"""Audits of the raw layer: broken landing files, repeated or half-written history files and drifting fields."""
 
 import gzip
 import io
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from heliovane.operators.joins import attach
 from heliovane.operators.ranks import with_running_count
 from heliovane.schemas import SITE
+from heliovane.sources.listing import landing_name
 from heliovane.sources.scratch import materialize
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -119,6 +120,41 @@ def history_repeat_copies(lines: DataFrame, lines_per_block: int = LINES_PER_BLO
     return copies.select(*file, "first_file_name", "n_lines")
 
 
+def history_truncated_copies(lines: DataFrame) -> DataFrame:
+    """History files that were archived half-written: they hold only the start of a fuller copy of their landing file.
+
+    Each copy is compared, line by line, with the fullest one alone. Its last line may be cut off.
+    """
+    file, text = [SITE, "file_name"], F.col("line_text")
+    files = lines.groupBy(*file).agg(
+        F.sum(F.octet_length(text) + 1).alias("n_bytes"), F.count("*").alias("n_lines"), F.max("line_no").alias("last")
+    )
+    files = materialize(files.withColumn("landing_name", landing_name(F.col("file_name"))), "file-sizes")
+    fullest = files.groupBy(SITE, "landing_name").agg(F.max(F.struct("n_bytes", "file_name", "n_lines")).alias("full"))
+    shorter = attach(files, fullest, [SITE, "landing_name"]).where(F.col("n_bytes") < F.col("full.n_bytes"))
+    suspects = shorter.select(
+        *file,
+        F.col("full.file_name").alias("full_file_name"),
+        "n_lines",
+        (F.col("full.n_lines") - F.col("n_lines")).alias("n_missing_lines"),
+        "last",
+    )
+    suspects = materialize(suspects, "shorter-copies")
+
+    full_lines = lines.select(SITE, F.col("file_name").alias("full_file_name"), "line_no", text.alias("full_text"))
+    full_lines = full_lines.join(suspects, [SITE, "full_file_name"], "left_semi")
+    full_text = F.col("full_text")
+    agrees = F.when(F.col("line_no") == F.col("last"), full_text.startswith(text)).otherwise(full_text == text)
+    return (
+        lines.join(suspects, file)
+        .join(full_lines, ["line_no", SITE, "full_file_name"])
+        .groupBy(*file, "full_file_name", "n_lines", "n_missing_lines")
+        .agg(F.count_if(agrees).alias("n_agreeing"))
+        .where(F.col("n_agreeing") == F.col("n_lines"))
+        .drop("n_agreeing")
+    )
+
+
 def _typed_paths(document: dict) -> frozenset[tuple[str, type]]:
     """The dotted path and type of every member at any depth. Arrays aren't entered."""
     found, pending = [], [("", document)]

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.operators.gold import stack, to_gold
 from heliovane.reports import business, daily, distributions, periods, regions, solar, wind
-from heliovane.session import use_all_cores
-from heliovane.sources.tables import Source, load, load_gold
+from heliovane.sources.tables import Source, load, load_gold, load_spread
 
 
 def hourly_solar_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,9 +37,14 @@ def cloud_impact(spark: SparkSession, source: Source) -> DataFrame:
     return solar.cloud_impact(load_gold(spark, source))
 
 
+def daylight_window_fit(spark: SparkSession, source: Source) -> DataFrame:
+    """How often the UTC daylight hours disagree with the real sun at each site."""
+    return solar.daylight_window_fit(load_gold(spark, source), load(spark, source, "sites"))
+
+
 def potential_by_sky_condition(spark: SparkSession, source: Source) -> DataFrame:
     """Mean daylight scores under each sky condition that raw history records."""
-    return solar.potential_by_sky_condition(use_all_cores(load(spark, source, "history_lines")))
+    return solar.potential_by_sky_condition(load_spread(spark, source, "history_lines"))
 
 
 def daily_potential(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,6 +112,11 @@ def time_weighted_daily_wind(spark: SparkSession, source: Source) -> DataFrame:
     return wind.time_weighted_daily_wind(load_gold(spark, source))
 
 
+def turbine_capacity_factor(spark: SparkSession, source: Source) -> DataFrame:
+    """What a generic turbine would have made at each site, month by month."""
+    return wind.turbine_capacity_factor(load_gold(spark, source))
+
+
 def potential_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Both scores by month, year and all time, per site and overall."""
     return periods.potential_rollup(load_gold(spark, source))

@@ -1,8 +1,10 @@
 """The wind resource of each site: its cycles, its levels and its sudden changes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliovane.functions.limits import is_plausible
+from heliovane.functions.physics import GENERIC_TURBINE, Turbine
 from heliovane.functions.stats import hundredths, mean_from_totals, mean_of_hundredths, score_totals
 from heliovane.functions.timeparts import DAY, HOUR, epoch_to_date, floor_to
 from heliovane.operators.cleaning import drop_incomplete
@@ -15,9 +17,8 @@ def _with_wind(gold: DataFrame) -> DataFrame:
     return drop_incomplete(gold, ["wind_speed"])
 
 
-def _successive_points(gold: DataFrame, reach: int) -> DataFrame:
-    points = points_per_second(_with_wind(gold), [SITE], ["wind_potential"])
-    return with_next_point(points, [SITE], "wind_potential", reach)
+def _successive_points(gold: DataFrame, value: str, reach: int) -> DataFrame:
+    return with_next_point(points_per_second(_with_wind(gold), [SITE], [value]), [SITE], value, reach)
 
 
 def wind_seasonality(gold: DataFrame) -> DataFrame:
@@ -53,24 +54,50 @@ def wind_duration_curve(gold: DataFrame, step: int = 10, top_level: int = 250) -
 def wind_ramps(gold: DataFrame, max_seconds: int = 3 * HOUR, min_change: float = 20.0) -> DataFrame:
     """Rises and falls of at least ``min_change`` between a site's consecutive, close readings."""
     change = (hundredths(F.col("next_value")) - hundredths(F.col("wind_potential"))) / 100
-    steps = _successive_points(gold, max_seconds).select(
+    steps = _successive_points(gold, "wind_potential", max_seconds).select(
         SITE, F.col("dt").alias("from_dt"), F.col("next_dt").alias("to_dt"), change.alias("wind_change")
     )
     return steps.where(F.abs("wind_change") >= min_change)
 
 
+def _held_by_date(rows: DataFrame, value: str, max_hold: int) -> DataFrame:
+    """Each point once per ``obs_date`` on which it was the site's latest, with the ``seconds`` that it was."""
+    start, end, midnight = F.col("dt"), F.coalesce("next_dt", F.col("dt") + max_hold), F.col("midnight")
+    seconds = F.least(end, midnight + DAY) - F.greatest(start, midnight)
+    return (
+        _successive_points(dated(rows), value, max_hold)
+        .withColumn("midnight", F.explode(F.sequence(floor_to(start, DAY), end - 1, F.lit(DAY))))
+        .select(SITE, epoch_to_date(midnight).alias("obs_date"), value, seconds.alias("seconds"))
+    )
+
+
 def time_weighted_daily_wind(gold: DataFrame, max_hold: int = 4 * HOUR) -> DataFrame:
     """Daily wind scores in which each reading counts for as long as it was the latest, up to ``max_hold``."""
-    start, end, midnight = F.col("dt"), F.col("held_until"), F.col("midnight")
-    seconds_that_day = F.least(end, midnight + DAY) - F.greatest(start, midnight)
-    weighted_total = F.sum(hundredths(F.col("wind_potential")) * seconds_that_day)
+    weighted_total = F.sum(hundredths(F.col("wind_potential")) * F.col("seconds"))
+    days = _held_by_date(gold, "wind_potential", max_hold).groupBy(SITE, "obs_date")
+    return days.agg(
+        F.sum("seconds").alias("covered_seconds"),
+        mean_of_hundredths(weighted_total, F.sum("seconds")).alias("mean_wind"),
+    )
+
+
+def turbine_capacity_factor(gold: DataFrame, turbine: Turbine = GENERIC_TURBINE, max_hold: int = 4 * HOUR) -> DataFrame:
+    """Per site and month, the share of its rated output that a turbine would have made, and why it stood still.
+
+    The wind score is linear in speed and power is not, so sites with the same score can differ widely here.
+    """
+    speed, seconds = turbine.hub_speed(F.col("wind_speed")), F.col("seconds")
+
+    def time_mean(value: Column) -> Column:
+        return F.sum(value.cast("double") * seconds) / F.sum(seconds)
+
     return (
-        _successive_points(dated(gold), max_hold)
-        .withColumn("held_until", F.coalesce("next_dt", start + max_hold))
-        .withColumn("midnight", F.explode(F.sequence(floor_to(start, DAY), end - 1, F.lit(DAY))))
-        .groupBy(SITE, epoch_to_date(midnight).alias("obs_date"))
+        _held_by_date(gold.where(is_plausible("wind_speed")), "wind_speed", max_hold)
+        .groupBy(SITE, F.year("obs_date").alias("obs_year"), F.month("obs_date").alias("obs_month"))
         .agg(
-            F.sum(seconds_that_day).alias("covered_seconds"),
-            mean_of_hundredths(weighted_total, F.sum(seconds_that_day)).alias("mean_wind"),
+            F.sum(seconds).alias("covered_seconds"),
+            time_mean(turbine.output(speed)).alias("capacity_factor"),
+            time_mean(speed < turbine.cut_in).alias("calm_share"),
+            time_mean(speed >= turbine.cut_out).alias("storm_share"),
         )
     )

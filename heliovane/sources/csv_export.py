@@ -32,7 +32,8 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False, partition_
         writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
-    writer.options(partitionOverwriteMode="static", **_DIALECT).csv(path, mode="overwrite")
+    with tuned_for_small_files(rows.sparkSession):
+        writer.options(partitionOverwriteMode="static", **_DIALECT).csv(path, mode="overwrite")
 
 
 def read_csv_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

@@ -33,12 +33,13 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [f"{folder}/{name}" for name in names if file_system.exists(parent.suffix(f"/{name}"))]
 
 
-def is_empty(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder has no entries. A missing folder is an error."""
+def hidden_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the subfolders that Spark's readers pass over. A missing folder is an error."""
     file_system, target = resolve(spark, folder)
     if not file_system.exists(target):
         raise FileNotFoundError(f"no such folder: {folder}")
-    return not file_system.listStatusIterator(target).hasNext()
+    hidden = file_system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*"))
+    return [entry.getPath().getName() for entry in hidden if entry.isDirectory()]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

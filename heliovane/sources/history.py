@@ -1,5 +1,7 @@
 """The raw history: JSON-lines files, usually gzipped, in one folder per site."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +15,15 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 _ANY_FILE_AGE = "36500d"
 
 
-def _site_folders(root: str) -> str:
-    """One pattern for all sites. Naming the folders also reaches those that start with an underscore."""
-    return f"{folders.escape_glob(root.rstrip('/'))}/*"
+def _all_sites(spark: SparkSession, root: str) -> str:
+    """A path pattern for the root and for those site folders that Spark reads only if they are named.
+
+    Hadoop removes one level of escapes from the alternatives in braces before it matches them.
+    """
+    pattern = folders.escape_glob(root.rstrip("/"))
+    names = map(folders.escape_glob, folders.hidden_subfolders(spark, root))
+    hidden = [re.sub(r"([\\{},])", r"\\\1", name) for name in names]
+    return f"{pattern}{{/,/{',/'.join(hidden)}}}" if hidden else pattern
 
 
 def _unescape(segment: Column) -> Column:
@@ -36,9 +44,8 @@ def _tag_with_origin(text: DataFrame, root: str, *extra: Column) -> DataFrame:
 
 
 def _scan(spark: SparkSession, root: str) -> DataFrame:
-    pattern = folders.escape_glob(root) if folders.is_empty(spark, root) else _site_folders(root)
     with tuned_for_small_files(spark):
-        return spark.read.options(**_TEXT_OPTIONS).text(pattern)
+        return spark.read.options(**_TEXT_OPTIONS).text(_all_sites(spark, root))
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
@@ -61,4 +68,4 @@ def follow_history(spark: SparkSession, root: str) -> DataFrame:
     """:func:`read_history` as a stream of unseen files, those of sites added later included."""
     reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **_TEXT_OPTIONS)
     with tuned_for_small_files(spark):
-        return _tag_with_origin(reader.text(_site_folders(root)), root)
+        return _tag_with_origin(reader.text(_all_sites(spark, root)), root)

@@ -17,6 +17,12 @@ def file_name(key: Column) -> Column:
     return F.substring_index(key, "/", -1)
 
 
+def landing_name(history_name: Column) -> Column:
+    """The name that an archived file had when it landed: the text after the run's stamp. Null without a stamp."""
+    stamp_end = F.instr(history_name, "_")
+    return F.when(stamp_end > 0, F.substr(history_name, stamp_end + 1))
+
+
 def list_site_files(sites: DataFrame, lake_root: str, prefix: str) -> DataFrame:
     """Every file at any depth under ``<prefix>/<site>/``, empty and oddly named ones included.
 

@@ -1,6 +1,7 @@
 """Parquet tables addressed by path, always read under a declared schema."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from pyspark.sql.types import StructType
 from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
 
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
-def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
+
+def clustered(rows: DataFrame, partition_by: str | None) -> DataFrame:
     """Bring each folder's rows together, so that it gets few files. Spark splits an oversized folder."""
-    return rows.hint("rebalance", partition_by)
+    return rows if partition_by is None else rows.hint("rebalance", partition_by)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -40,8 +44,9 @@ def partition_values(rows: DataFrame, partition_by: str) -> list[str]:
 def read_partitions(
     spark: SparkSession, path: str, schema: StructType, partition_by: str, values: Iterable[str]
 ) -> DataFrame:
-    """The rows in the folders of some dates or months, without listing the rest of the table."""
-    paths = folders.existing(spark, path, (f"{partition_by}={value}" for value in values))
+    """The rows in the folders of some partition values, without listing the rest of the table."""
+    escaped = (_ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value) for value in values)
+    paths = [*map(folders.escape_glob, folders.existing(spark, path, (f"{partition_by}={name}" for name in escaped)))]
     if not paths:
         return no_rows(spark, schema)
     with tuned_for_small_files(spark):
@@ -54,25 +59,33 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str, mode: str, partition_by: str | None, **options: str) -> None:
-    arranged = rows if partition_by is None else clustered(rows, partition_by)
     with tuned_for_small_files(rows.sparkSession, many_folders=partition_by is not None):
-        arranged.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
+        rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Replace a whole table, folders of vanished values included, and return it as read back.
 
+    ``derive`` adds columns after the rows have been brought together, so that those aren't shuffled.
     An empty string in the partition column shares the folder of null and comes back as null.
     """
-    _write(rows, path, "overwrite", partition_by, partitionOverwriteMode="static")
-    return read_table(rows.sparkSession, path, rows.schema)
+    table = clustered(rows, partition_by)
+    if derive is not None:
+        table = derive(table)
+    _write(table, path, "overwrite", partition_by, partitionOverwriteMode="static")
+    return read_table(rows.sparkSession, path, table.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the folders that ``rows`` has values for and leave the others untouched."""
-    _write(rows, path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
+    _write(clustered(rows, partition_by), path, "overwrite", partition_by, partitionOverwriteMode="dynamic")
 
 
 def append_rows(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Add rows as new files, without rewriting any that exist."""
-    _write(rows, path, "append", partition_by)
+    _write(clustered(rows, partition_by), path, "append", partition_by)

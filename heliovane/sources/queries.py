@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heliovane.operators.gold import stack, to_gold
+from heliovane.operators.gold import stack
 from heliovane.operators.normalize import refine_lines
 from heliovane.schemas import GOLD, OBSERVATION, PROCESSED, SITE
-from heliovane.session import use_all_cores
 from heliovane.sources import csv_export
 from heliovane.sources.history import read_history, read_numbered_history
 from heliovane.sources.parquet import read_optional, read_table, replace_table
 from heliovane.sources.restore import lake_with_history, restore_gold_csv, restore_processed_stream, scratch_lake
-from heliovane.sources.tables import Source, load, table_path
+from heliovane.sources.tables import Source, load, load_gold, table_path
 
 
 def scan_json_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,7 +57,7 @@ def scan_csv_tree(spark: SparkSession, source: Source) -> DataFrame:
 def export_csv(spark: SparkSession, source: Source) -> DataFrame:
     """The CSV copy of gold, as read back."""
     path = scratch_lake(spark).gold_csv
-    csv_export.export_csv(to_gold(use_all_cores(load(spark, source, "readings"))), path)
+    csv_export.export_csv(load_gold(spark, source), path)
     return csv_export.read_csv_tree(spark, path, GOLD)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from heliovane.operators.gold import to_gold, with_calendar
 from heliovane.schemas import OBSERVATION, SITE
-from heliovane.session import task_count, use_all_cores
+from heliovane.session import task_count
 from heliovane.sources import folders
 from heliovane.sources.csv_export import export_csv
 from heliovane.sources.lake import Lake
@@ -69,7 +69,7 @@ def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
             yield (key,)
 
     stamped = objects.select("object_key", F.unix_micros("last_modified").alias("modified"), "content")
-    _write_files(use_all_cores(stamped), lake, write_objects)
+    _write_files(stamped, lake, write_objects)
     if keeps_times:
         return None
     return objects.select("object_key", "last_modified", F.octet_length("content").cast("long").alias("size_bytes"))
@@ -89,5 +89,5 @@ def restore_processed_stream(stream_readings: DataFrame, lake: Lake) -> None:
 
 def restore_gold_csv(readings: DataFrame, lake: Lake) -> None:
     """Write ``readings`` as gold CSV exports, in a folder for each year."""
-    gold = to_gold(use_all_cores(readings))
+    gold = to_gold(readings)
     export_csv(gold.withColumn("year", F.year("obs_date")), lake.gold_csv, partition_by="year")

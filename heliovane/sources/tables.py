@@ -56,6 +56,14 @@ def load(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return with_landing_time(table) if name == "stream_readings" else table
 
 
+def load_spread(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """:func:`load` ahead of costly work per row: a snapshot table of very few splits is spread over all cores."""
+    table, cores = load(spark, source, name), spark.sparkContext.defaultParallelism
+    if isinstance(source, Lake) or 2 * table.rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, *table.columns)
+
+
 def load_gold(spark: SparkSession, source: Source) -> DataFrame:
     """The readings as gold rows, scored on the fly. Only the columns that are used get computed."""
     return to_gold(load(spark, source, "readings"))

@@ -25,7 +25,8 @@ def start_live_gold(
 ) -> StreamingQuery:
     """Write the scored history on the first start, then append each scored batch beside it."""
     if run.is_first(stream.sparkSession):
-        replace_table(to_gold(history.select(*OBSERVATION.names), scoring), f"{live_gold}/batch", SITE)
+        observations = history.select(*OBSERVATION.names)
+        replace_table(observations, f"{live_gold}/batch", SITE, derive=lambda rows: to_gold(rows, scoring))
     return append_stream(to_gold(stream.select(*OBSERVATION.names), scoring), f"{live_gold}/stream", run, SITE)
 
 

@@ -13,12 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from heliovane.operators.gold import stack, with_calendar
 from heliovane.schemas import LANDED, MESSAGE, OBSERVATION, PROCESSED, SITE
-from heliovane.session import use_all_cores
 from heliovane.sources.lake import Lake
 from heliovane.sources.parquet import read_table
 from heliovane.sources.restore import scratch_lake
 from heliovane.sources.scratch import scratch_folder
-from heliovane.sources.tables import Source, load
+from heliovane.sources.tables import Source, load, load_spread
 from heliovane.streaming import aggregates, hops, live_gold, sessions, upserts
 from heliovane.streaming.compaction import compact_table
 from heliovane.streaming.monitor import lake_health
@@ -28,7 +27,7 @@ from heliovane.streaming.topic import start_mirror
 
 
 def _messages(spark: SparkSession, source: Source, lake: Lake) -> Iterator[DataFrame]:
-    return replay_messages(use_all_cores(load(spark, source, "topic_messages")), lake.topic_mirror)
+    return replay_messages(load_spread(spark, source, "topic_messages"), lake.topic_mirror)
 
 
 def _feed_readings(

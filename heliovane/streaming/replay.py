@@ -9,25 +9,29 @@ from heliovane.sources.parquet import append_rows
 from heliovane.streaming.runner import follow_table
 
 
-def instalments(recorded: DataFrame, arrival: Column, inbox: str, count: int = 2) -> Iterator[DataFrame]:
-    """Deliver all recorded rows, unchanged, to ``inbox`` in equal stretches of the numeric ``arrival``.
-
-    Yields the inbox as a stream after each delivery. Starting a job at every step takes it through
-    ``count`` stops and restarts.
-    """
+def instalments(recorded: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
+    """All rows, split into ``count`` equal stretches of the numeric ``arrival``. Rows without one come first."""
     first, last = recorded.agg(F.min(arrival), F.max(arrival)).first()
     cuts = [] if first is None else [first + (last - first) * step // count for step in range(1, count)]
     instalment = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    for step in range(count):
-        append_rows(recorded.where(instalment == step), inbox)
+    return [recorded.where(instalment == step) for step in range(count)]
+
+
+def replay(recorded: DataFrame, arrival: Column, inbox: str, count: int) -> Iterator[DataFrame]:
+    """Deliver the :func:`instalments` to ``inbox`` one by one, yielding the inbox as a stream after each.
+
+    Starting a job at every step takes it through as many stops and restarts.
+    """
+    for instalment in instalments(recorded, arrival, count):
+        append_rows(instalment, inbox)
         yield follow_table(recorded.sparkSession, inbox, recorded.schema)
 
 
 def replay_messages(messages: DataFrame, inbox: str, count: int = 2) -> Iterator[DataFrame]:
-    """:func:`instalments` of topic messages, in the order of their offsets."""
-    return instalments(messages, F.col("msg_offset"), inbox, count)
+    """:func:`replay` topic messages in the order of their offsets."""
+    return replay(messages, F.col("msg_offset"), inbox, count)
 
 
 def replay_readings(readings: DataFrame, inbox: str, count: int = 2) -> Iterator[DataFrame]:
-    """:func:`instalments` of streamed readings, in the order in which they landed."""
-    return instalments(readings, F.unix_micros("landed_at"), inbox, count)
+    """:func:`replay` streamed readings in the order in which they landed."""
+    return replay(readings, F.unix_micros("landed_at"), inbox, count)

@@ -24,6 +24,9 @@ SITES = [
     (' a,"b" ', 89.9, 10.0, "America/Santiago"),
     ("50%25+x=y", 89.9, -170.0, "+03:00"),
     ("peña [alta]*", -33.0, 0.0, "Australia/Lord_Howe"),
+    ("at 10:30", -33.1, 0.1, "Asia/Kolkata"),
+    (".a,b {\\}?#", -33.2, 0.2, "Europe/London"),
+    ("_x=1", -33.3, 0.3, ""),
     ("silent", 0.0, 0.0, "UTC"),
 ]
 REPORTING = [name for name, *_ in SITES[:-1]] + ["unlisted"]
@@ -88,6 +91,7 @@ def _stream_readings(rng: random.Random, readings: list[dict]) -> list[dict]:
     for site in [*REPORTING[:4], "", "007 ", "UNLISTED", None]:
         rows += _series(rng, site, START + 20 * DAY, 6)
     rows += [reading("007", 0), reading("007", 1_700), dict.fromkeys(OBSERVATION.names)]
+    rows += [reading(f"trial {number}", START, lat=lat, lon=lon) for number, (_, lat, lon, _) in enumerate(SITES)]
     rows += rng.sample(rows, 60)
 
     def landing_time(dt: int) -> float:
@@ -113,6 +117,9 @@ def _history_files(rng: random.Random) -> dict[tuple[str, str], list[str]]:
             files[site, f"2025010{day + 1}T000000Z_day {day}+.jsonl.gz"] = lines
         files[site, "20250108T000000Z_day 2+.jsonl.gz"] = lines
         files[site, "20250109T000000Z_start.jsonl.gz"] = lines[:-1] or [""]
+        files[site, "20250107T000000Z_start.jsonl.gz"] = [lines[0][:20]]
+        files[site, "20250106T000000Z_start.jsonl.gz"] = [lines[0][:20], *lines[1:2]]
+        files[site, "20250105T000000Z_start.jsonl.gz"] = lines[:2]
         files[site, "20250109T000000Z_reversed.jsonl.gz"] = lines[::-1]
         files[site, "20250110T000000Z_broken.jsonl"] = BROKEN_JSON
     return files

@@ -11,7 +11,9 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from heliovane.schemas import LANDED, MESSAGE, OBSERVATION
 from heliovane.sources.lake import Lake
@@ -42,7 +44,8 @@ def landed(site: str | None = "north", dt: int | None = NOON, at: float | None =
 
 def frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     rows = list(rows)
-    return spark.createDataFrame(rows, LANDED if rows and "landed_at" in rows[0] else OBSERVATION)
+    schema = LANDED if rows and "landed_at" in rows[0] else OBSERVATION
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)))
 
 
 def envelope(row: dict, **extra) -> dict:

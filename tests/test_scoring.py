@@ -12,6 +12,7 @@ from heliovane.functions.scores import Scoring
 from heliovane.functions.stats import correlation
 from heliovane.operators.gold import to_gold, to_local_gold
 from heliovane.reports.daily import daily_potential, top_solar_days, worst_wind_day
+from heliovane.reports.solar import daylight_window_fit
 from heliovane.schemas import SITE_CONFIG
 from tests.support import DAY, HOUR, MIDNIGHT, NOON, assert_rows, frame, reading, settings
 
@@ -107,3 +108,13 @@ def test_equal_means_tie_and_the_earlier_date_wins(spark):
 def test_a_constant_side_has_no_correlation_however_it_is_partitioned(spark):
     pairs = spark.range(1_000, numPartitions=7).select(F.lit(0.1).alias("x"), F.col("id").alias("y"))
     assert pairs.agg(correlation(F.col("x"), F.col("y"))).first()[0] is None
+
+
+def test_local_time_puts_the_daylight_hours_under_the_real_sun(spark):
+    places = [("greenwich", 0.0, 0.0, "UTC"), ("far east", 0.0, 180.0, "Etc/GMT-12"), ("polar night", 85.0, 0.0, "UTC")]
+    sites = spark.createDataFrame(places, SITE_CONFIG)
+    readings = frame(spark, [reading(site[0], MIDNIGHT + hour * HOUR + 1_800) for site in places for hour in range(24)])
+    unchanged = [("greenwich", 24, 1, 1, 2 / 24), ("polar night", 24, 12, 0, 0.5)]
+    assert_rows(daylight_window_fit(to_gold(readings), sites), [*unchanged, ("far east", 24, 11, 11, 22 / 24)])
+    local = daylight_window_fit(to_local_gold(readings, sites), sites)
+    assert_rows(local, [*unchanged, ("far east", 24, 1, 1, 2 / 24)])

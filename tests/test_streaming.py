@@ -34,6 +34,7 @@ class LiveTable:
     def __init__(self, spark, folder, start, **inputs):
         self.spark, self.start, self.inputs = spark, start, inputs
         self.inbox, self.path, self.run = f"{folder}/inbox", f"{folder}/table", Run(f"{folder}/checkpoint")
+        Path(self.inbox).mkdir(parents=True)
 
     def deliver(self, *rows):
         if rows:
