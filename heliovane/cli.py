@@ -15,7 +15,7 @@ from heliovane.schemas import OBSERVATION, PROCESSED, SITE
 from heliovane.session import build_session
 from heliovane.sources.history import read_numbered_history
 from heliovane.sources.lake import Lake
-from heliovane.sources.parquet import read_table, replace_table
+from heliovane.sources.parquet import read_required, read_table, replace_table
 from heliovane.sources.scratch import release_scratch
 from heliovane.sources.tables import load
 from heliovane.streaming import aggregates, hops, live_gold, sessions, topic, upserts
@@ -48,15 +48,20 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     job(sites, lake, args.run_time or datetime.now(timezone.utc), inventory)
 
 
+def _refining(args: Namespace) -> refine.RefineOptions:
+    layouts = [ENVELOPE_LAYOUT, CURRENT_LAYOUT] if args.current_layout else [ENVELOPE_LAYOUT]
+    return refine.RefineOptions(layouts, args.strict, args.skip_damaged)
+
+
 def _refine(spark: SparkSession, args: Namespace) -> None:
     """Build the typed refined table from raw history."""
-    layouts = [ENVELOPE_LAYOUT, CURRENT_LAYOUT] if args.current_layout else [ENVELOPE_LAYOUT]
     if args.quarantine:
-        refine.refine_validated(read_numbered_history(spark, args.history), args.refined, args.quarantine, layouts)
+        lines = read_numbered_history(spark, args.history, args.skip_damaged)
+        refine.refine_validated(lines, args.refined, args.quarantine, _refining(args))
     elif args.checkpoint:
-        refine.refine_new_files(spark, args.history, args.refined, args.checkpoint, layouts)
+        refine.refine_new_files(spark, args.history, args.refined, args.checkpoint, _refining(args))
     else:
-        refine.rebuild_refined(spark, args.history, args.refined, layouts, args.strict)
+        refine.rebuild_refined(spark, args.history, args.refined, _refining(args))
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -66,7 +71,7 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Rebuild refined from history, then gold from refined."""
-    lake_runs.run_daily_batch(spark, Lake(args.lake), args.single_csv)
+    lake_runs.run_daily_batch(spark, Lake(args.lake), args.single_csv, _refining(args))
 
 
 def _unified(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +103,7 @@ def _messages(spark: SparkSession, args: Namespace, mirror: str | None) -> DataF
 def _whole_lake(spark: SparkSession, args: Namespace) -> None:
     """Bring every layer up to date, from history and messages to unified gold."""
     lake = Lake(args.lake)
-    lake_runs.run_whole_lake(_messages(spark, args, lake.topic_mirror), lake, args.layout)
+    lake_runs.run_whole_lake(_messages(spark, args, lake.topic_mirror), lake, args.layout, _refining(args))
 
 
 def _stream_mirror(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +134,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     if needed is not None:
         if (path := getattr(args, needed)) is None:
             raise ValueError(f"the {args.kind} table needs --{needed.replace('_', '-')}")
-        inputs[needed] = read_table(spark, path, OBSERVATION) if needed == "history" else path
+        inputs[needed] = read_required(spark, path, OBSERVATION) if needed == "history" else path
     stream = hops.follow_readings(spark, args.raw_stream, args.batch_size)
     await_all(start(stream, args.table, Run(args.checkpoint, args.every), **inputs))
 
@@ -175,8 +180,12 @@ def build_parser() -> ArgumentParser:
     streaming.add_argument("--every", help="keep running with this interval, such as '30 seconds'")
     decoding = ArgumentParser(add_help=False)
     decoding.add_argument("--broker", help="Kafka bootstrap servers; without them, the topic's mirror is read")
-    decoding.add_argument("--topic", default="weather_stream")
+    decoding.add_argument("--topic", default=topic.DEFAULT_TOPIC)
     decoding.add_argument("--layout", choices=MESSAGE_LAYOUTS, default="flat", help="where messages keep their fields")
+    refining = ArgumentParser(add_help=False)
+    refining.add_argument("--current-layout", action="store_true", help="also read the 'current' layout")
+    refining.add_argument("--strict", action="store_true", help="fail on a value that is not a fitting number")
+    refining.add_argument("--skip-damaged", action="store_true", help="go on past history files that don't unpack")
 
     options = command("archive", _archive, "--lake")
     options.add_argument("--site", action="append", help="repeatable; by default the lake's table of sites")
@@ -184,16 +193,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--inventory", help="Parquet bucket inventory to use instead of listing")
     options.add_argument("--all-missing", action="store_true", help="copy every file that history lacks")
 
-    options = command("refine", _refine, "--history", "--refined")
-    options.add_argument("--current-layout", action="store_true", help="also read the 'current' layout")
+    options = command("refine", _refine, "--history", "--refined", parents=[refining])
     variants = options.add_mutually_exclusive_group()
-    variants.add_argument("--strict", action="store_true", help="fail on a value that is not a fitting number")
     variants.add_argument("--quarantine", help="move unusable lines here and keep one version of each reading")
     variants.add_argument("--checkpoint", help="append only unseen files, remembering them here")
 
     options = command("gold", _gold, "--refined", "--gold")
     options.add_argument("--csv", help="folder for the CSV copy")
-    for with_csv in (options, command("daily", _daily, "--lake")):
+    for with_csv in (options, command("daily", _daily, "--lake", parents=[refining])):
         with_csv.add_argument("--single-csv", action="store_true", help="write the CSV copy as one file")
 
     options = command("unified", _unified, "--refined", "--processed-stream", "--unified")
@@ -203,7 +210,7 @@ def build_parser() -> ArgumentParser:
 
     command("backfill", _backfill, "--raw-stream", "--gold")
     command("report", _report, "--csv", "--output")
-    command("lake", _whole_lake, "--lake", parents=[decoding, batching])
+    command("lake", _whole_lake, "--lake", parents=[refining, decoding, batching])
     command("stream-mirror", _stream_mirror, "--broker", "--topic", "--mirror", parents=[streaming])
 
     options = command("stream-raw", _stream_raw, "--raw-stream", parents=[decoding, streaming])

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliovane.functions.reshape import one_row_each
 from heliovane.operators.fitting import SHARD_ENTRIES, Arrays, Estimator, fit_groups
 from heliovane.schemas import SITE
 
@@ -74,7 +75,7 @@ def clipped_site_baseline(
     """Per site and measure, the mean and population deviation of the values that repeated clipping keeps."""
     if deviations < 1:
         raise ValueError("clipping at less than one deviation can remove every value")
-    values = readings.unpivot([SITE], list(measures), "measure", "value").dropna(subset="value")
+    values = readings.select(SITE, one_row_each({name: F.col(name) for name in measures}, "measure", "value"))
     fits = fit_groups(values, [SITE, "measure"], ["value"], SigmaClipping(deviations), shard_entries)
     return fits.select(
         SITE,

@@ -10,7 +10,6 @@ from heliovane.functions.stats import clamp
 from heliovane.functions.timeparts import epoch_to_date
 from heliovane.models.linear import LinearModel, fit_least_squares
 from heliovane.operators.cleaning import keyed
-from heliovane.operators.joins import attach
 from heliovane.schemas import SITE
 from heliovane.sources.scratch import materialize
 
@@ -34,7 +33,7 @@ def impute_missing_clouds(readings: DataFrame, test_from: date) -> DataFrame:
         .otherwise("test")
     )
     features = {"temp_anomaly": F.col("temp") - F.col("day_temp"), "row_kind": row_kind}
-    rows = attach(usable, materialize(days, "day-means"), [SITE, "obs_date"]).withColumns(features)
+    rows = usable.join(materialize(days, "day-means"), ["obs_date", SITE]).withColumns(features)
 
     model = fit_least_squares(rows.where(F.col("row_kind") == "training"), F.col("clouds"), UNTRAINED)
     estimate = clamp(model.value(), *PHYSICAL_LIMITS["clouds"]).alias("estimated_clouds")

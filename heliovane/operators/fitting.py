@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from heliovane.operators.cleaning import drop_incomplete
 from heliovane.operators.joins import attach
 from heliovane.schemas import extend
 from heliovane.session import task_count
@@ -58,8 +59,9 @@ def histogram_shards(
     """Each group's distinct ``values`` with their ``weight``, as sorted arrays of about ``shard_entries`` at most.
 
     Gives the keys, ``shard``, ``n_shards``, the group's ``summaries`` over its histogram, and ``entries``.
+    Rows with a null key or value are left out.
     """
-    histogram = rows.groupBy(*keys, *values).agg(F.count("*").alias("weight"))
+    histogram = drop_incomplete(rows, [*keys, *values]).groupBy(*keys, *values).agg(F.count("*").alias("weight"))
     # Counting through the weight keeps both uses of the histogram alike, so they share one scan.
     groups = histogram.groupBy(*keys).agg(
         F.ceil(F.count_if(F.col("weight") > 0) / shard_entries).alias("n_shards"),

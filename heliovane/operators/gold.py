@@ -1,6 +1,6 @@
 """From observations to gold rows: calendar, scores, and the selections that reports start from."""
 
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from heliovane.functions.scores import STANDARD, Scoring
 from heliovane.functions.timeparts import calendar_columns, epoch_to_instant, wall_clock_seconds
 from heliovane.schemas import OBSERVATION, SITE
+from heliovane.session import built_once
 
 # IANA zone names that the JVM's list leaves out, with the zones they stand for.
 _UNLISTED_ZONES = {
@@ -21,13 +22,12 @@ _UNLISTED_ZONES = {
 _ZONES_SPELLED_OUT = 32
 
 
-@cache
+@built_once
 def _calendar_of(seconds: str) -> dict[str, Column]:
-    """Kept, like the scores, because every step of building an expression is a call to the JVM."""
     return calendar_columns(F.col(seconds))
 
 
-@cache
+@built_once
 def _scores(scoring: Scoring) -> dict[str, Column]:
     return {
         "solar_potential": scoring.solar(F.col("obs_hour"), F.col("temp"), F.col("clouds")),

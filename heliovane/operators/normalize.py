@@ -6,7 +6,6 @@ line yields no partial reading and one unfit field doesn't spoil the others.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from heliovane.functions.json_fields import is_blank, lenient_number, opens_object, strict_value
 from heliovane.schemas import OBSERVATION, SITE
+from heliovane.session import built_once
 
 Layout = Mapping[str, str]
 
@@ -57,7 +57,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("document", marked).withColumn("document", F.when(is_one_object, F.col("document")))
 
 
-@cache
+@built_once
 def _field(path: str, kind: str = "variant") -> Column:
     return F.try_variant_get("document", f"$[0].{path}", kind)
 
@@ -80,7 +80,7 @@ def flatten_fields(documents: DataFrame, layout: Layout = ENVELOPE_LAYOUT) -> Da
     return documents.withColumns({name: _field(path, "string") for name, path in layout.items()})
 
 
-@cache
+@built_once
 def _typed_measures(strict: bool) -> dict[str, Column]:
     typed = {}
     for name in ENVELOPE_LAYOUT:
@@ -146,7 +146,7 @@ def _message_field(name: str, layout: str) -> Column:
     return flat if layout == "flat" else wrapped
 
 
-@cache
+@built_once
 def _typed_message_fields() -> dict[str, Column]:
     return {column.name: strict_value(F.col(column.name), column.dataType) for column in OBSERVATION}
 

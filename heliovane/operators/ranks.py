@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 def _with_banded_prefix(
     rows: DataFrame, keys: Sequence[str], order: str, value: str, band_width: float, fold: Callable[[str], Column]
 ) -> DataFrame:
-    """Add the fold of ``value`` over ``earlier_bands``, over ``earlier_in_band`` and over ``all_bands``."""
-    banded = rows.withColumn("band", F.floor(F.col(order) / band_width))
+    """Add the fold of ``value`` over ``earlier_bands``, over ``earlier_in_band`` and over ``all_bands``.
+
+    The band is declared non-null, or the join would add a filter to one side and the two would not share a scan.
+    """
+    banded = rows.withColumn("band", F.coalesce(F.floor(F.col(order) / band_width), F.lit(0)))
     group = Window.partitionBy(*keys).orderBy("band")
     offsets = (
         banded.groupBy(*keys, "band")

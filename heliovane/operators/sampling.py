@@ -6,32 +6,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _exponential(*identity: Column | str) -> Column:
-    """A standard exponential draw that depends only on ``identity``."""
-    return -F.log((F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / float(2**52))
+def _uniform(*identity: Column | str) -> Column:
+    """A uniform draw between 0 and 1 that depends only on ``identity``."""
+    return (F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / float(2**52)
+
+
+def _nth_lowest_ticket(place: int, n_tickets: Column, identity: Column) -> Column:
+    """A draw of the ``place``-th lowest among ``n_tickets`` uniform tickets, without drawing the higher ones."""
+
+    def add_spacing(total: Column, turn: Column) -> Column:
+        return total + F.log(_uniform(identity, -turn)) / (n_tickets - turn + 1)
+
+    return -F.expm1(F.aggregate(F.sequence(F.lit(1), F.lit(place)), F.lit(0.0), add_spacing))
 
 
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, all equally likely; all of a smaller group.
 
-    Every row waits a random time derived from its values and the first to finish are drawn, so
-    the sample is the same for any row order, partitioning or task retry. Equal rows cannot be told
-    apart, so they are counted, and the earliest finishing times among that many copies are
-    generated directly: with ``m`` still waiting, the next one takes an exponential time over ``m``.
-    Each task keeps only its own first ``size`` rows of a group before the shuffle.
+    Every row gets a random ticket derived from its values and the lowest tickets win, so the sample
+    is the same for any row order, partitioning or task retry. Equal rows are counted and numbered.
+    If there are more than ``size`` of them, only their ``size`` lowest tickets are made: those are
+    uniform below the next lowest. Each task passes on only its own winners of a group.
     """
-    copies = F.col("n_copies")
-
-    def wait(turn: Column) -> Column:
-        return _exponential(F.lit(seed), turn, *rows.columns) / (copies - turn + 1)
-
-    turn = F.col("turn")
-    later_turn = F.aggregate(F.sequence(F.lit(1), turn), F.lit(0.0), lambda total, earlier: total + wait(earlier))
+    copies, identity = F.col("n_copies"), F.col("identity")
     entrants = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("n_copies"))
-        .withColumn("turn", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
-        .withColumn("finish", F.when(turn == 1, wait(turn)).otherwise(later_turn))
+        .withColumns({"identity": F.xxhash64(F.lit(seed), *rows.columns), "group_hash": F.xxhash64(*keys)})
+        .withColumn("ceiling", F.when(copies > size, _nth_lowest_ticket(size + 1, copies, identity)).otherwise(1.0))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
+        .withColumn("ticket", _uniform(identity, "copy") * F.col("ceiling"))
     )
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("finish", *rows.columns))
+    place = F.row_number().over(Window.partitionBy("group_hash", *keys).orderBy("ticket", *rows.columns))
     return entrants.withColumn("place", place).where(F.col("place") <= size).select(*rows.columns)

@@ -10,7 +10,7 @@ from heliovane.operators.joins import attach, on_dates_of
 from heliovane.reports.daily import daily_potential
 from heliovane.schemas import GOLD, OBSERVATION, READING_KEY, SITE
 from heliovane.sources.csv_export import export_csv
-from heliovane.sources.parquet import append_rows, read_partitions, read_table, replace_table
+from heliovane.sources.parquet import append_rows, read_partitions, read_required, read_table, replace_table
 from heliovane.sources.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def publish_gold(
     scoring: Scoring = STANDARD,
 ) -> DataFrame:
     """Replace gold, one folder per site, and then its CSV copy. Both come from the same refined files."""
-    observations = read_table(spark, refined, OBSERVATION)
+    observations = read_required(spark, refined, OBSERVATION)
     published = replace_table(observations, gold, SITE, derive=lambda rows: to_gold(rows, scoring))
     if csv is not None:
         export_csv(to_gold(observations, scoring), csv, single_csv)

@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliovane.functions.scores import STANDARD, Scoring
 from heliovane.plans.gold import publish_gold
-from heliovane.plans.refine import rebuild_refined
+from heliovane.plans.refine import USUAL, RefineOptions, rebuild_refined
 from heliovane.plans.unified import publish_unified
 from heliovane.sources.lake import Lake
 from heliovane.streaming.hops import catch_up
 
 
 def run_daily_batch(
-    spark: SparkSession, lake: Lake, single_csv: bool = False, scoring: Scoring = STANDARD
+    spark: SparkSession,
+    lake: Lake,
+    single_csv: bool = False,
+    refining: RefineOptions = USUAL,
+    scoring: Scoring = STANDARD,
 ) -> DataFrame:
     """Rebuild refined from history, then gold and its CSV copy. If refining fails, gold stays as it was."""
-    rebuild_refined(spark, lake.history, lake.refined)
+    rebuild_refined(spark, lake.history, lake.refined, refining)
     return publish_gold(spark, lake.refined, lake.gold, lake.gold_csv, single_csv, scoring)
 
 
-def run_whole_lake(messages: DataFrame, lake: Lake, layout: str = "flat", scoring: Scoring = STANDARD) -> DataFrame:
+def run_whole_lake(
+    messages: DataFrame, lake: Lake, layout: str = "flat", refining: RefineOptions = USUAL, scoring: Scoring = STANDARD
+) -> DataFrame:
     """Bring every layer up to date from history and a stream of messages, and return unified gold."""
     spark = messages.sparkSession
-    rebuild_refined(spark, lake.history, lake.refined)
+    rebuild_refined(spark, lake.history, lake.refined, refining)
     catch_up(messages, lake, layout)
     return publish_unified(spark, lake.refined, lake.processed_stream, lake.unified_gold, scoring=scoring)

@@ -19,6 +19,23 @@ from heliovane.streaming.runner import Run, append_stream
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class RefineOptions:
+    """How history is read."""
+
+    layouts: Sequence[Layout] = (ENVELOPE_LAYOUT,)
+    """Where to look for each field, in order of preference."""
+
+    strict: bool = False
+    """Fail on a value that is not a fitting number instead of making it null."""
+
+    skip_damaged: bool = False
+    """Go on without the rest of a file that doesn't unpack instead of failing."""
+
+
+USUAL = RefineOptions()
+
+
 @dataclass(frozen=True)
 class Validation:
     """The two tables that validation writes. The three counts add up to the non-blank lines."""
@@ -30,22 +47,18 @@ class Validation:
     n_superseded: int
 
 
-def rebuild_refined(
-    spark: SparkSession,
-    history: str,
-    refined: str,
-    layouts: Sequence[Layout] = (ENVELOPE_LAYOUT,),
-    strict: bool = False,
-) -> DataFrame:
+def rebuild_refined(spark: SparkSession, history: str, refined: str, options: RefineOptions = USUAL) -> DataFrame:
     """Replace the refined table with one row per non-blank line of all sites' history, without a shuffle."""
-    return replace_table(refine_lines(read_history(spark, history), layouts, strict), refined)
+    lines = read_history(spark, history, options.skip_damaged)
+    return replace_table(refine_lines(lines, options.layouts, options.strict), refined)
 
 
 def refine_new_files(
-    spark: SparkSession, history: str, refined: str, checkpoint: str, layouts: Sequence[Layout] = (ENVELOPE_LAYOUT,)
+    spark: SparkSession, history: str, refined: str, checkpoint: str, options: RefineOptions = USUAL
 ) -> DataFrame:
     """Append the rows of the history files that no earlier run has seen, each with its ``file_name``."""
-    rows = refine_lines(follow_history(spark, history), layouts, keep=["file_name"])
+    lines = follow_history(spark, history, options.skip_damaged)
+    rows = refine_lines(lines, options.layouts, options.strict, keep=["file_name"])
     with tuned_for_small_files(spark):
         append_stream(rows, refined, Run(checkpoint)).awaitTermination()
     return read_optional(spark, refined, rows.schema)
@@ -58,11 +71,11 @@ def _rejection_reason() -> Column:
 
 
 def refine_validated(
-    lines: DataFrame, clean_path: str, quarantine_path: str, layouts: Sequence[Layout] = (ENVELOPE_LAYOUT,)
+    lines: DataFrame, clean_path: str, quarantine_path: str, options: RefineOptions = USUAL
 ) -> Validation:
     """Quarantine the numbered history lines that cannot be scored; keep each reading's newest archived version."""
     reason, origin = F.col("reason"), ["file_name", "line_no"]
-    judged = with_reading(parse_lines(lines), layouts).withColumn("reason", _rejection_reason())
+    judged = with_reading(parse_lines(lines), options.layouts, options.strict).withColumn("reason", _rejection_reason())
     rejected_text = F.when(reason.isNotNull(), F.col("line_text")).alias("line_text")
     judged = materialize(judged.select(*OBSERVATION.names, *origin, rejected_text, reason), "judged-lines")
 

@@ -9,7 +9,7 @@ from heliovane.functions.scores import STANDARD, Scoring
 from heliovane.operators.cleaning import attributable, greatest_per_key
 from heliovane.operators.gold import stack, to_gold, with_calendar, with_hour, with_scores
 from heliovane.schemas import GOLD, OBSERVATION, PROCESSED, READING_KEY, READING_VALUES, SITE
-from heliovane.sources.parquet import read_optional, read_table, replace_table
+from heliovane.sources.parquet import read_optional, read_required, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def publish_unified(
     while the stream table is missing or empty. ``full_calendar`` fills them for every row instead.
     A stream table that exists but cannot be read fails the job: its rows are never silently left out.
     """
-    rows = read_table(spark, refined, OBSERVATION)
+    rows = read_required(spark, refined, OBSERVATION)
     streamed = read_optional(spark, processed_stream, PROCESSED)
     if streamed.isEmpty():
         log.warning("no streamed rows at %s; publishing batch history alone", processed_stream)
@@ -53,7 +53,7 @@ def publish_unified_deduped(
     spark: SparkSession, refined: str, stream_table: str, unified: str, scoring: Scoring = STANDARD
 ) -> DataFrame:
     """Replace unified gold with the scored :func:`unify_deduped` of the refined table and either stream table."""
-    batch, streamed = read_table(spark, refined, OBSERVATION), read_optional(spark, stream_table, OBSERVATION)
+    batch, streamed = read_required(spark, refined, OBSERVATION), read_optional(spark, stream_table, OBSERVATION)
     return replace_table(
         unify_deduped(batch, streamed),
         unified,

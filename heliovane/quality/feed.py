@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.functions.timeparts import HOUR
+from heliovane.functions.timeparts import DAY
 from heliovane.operators.cleaning import keyed
 from heliovane.operators.gold import stack
 from heliovane.operators.joins import attach
 from heliovane.operators.ranks import percentile, value_ranks, with_earlier_max
 from heliovane.schemas import SITE
 
-_MICROS_PER_HOUR = HOUR * 1_000_000
+_MICROS_PER_DAY = DAY * 1_000_000
 _DELAY_BAND_SECONDS = 100_000
 
 
@@ -75,7 +75,7 @@ def _out_of_order_counts(rows: DataFrame) -> DataFrame:
     """Per site, the rows older than something that landed before them. Clocks that run ahead set no mark."""
     trusted_dt = F.when(F.col("delay") >= 0, F.col("dt"))
     arrivals = rows.groupBy(SITE, "arrival").agg(F.max(trusted_dt).alias("newest_dt"))
-    marks = with_earlier_max(arrivals, [SITE], "arrival", "newest_dt", _MICROS_PER_HOUR)
+    marks = with_earlier_max(arrivals, [SITE], "arrival", "newest_dt", _MICROS_PER_DAY)
     marked = rows.join(marks, [SITE, "arrival"])
     return marked.groupBy(SITE).agg(F.count_if(F.col("dt") < F.col("earlier_max")).alias("n_out_of_order"))
 

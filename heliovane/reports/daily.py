@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliovane.functions.reshape import one_row_each
 from heliovane.functions.stats import METRICS, correlation, mean_score
 from heliovane.operators.gold import dated
 from heliovane.operators.series import consecutive_dates
@@ -33,8 +34,8 @@ def _day_rank(order: Column, *within: str) -> Column:
 
 def _by_metric(daily: DataFrame) -> DataFrame:
     """One row per day and ``metric`` that has a ``mean_score``."""
-    means = [F.struct(F.lit(metric).alias("metric"), F.col(f"mean_{metric}").alias("mean_score")) for metric in METRICS]
-    return daily.select("*", F.inline(F.array(*means))).where(F.col("mean_score").isNotNull())
+    means = {metric: F.col(f"mean_{metric}") for metric in METRICS}
+    return daily.select("*", one_row_each(means, "metric", "mean_score")).where(F.col("mean_score").isNotNull())
 
 
 def _with_both_means(daily: DataFrame) -> DataFrame:

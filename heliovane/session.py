@@ -1,10 +1,15 @@
 """Session helpers. No result depends on the session's time zone or ANSI mode."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+Built = TypeVar("Built")
+
 
 def build_session(app_name: str) -> SparkSession:
     """The session of a command-line job. Cluster settings come from ``spark-submit``."""
@@ -13,6 +18,15 @@ def build_session(app_name: str) -> SparkSession:
     return spark
 
 
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the column expressions that ``build`` returns for as long as the Spark context lives.
+
+    Every step of building an expression is a call to the JVM, which for a large one outlasts a small query.
+    """
+    remembered = lru_cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those the user has set."""

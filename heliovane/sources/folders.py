@@ -33,6 +33,16 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [f"{folder}/{name}" for name in names if file_system.exists(parent.suffix(f"/{name}"))]
 
 
+def is_unfinished(spark: SparkSession, table: str) -> bool:
+    """Whether a table's folder holds no more than a failed write leaves behind."""
+    file_system, target = resolve(spark, table)
+    entries = file_system.listStatusIterator(target)
+    while entries.hasNext():
+        if entries.next().getPath().getName() != "_temporary":
+            return False
+    return True
+
+
 def hidden_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark's readers pass over. A missing folder is an error."""
     file_system, target = resolve(spark, folder)

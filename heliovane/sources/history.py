@@ -2,15 +2,14 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from heliovane.schemas import SITE
 from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-
 # Spark ignores files a week older than the newest it has seen; restored backups can be much older.
 _ANY_FILE_AGE = "36500d"
 
@@ -43,29 +42,32 @@ def _tag_with_origin(text: DataFrame, root: str, *extra: Column) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, skip_damaged: bool) -> DataFrame:
+    reader = reader.options(lineSep="\n", recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged)
     with tuned_for_small_files(spark):
-        return spark.read.options(**_TEXT_OPTIONS).text(_all_sites(spark, root))
+        return reader.text(_all_sites(spark, root))
+
 
+def read_history(spark: SparkSession, root: str, skip_damaged: bool = False) -> DataFrame:
+    """``source_stream``, ``file_name`` and ``line_text`` of every line, in one scan for all sites.
 
-def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """``source_stream``, ``file_name`` and ``line_text`` of every line, in one scan for all sites."""
-    return _tag_with_origin(_scan(spark, root), root)
+    A file that doesn't unpack fails the read. With ``skip_damaged``, Spark logs it and goes on without its rest.
+    """
+    return _tag_with_origin(_scan(spark, spark.read, root, skip_damaged), root)
 
 
-def read_numbered_history(spark: SparkSession, root: str) -> DataFrame:
+def read_numbered_history(spark: SparkSession, root: str, skip_damaged: bool = False) -> DataFrame:
     """:func:`read_history` with ``line_no``, each line's position in its file from 1.
 
     Numbering sorts each file in one task, which a gzip file needs for unpacking anyway.
     """
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
     in_file = Window.partitionBy(SITE, "file_name").orderBy("position")
-    lines = _tag_with_origin(_scan(spark, root), root, position)
+    lines = _tag_with_origin(_scan(spark, spark.read, root, skip_damaged), root, position)
     return lines.select(SITE, "file_name", F.row_number().over(in_file).cast("long").alias("line_no"), "line_text")
 
 
-def follow_history(spark: SparkSession, root: str) -> DataFrame:
+def follow_history(spark: SparkSession, root: str, skip_damaged: bool = False) -> DataFrame:
     """:func:`read_history` as a stream of unseen files, those of sites added later included."""
-    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **_TEXT_OPTIONS)
-    with tuned_for_small_files(spark):
-        return _tag_with_origin(reader.text(_all_sites(spark, root)), root)
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return _tag_with_origin(_scan(spark, reader, root, skip_damaged), root)

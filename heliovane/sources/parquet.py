@@ -29,6 +29,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_required(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_table`, but the folder that a failed write left behind is an error, not an empty table."""
+    rows = read_table(spark, path, schema)
+    if folders.is_unfinished(spark, path):
+        raise FileNotFoundError(f"{path} holds no table; the job that writes it has not succeeded")
+    return rows
+
+
 def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like :func:`read_table`, but a missing table has no rows. An unreadable one is still an error."""
     if folders.exists(spark, path):

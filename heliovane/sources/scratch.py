@@ -4,6 +4,7 @@ Intermediate results are written there as tables, so they outlive any executor.
 """
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ class OwnFolder:
 
 
 _run_folders: dict[str, OwnFolder] = {}
+_run_folders_lock = threading.Lock()
 
 
 def _configured_root(spark: SparkSession) -> str | None:
@@ -42,9 +44,10 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, inside this run's own scratch folder."""
-    root = _shared_root(spark)
-    if root not in _run_folders:
-        _run_folders[root] = OwnFolder(spark, root)
+    with _run_folders_lock:
+        root = _shared_root(spark)
+        if root not in _run_folders:
+            _run_folders[root] = OwnFolder(spark, root)
     return f"{_run_folders[root].path}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 

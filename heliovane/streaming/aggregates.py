@@ -16,8 +16,8 @@ from heliovane.operators.cleaning import drop_incomplete, keyed
 from heliovane.operators.gold import dated, to_gold
 from heliovane.schemas import LANDED, READING_KEY, SITE, extend
 from heliovane.sources.parquet import read_optional, replace_table
-from heliovane.streaming.merging import Merger, MergeRule
-from heliovane.streaming.runner import Run, for_each_batch
+from heliovane.streaming.merging import MergeRule, start_merging
+from heliovane.streaming.runner import Run
 
 _WIND_TOTALS = extend(StructType(), source_stream=StringType(), wind_sum=DoubleType(), wind_count=LongType())
 _SCORE_TOTALS = extend(_WIND_TOTALS, solar_sum=DoubleType(), solar_count=LongType())
@@ -50,14 +50,14 @@ def start_daily_potential(
     stream: DataFrame, table: str, run: Run, history: DataFrame, scoring: Scoring = STANDARD
 ) -> StreamingQuery:
     """Summarise history by site and day on the first start, then add each batch to those days."""
-    if run.is_first(stream.sparkSession):
-        replace_table(_daily_totals(history, streamed=False, scoring=scoring), table, "month")
-    merger = Merger(DAILY_TOTALS, table, run)
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        merger.apply(_daily_totals(batch, streamed=True, scoring=scoring), batch_id)
-
-    return for_each_batch(stream, add_batch, run)
+    return start_merging(
+        stream,
+        table,
+        run,
+        DAILY_TOTALS,
+        changes_of=lambda batch: _daily_totals(batch, streamed=True, scoring=scoring),
+        initial=lambda: _daily_totals(history, streamed=False, scoring=scoring),
+    )
 
 
 def read_daily_potential(spark: SparkSession, table: str) -> DataFrame:
@@ -80,19 +80,21 @@ def start_hourly_potential(
     Later readings are counted and set aside under ``late_rows``. Each row is judged by its own
     landing time, so neither batching nor another row's wrong clock can make it late.
     """
-    merger = Merger(HOURLY_TOTALS, table, run)
     hour_start = floor_to(F.col("dt"), HOUR)
     on_time = F.unix_seconds("landed_at") - (HOUR + grace) < hour_start
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    def set_late_rows_aside(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch.where(~on_time), f"{late_rows}/batch_id={batch_id}")
+
+    def hourly_totals(batch: DataFrame) -> DataFrame:
         hours = to_gold(batch, scoring).groupBy(SITE, hour_start.alias("hour_start"))
         totals = hours.agg(
             F.count_if(on_time).alias("n_on_time"), F.count_if(~on_time).alias("n_late"), *score_totals(on_time)
         )
-        merger.apply(totals.withColumn("obs_date", folder_date(F.col("hour_start"))), batch_id)
+        return totals.withColumn("obs_date", folder_date(F.col("hour_start")))
 
-    return for_each_batch(keyed(stream).select(*LANDED.names), add_batch, run)
+    readings = keyed(stream).select(*LANDED.names)
+    return start_merging(readings, table, run, HOURLY_TOTALS, hourly_totals, side_output=set_late_rows_aside)
 
 
 def read_hourly_potential(spark: SparkSession, table: str) -> DataFrame:
@@ -130,7 +132,6 @@ def start_sliding_wind(
 
     Readings are summed per slide first; only those sums are repeated for the windows that overlap them.
     """
-    merger = Merger(SLIDING_TOTALS, table, run)
     score, start = scoring.wind(F.col("wind_speed")), F.col("window_start")
     readings = drop_incomplete(stream, [*READING_KEY, "wind_speed"]).select(
         SITE,
@@ -141,12 +142,12 @@ def start_sliding_wind(
         score.alias("max_wind"),
     )
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    def window_totals(batch: DataFrame) -> DataFrame:
         overlapping = F.explode(F.sequence(start - (slides_per_window - 1) * slide, start, F.lit(slide)))
         windows = _combined_wind(batch).withColumn("window_start", overlapping)
-        merger.apply(windows.withColumn("start_date", folder_date(start)), batch_id)
+        return windows.withColumn("start_date", folder_date(start))
 
-    return for_each_batch(readings, add_batch, run)
+    return start_merging(readings, table, run, SLIDING_TOTALS, window_totals)
 
 
 def read_sliding_wind(spark: SparkSession, table: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heliovane.operators.joins import attach
 from heliovane.schemas import SITE
 from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
@@ -48,7 +47,7 @@ def _inventory(rows: DataFrame, schema: StructType) -> DataFrame:
 def _write_compact(rows: DataFrame, inventory: DataFrame, path: str, rows_per_file: int) -> None:
     """Deal each site's files into as few groups as its rows need, and write each group as one file."""
     n_groups = F.ceil(F.col("n_rows") / rows_per_file).alias("n_groups")
-    dealt = attach(rows, inventory.select(SITE, n_groups), [SITE])
+    dealt = rows.join(inventory.select(SITE, n_groups), SITE)
     grouped = dealt.repartition(SITE, F.pmod(F.xxhash64("file"), "n_groups")).drop("file", "n_groups")
     with tuned_for_small_files(rows.sparkSession, many_folders=True):
         grouped.write.option("maxRecordsPerFile", 0).parquet(path, partitionBy=SITE)

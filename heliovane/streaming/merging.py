@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from heliovane.sources import folders
@@ -24,7 +25,7 @@ from heliovane.sources.parquet import (
     replace_table,
 )
 from heliovane.sources.scratch import OwnFolder
-from heliovane.streaming.runner import Run
+from heliovane.streaming.runner import Run, for_each_batch
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class MergeRule:
     """If merged rows can move between folders: given the table and the changes, the rows that might."""
 
 
-class Merger:
+class _Merger:
     """Applies the batches of one streaming query to one table."""
 
     def __init__(self, rule: MergeRule, table: str, run: Run):
@@ -99,3 +100,32 @@ class Merger:
         replace_partitions(read_table(spark, rows, schema), self._table, partition_by)
         for value in emptied:
             replace_table(no_rows(spark, schema).drop(partition_by), f"{self._table}/{partition_by}={value}")
+
+
+def start_merging(
+    stream: DataFrame,
+    table: str,
+    run: Run,
+    rule: MergeRule,
+    changes_of: Callable[[DataFrame], DataFrame],
+    initial: Callable[[], DataFrame] | None = None,
+    side_output: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
+    """Merge the ``changes_of`` every batch into a table, which the first start fills with the ``initial`` rows.
+
+    ``side_output`` also gets each batch and its id, and must tolerate getting one twice.
+    """
+    spark = stream.sparkSession
+    if run.is_first(spark):
+        if initial is not None:
+            replace_table(initial().select(*rule.schema.names), table, rule.partition_by)
+        elif not read_optional(spark, table, rule.schema).isEmpty():
+            raise FileExistsError(f"{table} has rows that a stream without its checkpoint would count again")
+    merger = _Merger(rule, table, run)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if side_output is not None:
+            side_output(batch, batch_id)
+        merger.apply(changes_of(batch), batch_id)
+
+    return for_each_batch(stream, handle, run)

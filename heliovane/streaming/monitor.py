@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from heliovane.functions.stats import clamp
 from heliovane.functions.timeparts import HOUR
 from heliovane.operators.gold import stack
-from heliovane.operators.joins import attach
 from heliovane.operators.ranks import with_running_count
 from heliovane.schemas import MESSAGE, OBSERVATION, PROCESSED
 from heliovane.sources import folders
@@ -24,7 +23,7 @@ from heliovane.sources.scratch import materialize
 
 
 def arrivals(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """``n_rows`` of a table by the time ``appeared_at`` which their committed files were written. No column is read."""
+    """``n_rows`` of a table per ``appeared_at``, the time their committed file was written. No column is read."""
     if not folders.exists(spark, table):
         return no_rows(spark, StructType.fromDDL("appeared_at timestamp_ltz, n_rows long"))
     written = read_table(spark, table, schema).select(F.col("_metadata.file_modification_time").alias("appeared_at"))
@@ -59,7 +58,7 @@ def hop_health(
         )
     )
     inputs = events.where(~F.col("is_output")).select("hop", age, (-age).alias("order"), n_rows.alias("n_equal"))
-    queue = attach(with_running_count(inputs, ["hop"], "order", HOUR), outputs, ["hop"], "left")
+    queue = with_running_count(inputs, ["hop"], "order", HOUR).join(outputs, "hop", "left")
 
     n_served = clamp(n_out - F.col("n_below"), 0, F.col("n_equal"))
     totals = queue.groupBy(*outputs.columns).agg(

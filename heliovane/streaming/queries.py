@@ -23,7 +23,7 @@ from heliovane.streaming.compaction import compact_table
 from heliovane.streaming.monitor import lake_health
 from heliovane.streaming.replay import replay_messages, replay_readings
 from heliovane.streaming.runner import Run, append_stream, await_all
-from heliovane.streaming.topic import start_mirror
+from heliovane.streaming.topic import DEFAULT_TOPIC, start_mirror, subscribe
 
 
 def _messages(spark: SparkSession, source: Source, lake: Lake) -> Iterator[DataFrame]:
@@ -41,10 +41,16 @@ def _feed_readings(
     return table
 
 
-def stream_broker_source(spark: SparkSession, source: Source) -> DataFrame:
-    """Mirror the topic from its earliest offset across a stop; the recording stands in for the broker."""
+def stream_broker_source(
+    spark: SparkSession, source: Source, broker: str | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
+    """Mirror the topic from its earliest offset, across a stop; without a broker, its recording stands in."""
     lake = scratch_lake(spark)
-    for messages in replay_messages(load(spark, source, "topic_messages"), scratch_folder(spark, "topic")):
+    if broker is None:
+        starts = replay_messages(load(spark, source, "topic_messages"), scratch_folder(spark, "topic"))
+    else:
+        starts = (subscribe(spark, broker, topic) for _ in range(2))
+    for messages in starts:
         start_mirror(messages, lake.topic_mirror, Run(lake.checkpoint("mirror"))).awaitTermination()
     return read_table(spark, lake.topic_mirror, MESSAGE)
 

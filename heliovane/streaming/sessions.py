@@ -1,17 +1,17 @@
 """The periods in which each site reported without a break, kept current by a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from heliovane.functions.timeparts import HOUR, floor_to, folder_date
+from heliovane.functions.timeparts import DAY, HOUR, floor_to, folder_date
 from heliovane.operators.cleaning import keyed
 from heliovane.operators.series import merge_spans
 from heliovane.schemas import SITE, extend
 from heliovane.sources.parquet import read_optional
-from heliovane.streaming.merging import Merger, MergeRule
-from heliovane.streaming.runner import Run, for_each_batch
+from heliovane.streaming.merging import MergeRule, start_merging
+from heliovane.streaming.runner import Run
 
 SESSIONS = extend(
     StructType(),
@@ -35,9 +35,16 @@ def reporting_sessions(readings: DataFrame, max_pause: int = HOUR) -> DataFrame:
 
 
 def _within_reach(stored: DataFrame, arrived: DataFrame, max_pause: int) -> DataFrame:
-    """The stored sessions that a newly arrived one overlaps or continues."""
-    reached = (stored.first_dt - arrived.last_dt <= max_pause) & (arrived.first_dt - stored.last_dt <= max_pause)
-    return stored.join(arrived, (stored[SITE] == arrived[SITE]) & reached, "left_semi")
+    """The stored sessions that a newly arrived one overlaps or continues. Only sessions of the same day meet."""
+
+    def days(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / DAY), F.floor(last / DAY))).alias("day")
+
+    first, last = F.col("first_dt"), F.col("last_dt")
+    earliest, latest = first.cast("double") - max_pause, last.cast("double") + max_pause
+    reaches = arrived.select(SITE, earliest.alias("earliest"), latest.alias("latest"), days(earliest, latest))
+    same_day = stored.select("*", days(first, last)).join(reaches, ["day", SITE])
+    return same_day.where((first <= F.col("latest")) & (last >= F.col("earliest"))).select(*stored.columns)
 
 
 def start_reporting_sessions(stream: DataFrame, table: str, run: Run, max_pause: int = HOUR) -> StreamingQuery:
@@ -51,12 +58,7 @@ def start_reporting_sessions(stream: DataFrame, table: str, run: Run, max_pause:
         "last_date",
         lambda stored, arrived: _within_reach(stored, arrived, max_pause),
     )
-    merger = Merger(rule, table, run)
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        merger.apply(reporting_sessions(batch, max_pause), batch_id)
-
-    return for_each_batch(stream, add_batch, run)
+    return start_merging(stream, table, run, rule, lambda batch: reporting_sessions(batch, max_pause))
 
 
 def read_reporting_sessions(spark: SparkSession, table: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from heliovane.schemas import MESSAGE
 from heliovane.streaming.runner import Run, append_stream, follow_table
 
+DEFAULT_TOPIC = "weather_stream"
+
 
 def broker_options(servers: str, topic: str, messages_per_batch: int | None = None) -> dict[str, str]:
     """Kafka source options: a first run starts at the earliest offset, later runs at the saved ones.

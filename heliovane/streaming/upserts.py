@@ -10,8 +10,8 @@ from heliovane.functions.timeparts import folder_date
 from heliovane.operators.cleaning import attributable, greatest_per_key, keyed
 from heliovane.operators.gold import to_gold
 from heliovane.schemas import LANDED, OBSERVATION, READING_KEY, READING_VALUES, SITE, extend
-from heliovane.sources.parquet import append_rows, partition_values, read_optional, read_partitions, replace_table
-from heliovane.streaming.merging import Merger, MergeRule
+from heliovane.sources.parquet import append_rows, partition_values, read_optional, read_partitions
+from heliovane.streaming.merging import MergeRule, start_merging
 from heliovane.streaming.runner import Run, for_each_batch
 
 DISTINCT_READINGS = extend(OBSERVATION, obs_date=DateType())
@@ -31,10 +31,11 @@ LATEST_VERSIONS = MergeRule(extend(LANDED, obs_date=DateType()), _latest_version
 
 def start_refined_upsert(stream: DataFrame, table: str, run: Run, history: DataFrame) -> StreamingQuery:
     """Load history on the first start, then insert new readings and apply corrections, batch by batch."""
-    if run.is_first(stream.sparkSession):
-        never_landed = attributable(history).withColumn("landed_at", F.lit(None).cast("timestamp_ltz"))
-        replace_table(_latest_versions(never_landed), table, "obs_date")
-    return for_each_batch(_by_date(attributable(stream)), Merger(LATEST_VERSIONS, table, run).apply, run)
+
+    def initial() -> DataFrame:
+        return _latest_versions(attributable(history).withColumn("landed_at", F.lit(None).cast("timestamp_ltz")))
+
+    return start_merging(attributable(stream), table, run, LATEST_VERSIONS, _by_date, initial)
 
 
 def read_refined_upsert(spark: SparkSession, table: str) -> DataFrame:
@@ -76,9 +77,8 @@ CURRENT_CONDITIONS = MergeRule(
 
 def start_latest_reading(stream: DataFrame, table: str, run: Run, scoring: Scoring = STANDARD) -> StreamingQuery:
     """Keep one scored row per site. Late readings cannot set it back, nor a clock that runs ahead pin it."""
-    merger = Merger(CURRENT_CONDITIONS, table, run)
-    trusted = to_gold(keyed(stream).where(F.col("dt") <= F.unix_seconds("landed_at")), scoring)
-    return for_each_batch(trusted, lambda batch, batch_id: merger.apply(_newest_per_site(batch), batch_id), run)
+    trusted = keyed(stream).where(F.col("dt") <= F.unix_seconds("landed_at"))
+    return start_merging(to_gold(trusted, scoring), table, run, CURRENT_CONDITIONS, _newest_per_site)
 
 
 def read_latest_reading(spark: SparkSession, table: str) -> DataFrame:

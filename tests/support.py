@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -122,12 +123,28 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, to
     assert len(sides[0]) == len(sides[1]), f"{len(sides[0])} rows instead of {len(sides[1])}"
 
 
+def _sorted_table(table: pa.Table) -> pa.Table:
+    """Like :func:`_sorted`, for results too large to sort row by row."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rough = [np.round(column.to_numpy(), 8) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(position): column for position, column in enumerate(exact + rough)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
 def assert_matches_sql(actual: DataFrame, snapshot: str, sql: str) -> None:
     """A result has the columns, types and rows of a DuckDB statement."""
     expected = connect(snapshot).sql(sql)
     kinds = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, kinds)), f"{actual.dtypes} != {expected.columns}, {kinds}"
-    assert_rows(zip(*actual.toArrow().to_pydict().values()), expected.fetchall())
+    got = actual.toArrow()
+    wanted = pa.table(expected)
+    assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
+    for name, ours, theirs in zip(got.column_names, _sorted_table(got).columns, _sorted_table(wanted).columns):
+        if pa.types.is_floating(ours.type):
+            assert ours.is_null().equals(theirs.is_null()), f"the nulls of {name} differ"
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=5e-10, atol=5e-10, err_msg=name)
+        else:
+            assert ours.equals(theirs), f"{name} differs:{ours.combine_chunks().diff(theirs.combine_chunks())[:500]}"
 
 
 def final_plan(rows: DataFrame) -> str:

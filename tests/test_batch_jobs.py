@@ -17,7 +17,7 @@ from heliovane.plans.archive import archive_latest, archive_missing, landing_fil
 from heliovane.plans.business_report import write_business_report
 from heliovane.plans.gold import backfill_gold, publish_gold, read_site
 from heliovane.plans.lake_runs import run_daily_batch, run_whole_lake
-from heliovane.plans.refine import rebuild_refined, refine_new_files, refine_validated
+from heliovane.plans.refine import RefineOptions, rebuild_refined, refine_new_files, refine_validated
 from heliovane.plans.unified import publish_unified
 from heliovane.schemas import GOLD, OBSERVATION, SITE
 from heliovane.sources.csv_export import export_csv, read_csv_tree
@@ -142,9 +142,21 @@ def test_a_failed_refine_leaves_gold_as_it_was(spark, lake):
     put(lake, "raw/history/north/b.jsonl.gz", b"not gzip")
     with pytest.raises(Exception, match="FAILED_READ_FILE|not a gzip"):
         run_daily_batch(spark, lake)
+    with pytest.raises(FileNotFoundError, match="has not succeeded"):
+        publish_gold(spark, lake.refined, lake.gold)
     assert files_under(lake.path("analytics")) == published
 
 
+def test_damaged_files_are_skipped_only_on_request(spark, lake):
+    whole = put_history(lake, "north", "a", [reading()]).read_bytes()
+    put(lake, "raw/history/north/cut.jsonl.gz", whole[:15])
+    put(lake, "raw/history/north/plain.jsonl.gz", b"not gzip")
+    skipping, expected = RefineOptions(skip_damaged=True), frame(spark, [reading()])
+    assert_rows(rebuild_refined(spark, lake.history, lake.refined, skipping), expected)
+    appended = refine_new_files(spark, lake.history, lake.path("appended"), lake.checkpoint("refine"), skipping)
+    assert_rows(appended.drop("file_name"), expected)
+
+
 def test_unified_gold_without_a_stream(spark, lake, caplog):
     def publish(**options):
         return publish_unified(spark, lake.refined, lake.processed_stream, lake.unified_gold, **options)

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from heliovane.catalog import all_queries
+from heliovane.functions.reshape import one_row_each
+from heliovane.operators.fitting import histogram_shards
 from heliovane.operators.gold import to_gold
 from heliovane.operators.joins import attach
 from heliovane.operators.normalize import CURRENT_LAYOUT, ENVELOPE_LAYOUT, parse_messages, refine_lines
 from heliovane.reports.solar import potential_by_sky_condition
-from heliovane.schemas import SITE
+from heliovane.schemas import MEASURES, SITE
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.tables import load
 from heliovane.streaming.hops import judge_messages
+from heliovane.streaming.live_gold import low_wind_thresholds
 from tests.support import final_plan, settings
 
 TINY_LIMITS = {
@@ -89,6 +92,13 @@ def test_readings_are_scanned_once_and_reduced_before_the_first_shuffle(plan_of,
     assert "SinglePartition" not in plan
 
 
+def test_histograms_and_exact_ranks_share_one_scan_between_their_two_uses(spark, awkward):
+    readings = load(spark, awkward, "readings")
+    values = readings.select(SITE, one_row_each({name: F.col(name) for name in MEASURES}, "measure", "value"))
+    for rows in (histogram_shards(values, [SITE, "measure"], ["value"], {}), low_wind_thresholds(readings)):
+        assert final_plan(rows).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", ["top_solar_days", "cloud_solar_sample"])
 def test_each_task_keeps_only_its_own_top_rows(plan_of, name):
     assert re.search("WindowGroupLimit .*Partial", plan_of(name))

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from heliovane.schemas import LANDED, MESSAGE, OBSERVATION, PROCESSED, SITE
 from heliovane.sources.parquet import append_rows, read_table
-from heliovane.streaming import aggregates, compaction, hops, live_gold, merging, sessions, topic, upserts
+from heliovane.sources.tables import load
+from heliovane.streaming import aggregates, compaction, hops, live_gold, merging, queries, sessions, topic, upserts
 from heliovane.streaming.monitor import hop_health, lake_health
 from heliovane.streaming.runner import Run, append_stream, await_all, follow_table, for_each_batch
 from tests.support import (
@@ -119,6 +120,14 @@ def test_a_batch_rewrites_only_its_own_dates_and_never_rereads_history(spark, tm
     assert not list(Path(table.run.checkpoint).rglob("*.parquet"))
 
 
+def test_a_table_is_not_merged_into_again_from_a_new_checkpoint(spark, tmp_path):
+    table = LiveTable(spark, tmp_path, aggregates.start_sliding_wind)
+    table.deliver(landed())
+    table.run = Run(str(tmp_path / "another-checkpoint"))
+    with pytest.raises(FileExistsError, match="count again"):
+        table.deliver()
+
+
 def test_a_late_reading_joins_two_sessions_and_both_disappear(spark, tmp_path):
     table = LiveTable(spark, tmp_path, sessions.start_reporting_sessions)
     table.deliver(landed(dt=MIDNIGHT - HOUR), landed(dt=MIDNIGHT + HOUR), landed(dt=MIDNIGHT + 2 * HOUR + 1))
@@ -199,6 +208,10 @@ def test_a_subscription_asks_for_the_earliest_offset_and_yields_the_lakes_column
     assert messages.select(*MESSAGE.names).schema == MESSAGE and messages.first().msg_offset == 7
 
 
+def test_the_mirror_holds_every_message_once_across_a_stop(spark, snapshot):
+    assert_rows(queries.stream_broker_source(spark, snapshot), load(spark, snapshot, "topic_messages"))
+
+
 @pytest.fixture
 def fragmented(spark, tmp_path):
     table = LiveTable(spark, tmp_path, append_stream, partition_by=SITE)
@@ -253,3 +266,11 @@ def test_the_monitor_names_the_hop_that_is_behind(spark, lake):
     in_an_hour = instant(os.path.getmtime(lake.raw_stream) + HOUR)
     health = lake_health(spark, lake, in_an_hour).select("hop", "backlog", "is_stalled")
     assert_rows(health, [("raw", 0, False), ("processed", 3, True), ("end_to_end", 3, True)])
+
+
+def test_a_rehearsed_outage_is_flagged_until_the_hop_catches_up(spark, awkward):
+    health = queries.stream_latency_monitor(spark, awkward).collect()
+    stalled = {(row.moment, row.hop) for row in health if row.is_stalled}
+    assert stalled == {("second_hop_down", "processed"), ("second_hop_down", "end_to_end")}
+    assert {row.n_in for row in health} == {load(spark, awkward, "topic_messages").count()}
+    assert all((row.backlog > 0) == row.is_stalled and row.mean_latency_seconds > 0 for row in health)
