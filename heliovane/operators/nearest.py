@@ -15,6 +15,7 @@ from heliovane.functions.geo import AXES, cartesian, chord, great_circle_m, grid
 from heliovane.functions.stats import clamp
 from heliovane.operators.joins import attach
 from heliovane.schemas import SITE
+from heliovane.session import task_count
 from heliovane.sources.scratch import materialize
 
 # Cube sides are 2**level metres. One cube of the coarsest level holds the whole Earth.
@@ -30,9 +31,10 @@ def _side() -> Column:
 
 
 def _cubes(places: DataFrame) -> DataFrame:
-    """Each place once per level, with the cube that holds it."""
+    """Each place once per level, with the cube that holds it. The places are spread out before they multiply."""
     levels = F.explode(F.sequence(F.lit(_FINEST_LEVEL), F.lit(_COARSEST_LEVEL)))
-    return places.withColumn("level", levels).withColumn("cell", grid_cell(F.col("point"), _side()))
+    spread = places.repartition(task_count(places.sparkSession), "name")
+    return spread.withColumn("level", levels).withColumn("cell", grid_cell(F.col("point"), _side()))
 
 
 def _with_reach(places: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def _nearest_other_place(places: DataFrame) -> DataFrame:
         covered = F.sequence(F.floor((centre - reach) / _side()), F.floor((centre + reach) / _side()))
         probes = probes.withColumn(axis, F.explode(covered))
 
-    targets = _cubes(places).select("level", "cell.*", F.struct("name", "lat", "lon").alias("other"))
+    # Spark estimates exploded rows by their source, so it must not pick either side for a broadcast.
+    targets = _cubes(places).select("level", "cell.*", F.struct("name", "lat", "lon").alias("other")).hint("merge")
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("other.lat"), F.col("other.lon"))
     return (
         probes.join(targets, ["level", *AXES])

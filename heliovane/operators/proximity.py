@@ -23,7 +23,7 @@ _STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 
 
 def _in_cells(points: DataFrame, side: float) -> DataFrame:
-    return points.withColumn("cell", grid_cell(F.col("point"), side))
+    return materialize(points.withColumn("cell", grid_cell(F.col("point"), side)), "located")
 
 
 def _boxes(points: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _pair_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def _judge(pairs: DataFrame, reach: float, max_comparisons: int) -> DataFrame:
+def _triage(pairs: DataFrame, reach: float, max_comparisons: int) -> DataFrame:
     """The pairs of boxes that may hold close points, with what to do about each."""
     gap = box_gap(F.col("a.low"), F.col("a.high"), F.col("b.low"), F.col("b.high"))
     action = (
@@ -97,7 +97,7 @@ def proximity_links(points: DataFrame, radius_m: float, max_comparisons: int = M
     links = [located.join(boxes, ["layer", "cell"]).select(F.col("node").alias("src"), F.col("box.node").alias("dst"))]
 
     action, link_key = F.col("action"), ["layer", "src", "dst"]
-    pairs = _judge(_neighbouring_pairs(boxes), reach, max_comparisons)
+    pairs = _triage(_neighbouring_pairs(boxes), reach, max_comparisons)
     while True:
         compared = _pair_contents(pairs.where(action == "compare"), located.select("layer", "cell", "point"))
         close = compared.where(chord(F.col("a"), F.col("b")) <= reach)
@@ -109,6 +109,6 @@ def proximity_links(points: DataFrame, radius_m: float, max_comparisons: int = M
         undecided = materialize(pairs.where(action == "halve").join(linked, link_key, "left_anti"), "undecided")
         crowded = undecided.select("layer", F.explode(F.array("a.cell", "b.cell")).alias("cell"))
         side /= 2
-        located = materialize(_in_cells(located.join(crowded, ["layer", "cell"], "left_semi"), side), "crowded")
+        located = _in_cells(located.join(crowded, ["layer", "cell"], "left_semi"), side)
         halves = _boxes(located).select("layer", parent_cell(F.col("cell")), "box")
-        pairs = _judge(_pair_contents(undecided, halves), reach, max_comparisons)
+        pairs = _triage(_pair_contents(undecided, halves), reach, max_comparisons)

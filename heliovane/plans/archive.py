@@ -45,10 +45,9 @@ def history_key(site: Column, object_key: Column, run_time: datetime, prefix: st
     return F.concat(F.lit(f"{prefix}/"), site, F.lit(f"/{run_stamp(run_time)}_"), file_name(object_key))
 
 
-def archived_at(history_name: Column) -> Column:
-    """The run time in a history file's name; null if the name has none."""
-    stamp = F.regexp_extract(history_name, r"^\d{8}T\d{6}Z", 0)
-    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmssX"))
+def archive_order(history_name: Column) -> Column:
+    """The stamp in a history file's name as a number that grows with time; null if the name has none."""
+    return F.replace(F.regexp_extract(history_name, r"^\d{8}T\d{6}", 0), F.lit("T")).try_cast("long")
 
 
 def newest_files(listing: DataFrame, *keys: str) -> DataFrame:

@@ -51,7 +51,7 @@ def missing_readings(gold: DataFrame, streamed: DataFrame) -> DataFrame:
 def backfill_gold(streamed: DataFrame, gold: str, scoring: Scoring = STANDARD) -> DataFrame:
     """Add the readings that batch missed as new files, and report the site-days that gained rows.
 
-    No existing file is rewritten. What is missing is judged against gold itself, so a second run adds nothing.
+    No existing file is rewritten. What is missing is measured against gold itself, so a second run adds nothing.
     """
     spark = streamed.sparkSession
     added = materialize(to_gold(missing_readings(read_table(spark, gold, GOLD), streamed), scoring), "backfill")

@@ -79,7 +79,7 @@ def refine_validated(spark: SparkSession, source: Source) -> DataFrame:
 def refine_new_files(spark: SparkSession, source: Source, runs: int = 2) -> DataFrame:
     """Keep refined current while all history files arrive over several runs, in the order they were archived."""
     lake, lines = scratch_lake(spark), load(spark, source, "history_lines")
-    for arrived in instalments(lines, F.unix_seconds(archive.archived_at(F.col("file_name"))), runs):
+    for arrived in instalments(lines, archive.archive_order(F.col("file_name")), runs):
         restore_history(arrived, lake)
         refined = refine.refine_new_files(spark, lake.history, lake.refined, lake.checkpoint("refine"))
     return refined

@@ -75,16 +75,16 @@ def refine_validated(
 ) -> Validation:
     """Quarantine the numbered history lines that cannot be scored; keep each reading's newest archived version."""
     reason, origin = F.col("reason"), ["file_name", "line_no"]
-    judged = with_reading(parse_lines(lines), options.layouts, options.strict).withColumn("reason", _rejection_reason())
+    parsed = with_reading(parse_lines(lines), options.layouts, options.strict).withColumn("reason", _rejection_reason())
     rejected_text = F.when(reason.isNotNull(), F.col("line_text")).alias("line_text")
-    judged = materialize(judged.select(*OBSERVATION.names, *origin, rejected_text, reason), "judged-lines")
+    parsed = materialize(parsed.select(*OBSERVATION.names, *origin, rejected_text, reason), "parsed-lines")
 
-    newest = greatest_per_key(judged.where(reason.isNull()), READING_KEY, [*origin, *READING_VALUES])
-    rejected = judged.where(reason.isNotNull()).select(SITE, *origin, "line_text", reason)
+    newest = greatest_per_key(parsed.where(reason.isNull()), READING_KEY, [*origin, *READING_VALUES])
+    rejected = parsed.where(reason.isNotNull()).select(SITE, *origin, "line_text", reason)
     quarantine = replace_table(rejected, quarantine_path)
     clean = replace_table(newest.select(*OBSERVATION.names, *origin), clean_path)
 
-    n_lines, n_rejected = judged.agg(F.count("*"), F.count(reason)).first()
+    n_lines, n_rejected = parsed.agg(F.count("*"), F.count(reason)).first()
     n_kept = clean.count()
     result = Validation(clean, quarantine, n_kept, n_rejected, n_lines - n_rejected - n_kept)
     log.info("lines kept: %d, rejected: %d, superseded: %d", result.n_kept, result.n_rejected, result.n_superseded)

@@ -17,6 +17,12 @@ def file_name(key: Column) -> Column:
     return F.substring_index(key, "/", -1)
 
 
+def site_folder(key: Column, prefix: str) -> Column:
+    """The name of the folder directly under ``prefix`` that holds a key; null for a key that lies elsewhere."""
+    below_prefix = F.substr(key, F.lit(len(prefix) + 2))
+    return F.when(key.startswith(f"{prefix}/") & below_prefix.contains("/"), F.substring_index(below_prefix, "/", 1))
+
+
 def landing_name(history_name: Column) -> Column:
     """The name that an archived file had when it landed: the text after the run's stamp. Null without a stamp."""
     stamp_end = F.instr(history_name, "_")
@@ -42,10 +48,8 @@ def site_files_in_inventory(inventory: DataFrame, sites: DataFrame, prefix: str)
     A store lists each folder page by page, so an inventory is the way to handle a site with millions of files.
     """
     key = F.col("object_key")
-    below_prefix = F.substr(key, F.lit(len(prefix) + 2))
-    files = inventory.where(key.startswith(f"{prefix}/") & below_prefix.contains("/") & ~key.endswith("/"))
-    labelled = files.select(F.substring_index(below_prefix, "/", 1).alias(SITE), key, "last_modified", "size_bytes")
-    return labelled.join(sites, SITE, "left_semi")
+    labelled = inventory.select(site_folder(key, prefix).alias(SITE), key, "last_modified", "size_bytes")
+    return labelled.where(~key.endswith("/")).join(sites, SITE, "left_semi")
 
 
 def read_objects(spark: SparkSession, lake_root: str, prefix: str) -> DataFrame:

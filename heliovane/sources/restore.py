@@ -15,6 +15,7 @@ from heliovane.session import task_count
 from heliovane.sources import folders
 from heliovane.sources.csv_export import export_csv
 from heliovane.sources.lake import Lake
+from heliovane.sources.listing import site_folder
 from heliovane.sources.object_store import ObjectStore, is_mounted, map_with_store
 from heliovane.sources.parquet import append_rows
 from heliovane.sources.scratch import scratch_folder
@@ -50,7 +51,7 @@ def restore_history(lines: DataFrame, lake: Lake) -> None:
 
 
 def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
-    """Write ``landing_objects`` as files, with their modification times where the store allows it.
+    """Write the site folders of ``landing_objects`` as files, with their times where the store allows it.
 
     An object store stamps files itself. In that case an inventory with the recorded times is
     returned, to be used in place of a listing.
@@ -68,7 +69,8 @@ def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
                 store.set_modified(key, modified)
             yield (key,)
 
-    stamped = objects.select("object_key", F.unix_micros("last_modified").alias("modified"), "content")
+    in_folders = objects.where(site_folder(F.col("object_key"), lake.landing_prefix).isNotNull())
+    stamped = in_folders.select("object_key", F.unix_micros("last_modified").alias("modified"), "content")
     _write_files(stamped, lake, write_objects)
     if keeps_times:
         return None

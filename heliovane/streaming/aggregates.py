@@ -77,7 +77,7 @@ def start_hourly_potential(
 ) -> StreamingQuery:
     """Score each site's hours from the readings that landed within ``grace`` seconds of the hour's end.
 
-    Later readings are counted and set aside under ``late_rows``. Each row is judged by its own
+    Later readings are counted and set aside under ``late_rows``. Each row is placed by its own
     landing time, so neither batching nor another row's wrong clock can make it late.
     """
     hour_start = floor_to(F.col("dt"), HOUR)

@@ -59,7 +59,7 @@ def catch_up(messages: DataFrame, lake: Lake, layout: str = "flat") -> None:
     catch_up_processed(messages.sparkSession, lake)
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame) -> DataFrame:
     """Decode flat and wrapped messages alike and add their ``status``."""
     has_key = F.col("dt").isNotNull() & (F.col(SITE) != "")
     status = F.when(~F.col("is_readable"), UNREADABLE).when(has_key, ACCEPTED).otherwise(NO_KEY)
@@ -74,10 +74,10 @@ def start_validated_ingest(
     Each table has an exactly-once query of its own. A message's status depends only on its bytes,
     so however the two are stopped and restarted, it ends up in exactly one table.
     """
-    judged, accepted = judge_messages(messages), F.col("status") == ACCEPTED
+    decoded, accepted = classify_messages(messages), F.col("status") == ACCEPTED
     return (
-        append_stream(judged.where(accepted).drop("value", "status"), raw_stream, run.part("accepted")),
-        append_stream(judged.where(~accepted), dead_letters, run.part("dead-letters")),
+        append_stream(decoded.where(accepted).drop("value", "status"), raw_stream, run.part("accepted")),
+        append_stream(decoded.where(~accepted), dead_letters, run.part("dead-letters")),
     )
 
 

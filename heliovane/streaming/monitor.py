@@ -1,4 +1,4 @@
-"""Health of the streaming hops, judged from their tables alone.
+"""Health of the streaming hops, read from their tables alone.
 
 Each hop turns one row into one row, in order. Comparing when rows appeared on its two sides gives
 its backlog and latency, and works just as well when the hop's process has died.

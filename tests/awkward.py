@@ -130,7 +130,7 @@ def _landing_objects(rng: random.Random) -> list[dict]:
     contents = [good, good + good, good[:-3], good[:2], good + b"junk", gzip.compress(b""), b"", b"plain", b"\x1f"]
     names = ["day 0+.jsonl.gz", "new.jsonl.gz", "2025/01/new.jsonl.gz", "_flag.done", ".dot", "é.jsonl.gz", "old/"]
     keys = [f"raw/landing/{site}/{name}" for site in REPORTING for name in names]
-    keys += ["raw/landing/silent/", "raw/landing/stray.jsonl.gz", "raw/scratch/007/new.jsonl.gz"]
+    keys += ["raw/landing/silent/", "raw/landing/007", "raw/history/007/x_new.jsonl.gz"]
     times = [START, START, START + 1e-6, START + 0.5]
     return [
         {"object_key": key, "last_modified": instant(rng.choice(times)), "content": rng.choice(contents)}

@@ -15,7 +15,7 @@ from heliovane.reports.solar import potential_by_sky_condition
 from heliovane.schemas import MEASURES, SITE
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.tables import load
-from heliovane.streaming.hops import judge_messages
+from heliovane.streaming.hops import classify_messages
 from heliovane.streaming.live_gold import low_wind_thresholds
 from tests.support import final_plan, settings
 
@@ -50,7 +50,7 @@ def test_json_is_parsed_once_per_row_even_under_filters(spark, awkward):
     for rows in (
         refine_lines(lines, [ENVELOPE_LAYOUT, CURRENT_LAYOUT]),
         potential_by_sky_condition(lines),
-        judge_messages(messages).where("status = 'accepted'"),
+        classify_messages(messages).where("status = 'accepted'"),
     ):
         assert final_plan(rows).count("parseJson") == 1
 

@@ -15,7 +15,7 @@ from heliovane.sources.parquet import replace_table
 from heliovane.sources.restore import restore_history, restore_landing
 from heliovane.sources.scratch import materialize, release_scratch, scratch_folder
 from heliovane.sources.tables import load
-from tests.support import assert_rows, frame, reading, settings
+from tests.support import assert_rows, frame, instant, put, reading, settings
 
 
 def test_any_site_name_and_value_survives_the_csv_copy(spark, tmp_path):
@@ -43,8 +43,10 @@ def test_a_live_lake_gives_the_same_raw_tables_as_its_snapshot(spark, awkward, t
     objects, lines = load(spark, awkward, "landing_objects"), load(spark, awkward, "history_lines")
     restore_landing(objects, lake)
     restore_history(lines, lake)
-    files = objects.where("object_key LIKE 'raw/landing/%' AND object_key NOT LIKE '%/'")
-    assert_rows(load(spark, lake, "landing_objects"), files)
+    put(lake, "raw/landing/stray", b"in no folder", modified=5)
+    stray = spark.createDataFrame([("raw/landing/stray", instant(5), b"in no folder")], objects.schema)
+    files = objects.where("object_key LIKE 'raw/landing/%/%' AND object_key NOT LIKE '%/'")
+    assert_rows(load(spark, lake, "landing_objects"), files.union(stray))
     assert_rows(load(spark, lake, "history_lines").drop("line_no"), lines.drop("line_no"))
 
 
