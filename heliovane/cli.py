@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -154,7 +154,8 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a lake or a snapshot."""
-    result = all_queries()[args.name](spark, Lake(args.lake) if args.lake else args.snapshot)
+    choices = {name: value for name in ("site", "test_from") if (value := getattr(args, name)) is not None}
+    result = all_queries()[args.name](spark, Lake(args.lake) if args.lake else args.snapshot, **choices)
     if args.output:
         replace_table(result, args.output)
     else:
@@ -230,6 +231,8 @@ def build_parser() -> ArgumentParser:
     options = command("query", _query)
     options.add_argument("name", choices=all_queries(), metavar="NAME", help="see the 'list' command")
     options.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    options.add_argument("--site", help="for filter_site: the site to extract")
+    options.add_argument("--test-from", type=date.fromisoformat, help="for learned models: the first held-out date")
     variants = options.add_mutually_exclusive_group(required=True)
     variants.add_argument("--lake")
     variants.add_argument("--snapshot")

@@ -13,9 +13,10 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str
 
     The number of groups grows with the lake, so nothing is forced: Spark broadcasts ``per_group``
     if it measures it as small and otherwise splits the partitions of hot keys. It can split only a
-    join that both sides were shuffled for, hence the summary's own partitioning is discarded.
+    join that both sides were shuffled for, hence the summary's own partitioning is replaced, by one
+    that depends on the keys alone and so comes out the same if a lost task is run again.
     """
-    return rows.join(per_group.hint("rebalance"), list(keys), how)
+    return rows.join(per_group.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:

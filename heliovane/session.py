@@ -55,6 +55,15 @@ def tuned_for_small_files(spark: SparkSession, many_folders: bool = False) -> Ab
     return preferring(spark, settings)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that costs far more than its size in bytes suggests."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to use for work that costs far more than its size in bytes suggests.
+
+    A cluster may not have all its executors yet, so there its shuffle width counts too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -40,6 +40,7 @@ def read_csv_tree(spark: SparkSession, root: str, schema: StructType) -> DataFra
     """Every ``*.csv`` under ``root``, at any depth, with its types restored; no rows if there is none.
 
     A file whose header or values don't match ``schema`` is an error rather than a source of nulls.
+    As everywhere in Spark, names that start with a dot or an underscore mark unfinished work and are skipped.
     """
     if not folders.exists(spark, root):
         return no_rows(spark, schema)

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.session import tuned_for_small_files
+from heliovane.session import is_local, tuned_for_small_files
 from heliovane.sources import folders
 
 
@@ -36,7 +36,7 @@ def _configured_root(spark: SparkSession) -> str | None:
 
 def _shared_root(spark: SparkSession) -> str:
     if _configured_root(spark) is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="heliovane-"))
     return _configured_root(spark)

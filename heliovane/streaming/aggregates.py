@@ -1,7 +1,7 @@
 """Daily, hourly and sliding scores that a stream keeps current.
 
 The tables store sums and counts, so a batch of any lateness is added to them without rereading a
-single earlier reading, and the result equals a full rebuild. Readers turn the sums into means.
+single earlier reading, and the result equals a full rebuild. The means are stored beside them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,7 @@ DAILY_TOTALS = MergeRule(
     extend(_SCORE_TOTALS, obs_date=DateType(), n_batch=LongType(), n_stream=LongType(), month=DateType()),
     lambda rows: _added_up(rows, SITE, "obs_date", "month"),
     "month",
+    derived=_means,
 )
 
 
@@ -69,6 +70,7 @@ HOURLY_TOTALS = MergeRule(
     extend(_SCORE_TOTALS, hour_start=LongType(), n_on_time=LongType(), n_late=LongType(), obs_date=DateType()),
     lambda rows: _added_up(rows, SITE, "hour_start", "obs_date"),
     "obs_date",
+    derived=_means,
 )
 
 
@@ -117,6 +119,7 @@ SLIDING_TOTALS = MergeRule(
     extend(_WIND_TOTALS, window_start=LongType(), min_wind=DoubleType(), max_wind=DoubleType(), start_date=DateType()),
     _combined_wind,
     "start_date",
+    derived=lambda: [mean_from_totals("wind")],
 )
 
 

@@ -4,19 +4,19 @@ A batch rewrites only the date folders that it touches. Their new content is fir
 the checkpoint and then copied over the table. If the job dies while copying, the restart copies
 the same staged rows again instead of merging into a half-updated table, so no row is lost and no
 batch counts twice. A table must have one writer, and its readers should retry if a folder is
-replaced under them.
+replaced under them. Staged rows are removed once copied, except those that a crashed run left.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from heliovane.session import preferring
 from heliovane.sources import folders
 from heliovane.sources.parquet import (
-    no_rows,
     partition_values,
     read_optional,
     read_partitions,
@@ -42,6 +42,9 @@ class MergeRule:
     absorbed: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     """If merged rows can move between folders: given the table and the changes, the rows that might."""
 
+    derived: Callable[[], list[Column]] = list
+    """Further columns, computed from the others and stored only for the table's readers."""
+
 
 class _Merger:
     """Applies the batches of one streaming query to one table."""
@@ -70,7 +73,8 @@ class _Merger:
     def _stage(self, changes: DataFrame, draft: str, note: str) -> None:
         """Write the new content of the touched folders, then the note that declares it complete."""
         spark, rule = changes.sparkSession, self._rule
-        changes.persist()
+        with preferring(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+            changes.persist()
         try:
             touched = self._touched_folders(changes)
             if touched is None:
@@ -94,12 +98,13 @@ class _Merger:
 
     def _publish(self, spark: SparkSession, rows: str, emptied: list[str]) -> None:
         schema, partition_by = self._rule.schema, self._rule.partition_by
+        staged = read_table(spark, rows, schema).select("*", *self._rule.derived())
         if partition_by is None:
-            replace_table(read_table(spark, rows, schema), self._table)
+            replace_table(staged, self._table)
             return
-        replace_partitions(read_table(spark, rows, schema), self._table, partition_by)
+        replace_partitions(staged, self._table, partition_by)
         for value in emptied:
-            replace_table(no_rows(spark, schema).drop(partition_by), f"{self._table}/{partition_by}={value}")
+            replace_table(staged.limit(0).drop(partition_by), f"{self._table}/{partition_by}={value}")
 
 
 def start_merging(
@@ -118,7 +123,7 @@ def start_merging(
     spark = stream.sparkSession
     if run.is_first(spark):
         if initial is not None:
-            replace_table(initial().select(*rule.schema.names), table, rule.partition_by)
+            replace_table(initial().select(*rule.schema.names, *rule.derived()), table, rule.partition_by)
         elif not read_optional(spark, table, rule.schema).isEmpty():
             raise FileExistsError(f"{table} has rows that a stream without its checkpoint would count again")
     merger = _Merger(rule, table, run)

@@ -41,8 +41,9 @@ def test_from_landing_files_and_messages_to_reports(spark, lake):
     assert run("compact", copy=lake.path("compact"), **processed) == 0
     assert run("live", "latest", table=lake.path("latest"), checkpoint=lake.checkpoint("c"), **raw) == 0
     assert run("query", "site_freshness", lake=lake.root, output=lake.path("fresh")) == 0
+    assert run("query", "filter_site", lake=lake.root, site="north", output=lake.path("north")) == 0
 
-    sizes = {"report/answers": 5, "clean": 2, "compact": 2, "latest": 2}
+    sizes = {"report/answers": 5, "clean": 2, "compact": 2, "latest": 2, "north": 2}
     sizes = {lake.path(key): size for key, size in sizes.items()} | {lake.gold: 3, lake.unified_gold: 4}
     assert {table: spark.read.parquet(table).count() for table in sizes} == sizes
     fresh = [("north", True, NOON + 2 * HOUR, NOON + HOUR, 0), ("south", False, None, NOON, 0)]

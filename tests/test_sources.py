@@ -43,7 +43,7 @@ def test_a_live_lake_gives_the_same_raw_tables_as_its_snapshot(spark, awkward, t
     objects, lines = load(spark, awkward, "landing_objects"), load(spark, awkward, "history_lines")
     restore_landing(objects, lake)
     restore_history(lines, lake)
-    put(lake, "raw/landing/stray", b"in no folder", modified=5)
+    put(Lake(lake.root.removeprefix("file:")), "raw/landing/stray", b"in no folder", modified=5)
     stray = spark.createDataFrame([("raw/landing/stray", instant(5), b"in no folder")], objects.schema)
     files = objects.where("object_key LIKE 'raw/landing/%/%' AND object_key NOT LIKE '%/'")
     assert_rows(load(spark, lake, "landing_objects"), files.union(stray))

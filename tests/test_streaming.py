@@ -143,7 +143,9 @@ def test_late_rows_are_set_aside_and_a_fast_clock_makes_no_other_row_late(spark,
     too_late = landed(at=NOON + 3 * HOUR, wind_speed=99.0)
     table.deliver(landed(at=NOON + 3 * HOUR - 0.001), too_late)
     expected = [("north", NOON + 3 * DAY, 1, 0, 14.0, 50.0), ("north", NOON, 1, 1, 14.0, 50.0)]
-    assert_rows(aggregates.read_hourly_potential(spark, table.path), expected)
+    hours = aggregates.read_hourly_potential(spark, table.path)
+    assert_rows(hours, expected)
+    assert_rows(spark.read.parquet(table.path).select(*hours.columns), expected)
     assert_rows(read_table(spark, str(tmp_path / "late"), LANDED), frame(spark, [too_late]))
 
 
