@@ -17,6 +17,10 @@ from heliovane.sources.scratch import materialize
 MEANS = [f"mean_{name}" for name in MEASURES]
 _SCALED = [f"scaled_{name}" for name in MEASURES]
 
+# A fit is tight if at most this share of the variance is left within the regimes.
+_TIGHT_FIT = 0.4
+_MAX_STARTS = 5
+
 Centre = tuple[float, ...]
 
 
@@ -48,6 +52,19 @@ def _assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
     return points.withColumn("distances", distances).withColumns({"regime": regime, "distance": nearest})
 
 
+def _best_centres(points: DataFrame, count: int, seed: int) -> list[Centre]:
+    """The centres that k-means finds. A loose fit may be a poor local optimum, so it is tried from other starts."""
+    vectors = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(points).select("features")
+    total_squares, fits = len(_SCALED) * points.count(), []
+    for start in range(_MAX_STARTS):
+        model = KMeans(k=count, seed=seed + start, maxIter=100, tol=1e-2).fit(vectors)
+        unexplained = model.summary.trainingCost / total_squares
+        fits.append((unexplained, sorted(tuple(centre.tolist()) for centre in model.clusterCenters())))
+        if unexplained <= _TIGHT_FIT:
+            break
+    return min(fits)[1]
+
+
 def _fill_empty_regimes(points: DataFrame, centres: list[Centre], count: int) -> list[Centre]:
     """K-means can end with unused centres when days repeat; give those to the worst-served days."""
     while True:
@@ -68,9 +85,7 @@ def find_regimes(gold: DataFrame, count: int = 6, seed: int = 0) -> Regimes:
         assigned = days.withColumn("regime", F.lit(0))
     else:
         points = _with_scaled_means(days)
-        vectors = VectorAssembler(inputCols=_SCALED, outputCol="features").transform(points).select("features")
-        model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2).fit(vectors)
-        centres = sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
+        centres = _best_centres(points, count, seed)
         assigned = _assign(points, sorted(_fill_empty_regimes(points, centres, count)))
 
     summary = assigned.groupBy("regime").agg(
