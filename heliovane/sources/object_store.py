@@ -70,9 +70,13 @@ class ObjectStore:
         """Create a folder and its parents."""
         self._files.create_dir(self._path(key))
 
+    def open(self, key: str) -> pa.NativeFile:
+        """A stream of a file's bytes as stored, whatever its name suggests."""
+        return self._files.open_input_stream(self._path(key), compression=None)
+
     def chunks(self, key: str) -> Iterator[bytes]:
         """A file's bytes as stored, piece by piece."""
-        with self._files.open_input_stream(self._path(key), compression=None) as source:
+        with self.open(key) as source:
             while chunk := source.read(_CHUNK_BYTES):
                 yield chunk
 
