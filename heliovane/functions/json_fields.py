@@ -6,6 +6,14 @@ from pyspark.sql.types import DataType, IntegralType, StringType
 
 _DECIMAL_NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d{1,3})?\z"
 
+# What stands between the quotes of a JSON string.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+
+# The parser refuses a whole text for one number of over 1,000 characters. Three runs of this many digits
+# stay below that, while one of them is still too large for any type.
+_PARSER_NUMBER_LIMIT = 1_000
+_DIGITS_KEPT = 330
+
 
 def is_blank(text: Column) -> Column:
     """Whether a line is empty or holds only white space. The usual line is settled without the pattern."""
@@ -17,6 +25,18 @@ def opens_object(text: Column) -> Column:
     return text.startswith("{") | text.rlike(r"\A\s*\{")
 
 
+def with_parsable_numbers(text: Column) -> Column:
+    """A JSON text whose endless runs of digits, outside strings, are cut short. Its syntax stays as valid as it was."""
+    shortened = F.regexp_replace(text, rf'("{_STRING_BODY}"?)|(\d{{{_DIGITS_KEPT}}})\d++', "$1$2")
+    return F.when(F.octet_length(text) > _PARSER_NUMBER_LIMIT, shortened).otherwise(text)
+
+
+def json_shape(text: Column) -> Column:
+    """A valid JSON text with every string value emptied and every run of digits made 0. Names and types stay."""
+    without_strings = F.regexp_replace(text, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
+    return F.regexp_replace(without_strings, rf'\G((?:[^"\d-]++|"{_STRING_BODY}")*+)-?\d++', r"$1\0")
+
+
 def _finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
@@ -24,7 +44,10 @@ def _finite(number: Column) -> Column:
 def lenient_number(text: Column, kind: DataType) -> Column:
     """The number that ``text`` spells, cut toward zero for an integer type; null if it is none or too large."""
     if isinstance(kind, IntegralType):
-        number = text.try_cast("decimal(38,18)").try_cast(kind)
+        # The cast rounds at its 18th decimal, which could carry into the whole part, so later ones go first.
+        # Only the cast to a long is exact: that to a narrower type goes through a double.
+        cut = F.when(F.octet_length(text) > 19, F.regexp_replace(text, r"(\.\d{18})\d++", "$1")).otherwise(text)
+        number = cut.try_cast("decimal(38,18)").try_cast("long").try_cast(kind)
     else:
         number = _finite(text.try_cast(kind))
     return F.when(text.rlike(_DECIMAL_NUMBER), number)

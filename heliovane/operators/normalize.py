@@ -5,13 +5,14 @@ a variant is all or nothing about syntax and remembers how each value was writte
 line yields no partial reading and one unfit field doesn't spoil the others.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
-from heliovane.functions.json_fields import is_blank, lenient_number, opens_object, strict_value
+from heliovane.functions.json_fields import is_blank, lenient_number, opens_object, strict_value, with_parsable_numbers
 from heliovane.schemas import OBSERVATION, SITE
 from heliovane.session import built_once
 
@@ -40,23 +41,32 @@ CURRENT_LAYOUT: Layout = {
 WRAPPED_MESSAGE_LAYOUT: Layout = {**ENVELOPE_LAYOUT, SITE: f"{PAYLOAD}.{SITE}"}
 FLAT_MESSAGE_LAYOUT: Layout = {name: name for name in OBSERVATION.names}
 SKY_CONDITION = f"{PAYLOAD}.weather[0].main"
+ENVELOPE_WIND: Layout = {"wind_speed": f"{PAYLOAD}.wind.speed", "wind_deg": f"{PAYLOAD}.wind.deg"}
+CURRENT_WIND: Layout = {"wind_speed": f"{PAYLOAD}.current.wind_speed", "wind_deg": f"{PAYLOAD}.current.wind_deg"}
 
 MESSAGE_LAYOUTS = ("flat", "envelope", "auto")
 
-_END_MARK = "end of document"
+# Drawn anew by every process, so that no text can contain it. No result depends on its value.
+_END_MARK = uuid.uuid4().hex
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the column ``text``, parsed, if it is exactly one JSON object, and otherwise null.
+    """Add ``document``: the column ``text``, parsed, if it is exactly one JSON object in UTF-8, and otherwise null.
 
     Spark stops reading after the first value and would accept whatever follows it. The text is
     therefore parsed as the first element of an array, in which the end mark must come next.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_one_object = opens_object(F.col(text)) & (F.try_variant_get("document", "$[1]", "string") == _END_MARK)
+    marked = F.try_parse_json(F.concat(F.lit("["), with_parsable_numbers(F.col(text)), F.lit(f',"{_END_MARK}"]')))
+    ends_there = F.try_variant_get("document", "$[1]", "string") == _END_MARK
+    is_one_object = opens_object(F.col(text)) & ends_there & F.is_valid_utf8(text)
     return rows.withColumn("document", marked).withColumn("document", F.when(is_one_object, F.col("document")))
 
 
+def whole_document() -> Column:
+    """The JSON object that :func:`with_document` found, as a variant."""
+    return F.try_variant_get("document", "$[0]", "variant")
+
+
 @built_once
 def _field(path: str, kind: str = "variant") -> Column:
     return F.try_variant_get("document", f"$[0].{path}", kind)
@@ -134,6 +144,17 @@ def refine_lines_with_sky(lines: DataFrame) -> DataFrame:
     return with_reading(parse_lines(lines)).select(*OBSERVATION.names, sky.alias("sky"))
 
 
+def wind_vectors(lines: DataFrame) -> DataFrame:
+    """Each non-blank history line's site, ``wind_speed`` and ``wind_deg``, from whichever layout it is in."""
+    is_current = _field(f"{PAYLOAD}.current", "struct<dt:variant>").isNotNull()
+    texts = {
+        name: F.when(is_current, _field(CURRENT_WIND[name], "string")).otherwise(_field(path, "string"))
+        for name, path in ENVELOPE_WIND.items()
+    }
+    numbers = (lenient_number(F.col(name), DoubleType()).alias(name) for name in texts)
+    return decoded_once(parse_lines(lines).withColumns(texts).select(SITE, *numbers))
+
+
 def payload_text(value: Column) -> Column:
     """A message's bytes as text; null unless they are valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))
@@ -159,7 +180,7 @@ def decode_messages(messages: DataFrame, layout: str = "flat") -> DataFrame:
     """
     if layout not in MESSAGE_LAYOUTS:
         raise ValueError(f"layout must be one of {MESSAGE_LAYOUTS}, not {layout!r}")
-    documents = with_document(messages.withColumn("payload", payload_text(F.col("value"))), "payload")
+    documents = with_document(messages.withColumn("payload", F.col("value").cast("string")), "payload")
     return (
         documents.withColumn("is_wrapped", _field(PAYLOAD, "struct<dt:variant>").isNotNull())
         .withColumns({name: _message_field(name, layout) for name in OBSERVATION.names})

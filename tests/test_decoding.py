@@ -5,9 +5,16 @@ import json
 import pytest
 from pyspark.errors import PySparkException
 
-from heliovane.operators.normalize import CURRENT_LAYOUT, ENVELOPE_LAYOUT, parse_messages, refine_lines
-from heliovane.schemas import OBSERVATION
-from tests.support import envelope, reading
+from heliovane.operators.normalize import (
+    CURRENT_LAYOUT,
+    ENVELOPE_LAYOUT,
+    flatten_fields,
+    parse_lines,
+    parse_messages,
+    refine_lines,
+)
+from heliovane.schemas import OBSERVATION, SITE
+from tests.support import assert_rows, envelope, reading
 
 NOTHING = dict.fromkeys(OBSERVATION.names)
 
@@ -29,6 +36,10 @@ def test_history_values_are_read_leniently(spark):
         "-60.7": (-60, -60, -60.7),
         '"60.7"': (60, 60, 60.7),
         "6.07e1": (60, 60, 60.7),
+        "59.9999999999999999999": (59, 59, 60.0),
+        '"-5.99999999999999999999999e1"': (-59, -59, -60.0),
+        "60." + "0" * 1_200: (60, 60, 60.0),
+        "9" * 1_200: (None, None, None),
         "1.7e9": (1_700_000_000, 1_700_000_000, 1.7e9),
         "1e-30": (0, 0, 1e-30),
         "2147483647.9": (2**31 - 1, 2**31 - 1, 2147483647.9),
@@ -50,6 +61,25 @@ def test_a_line_cut_off_anywhere_gives_no_partial_reading(spark):
     assert refined(spark, [f" {line}\r", "", " \t"]) == [reading()]
 
 
+def test_a_sender_cannot_forge_the_end_of_a_document(spark):
+    tails = [',"end of document"', ',"end of document"] junk', ",null]", ',""]']
+    assert refined(spark, [json.dumps(envelope(reading())) + tail for tail in tails]) == [NOTHING | {SITE: "north"}] * 4
+    assert parsed(spark, [(json.dumps(reading()) + tail).encode() for tail in tails]) == [NOTHING] * 4
+
+
+def test_an_endless_number_spoils_neither_the_other_fields_nor_a_string(spark):
+    site = '\\"' + "7" * 1_200
+    message = json.dumps(reading(site, humidity="?")).replace('"?"', "9" * 1_200)
+    assert parsed(spark, [message.encode()]) == [reading(site, humidity=None)]
+
+
+def test_flattened_fields_are_the_text_that_was_written(spark):
+    written = envelope(reading(temp="n/a", humidity=60.7, clouds=True, lat=None, lon="20.50", wind_speed=[1]))
+    lines = spark.createDataFrame([(json.dumps(written),), (" ",), ("no signal",)], "line_text string")
+    expected = [("1704110400", None, "20.50", "n/a", "60.7", "[1]", "true"), (None,) * 7]
+    assert_rows(flatten_fields(parse_lines(lines)).select(*ENVELOPE_LAYOUT), expected)
+
+
 def test_either_layout_gives_the_same_row(spark):
     row = reading()
     current = json.dumps({"_airbyte_data": {"lat": row["lat"], "lon": row["lon"], "current": row}})
