@@ -1,11 +1,20 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and filters that stand in for joins."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliovane.functions.timeparts import epoch_to_date
+from heliovane.functions.timeparts import DAY, epoch_to_date
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+# A scan's filter is kept to this many ranges by closing the shortest gaps. An exact test follows it.
+_PUSHED_RANGES = 16
 
 
 def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,11 +28,30 @@ def attach(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str
     return rows.join(per_group.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
+def as_lookup(table: DataFrame) -> DataFrame:
+    """A stored table of fixed-width rows, ready to be joined to a much larger one.
+
+    Up to :data:`MAX_BROADCAST_ROWS` rows it is broadcast and the other stays where it is; beyond, both are shuffled.
+    """
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def around_spans(spans: Iterable[tuple[int, int]]) -> Column:
+    """Literal ranges of ``dt`` that cover some disjoint spans, ends included, so that a scan can skip the rest."""
+    ordered = sorted(spans)
+    if not ordered:
+        return F.lit(False)
+    gaps = [(last, first) for (_, last), (first, _) in pairwise(ordered) if first - last > 1]
+    widest = sorted(nlargest(_PUSHED_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [ordered[0][0], *chain.from_iterable(widest), ordered[-1][1]]
+    return reduce(or_, map(F.col("dt").between, edges[0::2], edges[1::2]))
+
+
 def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows whose ``dt`` falls on a date on which ``other`` has a row, found without shuffling ``rows``.
+    """The rows whose ``dt`` falls on a date on which ``other`` has a row, by a filter that reaches the scan.
 
-    The broadcast is bounded by the calendar, which has under four million dates.
+    The calendar, which has under four million dates, bounds what is collected.
     """
-    date = epoch_to_date(F.col("dt"))
-    dates = other.select(date.alias("wanted_date")).distinct()
-    return rows.join(F.broadcast(dates), date == F.col("wanted_date"), "left_semi")
+    day = F.unix_date(epoch_to_date(F.col("dt"))).alias("day")
+    days = [row.day for row in other.select(day).dropna().distinct().collect()]
+    return rows.where(around_spans((number * DAY, (number + 1) * DAY - 1) for number in days) & day.isin(days))

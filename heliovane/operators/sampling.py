@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heliovane.operators.joins import MAX_BROADCAST_ROWS
+
+_LOTS_PER_DRAW = 8
+
+# Counting a group's lots costs less than shuffling its rows once a lot has this many.
+_ROWS_PER_LOT = 4
+
+# Bounds the list of busy groups and the broadcast of their quotas.
+_MAX_BUSY_GROUPS = 2_000
+
 
 def _uniform(*identity: Column | str) -> Column:
     """A uniform draw between 0 and 1 that depends only on ``identity``."""
@@ -20,13 +30,12 @@ def _nth_lowest_ticket(place: int, n_tickets: Column, identity: Column) -> Colum
     return -F.expm1(F.aggregate(F.sequence(F.lit(1), F.lit(place)), F.lit(0.0), add_spacing))
 
 
-def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """Draw ``size`` rows of each group without replacement, all equally likely; all of a smaller group.
+def _drawn(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The first ``size`` rows of a random order of each group, with their ``place`` in it.
 
-    Every row gets a random ticket derived from its values and the lowest tickets win, so the sample
-    is the same for any row order, partitioning or task retry. Equal rows are counted and numbered.
-    If there are more than ``size`` of them, only their ``size`` lowest tickets are made: those are
-    uniform below the next lowest. Each task passes on only its own winners of a group.
+    Every row gets a random ticket derived from its values and the lowest tickets win. Equal rows are
+    counted and numbered. If there are more than ``size`` of them, only their ``size`` lowest tickets are
+    made: those are uniform below the next lowest. Each task passes on only its own winners of a group.
     """
     copies, identity = F.col("n_copies"), F.col("identity")
     entrants = (
@@ -38,4 +47,37 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
         .withColumn("ticket", _uniform(identity, "copy") * F.col("ceiling"))
     )
     place = F.row_number().over(Window.partitionBy("group_hash", *keys).orderBy("ticket", *rows.columns))
-    return entrants.withColumn("place", place).where(F.col("place") <= size).select(*rows.columns)
+    return entrants.withColumn("place", place).where(F.col("place") <= size).select(*rows.columns, "place")
+
+
+def thinned(rows: DataFrame, keys: Sequence[str], size: int, seed: int, counts: DataFrame) -> DataFrame:
+    """The rows that can still be drawn, found without shuffling any, with their ``lot`` and its ``quota``.
+
+    A busy group's rows are hashed into many more lots than the sample has rows. Drawing from the lots'
+    sizes says how many rows each must give, and most give none. Any other group is a single lot.
+    """
+    n_lots, lot = _LOTS_PER_DRAW * size, F.col("lot")
+    busiest = counts.where(F.col("count") > _ROWS_PER_LOT * n_lots).orderBy(F.desc("count"), *keys)
+    n_busy = min(_MAX_BUSY_GROUPS, MAX_BROADCAST_ROWS // max(size, 1))
+    busy = [row[0] for row in busiest.select(F.xxhash64(*keys)).take(n_busy)]
+    hashed = F.pmod(F.xxhash64(F.lit(~seed), *rows.columns), F.lit(n_lots))
+    in_lots = rows.withColumn("lot", F.when(F.xxhash64(*keys).isin(busy), hashed))
+
+    lot_key = F.xxhash64(*keys, lot)
+    drawn = _drawn(in_lots.where(lot.isNotNull()).select(*keys, lot), keys, size, seed)
+    quotas = F.broadcast(drawn.groupBy(lot_key.alias("drawn_lot")).agg(F.count("*").alias("quota")))
+    matched = in_lots.join(quotas, lot_key == F.col("drawn_lot"), "left").drop("drawn_lot")
+    return matched.withColumn("quota", F.when(lot.isNull(), size).otherwise(F.col("quota"))).dropna(subset="quota")
+
+
+def sample_per_group(
+    rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0, counts: DataFrame | None = None
+) -> DataFrame:
+    """Draw ``size`` rows of each group without replacement, all equally likely; all of a smaller group.
+
+    The sample depends only on the rows' values, so it is the same for any order, partitioning or task
+    retry. Busy groups are :func:`thinned` first, which leaves every set of rows as likely as before.
+    ``counts`` is each group's ``count``, if the caller has it anyway.
+    """
+    remaining = thinned(rows, keys, size, seed, rows.groupBy(*keys).count() if counts is None else counts)
+    return _drawn(remaining, [*keys, "lot"], size, seed).where(F.col("place") <= F.col("quota")).select(*rows.columns)

@@ -8,7 +8,7 @@ import pytest
 
 from heliovane.models.bootstrap import hourly_solar_bootstrap_band
 from heliovane.operators.gold import to_gold
-from heliovane.operators.sampling import sample_per_group
+from heliovane.operators.sampling import sample_per_group, thinned
 from heliovane.quality.queries import approx_distinct_readings
 from heliovane.reports import queries
 from heliovane.reports.solar import cloud_solar_sample
@@ -74,6 +74,19 @@ def test_every_copy_of_a_repeated_row_is_as_likely_as_a_single_row(spark):
     assert np.isin(drawn[:, 1], [1, 2]).mean() == pytest.approx(0.1, abs=0.015)
 
 
+def test_a_busy_group_is_thinned_before_the_shuffle_and_stays_fair(spark):
+    rows = spark.range(400_000).selectExpr("id % 400 AS group", "greatest(id div 400, 299) AS value")
+    remaining = thinned(rows, ["group"], 10, 0, rows.groupBy("group").count())
+    assert remaining.where("value > 299").count() < 0.15 * 400 * 700
+    drawn = np.array(sample_per_group(rows, ["group"], 10).collect())
+    hot_per_group = np.bincount(drawn[drawn[:, 1] == 299, 0], minlength=400)
+    assert np.all(np.bincount(drawn[:, 0]) == 10)
+    assert hot_per_group.mean() == pytest.approx(3, abs=0.25)
+    assert hot_per_group.var() == pytest.approx(10 * 0.3 * 0.7 * 990 / 999, rel=0.25)
+    assert drawn[drawn[:, 1] > 299, 1].mean() == pytest.approx(649.5, abs=12)
+    assert_rows(sample_per_group(rows.repartition(3), ["group"], 10), drawn.tolist())
+
+
 def band_is_close(row, scores):
     means = np.random.default_rng(1).choice(scores, (6_000, len(scores))).mean(axis=1)
     limits = np.percentile(means, [0.5, 6, 94, 99.5]) + [-1e-9, 1e-9, -1e-9, 1e-9]
