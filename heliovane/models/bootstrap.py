@@ -14,6 +14,7 @@ from heliovane.functions.stats import clamp, hundredths, mean_of_hundredths
 from heliovane.operators.fitting import SHARD_ENTRIES, histogram_shards, unpack_entries
 from heliovane.operators.gold import scored_daylight
 from heliovane.schemas import SITE, extend
+from heliovane.session import task_count
 
 # Few enough for the arrays of draws to stay in the processor's cache.
 _DRAWS_HELD = 12_000
@@ -24,26 +25,32 @@ _COUNT_DRAW_COST = 16
 
 
 def _resampled_sums(
-    offsets: np.ndarray, weights: np.ndarray, is_whole_group: bool, resamples: int, random: np.random.Generator
+    offsets: np.ndarray, weights: np.ndarray, n_draws: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """For each resample, the sum of the offsets drawn from one shard of a histogram.
+    """For each resample, the sum of its ``n_draws`` offsets from one shard of a histogram, with replacement.
 
-    A whole group is resampled to exactly its size. Shards of a larger one draw Poisson counts,
-    which needs no agreement between tasks and at that size gives the same distribution.
+    Drawing rows one by one and drawing how often each value occurs are the same distribution; the cheaper is used.
     """
     size = int(weights.sum())
-    by_row = is_whole_group and size <= _COUNT_DRAW_COST * offsets.size
+    by_row = size <= _COUNT_DRAW_COST * offsets.size
     pool = np.repeat(offsets, weights) if by_row else offsets
 
-    def draw(n: int) -> np.ndarray:
-        if by_row:
-            return pool[random.integers(size, size=(n, size))].sum(axis=1)
-        if is_whole_group:
-            return (random.multinomial(size, weights / size, n) * pool).sum(axis=1)
-        return (random.poisson(weights, (n, pool.size)) * pool).sum(axis=1)
+    def draw(counts: np.ndarray) -> np.ndarray:
+        if not by_row:
+            return (random.multinomial(counts, weights / size) * pool).sum(axis=1)
+        drawn = pool[random.integers(size, size=counts.sum() + 1)]
+        drawn[-1] = 0
+        return np.add.reduceat(drawn, np.cumsum(counts) - counts) * (counts > 0)
 
     at_once = max(1, _DRAWS_HELD // pool.size)
-    return np.concatenate([draw(min(at_once, resamples - done)) for done in range(0, resamples, at_once)])
+    return np.concatenate([draw(n_draws[done : done + at_once]) for done in range(0, n_draws.size, at_once)])
+
+
+def _draws_of_shard(shard: dict, resamples: int) -> np.ndarray:
+    """How many of each resample's draws fall to a shard. All shards of a group compute the same split."""
+    numbers, sizes = zip(*((part["shard"], part["size"]) for part in shard["layout"]))
+    random = np.random.default_rng(shard["seed"] % 2**64)
+    return random.multinomial(sum(sizes), np.divide(sizes, sum(sizes)), resamples)[:, numbers.index(shard["shard"])]
 
 
 def _resample_batch(batch: pa.RecordBatch, resamples: int) -> pa.RecordBatch:
@@ -52,8 +59,8 @@ def _resample_batch(batch: pa.RecordBatch, resamples: int) -> pa.RecordBatch:
     histograms = zip(np.split(entries["solar_potential"], cuts), np.split(entries["weight"], cuts))
     shards, sums = batch.drop_columns("entries"), []
     for shard, (scores, weights) in zip(shards.to_pylist(), histograms):
-        random = np.random.default_rng(shard["seed"] % 2**64)
-        sums.append(_resampled_sums(scores - shard["mean_solar"], weights, shard["n_shards"] == 1, resamples, random))
+        random = np.random.default_rng([shard["seed"] % 2**64, shard["shard"] + 1])
+        sums.append(_resampled_sums(scores - shard["mean_solar"], weights, _draws_of_shard(shard, resamples), random))
     return shards.append_column("sums", pa.array(sums))
 
 
@@ -73,6 +80,7 @@ def hourly_solar_bootstrap_band(
     """The 2.5th and 97.5th percentiles of each site's hourly mean under bootstrap resampling of all its scores.
 
     Groups are resampled from their histograms, seeded by their keys, so a rerun gives the same band.
+    Every resample has exactly the group's size: a multinomial splits it over the histogram's shards.
     """
     keys, score = [SITE, "obs_hour"], F.col("solar_potential")
     summaries = {
@@ -82,7 +90,10 @@ def hourly_solar_bootstrap_band(
         "highest": F.max(score),
     }
     shards = histogram_shards(scored_daylight(gold, scoring), keys, ["solar_potential"], summaries, shard_entries)
-    shards = shards.withColumn("seed", F.xxhash64(F.lit(seed), *keys, "shard"))
+    size = F.aggregate(F.col("entries.weight"), F.lit(0).cast("long"), lambda total, weight: total + weight)
+    layout = F.sort_array(F.collect_list(F.struct("shard", size.alias("size")))).alias("layout")
+    shards = shards.join(shards.groupBy(*keys).agg(layout), keys).withColumn("seed", F.xxhash64(F.lit(seed), *keys))
+    shards = shards.repartition(task_count(gold.sparkSession), *keys, "shard")
     resampled = shards.mapInArrow(
         partial(_resample_shards, resamples), extend(shards.drop("entries").schema, sums=ArrayType(DoubleType()))
     )

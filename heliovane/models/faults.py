@@ -6,18 +6,17 @@ Four kinds of evidence are weighed, and the strongest gives the score and the re
 * a position far from where the site is configured;
 * a thermometer or anemometer that has been repeating one value;
 * a value far from what is normal at the site for that month and time of day, unless the
-  neighbouring site was off in the same way that day, in which case it was the weather.
+  sites around it were off in the same way that day, in which case it was the weather.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliovane.functions.geo import great_circle_m
+from heliovane.functions.geo import AXES, cartesian, chord, great_circle_m, grid_cell
 from heliovane.functions.limits import has_impossible_value, is_plausible
 from heliovane.functions.timeparts import DAY, HOUR, epoch_to_date, floor_to
 from heliovane.models.linear import logistic
 from heliovane.operators.joins import attach
-from heliovane.operators.nearest import nearest_neighbours
 from heliovane.quality.timeline import stuck_sensor_runs
 from heliovane.schemas import OBSERVATION, SITE
 from heliovane.sources.scratch import materialize
@@ -27,10 +26,17 @@ MIN_SPREAD = {"temp": 1.0, "humidity": 3.0, "wind_speed": 0.5}
 STICKING_SENSORS = ("temp", "wind_speed")
 
 SLOT = 6 * HOUR
-MIN_SLOT_READINGS = 8
-NEIGHBOUR_RANGE_M = 250_000
 POSITION_TOLERANCE_M = 10_000
 
+# In a seasonal normal, the site's all-year mean counts for as much as this many readings.
+ALL_YEAR_WEIGHT = 1.0
+
+# Sites are pooled in cubes of these sides. One of the largest holds the whole Earth.
+CUBE_SIDES_M = (32_000.0, 128_000.0, 512_000.0, 2_048_000.0, 16_384_000.0)
+
+# The guess that the weather was normal counts for as much as a site at this distance.
+WEATHER_SCALE_M = 500_000.0
+
 # A deviation of this many spreads is as likely a fault as not; each further one multiplies the odds by e**2.
 EVEN_ODDS_DEVIATION = 5.0
 WRONG_POSITION_SCORE = 0.99
@@ -61,8 +67,9 @@ def _expectations(moments: DataFrame) -> DataFrame:
     normals, departures = {}, {}
     for name, min_spread in MIN_SPREAD.items():
         count, total, squares, normal = (F.col(f"{name}_{part}") for part in ("count", "sum", "squares", "normal"))
-        seasonal, overall = (F.try_divide(F.sum(total).over(w), F.sum(count).over(w)) for w in (season, site))
-        normals[f"{name}_normal"] = F.when(F.sum(count).over(season) >= MIN_SLOT_READINGS, seasonal).otherwise(overall)
+        all_year = F.try_divide(F.sum(total).over(site), F.sum(count).over(site))
+        blended_total = F.coalesce(F.sum(total).over(season), F.lit(0.0)) + ALL_YEAR_WEIGHT * all_year
+        normals[f"{name}_normal"] = blended_total / (F.sum(count).over(season) + ALL_YEAR_WEIGHT)
 
         squared_residuals = F.sum(squares - 2 * normal * total + count * normal * normal).over(site)
         variance = F.try_divide(squared_residuals, F.sum(count).over(site))
@@ -72,14 +79,42 @@ def _expectations(moments: DataFrame) -> DataFrame:
     return by_site.select(*_SLOT_KEY, "obs_date", *normals, *departures, *(f"{name}_count" for name in MIN_SPREAD))
 
 
-def _neighbour_anomalies(expectations: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per site and date, how far from normal the nearest reporting site was, if one is in range."""
-    days = expectations.groupBy("obs_date", F.col(SITE).alias("neighbour")).agg(
-        *(F.try_divide(F.sum(f"{name}_excess"), F.sum(f"{name}_count")).alias(f"{name}_nearby") for name in MIN_SPREAD)
+def _surroundings(sites: DataFrame) -> DataFrame:
+    """Each site's ``cube`` of every size, with the ``weight`` that the other sites in it have for this one.
+
+    That is the inverse cube of their root mean square distance, which follows from the cube's centre and spread.
+    """
+    point, side = F.col("point"), F.col("side")
+    located = sites.select(SITE, cartesian(F.col("lat"), F.col("lon")).alias("point"))
+    cubes = located.withColumn("side", F.explode(F.lit(list(CUBE_SIDES_M))))
+    cubes = cubes.withColumn("cube", F.xxhash64(side, grid_cell(point, side)))
+    crowds = cubes.groupBy("cube").agg(
+        F.count("*").alias("n_sites"),
+        F.struct(*(F.avg(point[axis]).alias(axis) for axis in AXES)).alias("centre"),
+        sum(F.var_pop(point[axis]) for axis in AXES).alias("variance"),
     )
-    reporting = sites.select(SITE, "lat", "lon").join(expectations.select(SITE).distinct(), SITE, "left_semi")
-    pairs = nearest_neighbours(reporting).where(F.col("distance_m") <= NEIGHBOUR_RANGE_M)
-    return pairs.join(days, "neighbour").drop("neighbour", "distance_m")
+    n_sites = F.col("n_sites")
+    distance = F.sqrt((F.pow(chord(point, F.col("centre")), 2) + F.col("variance")) * n_sites / (n_sites - 1))
+    weight = F.pow(WEATHER_SCALE_M / (distance + POSITION_TOLERANCE_M), 3)
+    return attach(cubes, crowds.where(n_sites > 1), ["cube"]).select(SITE, "cube", weight.alias("weight"))
+
+
+def _neighbour_anomalies(expectations: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and date, how far from normal all other sites were, the near ones weighing most.
+
+    No two sites are compared. Anomalies are summed in cubes of several sizes, and each site takes its own out again.
+    """
+    anomalies = (F.try_divide(F.sum(f"{name}_excess"), F.sum(f"{name}_count")).alias(name) for name in MIN_SPREAD)
+    days = materialize(expectations.groupBy(*_DAY_KEY).agg(*anomalies).join(_surroundings(sites), SITE), "anomalies")
+
+    totals, nearby, weight = [], [], F.col("weight")
+    for name in MIN_SPREAD:
+        totals += [F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
+        others_sum = F.col(f"{name}_sum") - F.coalesce(name, F.lit(0.0))
+        others_count = F.col(f"{name}_count") - F.col(name).isNotNull().cast("int")
+        nearby.append((F.sum(weight * others_sum) / (F.sum(weight * others_count) + 1)).alias(f"{name}_nearby"))
+    in_cubes = days.groupBy("cube", "obs_date").agg(*totals)
+    return attach(days, in_cubes, ["cube", "obs_date"]).groupBy(*_DAY_KEY).agg(*nearby)
 
 
 def _stuck_slots(readings: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from heliovane.operators.gold import dated, daylight
 from heliovane.schemas import SITE
 from heliovane.sources.scratch import materialize
 
-# Rules of thumb for a lake too young to train on: wind drifts back to its usual level and partly
+# Rules of thumb that training starts from: wind drifts back to its usual level and partly
 # keeps its evening trend, and the sun is about as it was, give or take five points.
 UNTRAINED_WIND = LinearModel({"gap_to_usual": 0.25, "evening_trend": 0.5, "last_change": 0.0})
 UNTRAINED_SOLAR = LinearModel(

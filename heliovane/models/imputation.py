@@ -13,7 +13,7 @@ from heliovane.operators.cleaning import keyed
 from heliovane.schemas import SITE
 from heliovane.sources.scratch import materialize
 
-# With nothing to learn from, the sky is taken to be as covered as the air is humid.
+# Training starts from a sky that is as covered as the air is humid.
 UNTRAINED = LinearModel({"humidity": 1.0, "day_humidity": 0.0, "temp_anomaly": 0.0})
 
 

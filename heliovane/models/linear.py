@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_ROWS_PER_FEATURE = 10
+# The untrained model counts for as much as this many training rows.
+_PRIOR_ROWS = 1.0
 
-# Directions with less variance than this, such as a constant or a repeated feature, get no weight.
-_RIDGE = 1e-6
+# Directions with less variance than this, such as a constant feature, keep their untrained weight.
+_MIN_VARIANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,9 @@ def logistic(log_odds: Column) -> Column:
 
 
 def fit_least_squares(training: DataFrame, label: Column, untrained: LinearModel) -> LinearModel:
-    """Fit the features of ``untrained``; with too few rows to learn from, keep that model.
+    """Fit the features of ``untrained``, with a ridge that pulls towards that model.
 
+    The pull fades as rows are added: none give ``untrained`` itself, and many the plain least-squares fit.
     Spark reduces the rows to their means and covariances, so only that small matrix is collected.
     """
     features = list(untrained.weights)
@@ -48,13 +50,17 @@ def fit_least_squares(training: DataFrame, label: Column, untrained: LinearModel
         )
         .first()
     )
-    if n_rows < MIN_ROWS_PER_FEATURE * len(features):
-        return untrained
-
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[np.triu_indices(len(columns))] = upper_triangle
+    means, covariance = np.nan_to_num(np.array(means, float)), np.zeros((len(columns), len(columns)))
+    covariance[np.triu_indices(len(columns))] = np.nan_to_num(np.array(upper_triangle, float))
     covariance += np.triu(covariance, 1).T
-    weights = np.linalg.solve(covariance[:-1, :-1] + _RIDGE * np.eye(len(features)), covariance[:-1, -1])
-    unexplained = max(covariance[-1, -1] - weights @ covariance[:-1, -1], _RIDGE)
-    intercept = means[-1] - weights @ means[:-1]
-    return LinearModel(dict(zip(features, weights.tolist())), float(intercept), float(np.sqrt(unexplained)))
+
+    prior = np.array([*untrained.weights.values()])
+    pull = _PRIOR_ROWS * np.diag(covariance)[:-1] + _MIN_VARIANCE * (n_rows + _PRIOR_ROWS)
+    scatter = n_rows * covariance
+    weights = np.linalg.solve(scatter[:-1, :-1] + np.diag(pull), scatter[:-1, -1] + pull * prior)
+
+    trust, residual = n_rows / (n_rows + _PRIOR_ROWS), np.append(-weights, 1)
+    at_the_means = trust * means[-1] + (1 - trust) * (untrained.intercept + prior @ means[:-1])
+    variance = trust * max(residual @ covariance @ residual, _MIN_VARIANCE) + (1 - trust) * untrained.error**2
+    intercept = at_the_means - weights @ means[:-1]
+    return LinearModel(dict(zip(features, weights.tolist())), float(intercept), float(np.sqrt(variance)))

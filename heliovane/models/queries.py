@@ -4,7 +4,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heliovane.models import baseline, bootstrap, cloud_response, faults, forecasts, imputation, regimes, weibull
+from heliovane.models import (
+    baseline,
+    bootstrap,
+    cloud_response,
+    faults,
+    forecasts,
+    imputation,
+    long_term,
+    regimes,
+    weibull,
+)
 from heliovane.sources.restore import scratch_lake
 from heliovane.sources.tables import Source, load, load_gold
 
@@ -21,6 +31,11 @@ def wind_weibull_fit(spark: SparkSession, source: Source) -> DataFrame:
     return weibull.wind_weibull_fit(load(spark, source, "readings"))
 
 
+def wind_long_term_estimate(spark: SparkSession, source: Source) -> DataFrame:
+    """Each site's mean wind score, corrected for its short record by a longer one nearby."""
+    return long_term.wind_long_term_estimate(load_gold(spark, source), load(spark, source, "sites"))
+
+
 def clipped_site_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's normal temperature and wind after repeated three-sigma clipping."""
     return baseline.clipped_site_baseline(load(spark, source, "readings"))

@@ -1,5 +1,6 @@
 """Typical kinds of weather, found by k-means over all site-days."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -20,13 +21,22 @@ _SCALED = [f"scaled_{name}" for name in MEASURES]
 # A fit is tight if at most this share of the variance is left within the regimes.
 _TIGHT_FIT = 0.4
 _MAX_STARTS = 5
+_SAME_POINT = 1e-24
+
+MIN_STABLE_SHARE = 0.95
+"""At least this share of the days is always nearest to the mean of its own regime."""
+
+MAX_UNEXPLAINED_SHARE = 0.45
+"""With more of the variance left within the regimes, the weather has no clear kinds, and that is reported."""
+
+log = logging.getLogger(__name__)
 
 Centre = tuple[float, ...]
 
 
 @dataclass(frozen=True)
 class Regimes:
-    """Every site-day with its ``regime``, and each regime's centre, size and mean scores."""
+    """Every site-day with its ``regime``, and each regime's centre, size, mean scores and the fit's quality."""
 
     days: DataFrame
     summary: DataFrame
@@ -65,16 +75,32 @@ def _best_centres(points: DataFrame, count: int, seed: int) -> list[Centre]:
     return min(fits)[1]
 
 
-def _fill_empty_regimes(points: DataFrame, centres: list[Centre], count: int) -> list[Centre]:
-    """K-means can end with unused centres when days repeat; give those to the worst-served days."""
+def _settled(points: DataFrame, centres: list[Centre], count: int) -> tuple[list[Centre], float]:
+    """Centres whose regimes are all used and stable, and the share of the variance left within those regimes.
+
+    K-means stops after a fixed effort, and can leave centres unused when days repeat. Unused centres go
+    to the worst-served days, and the steps go on until enough days are nearest to their own regime's mean.
+    Each step lowers the variance, so this ends.
+    """
     while True:
+        assigned = _assign(points, centres)
         worst = F.max(F.struct("distance", *_SCALED)).alias("worst")
-        groups = _assign(points, centres).groupBy("regime").agg(F.array(*map(F.avg, _SCALED)).alias("centre"), worst)
-        used = sorted(groups.collect())
+        used = sorted(assigned.groupBy("regime").agg(F.array(*map(F.avg, _SCALED)).alias("mean"), worst).collect())
+        means = [tuple(group.mean) for group in used]
         distance, *farthest = max(group.worst for group in used)
-        if len(used) == count or distance < 1e-24:
-            return centres
-        centres = [*(tuple(group.centre) for group in used), tuple(farthest)]
+        if len(used) < count and distance >= _SAME_POINT:
+            centres = [*means, tuple(farthest)]
+            continue
+
+        own = F.array_position(F.lit([group.regime for group in used]), F.col("regime")).cast("int")
+        to_own_mean = F.element_at("distances", F.col("own"))
+        is_stable = (to_own_mean <= F.col("distance")).cast("int")
+        reassigned = _assign(assigned.withColumn("own", own), means)
+        stable, variance = reassigned.agg(F.avg(is_stable), F.avg(to_own_mean)).first()
+        if stable >= MIN_STABLE_SHARE:
+            total = points.agg(sum(F.var_pop(name) for name in _SCALED)).first()[0]
+            return centres, variance / total if total else 0.0
+        centres = means
 
 
 def find_regimes(gold: DataFrame, count: int = 6, seed: int = 0) -> Regimes:
@@ -82,17 +108,20 @@ def find_regimes(gold: DataFrame, count: int = 6, seed: int = 0) -> Regimes:
     days = dated(gold).where(is_plausible(*MEASURES)).groupBy(SITE, "obs_date")
     days = materialize(days.agg(*(F.avg(name).alias(f"mean_{name}") for name in MEASURES), *score_totals()), "days")
     if days.isEmpty():
-        assigned = days.withColumn("regime", F.lit(0))
+        assigned, unexplained = days.withColumn("regime", F.lit(0)), 0.0
     else:
         points = _with_scaled_means(days)
-        centres = _best_centres(points, count, seed)
-        assigned = _assign(points, sorted(_fill_empty_regimes(points, centres, count)))
+        centres, unexplained = _settled(points, _best_centres(points, count, seed), count)
+        assigned = _assign(points, sorted(centres))
+    if unexplained > MAX_UNEXPLAINED_SHARE:
+        log.warning("the regimes are loose: %.0f%% of the variance is left within them", 100 * unexplained)
 
     summary = assigned.groupBy("regime").agg(
         F.count("*").alias("n_site_days"),
         *(F.avg(name).alias(name) for name in MEANS),
         pooled_mean("solar"),
         pooled_mean("wind"),
+        F.lit(unexplained).alias("unexplained_share"),
     )
     return Regimes(assigned.select(SITE, "obs_date", *MEANS, "regime"), summary)
 

@@ -7,14 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heliovane.models import queries
+from heliovane.functions.limits import is_plausible
+from heliovane.models import queries, regimes
 from heliovane.models.faults import sensor_fault_scoring
 from heliovane.models.forecasts import forecast_errors, poor_solar_day_warning, wind_next_day_forecast
 from heliovane.models.imputation import impute_missing_clouds
+from heliovane.models.linear import LinearModel, fit_least_squares
 from heliovane.models.queries import TEST_FROM
 from heliovane.models.regimes import find_regimes, publish_regimes
 from heliovane.operators.gold import to_gold
-from heliovane.schemas import OBSERVATION, SITE_CONFIG
+from heliovane.schemas import MEASURES, OBSERVATION, SITE_CONFIG
 from heliovane.sources.tables import load, load_gold
 from tests.support import DAY, HOUR, MIDNIGHT, NOON, assert_rows, connect, frame, grouped, reading
 
@@ -105,6 +107,26 @@ def test_imputation_beats_the_mean_without_seeing_test_values(spark, sample):
     assert_rows(impute_missing_clouds(hidden, TEST_FROM).drop("clouds"), estimates.drop("clouds"))
 
 
+def test_imputation_learns_from_a_few_rows(spark, sample):
+    usable = load(spark, sample, "readings").where(is_plausible("temp", "humidity", "clouds"))
+    is_test = F.col("dt") >= TEST_FROM_SECOND
+    training = usable.where(~is_test).orderBy(F.xxhash64(*usable.columns)).limit(29)
+    estimates = impute_missing_clouds(training.union(usable.where(is_test)), TEST_FROM)
+    truth, guess = np.array(estimates.select("clouds", "estimated_clouds").collect()).T
+    usual = training.agg(F.avg("clouds")).first()[0]
+    assert truth.size > 100 and np.abs(guess - truth).mean() <= 0.75 * np.abs(usual - truth).mean()
+
+
+def test_a_fit_moves_steadily_from_the_untrained_model_to_the_data(spark):
+    untrained = LinearModel({"x": 1.0}, intercept=2.0, error=5.0)
+    none, *fits = (
+        fit_least_squares(spark.range(n_rows).selectExpr("id % 2 AS x"), 3 * F.col("x"), untrained)
+        for n_rows in (0, 2, 10, 10_000)
+    )
+    assert none == untrained
+    assert [fit.weights["x"] for fit in fits] == pytest.approx([7 / 3, 31 / 11, 3], abs=1e-3)
+
+
 def test_regimes_are_tight_and_summarised(spark, sample, tmp_path):
     days = publish_regimes(load_gold(spark, sample), str(tmp_path)).collect()
     usable = "dt IS NOT NULL AND temp BETWEEN -90 AND 60 AND wind_speed BETWEEN 0 AND 120"
@@ -122,7 +144,24 @@ def test_regimes_are_tight_and_summarised(spark, sample, tmp_path):
     summary = spark.read.parquet(str(tmp_path))
     assert summary.dropna().count() == 6
     described = [(n, int((regime == n).sum()), *means[regime == n].mean(0).tolist()) for n in range(6)]
-    assert_rows(summary.drop("mean_solar", "mean_wind"), described)
+    assert_rows(summary.drop("mean_solar", "mean_wind", "unexplained_share"), described)
+    unexplained = np.square(points - centres[regime]).sum() / np.square(points).sum()
+    assert summary.first().unexplained_share == pytest.approx(unexplained)
+
+
+def test_poor_centres_are_moved_until_stable_and_a_loose_fit_is_reported(spark, monkeypatch, caplog):
+    rng = random.Random(3)
+    weather = [{name: round(rng.gauss(40, 4)) for name in MEASURES} for _ in range(1_500)]
+    gold = to_gold(frame(spark, [reading(dt=NOON + day * DAY, **values) for day, values in enumerate(weather)]))
+    monkeypatch.setattr(regimes, "_best_centres", lambda *_: [(2 + step / 9, step % 2, 0.0, 0.0) for step in range(6)])
+
+    days = find_regimes(gold).days.collect()
+
+    means, regime = np.array([row[2:6] for row in days]), np.array([row.regime for row in days])
+    points = (means - means.mean(0)) / means.std(0)
+    centres = np.array([points[regime == number].mean(0) for number in range(6)])
+    assert (np.square(points[:, None] - centres).sum(2).argmin(1) == regime).mean() >= 0.95
+    assert "the regimes are loose" in caplog.text
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])
@@ -162,3 +201,20 @@ def test_planted_faults_are_found_and_shared_weather_is_not_one(spark):
     flagged = sensor_fault_scoring(frame(spark, rows.values()), sites).where("fault_score >= 0.5")
     expected = [(site, MIDNIGHT + hour * HOUR, reason) for (site, hour), (_, reason) in planted.items()]
     assert_rows(flagged.select("source_stream", "dt", "fault_reason"), expected)
+
+
+def test_a_thin_season_is_judged_by_itself_and_distant_sites_still_vouch(spark):
+    rng = random.Random(8)
+    places = {"north": 10.0, "south": 7.0, "further": 6.8, "furthest": 6.6}
+
+    def series(site, days, temp):
+        times = [NOON + day * DAY for day in days]
+        return [reading(site, dt, lat=places[site], temp=rng.gauss(temp, 0.5), wind_speed=rng.random()) for dt in times]
+
+    rows = series("north", range(7), -5)
+    for site in places:
+        rows += series(site, range(91, 300), 20) + series(site, [300], 35)
+    sites = spark.createDataFrame([(site, lat, 20.0, None) for site, lat in places.items()], SITE_CONFIG)
+    assert sensor_fault_scoring(frame(spark, rows), sites).where("fault_score >= 0.5").collect() == []
+    alone = sensor_fault_scoring(frame(spark, rows), sites.where("source_stream = 'north'"))
+    assert_rows(alone.where("fault_score >= 0.5").select("dt"), [(NOON + 300 * DAY,)] * 4)
