@@ -1,23 +1,25 @@
 """Audits of the raw layer: broken landing files, repeated or half-written history files and drifting fields."""
 
-import gzip
 import io
 import json
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from heliovane.functions.json_fields import is_blank, json_shape
 from heliovane.operators.joins import attach
+from heliovane.operators.normalize import with_document
 from heliovane.operators.ranks import with_running_count
 from heliovane.schemas import SITE
 from heliovane.sources.listing import landing_name
+from heliovane.sources.object_store import in_batches, rows_in
 from heliovane.sources.scratch import materialize
+from heliovane.sources.unpacking import OK, gzip_status, line_blocks
 
-GZIP_MAGIC = b"\x1f\x8b"
 LINES_PER_BLOCK = 4_096
 
 # The name of each JSON type, by the Python type it is parsed to.
@@ -32,66 +34,34 @@ _JSON_TYPES = {
 }
 
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _shape_decoder() -> json.JSONDecoder:
-    """A strict decoder for callers that need types but not values, so integers may have any length."""
-    return json.JSONDecoder(parse_int=len, parse_constant=_refuse)
-
-
-def _json_object(decoder: json.JSONDecoder, text: str) -> dict | None:
-    try:
-        parsed = decoder.decode(text)
-    except (ValueError, RecursionError):
-        return None
-    return parsed if isinstance(parsed, dict) else None
-
-
-def _count_lines(decoder: json.JSONDecoder, lines: Iterator[bytes]) -> tuple[int, int]:
-    """The number of non-blank lines, and of those that aren't one UTF-8 JSON object."""
-    n_lines = n_valid = 0
-    for line in lines:
-        try:
-            text = line.decode()
-        except UnicodeDecodeError:
-            n_lines += 1
-            continue
-        if not text.isspace():
-            n_lines += 1
-            n_valid += _json_object(decoder, text) is not None
-    return n_lines, n_lines - n_valid
-
-
-def _inspect_file(decoder: json.JSONDecoder, content: bytes) -> tuple[str, int | None, int | None]:
-    if not content.startswith(GZIP_MAGIC):
-        return "not_gzip" if content else "empty", None, None
-    try:
-        return "ok", *_count_lines(decoder, gzip.GzipFile(fileobj=io.BytesIO(content)))
-    except (OSError, EOFError, zlib.error):
-        return "damaged", None, None
-
-
-def _inspect_files(contents: pa.Array) -> pa.Array:
-    decoder = _shape_decoder()
-    finding = pa.struct({"status": pa.string(), "n_lines": pa.int64(), "n_invalid": pa.int64()})
-    return pa.array([_inspect_file(decoder, content.as_py()) for content in contents], finding)
+def _unpacked(files: Iterator[tuple]) -> Iterator[tuple]:
+    """For each file a row without lines, and if it is sound, further rows with a block of its lines each."""
+    for key, modified, content in files:
+        file = key, modified, len(content), gzip_status(io.BytesIO(content))
+        yield *file, []
+        if file[-1] == OK:
+            yield from ((*file, lines) for lines in line_blocks(io.BytesIO(content), key))
 
 
 def landing_file_audit(objects: DataFrame) -> DataFrame:
     """Whether each landing file unpacks, and how many of its lines aren't JSON objects.
 
-    Spark's own reader fails the job on a damaged file, so tasks unpack the bytes line by line instead.
+    Spark's own reader fails the job on a damaged file, so tasks unpack the bytes. The lines are
+    judged by the decoder that refines them, so the two agree on what is valid.
     """
-    inspect = F.arrow_udf(_inspect_files, "status string, n_lines long, n_invalid long")
-    files = objects.where(~F.col("object_key").endswith("/")).select(
-        "object_key",
-        F.unix_seconds("last_modified").alias("modified_epoch"),
-        F.octet_length("content").cast("long").alias("size_bytes"),
-        inspect("content").alias("finding"),
+    schema = StructType.fromDDL(
+        "object_key string, modified_epoch long, size_bytes long, status string, lines array<binary>"
     )
-    return files.select("*", "finding.*").drop("finding")
+    fields, file = to_arrow_schema(schema), schema.names[:-1]
+    files = objects.where(~F.col("object_key").endswith("/"))
+    files = files.select("object_key", F.unix_seconds("last_modified").alias("modified_epoch"), "content")
+    blocks = files.mapInArrow(lambda batches: in_batches(_unpacked(rows_in(batches)), fields, 128), schema)
+
+    lines = blocks.select(*file, F.explode_outer(F.col("lines").cast("array<string>")).alias("line"))
+    is_line = ~is_blank(F.col("line"))
+    counted = {"n_lines": is_line, "n_invalid": is_line & F.col("document").isNull()}
+    counts = (F.when(F.col("status") == OK, F.count_if(test)).alias(name) for name, test in counted.items())
+    return with_document(lines, "line").groupBy(*file).agg(*counts)
 
 
 def _digest_in_order(order: str) -> Column:
@@ -155,42 +125,32 @@ def history_truncated_copies(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_paths(document: dict) -> frozenset[tuple[str, type]]:
-    """The dotted path and type of every member at any depth. Arrays aren't entered."""
-    found, pending = [], [("", document)]
+def _typed_paths(shape: str | None) -> list[tuple[str, str]]:
+    """The dotted path and JSON type of every member at any depth, each once. Arrays aren't entered."""
+    found, pending = set(), [("", json.loads(shape or "{}"))]
     while pending:
         prefix, members = pending.pop()
         for name, value in members.items():
-            found.append((prefix + name, type(value)))
+            found.add(((prefix + name).encode(errors="replace").decode(), _JSON_TYPES[type(value)]))
             if type(value) is dict:
                 pending.append((f"{prefix}{name}.", value))
-    return frozenset(found)
-
-
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = _shape_decoder()
-    for batch in batches:
-        shapes = Counter(
-            (site, _typed_paths(document))
-            for site, text in zip(batch[SITE].to_pylist(), batch["line_text"].to_pylist())
-            if (document := _json_object(decoder, text))
-        )
-        rows = [
-            (site, path.encode(errors="replace").decode(), _JSON_TYPES[kind], n_lines)
-            for (site, shape), n_lines in shapes.items()
-            for path, kind in shape
-        ]
-        if rows:
-            columns = [pa.array(column) for column in zip(*rows)]
-            yield pa.record_batch(columns, names=[SITE, "field_path", "json_type", "n_lines"])
+    return sorted(found)
+
+
+def _fields_of(shapes: pa.Array) -> pa.Array:
+    coded = shapes.dictionary_encode(null_encoding="encode")
+    fields = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.string()}))
+    return pa.array(map(_typed_paths, coded.dictionary.to_pylist()), fields).take(coded.indices)
 
 
 def history_schema_census(lines: DataFrame) -> DataFrame:
     """Every field path and JSON type in each site's history, with the number of lines that have it.
 
-    The depth is unknown beforehand, so each task walks and counts its own lines in one pass.
+    Lines are reduced to their shapes and counted in the JVM. Only the distinct shapes, whose depth
+    is unknown beforehand, are walked in Python.
     """
-    counts = lines.select(SITE, "line_text").mapInArrow(
-        _count_fields, f"{SITE} string, field_path string, json_type string, n_lines long"
-    )
-    return counts.groupBy(SITE, "field_path", "json_type").agg(F.sum("n_lines").alias("n_lines"))
+    shape = F.when(F.col("document").isNotNull(), json_shape(F.col("line_text"))).alias("shape")
+    shapes = with_document(lines, "line_text").groupBy(SITE, shape).agg(F.count("*").alias("n_lines"))
+    fields = F.arrow_udf(_fields_of, "array<struct<field_path:string,json_type:string>>")("shape")
+    counts = shapes.withColumn("fields", fields).select(SITE, "n_lines", F.inline_outer("fields"))
+    return counts.groupBy(SITE, "field_path", "json_type").agg(F.sum("n_lines").alias("n_lines")).dropna()

@@ -1,13 +1,23 @@
 """CSV copies of tables, for people and tools that don't read Parquet."""
 
+import csv
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
 from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
-from heliovane.sources.parquet import no_rows
+from heliovane.sources.listing import list_files, spread_files
+from heliovane.sources.object_store import ObjectStore, map_with_store
 
 ROWS_PER_FILE = 1_000_000
+MAX_COLUMNS = 1_000
 
 # RFC 4180 quoting with spaces kept, so that any site name survives the trip.
 _DIALECT = {
@@ -17,9 +27,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A bare empty field is always null. Naming another null text keeps a quoted one an empty string.
-_NO_SUCH_TEXT = "\0"
-
 
 def export_csv(rows: DataFrame, path: str, single_file: bool = False, partition_by: str | None = None) -> None:
     """Replace the CSV copy at ``path``. Every file has a header.
@@ -36,22 +43,65 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False, partition_
         writer.options(partitionOverwriteMode="static", **_DIALECT).csv(path, mode="overwrite")
 
 
-def read_csv_tree(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every ``*.csv`` under ``root``, at any depth, with its types restored; no rows if there is none.
+def _header(store: ObjectStore, key: str) -> list[str]:
+    with store.open(key) as source:
+        return next(filter(None, csv.reader(io.TextIOWrapper(source, "utf-8-sig", newline=""))), [])
 
-    A file whose header or values don't match ``schema`` is an error rather than a source of nulls.
-    As everywhere in Spark, names that start with a dot or an underscore mark unfinished work and are skipped.
-    """
-    if not folders.exists(spark, root):
-        return no_rows(spark, schema)
-    reader = spark.read.schema(schema).options(
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-        multiLine=True,
-        nullValue=_NO_SUCH_TEXT,
-        enforceSchema=False,
-        mode="FAILFAST",
-        **_DIALECT,
+
+def _with_other_columns(schema: StructType, files: DataFrame, root: str) -> StructType:
+    """``schema`` followed by a text column for every other name in the files' headers."""
+
+    def names(store: ObjectStore, keys: Iterator[tuple]) -> Iterator[tuple]:
+        return iter({(name,) for (key,) in keys for name in _header(store, key)})
+
+    found = map_with_store(files, root, names, "name string").distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the CSV files under {root} name more than {MAX_COLUMNS} columns; do they have headers?")
+    others = sorted({name for (name,) in found} - set(schema.names))
+    return StructType([*schema, *(StructField(name, StringType()) for name in others)])
+
+
+def _read_file(store: ObjectStore, key: str, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    if not (header := _header(store, key)):
+        return
+    if set(header).isdisjoint(fields.names):
+        raise ValueError(f"{key} has none of the table's columns")
+    # A bare empty field is null, and a quoted one an empty string.
+    types = arrow_csv.ConvertOptions(
+        column_types=fields,
+        include_columns=fields.names,
+        include_missing_columns=True,
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
     )
-    with tuned_for_small_files(spark):
-        return reader.csv(root)
+    reading, parsing = arrow_csv.ReadOptions(use_threads=False), arrow_csv.ParseOptions(newlines_in_values=True)
+    try:
+        with store.open(key) as source:
+            yield from arrow_csv.open_csv(source, reading, parsing, types)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"{key} doesn't fit the table: {error}") from error
+
+
+def read_csv_tree(spark: SparkSession, root: str, schema: StructType, other_columns: bool = False) -> DataFrame:
+    """Every ``*.csv`` under ``root``, at any depth and whatever its name, as one table; no rows if there is none.
+
+    Each file's columns are matched to ``schema`` by the exact names in its own header, and those it
+    lacks are null. With ``other_columns``, any further ones are kept too, as text. A value that doesn't
+    fit its type, or a file without any of the columns, is an error rather than a source of nulls.
+    Only ``_temporary`` folders, which hold the unfinished files of a running export, are passed over.
+    """
+    key = F.col("object_key")
+    is_export = key.endswith(".csv") & ~F.array_contains(F.split(key, "/"), "_temporary")
+    files = spread_files(list_files(spark, root).where(is_export)).select(key)
+    if other_columns:
+        schema = _with_other_columns(schema, files, root)
+    qualified_root, fields = folders.qualified(spark, root), to_arrow_schema(schema)
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = ObjectStore(qualified_root)
+        for batch in batches:
+            for file in batch["object_key"].to_pylist():
+                yield from _read_file(store, file, fields)
+
+    return files.mapInArrow(read_files, schema)

@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -33,23 +33,27 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [f"{folder}/{name}" for name in names if file_system.exists(parent.suffix(f"/{name}"))]
 
 
+def _names(spark: SparkSession, folder: str) -> Iterator[str]:
+    file_system, target = resolve(spark, folder)
+    if file_system.exists(target):
+        entries = file_system.listStatusIterator(target)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+
 def is_unfinished(spark: SparkSession, table: str) -> bool:
     """Whether a table's folder holds no more than a failed write leaves behind."""
-    file_system, target = resolve(spark, table)
-    entries = file_system.listStatusIterator(target)
-    while entries.hasNext():
-        if entries.next().getPath().getName() != "_temporary":
-            return False
-    return True
+    return all(name == "_temporary" for name in _names(spark, table))
 
 
-def hidden_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders that Spark's readers pass over. A missing folder is an error."""
-    file_system, target = resolve(spark, folder)
-    if not file_system.exists(target):
-        raise FileNotFoundError(f"no such folder: {folder}")
-    hidden = file_system.listStatus(target, spark._jvm.org.apache.hadoop.fs.GlobFilter("[_.]*"))
-    return [entry.getPath().getName() for entry in hidden if entry.isDirectory()]
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything whose name doesn't mark it as bookkeeping."""
+    return any(name[0] not in "._" for name in _names(spark, folder))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder that is known to be small; none if it is missing."""
+    return sorted(_names(spark, folder))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

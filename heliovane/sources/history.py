@@ -1,73 +1,48 @@
-"""The raw history: JSON-lines files, usually gzipped, in one folder per site."""
+"""The raw history: JSON-lines files of any name, usually gzipped, in one folder per site."""
 
-import re
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from heliovane.schemas import SITE
-from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
-
-# Spark ignores files a week older than the newest it has seen; restored backups can be much older.
-_ANY_FILE_AGE = "36500d"
-
-
-def _all_sites(spark: SparkSession, root: str) -> str:
-    """A path pattern for the root and for those site folders that Spark reads only if they are named.
-
-    Hadoop removes one level of escapes from the alternatives in braces before it matches them.
-    """
-    pattern = folders.escape_glob(root.rstrip("/"))
-    names = map(folders.escape_glob, folders.hidden_subfolders(spark, root))
-    hidden = [re.sub(r"([\\{},])", r"\\\1", name) for name in names]
-    return f"{pattern}{{/,/{',/'.join(hidden)}}}" if hidden else pattern
+from heliovane.sources.listing import file_name, list_files, read_lines, reading_tasks, spread_files, with_gzip_status
+from heliovane.sources.parquet import append_rows, read_optional
+from heliovane.sources.scratch import materialize
+from heliovane.sources.unpacking import DAMAGED, NOT_GZIP
 
 
-def _unescape(segment: Column) -> Column:
-    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+def history_files(spark: SparkSession, root: str) -> DataFrame:
+    """The listing of all site folders. Files directly under the root belong to no site."""
+    if not folders.exists(spark, root):
+        raise FileNotFoundError(f"no such folder: {root}")
+    return list_files(spark, root).where(F.col("object_key").contains("/"))
 
 
-def _tag_with_origin(text: DataFrame, root: str, *extra: Column) -> DataFrame:
-    """Label each line with its site folder and file. Files directly under the root belong to no site."""
-    root_depth = len([part for part in folders.qualified(text.sparkSession, root).split("/") if part])
-    below_root = F.regexp_replace("_metadata.file_path", rf"^(?:[^/]++/++){{{root_depth}}}", "")
-    in_site_folder = text.where(below_root.contains("/"))
-    return in_site_folder.select(
-        _unescape(F.substring_index(below_root, "/", 1)).alias(SITE),
-        _unescape(F.substring_index("_metadata.file_path", "/", -1)).alias("file_name"),
-        F.col("value").alias("line_text"),
-        *extra,
-    )
+def lines_of(files: DataFrame, root: str, skip_damaged: bool = False) -> DataFrame:
+    """``source_stream``, ``file_name``, ``line_no``, ``line_text`` and ``object_key`` of every line of some files.
 
-
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, skip_damaged: bool) -> DataFrame:
-    reader = reader.options(lineSep="\n", recursiveFileLookup=True, ignoreCorruptFiles=skip_damaged)
-    with tuned_for_small_files(spark):
-        return reader.text(_all_sites(spark, root))
+    A file that doesn't unpack fails the read. With ``skip_damaged`` it gives no lines instead.
+    """
+    key, status = F.col("object_key"), F.col("status")
+    if skip_damaged:
+        files = with_gzip_status(files, root).where((status != DAMAGED) & ~((status == NOT_GZIP) & key.endswith(".gz")))
+    site = F.substring_index(key, "/", 1).alias(SITE)
+    return read_lines(files, root).select(site, file_name(key).alias("file_name"), "line_no", "line_text", key)
 
 
 def read_history(spark: SparkSession, root: str, skip_damaged: bool = False) -> DataFrame:
-    """``source_stream``, ``file_name`` and ``line_text`` of every line, in one scan for all sites.
-
-    A file that doesn't unpack fails the read. With ``skip_damaged``, Spark logs it and goes on without its rest.
-    """
-    return _tag_with_origin(_scan(spark, spark.read, root, skip_damaged), root)
+    """``source_stream``, ``file_name``, ``line_no`` and ``line_text`` of every line, in one scan for all sites."""
+    return lines_of(spread_files(history_files(spark, root)), root, skip_damaged).drop("object_key")
 
 
-def read_numbered_history(spark: SparkSession, root: str, skip_damaged: bool = False) -> DataFrame:
-    """:func:`read_history` with ``line_no``, each line's position in its file from 1.
+def follow_history(spark: SparkSession, root: str, register: str, skip_damaged: bool = False) -> DataFrame:
+    """Add the files that the table ``register`` lacks to it, and give the lines of all its files as a stream.
 
-    Numbering sorts each file in one task, which a gzip file needs for unpacking anyway.
+    The stream follows the register, so its checkpoint doesn't grow with the number of history files.
+    Registering again, even after a half-finished attempt, adds no file twice.
     """
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
-    in_file = Window.partitionBy(SITE, "file_name").orderBy("position")
-    lines = _tag_with_origin(_scan(spark, spark.read, root, skip_damaged), root, position)
-    return lines.select(SITE, "file_name", F.row_number().over(in_file).cast("long").alias("line_no"), "line_text")
-
-
-def follow_history(spark: SparkSession, root: str, skip_damaged: bool = False) -> DataFrame:
-    """:func:`read_history` as a stream of unseen files, those of sites added later included."""
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-    return _tag_with_origin(_scan(spark, reader, root, skip_damaged), root)
+    files = history_files(spark, root)
+    new_files = materialize(files.join(read_optional(spark, register, files.schema), "object_key", "left_anti"), "new")
+    append_rows(new_files, register)
+    registered = spark.readStream.schema(files.schema).parquet(register)
+    return lines_of(registered.repartition(reading_tasks(new_files), "object_key"), root, skip_damaged)

@@ -11,6 +11,10 @@ class Lake:
     landing_prefix: str = "raw/landing"
     history_prefix: str = "raw/history"
 
+    def __post_init__(self):
+        for prefix in ("landing_prefix", "history_prefix"):
+            object.__setattr__(self, prefix, getattr(self, prefix).strip("/"))
+
     def path(self, key: str) -> str:
         """The full path of a key relative to the root."""
         return f"{self.root.rstrip('/')}/{key}"

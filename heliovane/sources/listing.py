@@ -1,6 +1,11 @@
-"""File listings as DataFrames of ``source_stream``, ``object_key``, ``last_modified`` and ``size_bytes``."""
+"""File listings as DataFrames of ``object_key``, ``last_modified`` and ``size_bytes``, and the files' contents.
+
+Executors list and read the files. Spark's own readers keep the whole list in one process, and
+silently pass over names such as ``_a.gz`` that the lake's raw layers may hold.
+"""
 
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +13,18 @@ from pyspark.sql import functions as F
 from heliovane.schemas import SITE
 from heliovane.session import task_count
 from heliovane.sources.object_store import ObjectStore, map_with_store
+from heliovane.sources.scratch import materialize_observing
+from heliovane.sources.unpacking import gzip_status, line_blocks
 
 _FILE_COLUMNS = "object_key string, last_modified timestamp_ltz"
+LISTING = f"{_FILE_COLUMNS}, size_bytes long"
+
+ENTRIES_PER_TURN = 10_000
+
+# What opening a folder costs, counted in listed entries, and what opening a file costs, counted in bytes.
+_FOLDER_COST = 20
+_FILE_COST = 64 << 10
+_BYTES_PER_TASK = 128 << 20
 
 
 def file_name(key: Column) -> Column:
@@ -29,44 +44,114 @@ def landing_name(history_name: Column) -> Column:
     return F.when(stamp_end > 0, F.substr(history_name, stamp_end + 1))
 
 
-def list_site_files(sites: DataFrame, lake_root: str, prefix: str) -> DataFrame:
-    """Every file at any depth under ``<prefix>/<site>/``, empty and oddly named ones included.
+def _list_folders(starts: DataFrame, root: str, entries_per_turn: int) -> DataFrame:
+    """Every file at any depth under some folders, empty and oddly named ones included.
 
-    The sites are spread over the executors, which list their folders in parallel.
+    A task follows a folder's subfolders for ``entries_per_turn`` entries. Those that it hasn't
+    reached by then are dealt over all executors, so a large tree is never listed by one task.
     """
 
-    def list_folders(store: ObjectStore, names: Iterator[tuple]) -> Iterator[tuple]:
-        return ((site, *file) for (site,) in names for file in store.list_files(f"{prefix}/{site}"))
+    def walk(store: ObjectStore, folders: Iterator[tuple]) -> Iterator[tuple]:
+        for (start,) in folders:
+            pending, allowance = [start], entries_per_turn
+            while pending and allowance > 0:
+                allowance -= _FOLDER_COST
+                for key, modified, size in store.entries(pending.pop()):
+                    allowance -= 1
+                    if size is None and allowance > 0:
+                        pending.append(key)
+                    else:
+                        yield key, modified, size
+            yield from ((folder, None, None) for folder in pending)
+
+    is_folder, n_tasks, turns = F.col("size_bytes").isNull(), task_count(starts.sparkSession), []
+    while True:
+        entries, unlisted = materialize_observing(
+            map_with_store(starts, root, walk, LISTING), "listing", F.count_if(is_folder)
+        )
+        turns.append(entries.where(~is_folder))
+        if not unlisted:
+            return reduce(DataFrame.union, turns)
+        starts = entries.where(is_folder).select("object_key").repartition(n_tasks, "object_key")
+
+
+def list_files(spark: SparkSession, root: str, folder: str = "", entries_per_turn: int = ENTRIES_PER_TURN) -> DataFrame:
+    """Every file at any depth under a folder of ``root``, with keys relative to ``root``."""
+    return _list_folders(spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")), root, entries_per_turn)
+
+
+def list_site_files(sites: DataFrame, lake_root: str, prefix: str) -> DataFrame:
+    """Every file at any depth under ``<prefix>/<site>/``, with its ``source_stream``."""
+    folders = sites.select(F.concat(F.lit(f"{prefix}/"), SITE).alias("folder"))
+    spread = folders.repartition(task_count(sites.sparkSession), "folder").distinct()
+    files = _list_folders(spread, lake_root, ENTRIES_PER_TURN)
+    return files.select(site_folder(F.col("object_key"), prefix).alias(SITE), "*")
 
-    spread = sites.select(SITE).repartition(task_count(sites.sparkSession), SITE).distinct()
-    return map_with_store(spread, lake_root, list_folders, f"{SITE} string, {_FILE_COLUMNS}, size_bytes long")
+
+def inventory_of(objects: DataFrame) -> DataFrame:
+    """The keys, times and sizes of objects that are given with their ``content``."""
+    return objects.select("object_key", "last_modified", F.octet_length("content").cast("long").alias("size_bytes"))
 
 
 def site_files_in_inventory(inventory: DataFrame, sites: DataFrame, prefix: str) -> DataFrame:
-    """The same listing from a bucket inventory of ``object_key``, ``last_modified`` and ``size_bytes``.
+    """:func:`list_site_files` from a bucket inventory of ``object_key``, ``last_modified`` and ``size_bytes``.
 
-    A store lists each folder page by page, so an inventory is the way to handle a site with millions of files.
+    A store lists a single folder page by page, so an inventory is the way to handle one with millions of files.
     """
     key = F.col("object_key")
     labelled = inventory.select(site_folder(key, prefix).alias(SITE), key, "last_modified", "size_bytes")
     return labelled.where(~key.endswith("/")).join(sites, SITE, "left_semi")
 
 
-def read_objects(spark: SparkSession, lake_root: str, prefix: str) -> DataFrame:
-    """``object_key``, ``last_modified`` and ``content`` of every file under ``prefix``, whatever its folder or name."""
+def reading_tasks(files: DataFrame) -> int:
+    """How many tasks should share the reading of some listed files."""
+    cost = files.agg(F.sum(F.col("size_bytes") + _FILE_COST)).first()[0] or 0
+    return max(task_count(files.sparkSession), cost // _BYTES_PER_TASK)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """A listing dealt over its :func:`reading_tasks`, whatever folders the files are in."""
+    return files.repartition(reading_tasks(files), "object_key")
+
 
-    def find_folders(store: ObjectStore, _: Iterator[tuple]) -> Iterator[tuple]:
-        return ((folder,) for folder in [prefix, *store.list_subfolders(prefix)])
+def with_gzip_status(files: DataFrame, root: str) -> DataFrame:
+    """A listing with each file's ``status``: ok, empty, not_gzip or damaged."""
 
-    def find_files(store: ObjectStore, found: Iterator[tuple]) -> Iterator[tuple]:
-        return (file[:2] for (folder,) in found for file in store.list_files(folder, any_depth=folder != prefix))
+    def inspect(store: ObjectStore, listed: Iterator[tuple]) -> Iterator[tuple]:
+        for file in listed:
+            with store.open(file[0]) as source:
+                yield *file, gzip_status(source)
+
+    listing = files.select("object_key", "last_modified", "size_bytes")
+    return map_with_store(listing, root, inspect, f"{LISTING}, status string")
+
+
+def read_lines(files: DataFrame, root: str) -> DataFrame:
+    """``object_key``, ``line_no`` from 1 and ``line_text`` of every line of some listed files, packed or plain.
+
+    A line keeps its bytes even if they aren't valid UTF-8. A file that doesn't unpack fails the read, by name.
+    """
+
+    def read(store: ObjectStore, keys: Iterator[tuple]) -> Iterator[tuple]:
+        for (key,) in keys:
+            with store.open(key) as source:
+                first_line = 1
+                for lines in line_blocks(source, key):
+                    yield key, first_line, lines
+                    first_line += len(lines)
+
+    schema = "object_key string, first_line long, lines array<binary>"
+    blocks = map_with_store(files.select("object_key"), root, read, schema, batch_rows=64)
+    lines = blocks.select("object_key", "first_line", F.posexplode("lines").alias("offset", "line"))
+    line_no, line_text = F.col("first_line") + F.col("offset"), F.col("line").cast("string")
+    return lines.select("object_key", line_no.alias("line_no"), line_text.alias("line_text"))
+
+
+def read_objects(spark: SparkSession, lake_root: str, prefix: str) -> DataFrame:
+    """``object_key``, ``last_modified`` and ``content`` of every file under ``prefix``, whatever its folder or name."""
 
     def read_files(store: ObjectStore, files: Iterator[tuple]) -> Iterator[tuple]:
-        return ((key, modified, b"".join(store.chunks(key))) for key, modified in files)
-
-    tasks = task_count(spark)
-    folders = map_with_store(spark.range(1, numPartitions=1), lake_root, find_folders, "folder string")
-    files = map_with_store(folders.repartition(tasks, "folder"), lake_root, find_files, _FILE_COLUMNS)
-    return map_with_store(
-        files.repartition(tasks, "object_key"), lake_root, read_files, f"{_FILE_COLUMNS}, content binary", batch_rows=16
-    )
+        return ((key, modified, b"".join(store.chunks(key))) for key, modified, _ in files)
+
+    files = spread_files(list_files(spark, lake_root, prefix))
+    return map_with_store(files, lake_root, read_files, f"{_FILE_COLUMNS}, content binary", batch_rows=16)

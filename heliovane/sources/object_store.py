@@ -6,9 +6,10 @@ They skip empty files and names that start with an underscore, and they choose t
 import hashlib
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext, suppress
 from itertools import islice
 from urllib.parse import quote
 
@@ -24,6 +25,10 @@ _CHUNK_BYTES = 1 << 20
 
 # Hadoop's names for file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "gcs", "abfs")
+
+# A file that is still being written, or that a lost task left unfinished.
+_DRAFT_NAME = re.compile(r"\.[0-9a-f]{32}\.tmp")
 
 
 def is_mounted(qualified_root: str) -> bool:
@@ -50,21 +55,26 @@ class ObjectStore:
             raise ValueError(f"key leaves its folder: {key!r}")
         return f"{self._base}/{key}"
 
-    def _entries(self, folder: str, any_depth: bool) -> list[fs.FileInfo]:
-        path = self._path(folder)
-        if self._files.get_file_info(path).type != fs.FileType.Directory:
-            return []
-        return self._files.get_file_info(fs.FileSelector(path, recursive=any_depth))
-
-    def list_files(self, folder: str, any_depth: bool = True) -> Iterator[tuple[str, int, int]]:
-        """Key, modification time in microseconds and size of every file under a folder."""
-        for info in self._entries(folder, any_depth):
-            if info.is_file:
-                yield info.path[len(self._base) + 1 :], info.mtime_ns // 1_000, info.size
-
-    def list_subfolders(self, folder: str) -> list[str]:
-        """The keys of the folders directly under a folder."""
-        return [f"{folder}/{info.base_name}" for info in self._entries(folder, any_depth=False) if not info.is_file]
+    def _entries(self, path: str) -> Iterator[tuple[str, int | None, int | None]]:
+        """Arrow gives a folder's entries all at once, so a mounted one is read entry by entry instead."""
+        if isinstance(self._files, fs.LocalFileSystem):
+            for entry in os.scandir(path):
+                if entry.is_dir():
+                    yield entry.name, None, None
+                elif not _DRAFT_NAME.fullmatch(entry.name):
+                    yield entry.name, entry.stat().st_mtime_ns // 1_000, entry.stat().st_size
+            return
+        for info in self._files.get_file_info(fs.FileSelector(path)):
+            if not info.is_file:
+                yield info.base_name, None, None
+            elif not _DRAFT_NAME.fullmatch(info.base_name):
+                yield info.base_name, info.mtime_ns // 1_000, info.size
+
+    def entries(self, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+        """Key, modification time in microseconds and size of each entry of a folder. A subfolder has only a key."""
+        path = self._path(folder).rstrip("/")
+        if self._files.get_file_info(path).type == fs.FileType.Directory:
+            yield from ((posixpath.join(folder, name), *rest) for name, *rest in self._entries(path))
 
     def make_folder(self, key: str) -> None:
         """Create a folder and its parents."""
@@ -81,20 +91,30 @@ class ObjectStore:
                 yield chunk
 
     @contextmanager
-    def create(self, key: str) -> Iterator[pa.NativeFile]:
-        """Write a file that appears only when complete, so a lost or repeated task does no harm."""
+    def _drafting(self, key: str) -> Iterator[str]:
+        """A path to write to, which becomes ``key`` when the block succeeds."""
         folder = posixpath.dirname(key)
         self.make_folder(folder)
         draft = self._path(posixpath.join(folder, f".{uuid.uuid4().hex}.tmp"))
-        with self._files.open_output_stream(draft, compression=None) as sink:
-            yield sink
+        yield draft
         self._files.move(draft, self._path(key))
 
+    @contextmanager
+    def create(self, key: str) -> Iterator[pa.NativeFile]:
+        """Write a file that appears only when complete, so a lost or repeated task does no harm."""
+        with self._drafting(key) as draft, self._files.open_output_stream(draft, compression=None) as sink:
+            yield sink
+
     def copy(self, source_key: str, target_key: str) -> None:
-        """Copy a file byte for byte, in bounded memory."""
-        with self.create(target_key) as sink:
-            for chunk in self.chunks(source_key):
-                sink.write(chunk)
+        """Copy a file inside the store. An object store does that by itself, in one step that needs no draft."""
+        target = self._path(target_key)
+        with nullcontext(target) if self._files.type_name in _OBJECT_STORES else self._drafting(target_key) as path:
+            self._files.copy_file(self._path(source_key), path)
+
+    def delete(self, key: str) -> None:
+        """Delete a file, unless an earlier attempt of the task already has."""
+        with suppress(FileNotFoundError):
+            self._files.delete_file(self._path(key))
 
     def measure(self, key: str) -> tuple[int, str]:
         """A stored file's size and SHA-256."""
@@ -109,6 +129,17 @@ class ObjectStore:
         os.utime(self._path(key), ns=(micros * 1_000, micros * 1_000))
 
 
+def rows_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of some batches, for work that is done once per file."""
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def in_batches(rows: Iterator[tuple], schema: pa.Schema, batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """Rows gathered into batches of at most ``batch_rows``."""
+    while some := list(islice(rows, batch_rows)):
+        yield pa.record_batch(list(zip(*some)), schema=schema)
+
+
 def map_with_store(
     rows: DataFrame,
     lake_root: str,
@@ -121,8 +152,16 @@ def map_with_store(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = work(ObjectStore(root), (row for batch in batches for row in zip(*batch.to_pydict().values())))
-        while some := list(islice(results, batch_rows)):
-            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+        return in_batches(work(ObjectStore(root), rows_in(batches)), arrow_schema, batch_rows)
 
     return rows.mapInArrow(run_partition, schema)
+
+
+def run_with_store(rows: DataFrame, lake_root: str, work: Callable[[ObjectStore, Iterator[tuple]], None]) -> None:
+    """Run ``work`` on the executors now, for what it does to the lake's files. It must tolerate being repeated."""
+
+    def without_results(store: ObjectStore, partition: Iterator[tuple]) -> Iterator[tuple]:
+        work(store, partition)
+        return iter(())
+
+    map_with_store(rows, lake_root, without_results, "key string").write.format("noop").mode("append").save()

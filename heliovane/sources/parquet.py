@@ -1,7 +1,8 @@
 """Parquet tables addressed by path, always read under a declared schema."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
+from heliovane.sources.scratch import OwnFolder, scratch_folder
 
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
@@ -45,7 +47,7 @@ def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def partition_values(rows: DataFrame, partition_by: str) -> list[str]:
-    """The distinct values of a date or month column as text. The calendar bounds their number."""
+    """The distinct values of a column that names folders, as text. Like dates, they must be bounded in number."""
     return [row[0] for row in rows.select(partition_by).distinct().select(F.col(partition_by).cast("string")).collect()]
 
 
@@ -71,6 +73,20 @@ def _write(rows: DataFrame, path: str, mode: str, partition_by: str | None, **op
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=partition_by)
 
 
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write rows over whatever is at ``path``. If that fails, neither the old rows nor the new ones are there."""
+    _write(rows, path, "overwrite", partition_by, partitionOverwriteMode="static")
+
+
+@contextmanager
+def _secured(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a complete draft in scratch space, which stays if the block fails."""
+    draft = OwnFolder(rows.sparkSession, scratch_folder(rows.sparkSession, "draft"))
+    write_table(rows, draft.path)
+    yield read_table(rows.sparkSession, draft.path, rows.schema)
+    draft.remove()
+
+
 def replace_table(
     rows: DataFrame,
     path: str,
@@ -79,13 +95,15 @@ def replace_table(
 ) -> DataFrame:
     """Replace a whole table, folders of vanished values included, and return it as read back.
 
-    ``derive`` adds columns after the rows have been brought together, so that those aren't shuffled.
-    An empty string in the partition column shares the folder of null and comes back as null.
+    An existing table is not touched until all new rows are in a draft, so input that can't be read
+    leaves it as it was. ``derive`` adds columns after the rows have been brought together, so that those
+    aren't shuffled. An empty string in the partition column shares the folder of null and comes back as null.
     """
-    table = clustered(rows, partition_by)
-    if derive is not None:
-        table = derive(table)
-    _write(table, path, "overwrite", partition_by, partitionOverwriteMode="static")
+    with _secured(rows) if folders.exists(rows.sparkSession, path) else nullcontext(rows) as complete:
+        table = clustered(complete, partition_by)
+        if derive is not None:
+            table = derive(table)
+        write_table(table, path, partition_by)
     return read_table(rows.sparkSession, path, table.schema)
 
 

@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliovane.operators import envelopes
 from heliovane.operators.gold import stack
-from heliovane.operators.normalize import refine_lines
+from heliovane.operators.normalize import parse_lines, refine_lines
 from heliovane.schemas import GOLD, OBSERVATION, PROCESSED, SITE
 from heliovane.sources import csv_export
-from heliovane.sources.history import read_history, read_numbered_history
+from heliovane.sources.history import read_history
 from heliovane.sources.parquet import read_optional, read_table, replace_table
 from heliovane.sources.restore import lake_with_history, restore_gold_csv, restore_processed_stream, scratch_lake
 from heliovane.sources.tables import Source, load, load_gold, table_path
 
 
 def scan_json_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Every line of the gzipped history files, with its site, file and position."""
-    return read_numbered_history(spark, lake_with_history(spark, source).history)
+    """Every non-blank line of the history files as an envelope whose nested schema is inferred."""
+    documents = parse_lines(read_history(spark, lake_with_history(spark, source).history))
+    return envelopes.with_inferred_envelope(documents).drop("document")
+
+
+def history_envelopes(spark: SparkSession, source: Source, all_fields: bool = False) -> DataFrame:
+    """Every non-blank line of the history files as typed, nested columns."""
+    return envelopes.history_envelopes(read_history(spark, lake_with_history(spark, source).history), all_fields)
 
 
 def tag_site(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,9 +1,8 @@
 """Restoring tables as the files of a scratch lake, so that a job can be rehearsed without touching the live one."""
 
 import gzip
-from collections.abc import Callable, Iterator
-from contextlib import nullcontext
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, islice
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,39 +14,34 @@ from heliovane.session import task_count
 from heliovane.sources import folders
 from heliovane.sources.csv_export import export_csv
 from heliovane.sources.lake import Lake
-from heliovane.sources.listing import site_folder
-from heliovane.sources.object_store import ObjectStore, is_mounted, map_with_store
+from heliovane.sources.listing import inventory_of, site_folder
+from heliovane.sources.object_store import ObjectStore, is_mounted, run_with_store
 from heliovane.sources.parquet import append_rows
 from heliovane.sources.scratch import scratch_folder
-from heliovane.sources.tables import Source, load
+from heliovane.sources.tables import Source, landing_prefix, load, load_spread
 
-
-def scratch_lake(spark: SparkSession) -> Lake:
-    """A new, empty lake in shared scratch space."""
-    return Lake(scratch_folder(spark, "lake"))
+_LINES_PER_WRITE = 1_000
 
 
-def _write_files(rows: DataFrame, lake: Lake, write: Callable[[ObjectStore, Iterator[tuple]], Iterator[tuple]]) -> None:
-    map_with_store(rows, lake.root, write, "key string").write.format("noop").mode("append").save()
+def scratch_lake(spark: SparkSession, **prefixes: str) -> Lake:
+    """A new, empty lake in shared scratch space."""
+    return Lake(scratch_folder(spark, "lake"), **prefixes)
 
 
-def _write_lines(store: ObjectStore, lines: Iterator[tuple]) -> Iterator[tuple]:
+def _write_lines(store: ObjectStore, lines: Iterator[tuple]) -> None:
     for key, file_lines in groupby(lines, key=itemgetter(0)):
-        with store.create(key) as sink:
-            packed = key.endswith(".gz")
-            with gzip.GzipFile("", "wb", 1, sink, mtime=0) if packed else nullcontext(sink) as file:
-                for _, text in file_lines:
-                    file.write(f"{text}\n".encode())
-        yield (key,)
+        with store.create(key) as sink, gzip.GzipFile("", "wb", 1, sink, mtime=0) as file:
+            while texts := [*map(itemgetter(1), islice(file_lines, _LINES_PER_WRITE))]:
+                file.write("\n".join([*texts, ""]).encode())
 
 
 def restore_history(lines: DataFrame, lake: Lake) -> None:
-    """Write ``history_lines`` as JSON-lines files under their own names, one folder per site."""
+    """Write ``history_lines`` as gzipped JSON-lines files under their own names, one folder per site."""
     spark = lines.sparkSession
     folders.make_folder(spark, lake.history)
     keyed = lines.withColumn("key", F.concat_ws("/", F.lit(lake.history_prefix), SITE, "file_name"))
     in_order = keyed.repartition(task_count(spark), "key").sortWithinPartitions("key", "line_no")
-    _write_files(in_order.select("key", "line_text"), lake, _write_lines)
+    run_with_store(in_order.select("key", "line_text"), lake.root, _write_lines)
 
 
 def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
@@ -58,7 +52,7 @@ def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
     """
     keeps_times = is_mounted(folders.qualified(objects.sparkSession, lake.root))
 
-    def write_objects(store: ObjectStore, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def write_objects(store: ObjectStore, rows: Iterator[tuple]) -> None:
         for key, modified, content in rows:
             if key.endswith("/"):
                 store.make_folder(key)
@@ -67,19 +61,24 @@ def restore_landing(objects: DataFrame, lake: Lake) -> DataFrame | None:
                 sink.write(content)
             if keeps_times:
                 store.set_modified(key, modified)
-            yield (key,)
 
     in_folders = objects.where(site_folder(F.col("object_key"), lake.landing_prefix).isNotNull())
     stamped = in_folders.select("object_key", F.unix_micros("last_modified").alias("modified"), "content")
-    _write_files(stamped, lake, write_objects)
-    if keeps_times:
-        return None
-    return objects.select("object_key", "last_modified", F.octet_length("content").cast("long").alias("size_bytes"))
+    run_with_store(stamped, lake.root, write_objects)
+    return None if keeps_times else inventory_of(objects)
+
+
+def restore_landing_of(spark: SparkSession, source: Source, lake: Lake) -> DataFrame | None:
+    """:func:`restore_landing` from a source's landing folder to the lake's, whatever the two are called."""
+    key, prefix = F.col("object_key"), landing_prefix(source)
+    objects = load_spread(spark, source, "landing_objects").where(key.startswith(f"{prefix}/"))
+    moved = F.concat(F.lit(lake.landing_prefix), F.substr(key, F.lit(len(prefix) + 1)))
+    return restore_landing(objects.withColumn("object_key", moved), lake)
 
 
-def lake_with_history(spark: SparkSession, source: Source) -> Lake:
+def lake_with_history(spark: SparkSession, source: Source, **prefixes: str) -> Lake:
     """A scratch lake that holds the source's history files."""
-    lake = scratch_lake(spark)
+    lake = scratch_lake(spark, **prefixes)
     restore_history(load(spark, source, "history_lines"), lake)
     return lake
 

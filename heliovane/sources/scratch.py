@@ -7,14 +7,14 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from heliovane.session import is_local, tuned_for_small_files
 from heliovane.sources import folders
 
 
 class OwnFolder:
-    """A folder that this run made under a new, random name. It is the only thing the library ever removes."""
+    """A folder that this run made under a new, random name. The library removes nothing outside such folders."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/heliovane-{uuid.uuid4().hex}"
@@ -60,6 +60,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, object]:
+    """:func:`materialize`, and the value of an aggregate over the rows, taken as they are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, aggregate.alias("value")), purpose)
+    return table, observation.get["value"]
+
+
+def is_own_scratch(path: str) -> bool:
+    """Whether a path lies in a scratch folder that this run made."""
+    return ".." not in path.split("/") and any(path.startswith(f"{own.path}/") for own in _run_folders.values())
+
+
 def release_scratch() -> None:
     """Remove the scratch folder that this run made. DataFrames that read from it become unusable."""
     while _run_folders:

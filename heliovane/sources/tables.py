@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from heliovane.operators.gold import to_gold
 from heliovane.schemas import HISTORY_LINE, LANDED, LANDING_OBJECT, MESSAGE, OBSERVATION, SITE_CONFIG
-from heliovane.sources.history import read_numbered_history
+from heliovane.sources.history import read_history
 from heliovane.sources.lake import Lake
-from heliovane.sources.listing import read_objects
+from heliovane.sources.listing import inventory_of, list_files, read_objects
 from heliovane.sources.parquet import read_table
 
 Source = str | Lake
@@ -51,11 +51,23 @@ def load(spark: SparkSession, source: Source, name: str) -> DataFrame:
     if name == "landing_objects":
         return read_objects(spark, source.root, source.landing_prefix)
     if name == "history_lines":
-        return read_numbered_history(spark, source.history)
+        return read_history(spark, source.history)
     table = read_table(spark, table_path(source, name), TABLES[name])
     return with_landing_time(table) if name == "stream_readings" else table
 
 
+def landing_prefix(source: Source) -> str:
+    """The folder that the keys of a source's landing objects start with."""
+    return source.landing_prefix if isinstance(source, Lake) else Lake.landing_prefix
+
+
+def load_landing_inventory(spark: SparkSession, source: Source) -> DataFrame:
+    """The keys, times and sizes of the landing objects. A live lake's files are listed but not opened."""
+    if isinstance(source, Lake):
+        return list_files(spark, source.root, source.landing_prefix)
+    return inventory_of(load(spark, source, "landing_objects"))
+
+
 def load_spread(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """:func:`load` ahead of costly work per row: a snapshot table of very few splits is spread over all cores."""
     table, cores = load(spark, source, name), spark.sparkContext.defaultParallelism

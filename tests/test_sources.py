@@ -4,12 +4,14 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql.types import StructType
 
 from heliovane.operators.gold import to_gold
 from heliovane.schemas import GOLD, OBSERVATION, SITE
 from heliovane.session import preferring
 from heliovane.sources.csv_export import export_csv, read_csv_tree
 from heliovane.sources.lake import Lake
+from heliovane.sources.listing import list_files
 from heliovane.sources.object_store import ObjectStore, arrow_uri
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.restore import restore_history, restore_landing
@@ -26,12 +28,35 @@ def test_any_site_name_and_value_survives_the_csv_copy(spark, tmp_path):
     assert_rows(read_csv_tree(spark, str(tmp_path), GOLD), gold, tolerance=0)
 
 
-def test_a_foreign_csv_is_an_error(spark, tmp_path):
-    (tmp_path / "other.csv").write_text(",".join(reversed(GOLD.names)) + "\n" + "," * 13 + "\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+@pytest.mark.parametrize(("text", "error"), [("a,b\n1,2\n", "none of the table's"), ("dt\nnoon\n", "doesn't fit")])
+def test_a_foreign_csv_is_an_error(spark, tmp_path, text, error):
+    (tmp_path / "other.csv").write_text(text)
+    with pytest.raises(Exception, match=f"other.csv .*{error}"):
         read_csv_tree(spark, str(tmp_path), GOLD).collect()
 
 
+def test_csv_files_of_any_name_are_matched_by_their_own_headers(spark, lake):
+    put(lake, "a/x.csv", b"dt,temp\n1,2.5\n")
+    put(lake, "a/_y.csv", b'\xef\xbb\xbftemp,note,dt\r\n,"checked, ok",2\r\n')
+    put(lake, "_2024/.z:1.csv", b"dt\n3")
+    for ignored in ("a/_temporary/0/x.csv", "a/x.csv.bak"):
+        put(lake, ignored, b"dt\n9\n")
+    put(lake, "empty.csv", b"")
+    schema = StructType([GOLD["dt"], GOLD["temp"]])
+    expected = [(1, 2.5, None), (2, None, "checked, ok"), (3, None, None)]
+    assert_rows(read_csv_tree(spark, lake.root, schema, other_columns=True), expected)
+    assert_rows(read_csv_tree(spark, lake.root, schema), [row[:2] for row in expected])
+
+
+def test_a_large_tree_is_listed_by_several_tasks(spark, lake):
+    keys = [f"hot/{month}/{day}/{name}" for month in range(8) for day in range(3) for name in ("a.gz", "_b")]
+    for key in keys:
+        put(lake, key, b"x")
+    files = list_files(spark, lake.root, "hot", entries_per_turn=60)
+    assert_rows(files.select("object_key"), [(key,) for key in keys])
+    assert max(spark.read.parquet(part).count() for part in files.inputFiles()) < len(keys) / 2
+
+
 def test_replacing_a_table_ignores_a_session_that_prefers_dynamic_overwrites(spark, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         replace_table(frame(spark, [reading("vanishing")]), str(tmp_path), SITE)
@@ -67,7 +92,7 @@ def test_a_half_written_file_never_appears_and_keys_cannot_leave_the_lake(tmp_pa
     with pytest.raises(OSError, match="executor lost"), store.create("history/a.gz") as sink:
         sink.write(b"half")
         raise OSError("executor lost")
-    assert not (tmp_path / "history" / "a.gz").exists()
+    assert not (tmp_path / "history" / "a.gz").exists() and not list(store.entries("history"))
     with pytest.raises(ValueError, match="leaves"):
         store.copy("history/a.gz", "history/../../outside")
 
