@@ -15,8 +15,8 @@ from heliovane.functions.timeparts import HOUR, floor_to, folder_date
 from heliovane.operators.cleaning import drop_incomplete, keyed
 from heliovane.operators.gold import dated, to_gold
 from heliovane.schemas import LANDED, READING_KEY, SITE, extend
-from heliovane.sources.parquet import read_optional, replace_table
-from heliovane.streaming.merging import MergeRule, start_merging
+from heliovane.sources.parquet import write_table
+from heliovane.streaming.merging import MergeRule, read_merged, start_merging
 from heliovane.streaming.runner import Run
 
 _WIND_TOTALS = extend(StructType(), source_stream=StringType(), wind_sum=DoubleType(), wind_count=LongType())
@@ -32,19 +32,18 @@ def _means() -> list[Column]:
 
 
 DAILY_TOTALS = MergeRule(
-    extend(_SCORE_TOTALS, obs_date=DateType(), n_batch=LongType(), n_stream=LongType(), month=DateType()),
-    lambda rows: _added_up(rows, SITE, "obs_date", "month"),
-    "month",
+    extend(_SCORE_TOTALS, obs_date=DateType(), n_batch=LongType(), n_stream=LongType()),
+    lambda rows: _added_up(rows, SITE, "obs_date"),
+    "obs_date",
     derived=_means,
 )
 
 
 def _daily_totals(observations: DataFrame, streamed: bool, scoring: Scoring) -> DataFrame:
     days = dated(to_gold(keyed(observations), scoring)).groupBy(SITE, "obs_date")
-    totals = days.agg(
+    return days.agg(
         F.count_if(F.lit(not streamed)).alias("n_batch"), F.count_if(F.lit(streamed)).alias("n_stream"), *score_totals()
     )
-    return totals.withColumn("month", F.trunc("obs_date", "month"))
 
 
 def start_daily_potential(
@@ -63,7 +62,7 @@ def start_daily_potential(
 
 def read_daily_potential(spark: SparkSession, table: str) -> DataFrame:
     """Per site and date, the numbers of batch and stream rows and the mean scores of both together."""
-    return read_optional(spark, table, DAILY_TOTALS.schema).select(SITE, "obs_date", "n_batch", "n_stream", *_means())
+    return read_merged(spark, table, DAILY_TOTALS).select(SITE, "obs_date", "n_batch", "n_stream", *_means())
 
 
 HOURLY_TOTALS = MergeRule(
@@ -86,7 +85,7 @@ def start_hourly_potential(
     on_time = F.unix_seconds("landed_at") - (HOUR + grace) < hour_start
 
     def set_late_rows_aside(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch.where(~on_time), f"{late_rows}/batch_id={batch_id}")
+        write_table(batch.where(~on_time), f"{late_rows}/batch_id={batch_id}")
 
     def hourly_totals(batch: DataFrame) -> DataFrame:
         hours = to_gold(batch, scoring).groupBy(SITE, hour_start.alias("hour_start"))
@@ -101,7 +100,7 @@ def start_hourly_potential(
 
 def read_hourly_potential(spark: SparkSession, table: str) -> DataFrame:
     """Per site and hour, the numbers of on-time and late rows and the mean scores of the on-time ones."""
-    hours = read_optional(spark, table, HOURLY_TOTALS.schema)
+    hours = read_merged(spark, table, HOURLY_TOTALS)
     return hours.select(SITE, "hour_start", "n_on_time", "n_late", *_means())
 
 
@@ -147,14 +146,13 @@ def start_sliding_wind(
 
     def window_totals(batch: DataFrame) -> DataFrame:
         overlapping = F.explode(F.sequence(start - (slides_per_window - 1) * slide, start, F.lit(slide)))
-        windows = _combined_wind(batch).withColumn("window_start", overlapping)
-        return windows.withColumn("start_date", folder_date(start))
+        return _combined_wind(_combined_wind(batch).withColumn("window_start", overlapping))
 
     return start_merging(readings, table, run, SLIDING_TOTALS, window_totals)
 
 
 def read_sliding_wind(spark: SparkSession, table: str) -> DataFrame:
     """Per site and window, the number of readings and their mean, lowest and highest wind score."""
-    return read_optional(spark, table, SLIDING_TOTALS.schema).select(
+    return read_merged(spark, table, SLIDING_TOTALS).select(
         SITE, "window_start", F.col("wind_count").alias("n_readings"), mean_from_totals("wind"), "min_wind", "max_wind"
     )

@@ -12,7 +12,8 @@ from heliovane.sources import folders
 from heliovane.sources.lake import Lake
 from heliovane.sources.parquet import read_table
 from heliovane.sources.tables import with_landing_time
-from heliovane.streaming.runner import Run, append_stream, follow_table
+from heliovane.streaming.progress import measured, watch
+from heliovane.streaming.runner import Run, append_stream, follow_table, split_stream
 
 ACCEPTED, NO_KEY, UNREADABLE = "accepted", "no_key", "unreadable"
 
@@ -21,7 +22,7 @@ RAW_HOP, PROCESSED_HOP = "raw-streaming", "processed-streaming"
 
 def start_raw_hop(messages: DataFrame, raw_stream: str, run: Run, layout: str = "flat") -> StreamingQuery:
     """Land every message of any stream with a binary ``value`` as one typed row, even if it is all nulls."""
-    return append_stream(parse_messages(messages, layout), raw_stream, run)
+    return append_stream(parse_messages(measured(messages), layout), raw_stream, run)
 
 
 def start_processed_hop(
@@ -34,7 +35,7 @@ def start_processed_hop(
     if run.every is not None:
         folders.make_folder(spark, raw_stream)
     observations = follow_table(spark, raw_stream, OBSERVATION, files_per_batch)
-    return append_stream(with_calendar(observations), processed_stream, run, SITE)
+    return append_stream(measured(observations), processed_stream, run, SITE, derive=with_calendar)
 
 
 def follow_readings(spark: SparkSession, raw_stream: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,13 +45,14 @@ def follow_readings(spark: SparkSession, raw_stream: str, files_per_batch: int |
 
 def catch_up_raw(messages: DataFrame, lake: Lake, layout: str = "flat") -> None:
     """Run a lake's first hop over the messages that have arrived."""
-    start_raw_hop(messages, lake.raw_stream, Run(lake.checkpoint(RAW_HOP)), layout).awaitTermination()
+    query = start_raw_hop(messages, lake.raw_stream, Run(lake.checkpoint(RAW_HOP)), layout)
+    watch(messages.sparkSession, query, lake.raw_stream)
 
 
 def catch_up_processed(spark: SparkSession, lake: Lake) -> None:
     """Run a lake's second hop over what the first has committed."""
     run = Run(lake.checkpoint(PROCESSED_HOP))
-    start_processed_hop(spark, lake.raw_stream, lake.processed_stream, run).awaitTermination()
+    watch(spark, start_processed_hop(spark, lake.raw_stream, lake.processed_stream, run), lake.processed_stream)
 
 
 def catch_up(messages: DataFrame, lake: Lake, layout: str = "flat") -> None:
@@ -66,19 +68,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return decoded_once(decode_messages(messages, "auto").withColumn("status", status).drop("is_readable"))
 
 
-def start_validated_ingest(
-    messages: DataFrame, raw_stream: str, dead_letters: str, run: Run
-) -> tuple[StreamingQuery, StreamingQuery]:
+def start_validated_ingest(messages: DataFrame, raw_stream: str, dead_letters: str, run: Run) -> StreamingQuery:
     """Land usable messages in the raw-stream table, and the others, with their bytes, as dead letters.
 
-    Each table has an exactly-once query of its own. A message's status depends only on its bytes,
-    so however the two are stopped and restarted, it ends up in exactly one table.
+    A batch is read and decoded once, and both tables get their shares of it under one batch id.
     """
-    decoded, accepted = classify_messages(messages), F.col("status") == ACCEPTED
-    return (
-        append_stream(decoded.where(accepted).drop("value", "status"), raw_stream, run.part("accepted")),
-        append_stream(decoded.where(~accepted), dead_letters, run.part("dead-letters")),
-    )
+    accepted = F.col("status") == ACCEPTED
+    shares = {
+        raw_stream: lambda decoded: decoded.where(accepted).drop("value", "status"),
+        dead_letters: lambda decoded: decoded.where(~accepted),
+    }
+    return split_stream(classify_messages(measured(messages)), shares, run)
 
 
 def read_ingest_outcomes(spark: SparkSession, raw_stream: str, dead_letters: str) -> DataFrame:

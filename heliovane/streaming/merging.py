@@ -1,20 +1,25 @@
-"""Merging a stream's batches into a plain Parquet table, exactly once.
+"""Merging a stream's batches into a Parquet table exactly once, at a cost that follows the batch.
 
-A batch rewrites only the date folders that it touches. Their new content is first staged beside
-the checkpoint and then copied over the table. If the job dies while copying, the restart copies
-the same staged rows again instead of merging into a half-updated table, so no row is lost and no
-batch counts twice. A table must have one writer, and its readers should retry if a folder is
-replaced under them. Staged rows are removed once copied, except those that a crashed run left.
+A batch writes only its own changes, as a delta in the table's ``_deltas`` folder, and
+:func:`read_merged` combines the deltas with the folders that they touch. Every few batches, and
+at once while the table is empty, the deltas are folded into those folders and their places are used
+again. A plain Parquet reader sees the table as of the last fold.
+
+A fold first stages the folders' new content and then copies it over the table. If the job dies
+while copying, readers and the restart use the staged rows instead of the half-updated folders, so no
+row is lost and no batch counts twice. A table must have one writer, and its readers should retry
+if a folder is replaced under them. Staged rows are removed once copied, except those that a crashed run left.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from heliovane.session import preferring
+from heliovane.operators.gold import stack
 from heliovane.sources import folders
 from heliovane.sources.parquet import (
     partition_values,
@@ -23,10 +28,14 @@ from heliovane.sources.parquet import (
     read_table,
     replace_partitions,
     replace_table,
+    write_table,
 )
 from heliovane.sources.scratch import OwnFolder
 from heliovane.streaming.runner import Run, for_each_batch
 
+# The notes in a delta's folder: it is complete; a fold up to it is staged; it has been folded in.
+_COMPLETE, _STAGED, _FOLDED = "_batch", "_staged", "_folded"
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -36,8 +45,8 @@ class MergeRule:
     combine: Callable[[DataFrame], DataFrame]
     """Reduces stored rows and changes, stacked, to the rows that the table should hold."""
 
-    partition_by: str | None = None
-    """The date or month column that names the folders. Without one, each batch rewrites the table."""
+    partition_by: str
+    """The column that names the folders. It must have a bounded number of values, as a date has."""
 
     absorbed: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     """If merged rows can move between folders: given the table and the changes, the rows that might."""
@@ -46,65 +55,88 @@ class MergeRule:
     """Further columns, computed from the others and stored only for the table's readers."""
 
 
-class _Merger:
-    """Applies the batches of one streaming query to one table."""
+class _LiveTable:
+    """The folders and deltas of one table."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: MergeRule):
+        self._spark, self._path, self._rule = spark, path, rule
+
+    def _place(self, number: int) -> str:
+        return f"{self._path}/_deltas/{number}"
+
+    def _has(self, delta: str, note: str) -> bool:
+        return folders.exists(self._spark, f"{delta}/{note}")
 
-    def __init__(self, rule: MergeRule, table: str, run: Run):
-        self._rule = rule
-        self._table = table
-        self._journal = f"{run.checkpoint}/merges"
+    def _deltas(self) -> list[str]:
+        """The folders of the complete deltas. Places are filled from the first after every fold."""
+        found: list[str] = []
+        while self._has(self._place(len(found)), _COMPLETE):
+            found.append(self._place(len(found)))
+        return found
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one batch's changes, or finish doing so. A batch that was applied before changes nothing."""
-        spark = changes.sparkSession
-        staged, applied = f"{self._journal}/{batch_id}.staged", f"{self._journal}/{batch_id}.applied"
-        if folders.exists(spark, applied):
-            return
+    def _unfolded(self) -> list[str]:
+        return [delta for delta in self._deltas() if not self._has(delta, _FOLDED)]
 
+    def _is_folding(self, deltas: list[str]) -> bool:
+        return bool(deltas) and self._has(deltas[-1], _STAGED)
+
+    def _merged(self, deltas: list[str]) -> tuple[DataFrame, list[str]]:
+        """The new content of the folders that the deltas touch, and which those are."""
+        spark, rule = self._spark, self._rule
+        if self._is_folding(deltas):
+            staged = folders.read_note(spark, f"{deltas[-1]}/{_STAGED}")
+            return read_table(spark, staged["rows"], rule.schema), staged["touched"]
+        changes = affected = stack(*(read_table(spark, delta, rule.schema) for delta in deltas))
+        if rule.absorbed is not None:
+            affected = stack(changes, rule.absorbed(read_optional(spark, self._path, rule.schema), changes))
+        touched = partition_values(affected, rule.partition_by)
+        stored = read_partitions(spark, self._path, rule.schema, rule.partition_by, touched)
+        return rule.combine(stack(stored, changes)).select(*rule.schema.names), touched
+
+    def read(self) -> DataFrame:
+        """The rows as of the last batch."""
+        stored = read_optional(self._spark, self._path, self._rule.schema)
+        if not (deltas := self._unfolded()):
+            return stored
+        merged, touched = self._merged(deltas)
+        return stack(stored.where(~F.col(self._rule.partition_by).cast("string").isin(touched)), merged)
+
+    def add(self, changes: DataFrame, batch_id: int, fold_every: int) -> None:
+        """Store one batch's changes, or finish doing so. A batch that was stored before changes nothing."""
+        note = {"batch_id": batch_id}
+        if not any(folders.read_note(self._spark, f"{delta}/{_COMPLETE}") == note for delta in self._deltas()):
+            place = self._place(len(self._unfolded()))
+            write_table(changes.select(*self._rule.schema.names), place)
+            folders.write_note(self._spark, f"{place}/{_COMPLETE}", note)
+        deltas = self._unfolded()
+        is_due = len(deltas) >= fold_every or self._is_folding(deltas) or not folders.has_data(self._spark, self._path)
+        if deltas and is_due:
+            self._fold(deltas)
+
+    def _fold(self, deltas: list[str]) -> None:
         draft = None
-        if not folders.exists(spark, staged):
-            draft = OwnFolder(spark, self._journal)
-            self._stage(changes.select(*self._rule.schema.names), draft.path, staged)
-        self._publish(spark, **folders.read_note(spark, staged))
-        folders.write_note(spark, applied, {})
+        if not self._is_folding(deltas):
+            merged, touched = self._merged(deltas)
+            draft = OwnFolder(self._spark, f"{self._path}/_deltas")
+            write_table(merged, draft.path)
+            folders.write_note(self._spark, f"{deltas[-1]}/{_STAGED}", {"rows": draft.path, "touched": touched})
+        self._publish(*self._merged(deltas))
+        for delta in deltas:
+            folders.write_note(self._spark, f"{delta}/{_FOLDED}", {})
         if draft is not None:
             draft.remove()
 
-    def _stage(self, changes: DataFrame, draft: str, note: str) -> None:
-        """Write the new content of the touched folders, then the note that declares it complete."""
-        spark, rule = changes.sparkSession, self._rule
-        with preferring(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-            changes.persist()
-        try:
-            touched = self._touched_folders(changes)
-            if touched is None:
-                stored = read_optional(spark, self._table, rule.schema)
-            else:
-                stored = read_partitions(spark, self._table, rule.schema, rule.partition_by, touched)
-            merged = replace_table(rule.combine(stored.unionByName(changes)).select(*rule.schema.names), draft)
-        finally:
-            changes.unpersist()
-        emptied = set(touched) - set(partition_values(merged, rule.partition_by)) if rule.absorbed else ()
-        folders.write_note(spark, note, {"rows": draft, "emptied": sorted(emptied)})
-
-    def _touched_folders(self, changes: DataFrame) -> list[str] | None:
-        rule = self._rule
-        if rule.partition_by is None:
-            return None
-        if rule.absorbed is not None:
-            stored = read_optional(changes.sparkSession, self._table, rule.schema)
-            changes = changes.unionByName(rule.absorbed(stored, changes))
-        return partition_values(changes, rule.partition_by)
+    def _publish(self, staged: DataFrame, touched: list[str]) -> None:
+        rows, partition_by = staged.select("*", *self._rule.derived()), self._rule.partition_by
+        replace_partitions(rows, self._path, partition_by)
+        if self._rule.absorbed is not None:
+            for emptied in set(touched) - set(partition_values(staged, partition_by)):
+                write_table(rows.limit(0).drop(partition_by), f"{self._path}/{partition_by}={emptied}")
+
 
-    def _publish(self, spark: SparkSession, rows: str, emptied: list[str]) -> None:
-        schema, partition_by = self._rule.schema, self._rule.partition_by
-        staged = read_table(spark, rows, schema).select("*", *self._rule.derived())
-        if partition_by is None:
-            replace_table(staged, self._table)
-            return
-        replace_partitions(staged, self._table, partition_by)
-        for value in emptied:
-            replace_table(staged.limit(0).drop(partition_by), f"{self._table}/{partition_by}={value}")
+def read_merged(spark: SparkSession, table: str, rule: MergeRule) -> DataFrame:
+    """A live table's current rows. Only the folders that deltas touch are combined; the rest is a plain scan."""
+    return _LiveTable(spark, table, rule).read()
 
 
 def start_merging(
@@ -124,13 +156,12 @@ def start_merging(
     if run.is_first(spark):
         if initial is not None:
             replace_table(initial().select(*rule.schema.names, *rule.derived()), table, rule.partition_by)
-        elif not read_optional(spark, table, rule.schema).isEmpty():
+        elif folders.exists(spark, f"{table}/_deltas") or not read_optional(spark, table, rule.schema).isEmpty():
             raise FileExistsError(f"{table} has rows that a stream without its checkpoint would count again")
-    merger = _Merger(rule, table, run)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if side_output is not None:
             side_output(batch, batch_id)
-        merger.apply(changes_of(batch), batch_id)
+        _LiveTable(batch.sparkSession, table, rule).add(changes_of(batch), batch_id, run.fold_every)
 
     return for_each_batch(stream, handle, run)

@@ -1,94 +1,96 @@
-"""Health of the streaming hops, read from their tables alone.
+"""Health of the streaming hops, from the progress that they log. It works just as well when a hop has died."""
 
-Each hop turns one row into one row, in order. Comparing when rows appeared on its two sides gives
-its backlog and latency, and works just as well when the hop's process has died.
-"""
-
-from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from heliovane.functions.stats import clamp
-from heliovane.functions.timeparts import HOUR
-from heliovane.operators.gold import stack
-from heliovane.operators.ranks import with_running_count
-from heliovane.schemas import MESSAGE, OBSERVATION, PROCESSED
+from heliovane.schemas import MESSAGE, OBSERVATION
 from heliovane.sources import folders
 from heliovane.sources.lake import Lake
-from heliovane.sources.parquet import no_rows, read_table
-from heliovane.sources.scratch import materialize
+from heliovane.sources.parquet import read_optional, read_table
+from heliovane.streaming.progress import recent_progress
+
+_HEALTH = (
+    "hop string, backlog long, rows_per_second double, mean_latency_seconds double, "
+    "oldest_wait_seconds double, idle_seconds double, is_stalled boolean"
+)
+
+
+class Health(NamedTuple):
+    """How one hop is doing. What can't be known is None."""
 
+    backlog: int | None
+    rows_per_second: float
+    mean_latency_seconds: float | None
+    oldest_wait_seconds: float | None
+    idle_seconds: float | None
+    is_stalled: bool
 
-def arrivals(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """``n_rows`` of a table per ``appeared_at``, the time their committed file was written. No column is read."""
-    if not folders.exists(spark, table):
-        return no_rows(spark, StructType.fromDDL("appeared_at timestamp_ltz, n_rows long"))
-    written = read_table(spark, table, schema).select(F.col("_metadata.file_modification_time").alias("appeared_at"))
-    return written.groupBy("appeared_at").agg(F.count("*").alias("n_rows"))
+
+def _waiting(inbox: DataFrame, read_through: int | None) -> tuple[int, float | None]:
+    """The rows in the files that are newer than the last one read, and since when they wait. Only those are opened."""
+    written = F.unix_micros("_metadata.file_modification_time")
+    unread = inbox if read_through is None else inbox.where(written > read_through)
+    return tuple(unread.agg(F.count("*"), F.min(written) / 1e6).first())
 
 
 def hop_health(
-    hops: Mapping[str, tuple[DataFrame, DataFrame]], now: datetime, stall_after: float, rate_period: float = 300.0
-) -> DataFrame:
-    """One row per hop that has had input, from the :func:`arrivals` on its input and output side.
+    progress: DataFrame, inbox: DataFrame | None, now: datetime, stall_after: float, period: float = 300.0
+) -> Health:
+    """A hop's health from its progress notes and, if it has one, the table that it reads.
 
-    ``rows_per_second`` covers the last ``rate_period`` seconds. A hop is stalled if a row has waited
-    for more than ``stall_after`` seconds and nothing has come out for as long.
+    Throughput and latency cover the last ``period`` seconds. A row counts as handled wherever it
+    went, a dead-letter table included. The hop is stalled if a row has waited for more than
+    ``stall_after`` seconds and no batch has ended for as long. Without a table to look at, the backlog
+    is what the broker last reported, and the hop is stalled if it has shown no sign of life for that long.
     """
-    age = now.timestamp() - F.unix_micros("appeared_at") / 1e6
-    sides = [
-        side.select(F.lit(hop).alias("hop"), F.lit(is_output).alias("is_output"), age.alias("age"), "n_rows")
-        for hop, both in hops.items()
-        for is_output, side in zip((False, True), both)
-    ]
-    events = materialize(stack(*sides), "arrivals")
-
-    age, n_rows, n_out = F.col("age"), F.col("n_rows"), F.coalesce("n_out", F.lit(0))
-    outputs = (
-        events.where("is_output")
-        .groupBy("hop")
-        .agg(
-            F.sum(n_rows).alias("n_out"),
-            F.sum(n_rows * age).alias("output_age"),
-            F.sum(F.when(age <= rate_period, n_rows)).alias("n_recent"),
-            F.min(age).alias("idle_seconds"),
-        )
-    )
-    inputs = events.where(~F.col("is_output")).select("hop", age, (-age).alias("order"), n_rows.alias("n_equal"))
-    queue = with_running_count(inputs, ["hop"], "order", HOUR).join(outputs, "hop", "left")
-
-    n_served = clamp(n_out - F.col("n_below"), 0, F.col("n_equal"))
-    totals = queue.groupBy(*outputs.columns).agg(
-        F.sum("n_equal").alias("n_in"),
-        F.sum(n_served * age).alias("input_age"),
-        F.max(age).alias("running_seconds"),
-        F.max(F.when(n_served < F.col("n_equal"), age)).alias("oldest_wait_seconds"),
-    )
-    measured_period = F.least("running_seconds", F.lit(rate_period))
-    stuck_seconds = F.least(F.coalesce("oldest_wait_seconds", F.lit(0.0)), "idle_seconds")
-    return totals.select(
-        "hop",
-        "n_in",
-        n_out.alias("n_out"),
-        (F.col("n_in") - n_out).alias("backlog"),
-        F.try_divide(F.coalesce("n_recent", F.lit(0)), measured_period).alias("rows_per_second"),
-        F.try_divide(F.col("input_age") - F.col("output_age"), n_out).alias("mean_latency_seconds"),
-        "oldest_wait_seconds",
-        "idle_seconds",
-        (stuck_seconds > stall_after).alias("is_stalled"),
+
+    def age(moment: float | None) -> float | None:
+        return None if moment is None else now.timestamp() - moment
+
+    def is_overdue(moment: float | None) -> bool:
+        return moment is None or age(moment) > stall_after
+
+    finished = F.col("finished_at")
+    recent_rows = F.when(finished > now.timestamp() - period, F.col("n_rows"))
+    latency = F.try_divide(F.sum(recent_rows * (finished - F.col("mean_origin"))), F.sum(recent_rows))
+    seen = progress.agg(
+        F.max("read_through").alias("read_through"),
+        F.max_by("n_behind", finished).alias("n_behind"),
+        F.coalesce(F.sum(recent_rows) / period, F.lit(0.0)).alias("rate"),
+        latency.alias("latency"),
+        F.max(F.when(F.col("n_rows") > 0, finished)).alias("last_batch"),
+        F.max(finished).alias("last_sign"),
+    ).first()
+
+    if inbox is None or (seen.last_batch is not None and seen.read_through is None):
+        return Health(seen.n_behind, seen.rate, seen.latency, None, age(seen.last_batch), is_overdue(seen.last_sign))
+    backlog, since = _waiting(inbox, seen.read_through)
+    is_stalled = backlog > 0 and is_overdue(since) and is_overdue(seen.last_batch)
+    return Health(backlog, seen.rate, seen.latency, age(since), age(seen.last_batch), is_stalled)
+
+
+def _chained(first: Health, second: Health) -> Health:
+    """The health of two hops in a row."""
+    latencies = [first.mean_latency_seconds, second.mean_latency_seconds]
+    waits = [wait for wait in (first.oldest_wait_seconds, second.oldest_wait_seconds) if wait is not None]
+    return second._replace(
+        backlog=None if first.backlog is None else first.backlog + second.backlog,
+        mean_latency_seconds=None if None in latencies else sum(latencies),
+        oldest_wait_seconds=max(waits, default=None),
+        is_stalled=first.is_stalled or second.is_stalled,
     )
 
 
 def lake_health(spark: SparkSession, lake: Lake, now: datetime, stall_after: float = 600.0) -> DataFrame:
-    """:func:`hop_health` of a lake's two hops and of the whole way from mirrored message to visible row.
-
-    The tables are looked at from the last to the first, so no hop seems to be ahead of its input.
-    """
-    processed = arrivals(spark, lake.processed_stream, PROCESSED)
-    raw = arrivals(spark, lake.raw_stream, OBSERVATION)
-    topic = arrivals(spark, lake.topic_mirror, MESSAGE)
-    hops = {"raw": (topic, raw), "processed": (raw, processed), "end_to_end": (topic, processed)}
-    return hop_health(hops, now, stall_after)
+    """Always three rows: the :func:`hop_health` of both hops, and of the whole way from ``sent_at`` to visible row."""
+    mirror = read_table(spark, lake.topic_mirror, MESSAGE) if folders.exists(spark, lake.topic_mirror) else None
+    raw = hop_health(recent_progress(spark, lake.raw_stream), mirror, now, stall_after)
+    landed = read_optional(spark, lake.raw_stream, OBSERVATION)
+    processed = Health(0, 0.0, None, None, None, False)
+    if not landed.isEmpty():
+        processed = hop_health(recent_progress(spark, lake.processed_stream), landed, now, stall_after)
+    hops = {"raw": raw, "processed": processed, "end_to_end": _chained(raw, processed)}
+    return spark.createDataFrame([(hop, *health) for hop, health in hops.items()], _HEALTH)

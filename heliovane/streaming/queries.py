@@ -22,7 +22,7 @@ from heliovane.streaming import aggregates, hops, live_gold, sessions, upserts
 from heliovane.streaming.compaction import compact_table
 from heliovane.streaming.monitor import lake_health
 from heliovane.streaming.replay import replay_messages, replay_readings
-from heliovane.streaming.runner import Run, append_stream, await_all
+from heliovane.streaming.runner import Run, append_stream
 from heliovane.streaming.topic import DEFAULT_TOPIC, start_mirror, subscribe
 
 
@@ -93,7 +93,7 @@ def stream_ingest_validated(spark: SparkSession, source: Source) -> DataFrame:
     lake = scratch_lake(spark)
     dead_letters, run = lake.path("dead-letters/weather"), Run(lake.checkpoint("ingest"))
     for messages in _messages(spark, source, lake):
-        await_all(*hops.start_validated_ingest(messages, lake.raw_stream, dead_letters, run))
+        hops.start_validated_ingest(messages, lake.raw_stream, dead_letters, run).awaitTermination()
     return hops.read_ingest_outcomes(spark, lake.raw_stream, dead_letters)
 
 

@@ -1,6 +1,6 @@
 """Starting streaming queries: following a table, appending to one, and handling batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 
 from heliovane.session import tuned_for_small_files
 from heliovane.sources import folders
-from heliovane.sources.parquet import clustered
+from heliovane.sources.parquet import clustered, write_table
+
+_COMMIT_LOG, _STAGING = "_spark_metadata", "_staging"
 
 
 @dataclass(frozen=True)
@@ -17,11 +19,13 @@ class Run:
     """How a streaming job runs: where it keeps its progress, and how often it looks for input.
 
     With ``every``, such as ``"30 seconds"``, it runs until stopped. Without, it handles what has
-    arrived and ends. Either way the next start resumes from the checkpoint.
+    arrived and ends. Either way the next start resumes from the checkpoint. A job that keeps a
+    merged table folds its deltas in after every ``fold_every`` batches.
     """
 
     checkpoint: str
     every: str | None = None
+    fold_every: int = 24
 
     def part(self, name: str) -> "Run":
         """The same schedule with progress of its own, for one of a job's several queries."""
@@ -46,13 +50,52 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run, many_folders
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()
 
 
-def append_stream(rows: DataFrame, path: str, run: Run, partition_by: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table exactly once. Readers see each batch whole or not at all."""
-    if partition_by is None:
-        writer = rows.writeStream
-    else:
-        writer = clustered(rows, partition_by).writeStream.partitionBy(partition_by)
-    return _start(rows.sparkSession, writer.format("parquet").option("path", path), run, partition_by is not None)
+def append_stream(
+    rows: DataFrame,
+    path: str,
+    run: Run,
+    partition_by: str | None = None,
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    """Append a stream to a Parquet table exactly once. Readers see each batch whole or not at all.
+
+    ``derive`` adds columns after the rows have been brought together, so that those aren't shuffled.
+    A new checkpoint is refused for a table that has batches, because Spark would skip as many new ones.
+    """
+    spark = rows.sparkSession
+    if run.is_first(spark) and folders.has_data(spark, f"{path}/{_COMMIT_LOG}"):
+        raise FileExistsError(f"{path} was written from another checkpoint; a new one would lose rows")
+    table = clustered(rows, partition_by)
+    writer = (table if derive is None else derive(table)).writeStream.format("parquet").option("path", path)
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
+    return _start(spark, writer, run, partition_by is not None)
+
+
+def _append_together(batch: DataFrame, batch_id: int, shares: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Stage every table's share of a batch, note the batch as staged, and move the files in. A replay only moves."""
+    spark, note = batch.sparkSession, f"{next(iter(shares))}/{_STAGING}/_batch"
+    if not folders.exists(spark, note) or folders.read_note(spark, note) != {"batch_id": batch_id}:
+        batch.persist()
+        try:
+            for table, share in shares.items():
+                write_table(share(batch), f"{table}/{_STAGING}")
+        finally:
+            batch.unpersist()
+        folders.write_note(spark, note, {"batch_id": batch_id})
+    for table in shares:
+        for name in folders.names_in(spark, f"{table}/{_STAGING}"):
+            if name.endswith(".parquet"):
+                folders.publish(spark, f"{table}/{_STAGING}/{name}", f"{table}/{name}")
+
+
+def split_stream(rows: DataFrame, shares: Mapping[str, Callable[[DataFrame], DataFrame]], run: Run) -> StreamingQuery:
+    """Append a share of every batch to each of several tables, exactly once, computing the batch only once."""
+    spark = rows.sparkSession
+    for table in shares:
+        if folders.exists(spark, f"{table}/{_COMMIT_LOG}") or (run.is_first(spark) and folders.has_data(spark, table)):
+            raise FileExistsError(f"{table} was written from another checkpoint")
+    return for_each_batch(rows, lambda batch, batch_id: _append_together(batch, batch_id, shares), run)
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], run: Run) -> StreamingQuery:

@@ -9,8 +9,7 @@ from heliovane.functions.timeparts import DAY, HOUR, floor_to, folder_date
 from heliovane.operators.cleaning import keyed
 from heliovane.operators.series import merge_spans
 from heliovane.schemas import SITE, extend
-from heliovane.sources.parquet import read_optional
-from heliovane.streaming.merging import MergeRule, start_merging
+from heliovane.streaming.merging import MergeRule, read_merged, start_merging
 from heliovane.streaming.runner import Run
 
 SESSIONS = extend(
@@ -43,24 +42,28 @@ def _within_reach(stored: DataFrame, arrived: DataFrame, max_pause: int) -> Data
     first, last = F.col("first_dt"), F.col("last_dt")
     earliest, latest = first.cast("double") - max_pause, last.cast("double") + max_pause
     reaches = arrived.select(SITE, earliest.alias("earliest"), latest.alias("latest"), days(earliest, latest))
-    same_day = stored.select("*", days(first, last)).join(reaches, ["day", SITE])
+    still_open = stored.where(F.col("last_date") >= arrived.agg(folder_date(F.min(earliest))).first()[0])
+    same_day = still_open.select("*", days(first, last)).join(reaches, ["day", SITE])
     return same_day.where((first <= F.col("latest")) & (last >= F.col("earliest"))).select(*stored.columns)
 
 
-def start_reporting_sessions(stream: DataFrame, table: str, run: Run, max_pause: int = HOUR) -> StreamingQuery:
-    """Keep one row per session. A reading of any lateness may join two sessions, which it then replaces.
-
-    Sessions are stored by the date they end on, so those long closed are not rewritten.
-    """
-    rule = MergeRule(
+def _rule(max_pause: int) -> MergeRule:
+    return MergeRule(
         SESSIONS,
         lambda spans: _sessions(spans, max_pause),
         "last_date",
         lambda stored, arrived: _within_reach(stored, arrived, max_pause),
     )
-    return start_merging(stream, table, run, rule, lambda batch: reporting_sessions(batch, max_pause))
 
 
-def read_reporting_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """Each session's first and last time and its number of readings."""
-    return read_optional(spark, table, SESSIONS).drop("last_date")
+def start_reporting_sessions(stream: DataFrame, table: str, run: Run, max_pause: int = HOUR) -> StreamingQuery:
+    """Keep one row per session. A reading of any lateness may join two sessions, which it then replaces.
+
+    Sessions are stored by the date they end on, so those that ended before the new readings are not even read.
+    """
+    return start_merging(stream, table, run, _rule(max_pause), lambda batch: reporting_sessions(batch, max_pause))
+
+
+def read_reporting_sessions(spark: SparkSession, table: str, max_pause: int = HOUR) -> DataFrame:
+    """Each session's first and last time and its number of readings. ``max_pause`` must be the writer's."""
+    return read_merged(spark, table, _rule(max_pause)).drop("last_date")

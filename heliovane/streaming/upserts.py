@@ -3,19 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType
+from pyspark.sql.types import DateType, DoubleType, IntegerType
 
 from heliovane.functions.scores import STANDARD, Scoring
 from heliovane.functions.timeparts import folder_date
 from heliovane.operators.cleaning import attributable, greatest_per_key, keyed
 from heliovane.operators.gold import to_gold
+from heliovane.operators.joins import around_spans, as_lookup
 from heliovane.schemas import LANDED, OBSERVATION, READING_KEY, READING_VALUES, SITE, extend
-from heliovane.sources.parquet import append_rows, partition_values, read_optional, read_partitions
-from heliovane.streaming.merging import MergeRule, start_merging
+from heliovane.sources.parquet import append_rows, read_optional, read_partitions
+from heliovane.streaming.merging import MergeRule, read_merged, start_merging
 from heliovane.streaming.runner import Run, for_each_batch
 
 DISTINCT_READINGS = extend(OBSERVATION, obs_date=DateType())
 
+# Current conditions have no date to be stored by, so the sites are dealt over this many folders.
+_SITE_GROUPS = 16
+
 
 def _by_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("obs_date", folder_date(F.col("dt")))
@@ -41,17 +45,23 @@ def start_refined_upsert(stream: DataFrame, table: str, run: Run, history: DataF
 def read_refined_upsert(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of each reading, with the ``origin`` it came from."""
     origin = F.when(F.col("landed_at").isNull(), "batch").otherwise("stream")
-    return read_optional(spark, table, LATEST_VERSIONS.schema).select(*OBSERVATION.names, origin.alias("origin"))
+    return read_merged(spark, table, LATEST_VERSIONS).select(*OBSERVATION.names, origin.alias("origin"))
 
 
 def append_unseen(readings: DataFrame, table: str) -> None:
-    """Append the distinct readings that the table lacks, looking only at the dates they fall on.
+    """Append the distinct readings that the table lacks.
 
-    The table is its own memory, so repeating a call, even a half-finished one, adds nothing twice.
+    Of each date, only the stretch in which the readings fall is scanned, and of that only rows that look
+    like one of the readings are shuffled. The table is its own memory, so repeating a call, even a
+    half-finished one, adds nothing twice.
     """
     arrived = _by_date(keyed(readings).select(*OBSERVATION.names))
-    dates = partition_values(arrived, "obs_date")
-    seen = read_partitions(readings.sparkSession, table, DISTINCT_READINGS, "obs_date", dates)
+    days = arrived.groupBy(F.col("obs_date").cast("string")).agg(F.min("dt"), F.max("dt")).collect()
+    stored = read_partitions(readings.sparkSession, table, DISTINCT_READINGS, "obs_date", [day[0] for day in days])
+
+    fingerprint = F.xxhash64(*OBSERVATION.names)
+    wanted = as_lookup(arrived.select(fingerprint.alias("wanted")))
+    seen = stored.where(around_spans(day[1:] for day in days)).join(wanted, fingerprint == F.col("wanted"), "left_semi")
     same_reading = [arrived[name].eqNullSafe(seen[name]) for name in OBSERVATION.names]
     append_rows(arrived.distinct().join(seen, same_reading, "left_anti"), table, "obs_date")
 
@@ -67,11 +77,14 @@ def read_deduped(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _newest_per_site(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, [SITE], ["dt", "landed_at", *READING_VALUES, "solar_potential", "wind_potential"])
+    newest = greatest_per_key(rows, [SITE], ["dt", "landed_at", *READING_VALUES, "solar_potential", "wind_potential"])
+    return newest.withColumn("site_group", F.pmod(F.hash(SITE), F.lit(_SITE_GROUPS)))
 
 
 CURRENT_CONDITIONS = MergeRule(
-    extend(LANDED, solar_potential=DoubleType(), wind_potential=DoubleType()), _newest_per_site
+    extend(LANDED, solar_potential=DoubleType(), wind_potential=DoubleType(), site_group=IntegerType()),
+    _newest_per_site,
+    "site_group",
 )
 
 
@@ -83,4 +96,4 @@ def start_latest_reading(stream: DataFrame, table: str, run: Run, scoring: Scori
 
 def read_latest_reading(spark: SparkSession, table: str) -> DataFrame:
     """Each site's current conditions and scores."""
-    return read_optional(spark, table, CURRENT_CONDITIONS.schema).drop("landed_at")
+    return read_merged(spark, table, CURRENT_CONDITIONS).drop("landed_at", "site_group")

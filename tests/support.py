@@ -75,10 +75,14 @@ def put_history(lake: Lake, site: str, name: str, rows: Iterable[dict]) -> Path:
     return put(lake, f"{lake.history_prefix}/{site}/{name}.jsonl.gz", gzip.compress(lines.encode()))
 
 
-def send(spark: SparkSession, mirror: str, messages: Iterable) -> None:
-    """Add one file of JSON messages to a topic's mirror."""
+def send(spark: SparkSession, mirror: str, messages: Iterable, written: float | None = None) -> None:
+    """Add one file of JSON messages to a topic's mirror, by default as written now."""
+    earlier = set(Path(mirror).glob("*.parquet"))
     rows = [(offset, instant(NOON), json.dumps(message).encode()) for offset, message in enumerate(messages)]
     spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(mirror)
+    if written is not None:
+        (file,) = set(Path(mirror).glob("*.parquet")) - earlier
+        os.utime(file, (written, written))
 
 
 def files_under(folder: str | Path) -> dict[str, bytes]:

@@ -4,14 +4,15 @@ import os
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from heliovane.schemas import LANDED, MESSAGE, OBSERVATION, PROCESSED, SITE
+from heliovane.sources import folders
 from heliovane.sources.parquet import append_rows, read_table
 from heliovane.sources.tables import load
 from heliovane.streaming import aggregates, compaction, hops, live_gold, merging, queries, sessions, topic, upserts
-from heliovane.streaming.monitor import hop_health, lake_health
 from heliovane.streaming.runner import Run, append_stream, await_all, follow_table, for_each_batch
 from tests.support import (
     DAY,
@@ -32,9 +33,10 @@ from tests.support import (
 class LiveTable:
     """One streaming job with its input folder, started afresh for every delivery."""
 
-    def __init__(self, spark, folder, start, **inputs):
+    def __init__(self, spark, folder, start, fold_every=Run.fold_every, **inputs):
         self.spark, self.start, self.inputs = spark, start, inputs
-        self.inbox, self.path, self.run = f"{folder}/inbox", f"{folder}/table", Run(f"{folder}/checkpoint")
+        self.inbox, self.path = f"{folder}/inbox", f"{folder}/table"
+        self.run = Run(f"{folder}/checkpoint", fold_every=fold_every)
         Path(self.inbox).mkdir(parents=True)
 
     def deliver(self, *rows):
@@ -75,7 +77,7 @@ def test_neither_the_order_of_batches_nor_a_replay_changes_a_table(spark, tmp_pa
 
     at_once = LiveTable(spark, tmp_path / "at-once", start, **inputs)
     at_once.deliver(*early, *late)
-    stepwise = LiveTable(spark, tmp_path / "stepwise", start, **inputs)
+    stepwise = LiveTable(spark, tmp_path / "stepwise", start, fold_every=2, **inputs)
     stepwise.deliver(*late)
     stepwise.deliver(*early)
     stepwise.forget_last_commit()
@@ -87,9 +89,10 @@ def test_neither_the_order_of_batches_nor_a_replay_changes_a_table(spark, tmp_pa
 
 @pytest.mark.parametrize("published_days", [0, 1, 2])
 def test_a_crash_while_publishing_counts_nothing_twice(spark, tmp_path, monkeypatch, published_days):
-    table = LiveTable(spark, tmp_path, aggregates.start_hourly_potential, late_rows=str(tmp_path / "late"))
+    table = LiveTable(spark, tmp_path, aggregates.start_hourly_potential, 2, late_rows=str(tmp_path / "late"))
     two_days = [landed(), landed(dt=NOON + DAY)]
     table.deliver(*two_days)
+    table.deliver(*two_days)
     replace_partitions = merging.replace_partitions
 
     def crash_part_way(rows, path, column):
@@ -99,14 +102,31 @@ def test_a_crash_while_publishing_counts_nothing_twice(spark, tmp_path, monkeypa
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="executor lost"):
         patch.setattr(merging, "replace_partitions", crash_part_way)
         table.deliver(*two_days)
-    table.deliver()
-    counts = aggregates.read_hourly_potential(spark, table.path).select("hour_start", "n_on_time")
-    assert_rows(counts, [(NOON, 2), (NOON + DAY, 2)])
+    for next_rows, n_on_time in [([], 3), (two_days, 3), (two_days, 4), ([], 5)]:
+        counts = aggregates.read_hourly_potential(spark, table.path).select("hour_start", "n_on_time")
+        assert_rows(counts, [(NOON, n_on_time), (NOON + DAY, n_on_time)])
+        table.deliver(*next_rows)
+
+
+@pytest.mark.parametrize("name", ["upsert", "dedupe", "latest", "daily", "hourly", "sliding", "sessions"])
+def test_what_a_one_row_batch_writes_does_not_grow_with_the_table(spark, tmp_path, name):
+    start, read, needed = JOBS[name]
+    inputs = {"history": frame(spark, [reading()]), "late_rows": str(tmp_path / "late")}
+    table = LiveTable(spark, tmp_path, start, fold_every=1, **({needed: inputs[needed]} if needed else {}))
+    table.deliver(*(landed(f"site {number}") for number in range(2_000)))
+    before, n_rows = set(Path(table.path).glob("*=*/*.parquet")), read(spark, table.path).count()
+
+    table.run = Run(table.run.checkpoint)
+    table.deliver(landed("newcomer"))
 
+    after, n_new = set(Path(table.path).rglob("*.parquet")), 6 if name == "sliding" else 1
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == n_new
+    assert read(spark, table.path).count() == n_rows + n_new
 
-def test_a_batch_rewrites_only_its_own_dates_and_never_rereads_history(spark, tmp_path):
+
+def test_a_fold_rewrites_only_its_own_dates_and_never_rereads_history(spark, tmp_path):
     history = frame(spark, [reading(dt=NOON - 60 * DAY), reading()])
-    table = LiveTable(spark, tmp_path, upserts.start_refined_upsert, history=history)
+    table = LiveTable(spark, tmp_path, upserts.start_refined_upsert, fold_every=1, history=history)
     table.deliver()
     oldest_folder = min(Path(table.path).glob("*=*/"))
     untouched = files_under(oldest_folder)
@@ -118,6 +138,7 @@ def test_a_batch_rewrites_only_its_own_dates_and_never_rereads_history(spark, tm
     rows = upserts.read_refined_upsert(spark, table.path).select("dt", "temp", "origin")
     assert_rows(rows, [(NOON - 60 * DAY, 20.0, "batch"), (NOON, None, "stream")])
     assert not list(Path(table.run.checkpoint).rglob("*.parquet"))
+    assert os.listdir(f"{table.path}/_deltas") == ["0"]
 
 
 def test_a_table_is_not_merged_into_again_from_a_new_checkpoint(spark, tmp_path):
@@ -128,8 +149,17 @@ def test_a_table_is_not_merged_into_again_from_a_new_checkpoint(spark, tmp_path)
         table.deliver()
 
 
+def test_a_new_checkpoint_on_an_appended_table_is_refused(spark, tmp_path):
+    table = LiveTable(spark, tmp_path, append_stream)
+    table.deliver(landed())
+    table.run = Run(str(tmp_path / "another-checkpoint"))
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="would lose rows"):
+            table.deliver(landed())
+
+
 def test_a_late_reading_joins_two_sessions_and_both_disappear(spark, tmp_path):
-    table = LiveTable(spark, tmp_path, sessions.start_reporting_sessions)
+    table = LiveTable(spark, tmp_path, sessions.start_reporting_sessions, fold_every=1)
     table.deliver(landed(dt=MIDNIGHT - HOUR), landed(dt=MIDNIGHT + HOUR), landed(dt=MIDNIGHT + 2 * HOUR + 1))
     assert spark.read.parquet(table.path).count() == 3
     table.deliver(landed(dt=MIDNIGHT, at=MIDNIGHT + 30 * DAY))
@@ -138,7 +168,7 @@ def test_a_late_reading_joins_two_sessions_and_both_disappear(spark, tmp_path):
 
 
 def test_late_rows_are_set_aside_and_a_fast_clock_makes_no_other_row_late(spark, tmp_path):
-    table = LiveTable(spark, tmp_path, aggregates.start_hourly_potential, late_rows=str(tmp_path / "late"))
+    table = LiveTable(spark, tmp_path, aggregates.start_hourly_potential, 1, late_rows=str(tmp_path / "late"))
     table.deliver(landed(dt=NOON + 3 * DAY, at=NOON))
     too_late = landed(at=NOON + 3 * HOUR, wind_speed=99.0)
     table.deliver(landed(at=NOON + 3 * HOUR - 0.001), too_late)
@@ -179,13 +209,38 @@ def test_dead_letters_keep_their_bytes_and_accepted_rows_feed_the_second_hop(spa
     send(spark, lake.topic_mirror, [reading(), envelope(reading(), source_stream="south"), {"dt": 5}, "ping"])
     for _ in range(2):
         messages, run = topic.follow_mirror(spark, lake.topic_mirror), Run(lake.checkpoint("ingest"))
-        await_all(*hops.start_validated_ingest(messages, lake.raw_stream, lake.path("dead"), run))
+        await_all(hops.start_validated_ingest(messages, lake.raw_stream, lake.path("dead"), run))
     dead = spark.read.parquet(lake.path("dead")).select("msg_offset", "status", "value")
     assert_rows(dead, [(2, "no_key", b'{"dt": 5}'), (3, "unreadable", b'"ping"')])
     hops.catch_up_processed(spark, lake)
     assert_rows(read_table(spark, lake.processed_stream, OBSERVATION), frame(spark, [reading(), reading("south")]))
 
 
+@pytest.mark.parametrize("last_step", ["_batch", "dead"])
+def test_a_crash_between_accepted_rows_and_dead_letters_loses_and_repeats_nothing(spark, lake, monkeypatch, last_step):
+    def ingest(checkpoint="ingest"):
+        messages, run = topic.follow_mirror(spark, lake.topic_mirror), Run(lake.checkpoint(checkpoint))
+        await_all(query := hops.start_validated_ingest(messages, lake.raw_stream, lake.path("dead"), run))
+        return query.lastProgress.numInputRows
+
+    def crash(session, draft, path, publish=folders.publish):
+        if last_step in path.split("/"):
+            raise OSError("connection lost")
+        publish(session, draft, path)
+
+    send(spark, lake.topic_mirror, [reading(), "ping"])
+    assert ingest() == 2
+    send(spark, lake.topic_mirror, [reading(), "ping"])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="connection lost"):
+        patch.setattr(folders, "publish", crash)
+        ingest()
+    ingest()
+    outcomes = hops.read_ingest_outcomes(spark, lake.raw_stream, lake.path("dead")).select("msg_offset", "status")
+    assert_rows(outcomes, [(0, "accepted"), (1, "unreadable")] * 2)
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        ingest("other")
+
+
 def test_one_failing_query_stops_its_siblings(spark, lake):
     append_rows(frame(spark, [reading()]), lake.raw_stream)
     stream, run = follow_table(spark, lake.raw_stream, OBSERVATION), Run(lake.checkpoint("pair"), every="1 second")
@@ -243,36 +298,3 @@ def test_a_copy_with_altered_rows_is_not_published(spark, fragmented, tmp_path,
     with pytest.raises(compaction.CompactionError):
         compaction.compact_table(spark, fragmented.path, str(tmp_path / "compact"), LANDED)
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["checkpoint", "inbox", "table"]
-
-
-def test_hop_health_from_known_arrival_times(spark):
-    def side(*arrivals):
-        return spark.createDataFrame([(instant(at), n) for at, n in arrivals], "appeared_at timestamp, n_rows long")
-
-    arrived = side((100, 10), (200, 30))
-    outputs = {"done": side((110, 10), (230, 30)), "busy": side((290, 20)), "stuck": side((110, 10)), "dead": side()}
-    sides = {hop: (arrived, output) for hop, output in outputs.items()}
-    health = hop_health(sides, instant(300), stall_after=60, rate_period=100)
-    expected = [
-        ("done", 40, 40, 0, 0.3, 25.0, None, 70.0, False),
-        ("busy", 40, 20, 20, 0.2, 140.0, 100.0, 10.0, False),
-        ("stuck", 40, 10, 30, 0.0, 10.0, 100.0, 190.0, True),
-        ("dead", 40, 0, 40, 0.0, None, 200.0, None, True),
-    ]
-    assert_rows(health, expected)
-
-
-def test_the_monitor_names_the_hop_that_is_behind(spark, lake):
-    send(spark, lake.topic_mirror, [reading()] * 3)
-    hops.catch_up_raw(topic.follow_mirror(spark, lake.topic_mirror), lake)
-    in_an_hour = instant(os.path.getmtime(lake.raw_stream) + HOUR)
-    health = lake_health(spark, lake, in_an_hour).select("hop", "backlog", "is_stalled")
-    assert_rows(health, [("raw", 0, False), ("processed", 3, True), ("end_to_end", 3, True)])
-
-
-def test_a_rehearsed_outage_is_flagged_until_the_hop_catches_up(spark, awkward):
-    health = queries.stream_latency_monitor(spark, awkward).collect()
-    stalled = {(row.moment, row.hop) for row in health if row.is_stalled}
-    assert stalled == {("second_hop_down", "processed"), ("second_hop_down", "end_to_end")}
-    assert {row.n_in for row in health} == {load(spark, awkward, "topic_messages").count()}
-    assert all((row.backlog > 0) == row.is_stalled and row.mean_latency_seconds > 0 for row in health)
