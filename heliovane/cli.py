@@ -11,9 +11,10 @@ from heliovane.catalog import all_queries
 from heliovane.operators.normalize import CURRENT_LAYOUT, ENVELOPE_LAYOUT, MESSAGE_LAYOUTS
 from heliovane.plans import archive, gold, lake_runs, refine, unified
 from heliovane.plans.business_report import write_business_report
+from heliovane.plans.cleanup import cleanup_outcomes
 from heliovane.schemas import OBSERVATION, PROCESSED, SITE
 from heliovane.session import build_session
-from heliovane.sources.history import read_numbered_history
+from heliovane.sources.history import read_history
 from heliovane.sources.lake import Lake
 from heliovane.sources.parquet import read_required, read_table, replace_table
 from heliovane.sources.scratch import release_scratch
@@ -21,6 +22,7 @@ from heliovane.sources.tables import load
 from heliovane.streaming import aggregates, hops, live_gold, sessions, topic, upserts
 from heliovane.streaming.compaction import compact_table
 from heliovane.streaming.monitor import lake_health
+from heliovane.streaming.progress import watch
 from heliovane.streaming.runner import Run, await_all
 
 log = logging.getLogger(__name__)
@@ -39,13 +41,34 @@ _LIVE_TABLES = {
 }
 
 
+def _lake(args: Namespace) -> Lake:
+    return Lake(args.lake, args.landing_prefix, args.history_prefix)
+
+
+def _sites(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.createDataFrame(args.site, "string").toDF(SITE) if args.site else load(spark, _lake(args), "sites")
+
+
+def _inventory(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.inventory) if args.inventory else None
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Copy each site's newest landing file, or all that history lacks, into history."""
-    lake = Lake(args.lake)
-    sites = spark.createDataFrame(args.site, "string").toDF(SITE) if args.site else load(spark, lake, "sites")
-    inventory = spark.read.parquet(args.inventory) if args.inventory else None
     job = archive.archive_missing if args.all_missing else archive.archive_latest
-    job(sites, lake, args.run_time or datetime.now(timezone.utc), inventory)
+    job(_sites(spark, args), _lake(args), args.run_time or datetime.now(timezone.utc), _inventory(spark, args))
+
+
+def _landing_to_gold(spark: SparkSession, args: Namespace) -> None:
+    """Archive each site's newest landing file, then rebuild refined and gold."""
+    run_time = args.run_time or datetime.now(timezone.utc)
+    lake_runs.run_landing_to_gold(_sites(spark, args), _lake(args), run_time, _inventory(spark, args))
+
+
+def _cleanup_list(spark: SparkSession, args: Namespace) -> None:
+    """List the old landing files that can be deleted without losing a line, and why each other one must stay."""
+    outcomes = cleanup_outcomes(_sites(spark, args), _lake(args), args.cut_off, _inventory(spark, args))
+    replace_table(outcomes, args.output).groupBy("outcome").count().show()
 
 
 def _refining(args: Namespace) -> refine.RefineOptions:
@@ -56,7 +79,7 @@ def _refining(args: Namespace) -> refine.RefineOptions:
 def _refine(spark: SparkSession, args: Namespace) -> None:
     """Build the typed refined table from raw history."""
     if args.quarantine:
-        lines = read_numbered_history(spark, args.history, args.skip_damaged)
+        lines = read_history(spark, args.history, args.skip_damaged)
         refine.refine_validated(lines, args.refined, args.quarantine, _refining(args))
     elif args.checkpoint:
         refine.refine_new_files(spark, args.history, args.refined, args.checkpoint, _refining(args))
@@ -71,7 +94,7 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Rebuild refined from history, then gold from refined."""
-    lake_runs.run_daily_batch(spark, Lake(args.lake), args.single_csv, _refining(args))
+    lake_runs.run_daily_batch(spark, _lake(args), args.single_csv, _refining(args))
 
 
 def _unified(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +125,7 @@ def _messages(spark: SparkSession, args: Namespace, mirror: str | None) -> DataF
 
 def _whole_lake(spark: SparkSession, args: Namespace) -> None:
     """Bring every layer up to date, from history and messages to unified gold."""
-    lake = Lake(args.lake)
+    lake = _lake(args)
     lake_runs.run_whole_lake(_messages(spark, args, lake.topic_mirror), lake, args.layout, _refining(args))
 
 
@@ -116,15 +139,17 @@ def _stream_raw(spark: SparkSession, args: Namespace) -> None:
     """Land messages as typed rows in the raw-stream table."""
     messages, run = _messages(spark, args, args.mirror), Run(args.checkpoint, args.every)
     if args.dead_letters:
-        await_all(*hops.start_validated_ingest(messages, args.raw_stream, args.dead_letters, run))
+        query = hops.start_validated_ingest(messages, args.raw_stream, args.dead_letters, run)
     else:
-        await_all(hops.start_raw_hop(messages, args.raw_stream, run, args.layout))
+        query = hops.start_raw_hop(messages, args.raw_stream, run, args.layout)
+    watch(spark, query, args.raw_stream)
 
 
 def _stream_processed(spark: SparkSession, args: Namespace) -> None:
     """Follow the raw-stream table and append it, with its calendar, by site."""
     run = Run(args.checkpoint, args.every)
-    await_all(hops.start_processed_hop(spark, args.raw_stream, args.processed_stream, run, args.batch_size))
+    query = hops.start_processed_hop(spark, args.raw_stream, args.processed_stream, run, args.batch_size)
+    watch(spark, query, args.processed_stream)
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +161,7 @@ def _live(spark: SparkSession, args: Namespace) -> None:
             raise ValueError(f"the {args.kind} table needs --{needed.replace('_', '-')}")
         inputs[needed] = read_required(spark, path, OBSERVATION) if needed == "history" else path
     stream = hops.follow_readings(spark, args.raw_stream, args.batch_size)
-    await_all(start(stream, args.table, Run(args.checkpoint, args.every), **inputs))
+    await_all(start(stream, args.table, Run(args.checkpoint, args.every, args.fold_every), **inputs))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +171,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Show the streaming hops' throughput, backlog and latency; fail if one is stalled."""
-    health = lake_health(spark, Lake(args.lake), datetime.now(timezone.utc), args.stall_after)
+    health = lake_health(spark, _lake(args), datetime.now(timezone.utc), args.stall_after)
     health.show(truncate=False)
     if stalled := [row.hop for row in health.where("is_stalled").collect()]:
         raise RuntimeError(f"stalled: {', '.join(sorted(stalled))}")
@@ -155,7 +180,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a lake or a snapshot."""
     choices = {name: value for name in ("site", "test_from") if (value := getattr(args, name)) is not None}
-    result = all_queries()[args.name](spark, Lake(args.lake) if args.lake else args.snapshot, **choices)
+    result = all_queries()[args.name](spark, _lake(args) if args.lake else args.snapshot, **choices)
     if args.output:
         replace_table(result, args.output)
     else:
@@ -188,11 +213,20 @@ def build_parser() -> ArgumentParser:
     refining.add_argument("--strict", action="store_true", help="fail on a value that is not a fitting number")
     refining.add_argument("--skip-damaged", action="store_true", help="go on past history files that don't unpack")
 
-    options = command("archive", _archive, "--lake")
-    options.add_argument("--site", action="append", help="repeatable; by default the lake's table of sites")
-    options.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time for the names; by default now")
-    options.add_argument("--inventory", help="Parquet bucket inventory to use instead of listing")
+    folders = ArgumentParser(add_help=False)
+    folders.add_argument("--landing-prefix", default=Lake.landing_prefix, help="the landing folder within the lake")
+    folders.add_argument("--history-prefix", default=Lake.history_prefix, help="the history folder within the lake")
+    landing = ArgumentParser(add_help=False, parents=[folders])
+    landing.add_argument("--site", action="append", help="repeatable; by default the lake's table of sites")
+    landing.add_argument("--inventory", help="Parquet bucket inventory to use instead of listing")
+    archiving = ArgumentParser(add_help=False, parents=[landing])
+    archiving.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time for the names; by default now")
+
+    options = command("archive", _archive, "--lake", parents=[archiving])
     options.add_argument("--all-missing", action="store_true", help="copy every file that history lacks")
+    command("landing-to-gold", _landing_to_gold, "--lake", parents=[archiving])
+    options = command("cleanup-list", _cleanup_list, "--lake", "--output", parents=[landing])
+    options.add_argument("--cut-off", type=datetime.fromisoformat, required=True, help="later files stay; ISO time")
 
     options = command("refine", _refine, "--history", "--refined", parents=[refining])
     variants = options.add_mutually_exclusive_group()
@@ -201,7 +235,7 @@ def build_parser() -> ArgumentParser:
 
     options = command("gold", _gold, "--refined", "--gold")
     options.add_argument("--csv", help="folder for the CSV copy")
-    for with_csv in (options, command("daily", _daily, "--lake", parents=[refining])):
+    for with_csv in (options, command("daily", _daily, "--lake", parents=[folders, refining])):
         with_csv.add_argument("--single-csv", action="store_true", help="write the CSV copy as one file")
 
     options = command("unified", _unified, "--refined", "--processed-stream", "--unified")
@@ -211,7 +245,7 @@ def build_parser() -> ArgumentParser:
 
     command("backfill", _backfill, "--raw-stream", "--gold")
     command("report", _report, "--csv", "--output")
-    command("lake", _whole_lake, "--lake", parents=[refining, decoding, batching])
+    command("lake", _whole_lake, "--lake", parents=[folders, refining, decoding, batching])
     command("stream-mirror", _stream_mirror, "--broker", "--topic", "--mirror", parents=[streaming])
 
     options = command("stream-raw", _stream_raw, "--raw-stream", parents=[decoding, streaming])
@@ -224,11 +258,13 @@ def build_parser() -> ArgumentParser:
     options.add_argument("kind", choices=_LIVE_TABLES)
     options.add_argument("--history", help="the refined table to start from")
     options.add_argument("--late-rows", help="folder for readings that miss their hour")
+    options.add_argument("--fold-every", type=int, default=Run.fold_every, metavar="BATCHES", help="deltas per fold")
 
     command("compact", _compact, "--processed-stream", "--copy")
-    command("monitor", _monitor, "--lake").add_argument("--stall-after", type=float, default=600.0, metavar="SECONDS")
+    options = command("monitor", _monitor, "--lake", parents=[folders])
+    options.add_argument("--stall-after", type=float, default=600.0, metavar="SECONDS")
 
-    options = command("query", _query)
+    options = command("query", _query, parents=[folders])
     options.add_argument("name", choices=all_queries(), metavar="NAME", help="see the 'list' command")
     options.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
     options.add_argument("--site", help="for filter_site: the site to extract")

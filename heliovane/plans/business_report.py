@@ -3,14 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliovane.functions.scores import STANDARD, Scoring
-from heliovane.reports.business import business_answers, preview, table_shape
+from heliovane.reports.business import business_answers, preview
 from heliovane.reports.solar import cloud_solar_points
 from heliovane.schemas import GOLD
 from heliovane.sources.csv_export import read_csv_tree
 from heliovane.sources.parquet import replace_table
-from heliovane.sources.scratch import materialize
+from heliovane.sources.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
@@ -20,11 +21,10 @@ def write_business_report(spark: SparkSession, csv_root: str, output: str, scori
 
     The CSV is parsed once, into a columnar scratch table that all the questions share.
     """
-    gold = materialize(read_csv_tree(spark, csv_root, GOLD), "loaded-gold")
-    shape = table_shape(gold).first()
-    if shape.n_rows:
+    gold, n_rows = materialize_observing(read_csv_tree(spark, csv_root, GOLD), "loaded-gold", F.count("*"))
+    if n_rows:
         first_rows = "\n".join(str(row.asDict()) for row in preview(gold).collect())
-        log.info("loaded %d rows and %d columns, starting with:\n%s", shape.n_rows, shape.n_columns, first_rows)
+        log.info("loaded %d rows and %d columns, starting with:\n%s", n_rows, len(gold.columns), first_rows)
     else:
         log.warning("no CSV file with rows under %s; the report is empty", csv_root)
 

@@ -14,6 +14,24 @@ from heliovane.sources.parquet import append_rows, read_partitions, read_require
 from heliovane.sources.scratch import materialize
 
 
+def write_gold(
+    observations: DataFrame, gold: str, csv: str | None = None, single_csv: bool = False, scoring: Scoring = STANDARD
+) -> DataFrame:
+    """Replace gold, one folder per site, and then its CSV copy. Columns beyond a reading's own come last.
+
+    Each file is in the order of time, so that a reader of a few dates can skip the rest of it.
+    """
+    further = [name for name in observations.columns if name not in OBSERVATION.names]
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return to_gold(rows, scoring).select(*GOLD.names, *further)
+
+    published = replace_table(observations, gold, SITE, lambda rows: scored(rows.sortWithinPartitions(SITE, "dt")))
+    if csv is not None:
+        export_csv(scored(observations), csv, single_csv)
+    return published
+
+
 def publish_gold(
     spark: SparkSession,
     refined: str,
@@ -22,12 +40,8 @@ def publish_gold(
     single_csv: bool = False,
     scoring: Scoring = STANDARD,
 ) -> DataFrame:
-    """Replace gold, one folder per site, and then its CSV copy. Both come from the same refined files."""
-    observations = read_required(spark, refined, OBSERVATION)
-    published = replace_table(observations, gold, SITE, derive=lambda rows: to_gold(rows, scoring))
-    if csv is not None:
-        export_csv(to_gold(observations, scoring), csv, single_csv)
-    return published
+    """:func:`write_gold` from the refined table. Gold and its CSV copy come from the same refined files."""
+    return write_gold(read_required(spark, refined, OBSERVATION), gold, csv, single_csv, scoring)
 
 
 def read_site(spark: SparkSession, gold: str, site: str) -> DataFrame:

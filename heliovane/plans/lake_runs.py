@@ -1,14 +1,28 @@
 """Runs that chain several jobs over one lake. A failed step stops the run and is not retried."""
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heliovane.functions.scores import STANDARD, Scoring
-from heliovane.plans.gold import publish_gold
+from heliovane.operators.normalize import refine_lines
+from heliovane.plans.archive import archive_latest, run_stamp
+from heliovane.plans.gold import publish_gold, write_gold
 from heliovane.plans.refine import USUAL, RefineOptions, rebuild_refined
 from heliovane.plans.unified import publish_unified
+from heliovane.sources import folders
+from heliovane.sources.history import history_files, lines_of
 from heliovane.sources.lake import Lake
+from heliovane.sources.listing import spread_files, with_gzip_status
+from heliovane.sources.parquet import replace_table, write_table
+from heliovane.sources.scratch import materialize
+from heliovane.sources.unpacking import OK
 from heliovane.streaming.hops import catch_up
 
+log = logging.getLogger(__name__)
+
 
 def run_daily_batch(
     spark: SparkSession,
@@ -22,6 +36,30 @@ def run_daily_batch(
     return publish_gold(spark, lake.refined, lake.gold, lake.gold_csv, single_csv, scoring)
 
 
+def run_landing_to_gold(
+    sites: DataFrame, lake: Lake, run_time: datetime, inventory: DataFrame | None = None, scoring: Scoring = STANDARD
+) -> DataFrame:
+    """Archive each site's newest landing file, then rebuild refined and gold, where each row has its ``history_key``.
+
+    The archiver copies whatever has landed. A history file that isn't complete, valid gzip therefore
+    doesn't fail the run: it gives no rows, and is listed under ``logs/``.
+    """
+    spark = sites.sparkSession
+    archive_latest(sites, lake, run_time, inventory)
+    folders.make_folder(spark, lake.history)
+    files = materialize(with_gzip_status(spread_files(history_files(spark, lake.history)), lake.history), "history")
+    history_key = F.concat(F.lit(f"{lake.history_prefix}/"), "object_key").alias("history_key")
+
+    unreadable, report = files.where(F.col("status") != OK), lake.path(f"logs/unreadable_history/{run_stamp(run_time)}")
+    write_table(unreadable.select(history_key, "status"), report)
+    if n_files := unreadable.count():
+        log.warning("%d history file(s) don't unpack and give no rows; they are listed in %s", n_files, report)
+
+    lines = lines_of(spread_files(files.where(F.col("status") == OK)), lake.history).select("*", history_key)
+    refined = replace_table(refine_lines(lines, keep=["history_key"]), lake.refined)
+    return write_gold(refined, lake.gold, lake.gold_csv, scoring=scoring)
+
+
 def run_whole_lake(
     messages: DataFrame, lake: Lake, layout: str = "flat", refining: RefineOptions = USUAL, scoring: Scoring = STANDARD
 ) -> DataFrame:

@@ -7,30 +7,32 @@ from pyspark.sql import functions as F
 
 from heliovane.plans import archive, gold, refine, unified
 from heliovane.plans.business_report import write_business_report
-from heliovane.plans.lake_runs import run_daily_batch, run_whole_lake
+from heliovane.plans.cleanup import clean_scratch_landing
+from heliovane.plans.lake_runs import run_daily_batch, run_landing_to_gold, run_whole_lake
 from heliovane.schemas import GOLD, SITE
 from heliovane.sources import folders
+from heliovane.sources.listing import site_files_in_inventory
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.restore import (
     lake_with_history,
     restore_gold_csv,
     restore_history,
-    restore_landing,
+    restore_landing_of,
     restore_processed_stream,
     scratch_lake,
 )
-from heliovane.sources.tables import Source, load, load_spread, table_path
+from heliovane.sources.tables import Source, landing_prefix, load, load_landing_inventory, load_spread, table_path
 from heliovane.streaming.replay import instalments
 from heliovane.streaming.topic import follow_mirror
 
 RUN_TIME = datetime(2025, 3, 15, 6, tzinfo=timezone.utc)
+CLEANUP_CUT_OFF = datetime(2025, 3, 8, tzinfo=timezone.utc)
 BUSIEST_SITE = "weather_altobrisal"
 
 
 def _listing(spark: SparkSession, source: Source) -> DataFrame:
-    lake = scratch_lake(spark)
-    inventory = restore_landing(load_spread(spark, source, "landing_objects"), lake)
-    return archive.landing_files(load(spark, source, "sites"), lake, inventory)
+    inventory = load_landing_inventory(spark, source)
+    return site_files_in_inventory(inventory, load(spark, source, "sites"), landing_prefix(source))
 
 
 def list_landing_files(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,17 +55,24 @@ def archive_name(spark: SparkSession, source: Source, run_time: datetime = RUN_T
 def job_archive_latest(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Archive each site's newest landing file; returns the manifest."""
     lake = scratch_lake(spark)
-    inventory = restore_landing(load_spread(spark, source, "landing_objects"), lake)
+    inventory = restore_landing_of(spark, source, lake)
     return archive.archive_latest(load(spark, source, "sites"), lake, run_time, inventory).copies
 
 
 def archive_catch_up(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Archive every landing file that history lacks; returns the manifest."""
     lake = lake_with_history(spark, source)
-    inventory = restore_landing(load_spread(spark, source, "landing_objects"), lake)
+    inventory = restore_landing_of(spark, source, lake)
     return archive.archive_missing(load(spark, source, "sites"), lake, run_time, inventory)
 
 
+def landing_cleanup(spark: SparkSession, source: Source, cut_off: datetime = CLEANUP_CUT_OFF) -> DataFrame:
+    """Clear the old landing files whose every line is in history, and say why each other file stays."""
+    lake, sites = lake_with_history(spark, source), load(spark, source, "sites")
+    inventory = restore_landing_of(spark, source, lake)
+    return clean_scratch_landing(sites, lake, cut_off, lake.path("logs/landing_cleanup"), inventory)
+
+
 def job_refine(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the refined table from gzipped JSON history."""
     lake = lake_with_history(spark, source)
@@ -110,6 +119,18 @@ def job_daily_batch(spark: SparkSession, source: Source) -> DataFrame:
     return run_daily_batch(spark, lake_with_history(spark, source))
 
 
+def job_landing_to_gold(
+    spark: SparkSession,
+    source: Source,
+    landing_folder: str = "in/drop/",
+    history_folder: str = "vault/json/",
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The whole batch side, from landing files to gold, on a lake with folder names of its own."""
+    lake = lake_with_history(spark, source, landing_prefix=landing_folder, history_prefix=history_folder)
+    return run_landing_to_gold(load(spark, source, "sites"), lake, run_time, restore_landing_of(spark, source, lake))
+
+
 def job_unified_gold(spark: SparkSession, source: Source) -> DataFrame:
     """Score batch and streamed readings together as unified gold."""
     lake = scratch_lake(spark)

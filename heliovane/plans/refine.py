@@ -57,7 +57,7 @@ def refine_new_files(
     spark: SparkSession, history: str, refined: str, checkpoint: str, options: RefineOptions = USUAL
 ) -> DataFrame:
     """Append the rows of the history files that no earlier run has seen, each with its ``file_name``."""
-    lines = follow_history(spark, history, options.skip_damaged)
+    lines = follow_history(spark, history, f"{checkpoint}/files", options.skip_damaged)
     rows = refine_lines(lines, options.layouts, options.strict, keep=["file_name"])
     with tuned_for_small_files(spark):
         append_stream(rows, refined, Run(checkpoint)).awaitTermination()

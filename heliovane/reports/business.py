@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.functions.scores import STANDARD, Scoring
-from heliovane.operators.gold import stack
-from heliovane.reports.daily import daily_potential, top_solar_days, worst_wind_day
-from heliovane.reports.solar import hourly_solar_profile
+from heliovane.functions.stats import mean_score
+from heliovane.operators.gold import dated, stack
+from heliovane.reports.daily import top_solar_days, worst_wind_day
 from heliovane.schemas import SITE
 from heliovane.sources.scratch import materialize
 
@@ -27,12 +27,17 @@ def _answer(name: str, rows: DataFrame, period: Column, mean: str) -> DataFrame:
 
 
 def business_answers(gold: DataFrame, scoring: Scoring = STANDARD) -> DataFrame:
-    """Per site: the hourly solar profile, the daily wind, the three best solar days and the worst wind day."""
-    daily = materialize(daily_potential(gold), "daily")
+    """Per site: the hourly solar profile, the daily wind, the three best solar days and the worst wind day.
+
+    One pass over gold gives both the means by date and those by hour.
+    """
+    periods = dated(gold).groupingSets([[SITE, "obs_date"], [SITE, "obs_hour"]], SITE, "obs_date", "obs_hour")
+    means = materialize(periods.agg(mean_score("solar"), mean_score("wind")), "means")
+    daily, hourly = means.where(F.col("obs_date").isNotNull()), means.where(scoring.is_daylight(F.col("obs_hour")))
     date = F.col("obs_date").cast("string")
     hour = F.lpad(F.col("obs_hour").cast("string"), 2, "0")
     return stack(
-        _answer("hourly_solar", hourly_solar_profile(gold, scoring), hour, "mean_solar"),
+        _answer("hourly_solar", hourly, hour, "mean_solar"),
         _answer("daily_wind", daily, date, "mean_wind"),
         _answer("best_solar_day", top_solar_days(daily), date, "mean_solar"),
         _answer("worst_wind_day", worst_wind_day(daily), date, "mean_wind"),

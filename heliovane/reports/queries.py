@@ -102,6 +102,11 @@ def wind_duration_curve(spark: SparkSession, source: Source) -> DataFrame:
     return wind.wind_duration_curve(load_gold(spark, source))
 
 
+def wind_rose(spark: SparkSession, source: Source) -> DataFrame:
+    """The directions that each site's wind and its energy come from, which only raw history records."""
+    return wind.wind_rose(load_spread(spark, source, "history_lines"))
+
+
 def wind_ramps(spark: SparkSession, source: Source) -> DataFrame:
     """Changes of 20 points or more between readings at most three hours apart."""
     return wind.wind_ramps(load_gold(spark, source))

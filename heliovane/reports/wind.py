@@ -1,4 +1,4 @@
-"""The wind resource of each site: its cycles, its levels and its sudden changes."""
+"""The wind resource of each site: its cycles, its levels, its directions and its sudden changes."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from heliovane.functions.stats import hundredths, mean_from_totals, mean_of_hund
 from heliovane.functions.timeparts import DAY, HOUR, epoch_to_date, floor_to
 from heliovane.operators.cleaning import drop_incomplete
 from heliovane.operators.gold import dated
+from heliovane.operators.normalize import wind_vectors
 from heliovane.operators.series import points_per_second, with_next_point
 from heliovane.schemas import SITE
 
@@ -51,6 +52,37 @@ def wind_duration_curve(gold: DataFrame, step: int = 10, top_level: int = 250) -
     )
 
 
+def wind_rose(lines: DataFrame, sector_width: int = 30) -> DataFrame:
+    """Per site and sector of the compass, the share of the wind's readings and of its energy, from raw history.
+
+    A sector is named for its middle and includes its lower edge. Calms have no direction and are left
+    out. Energy goes with the cube of the speed, so it may come from elsewhere than most readings do.
+    """
+    speed, direction, sectors = F.col("wind_speed"), F.col("wind_deg"), list(range(0, 360, sector_width))
+    used = wind_vectors(lines).where((speed > 0) & is_plausible("wind_speed") & direction.between(0, 360))
+    nearest = F.floor((F.floor(direction / (sector_width / 2)) + 1) / 2) * sector_width % 360
+    totals = F.struct(F.count("*").alias("n"), F.avg(speed).alias("mean"), F.sum(F.pow(speed, 3)).alias("energy"))
+    roses = (
+        used.groupBy(SITE, nearest.cast("int").alias("sector"))
+        .agg(totals.alias("totals"))
+        .groupBy(SITE)
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("sector", "totals"))).alias("rose"),
+            F.sum("totals.n").alias("n"),
+            F.sum("totals.energy").alias("energy"),
+        )
+    )
+    own = F.try_element_at("rose", "sector")
+    return roses.withColumn("sector", F.explode(F.lit(sectors))).select(
+        SITE,
+        "sector",
+        F.zeroifnull(own["n"]).alias("n_readings"),
+        F.zeroifnull(own["n"] / F.col("n")).alias("reading_share"),
+        own["mean"].alias("mean_speed"),
+        F.zeroifnull(F.try_divide(own["energy"], F.col("energy"))).alias("energy_share"),
+    )
+
+
 def wind_ramps(gold: DataFrame, max_seconds: int = 3 * HOUR, min_change: float = 20.0) -> DataFrame:
     """Rises and falls of at least ``min_change`` between a site's consecutive, close readings."""
     change = (hundredths(F.col("next_value")) - hundredths(F.col("wind_potential"))) / 100

@@ -1,5 +1,6 @@
 """What the batch jobs do to the lake: reruns, failures, layouts and reports. File contents are made up."""
 
+import bz2
 import csv
 import gzip
 import hashlib
@@ -15,18 +16,20 @@ from pyspark.errors import AnalysisException
 from heliovane.operators.gold import to_gold, with_calendar
 from heliovane.plans.archive import archive_latest, archive_missing, landing_files, run_stamp
 from heliovane.plans.business_report import write_business_report
+from heliovane.plans.cleanup import clean_scratch_landing
 from heliovane.plans.gold import backfill_gold, publish_gold, read_site
-from heliovane.plans.lake_runs import run_daily_batch, run_whole_lake
+from heliovane.plans.lake_runs import run_daily_batch, run_landing_to_gold, run_whole_lake
 from heliovane.plans.refine import RefineOptions, rebuild_refined, refine_new_files, refine_validated
 from heliovane.plans.unified import publish_unified
 from heliovane.schemas import GOLD, OBSERVATION, SITE
 from heliovane.sources.csv_export import export_csv, read_csv_tree
-from heliovane.sources.history import read_numbered_history
+from heliovane.sources.history import read_history
+from heliovane.sources.lake import Lake
 from heliovane.sources.parquet import replace_table
-from heliovane.sources.restore import restore_landing
+from heliovane.sources.restore import restore_landing, scratch_lake
 from heliovane.sources.tables import load
 from heliovane.streaming.topic import follow_mirror
-from tests.support import DAY, NOON, assert_rows, envelope, files_under, frame, put, put_history, reading, send
+from tests.support import DAY, NOON, assert_rows, envelope, files_under, frame, instant, put, put_history, reading, send
 
 RUN_TIME = datetime(2026, 3, 5, 23, 40, 35, tzinfo=timezone.utc)
 
@@ -106,7 +109,7 @@ def test_validation_accounts_for_every_line(spark, lake):
     put_history(lake, "north", "2", [reading(temp=25.0), reading(temp=10.0)])
     put(lake, "raw/history/north/3.jsonl.gz", gzip.compress(f"\nno signal\n{incomplete}\n".encode()))
 
-    result = refine_validated(read_numbered_history(spark, lake.history), lake.refined, lake.path("quarantine"))
+    result = refine_validated(read_history(spark, lake.history), lake.refined, lake.path("quarantine"))
 
     assert (result.n_kept, result.n_rejected, result.n_superseded) == (2, 2, 2)
     assert_rows(result.clean.select("temp", "file_name", "line_no"), [(20.0, "1.jsonl.gz", 2), (10.0, "2.jsonl.gz", 2)])
@@ -135,16 +138,84 @@ def test_one_site_is_read_without_opening_the_others(spark, lake):
     assert read_site(spark, lake.gold, "unknown").collect() == []
 
 
-def test_a_failed_refine_leaves_gold_as_it_was(spark, lake):
+def test_a_failed_refine_leaves_refined_and_gold_as_they_were(spark, lake):
     put_history(lake, "north", "a", [reading()])
     run_daily_batch(spark, lake)
-    published = files_under(lake.path("analytics"))
+    published = [files_under(lake.path(layer)) for layer in ("refined", "analytics")]
     put(lake, "raw/history/north/b.jsonl.gz", b"not gzip")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|not a gzip"):
+    with pytest.raises(Exception, match="north/b.jsonl.gz doesn't unpack"):
+        run_daily_batch(spark, lake)
+    assert [files_under(lake.path(layer)) for layer in ("refined", "analytics")] == published
+
+
+def test_gold_is_not_built_on_a_first_refine_that_failed(spark, lake):
+    put(lake, "raw/history/north/b.jsonl.gz", b"not gzip")
+    with pytest.raises(Exception, match="not a gzip"):
         run_daily_batch(spark, lake)
     with pytest.raises(FileNotFoundError, match="has not succeeded"):
         publish_gold(spark, lake.refined, lake.gold)
-    assert files_under(lake.path("analytics")) == published
+
+
+def test_history_files_count_whatever_their_names(spark, lake):
+    line = json.dumps(envelope(reading())).encode()
+    names = ["_a.jsonl.gz", ".b", "c.jsonl.gz._COPYING_", "d.jsonl.bz2", "10:30.jsonl.gz", "e%20[*].gz", ".f.crc"]
+    files = dict.fromkeys(names, gzip.compress(line)) | {"g.bz2": bz2.compress(line), "plain": line}
+    for name, content in files.items():
+        put(lake, f"raw/history/_north/_2024/{name}", content)
+    put(lake, "raw/history/_north/.plain.crc", b"crc\0\0\0\2\0")
+    expected = [(*reading("_north").values(), name) for name in files]
+    assert_rows(rebuild_refined(spark, lake.history, lake.refined), [row[:-1] for row in expected])
+    assert_rows(refine_new_files(spark, lake.history, lake.path("appended"), lake.checkpoint("refine")), expected)
+
+
+def test_lines_are_numbered_through_a_file_of_many_blocks(spark, lake):
+    put(lake, "raw/history/north/long.gz", gzip.compress("".join(f"{n}\n\n" for n in range(1, 200_000, 2)).encode()))
+    lines = read_history(spark, lake.history)
+    assert lines.count() == lines.where("line_text = if(line_no % 2 = 1, string(line_no), '')").count() == 200_000
+
+
+def test_copies_that_do_not_unpack_are_reported_and_give_no_rows(spark, tmp_path):
+    lake, line = Lake(str(tmp_path), "in/drop/", "vault/json/"), json.dumps(envelope(reading())).encode()
+    whole = gzip.compress(line + b'\n\n{"_airbyte_data": {"dt": 5}, "x": "\xff"}')
+    landed = {"north": whole, "cut": whole[:-4], "plain": line, "empty": b""}
+    for site, content in landed.items():
+        put(lake, f"in/drop/{site}/_new", content)
+    put_history(lake, "unlisted", "a", [reading()])
+
+    gold = run_landing_to_gold(named(spark, *landed), lake, RUN_TIME)
+
+    key = "vault/json/{}/20260305T234035Z__new".format
+    expected = [(NOON, 14.0, key("north")), (None, 0.0, key("north")), (NOON, 14.0, "vault/json/unlisted/a.jsonl.gz")]
+    assert_rows(gold.select("dt", "solar_potential", "history_key"), expected)
+    assert_rows(read_csv_tree(spark, lake.gold_csv, GOLD, other_columns=True), gold)
+    report = spark.read.parquet(lake.path("logs/unreadable_history/20260305T234035Z"))
+    assert_rows(report, [(key("cut"), "damaged"), (key("plain"), "not_gzip"), (key("empty"), "empty")])
+
+
+def test_cleanup_deletes_only_what_history_holds_and_only_in_scratch(spark, lake):
+    scratch, sites, cut_off = scratch_lake(spark), named(spark, "north", "south"), instant(200)
+    put(scratch, "raw/history/north/one.gz", gzip.compress(b"a\n"))
+    put(scratch, "raw/history/north/20250101T000000Z_edited.gz", gzip.compress(b"b\n"))
+    files = {
+        "north/deep/old": (gzip.compress(b"b\n \na\na"), 199.999, "deleted", 3, 0),
+        "north/blank": (gzip.compress(b"\n"), 100, "deleted", 0, 0),
+        "north/new": (gzip.compress(b"a"), 200, "recent", 1, 0),
+        "north/edited.gz": (gzip.compress(b"b\r\nb\r\na"), 300, "unarchived", 3, 2),
+        "north/plain": (b"a", 100, "unreadable", None, None),
+        "south/old": (gzip.compress(b"a"), 100, "unarchived", 1, 1),
+    }
+    for key, (content, modified, *_) in files.items():
+        put(scratch, f"raw/landing/{key}", content, modified)
+    put(scratch, "raw/landing/unlisted/blank", gzip.compress(b""), 100)
+    before = files_under(scratch.path("raw"))
+
+    expected = [(f"raw/landing/{key}", key[:5], *outcome) for key, (_, _, *outcome) in files.items()]
+    assert_rows(clean_scratch_landing(sites, scratch, cut_off, scratch.path("first")), expected)
+    staying = [row for row in expected if row[2] != "deleted"]
+    assert_rows(clean_scratch_landing(sites, scratch, cut_off, scratch.path("second")), staying)
+    assert before.keys() - files_under(scratch.path("raw")).keys() == {"landing/north/deep/old", "landing/north/blank"}
+    with pytest.raises(PermissionError):
+        clean_scratch_landing(sites, lake, cut_off, lake.path("report"))
 
 
 def test_damaged_files_are_skipped_only_on_request(spark, lake):

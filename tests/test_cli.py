@@ -50,6 +50,24 @@ def test_from_landing_files_and_messages_to_reports(spark, lake):
     assert_rows(spark.read.parquet(lake.path("fresh")), fresh)
 
 
+def test_a_lake_with_folder_names_of_its_own(spark, lake):
+    put(lake, "in/drop/north/a.jsonl.gz", gzip.compress(json.dumps(envelope(reading())).encode()), modified=NOON)
+    send(spark, lake.topic_mirror, [reading("south")])
+    own = {"lake": lake.root, "landing_prefix": "in/drop/", "history_prefix": "vault/json"}
+
+    assert run("archive", site="north", run_time="2025-03-14T06:00:00", **own) == 0
+    assert run("daily", **own) == 0
+    assert run("lake", **own) == 0
+    assert run("landing-to-gold", site="north", run_time="2025-03-15T06:00:00", **own) == 0
+    assert run("cleanup-list", site="north", cut_off="2025-01-01", output=lake.path("outcomes"), **own) == 0
+
+    copies = [(f"vault/json/north/202503{day}T060000Z_a.jsonl.gz",) for day in (14, 15)]
+    assert_rows(spark.read.parquet(lake.gold).select("history_key"), copies)
+    assert spark.read.parquet(lake.unified_gold).count() == 2
+    assert_rows(spark.read.parquet(lake.path("outcomes")), [("in/drop/north/a.jsonl.gz", "north", "deleted", 1, 0)])
+    assert Path(lake.path("in/drop/north/a.jsonl.gz")).exists()
+
+
 @pytest.mark.parametrize(
     ("command", "paths"),
     [
@@ -57,6 +75,7 @@ def test_from_landing_files_and_messages_to_reports(spark, lake):
         ("refine", ["history", "refined"]),
         ("gold", ["refined", "gold"]),
         ("daily", ["lake"]),
+        ("landing-to-gold", ["lake"]),
         ("unified", ["refined", "processed_stream", "unified"]),
         ("lake", ["lake"]),
         ("stream-raw", ["raw_stream", "checkpoint"]),

@@ -2,22 +2,26 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from heliovane.catalog import all_queries
 from heliovane.functions.reshape import one_row_each
 from heliovane.operators.fitting import histogram_shards
-from heliovane.operators.gold import to_gold
-from heliovane.operators.joins import attach
+from heliovane.operators.gold import to_gold, to_local_gold
+from heliovane.operators.joins import attach, on_dates_of
 from heliovane.operators.normalize import CURRENT_LAYOUT, ENVELOPE_LAYOUT, parse_messages, refine_lines
-from heliovane.reports.solar import potential_by_sky_condition
-from heliovane.schemas import MEASURES, SITE
+from heliovane.plans.gold import missing_readings, write_gold
+from heliovane.quality.readings import batch_stream_reconcile
+from heliovane.reports.solar import daylight_window_fit, potential_by_sky_condition
+from heliovane.schemas import MEASURES, OBSERVATION, READING_VALUES, SITE, SITE_CONFIG
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.tables import load
 from heliovane.streaming.hops import classify_messages
 from heliovane.streaming.live_gold import low_wind_thresholds
-from tests.support import final_plan, settings
+from tests.awkward import START
+from tests.support import DAY, assert_rows, final_plan, frame, reading, settings
 
 TINY_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -114,6 +118,46 @@ def test_a_join_with_its_own_summary_splits_the_hot_site(spark, skewed):
         assert "skew=true" in final_plan(attach(skewed, skewed.groupBy(SITE).count(), [SITE]))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda readings, sites: daylight_window_fit(to_gold(readings), sites),
+        to_local_gold,
+        lambda readings, sites: missing_readings(readings.where("dt % 2 = 0"), readings),
+    ],
+    ids=["daylight", "local time", "backfill"],
+)
+def test_every_join_of_raw_readings_by_site_splits_the_hot_site(spark, skewed, job):
+    values = {name: F.lit(1).cast(OBSERVATION[name].dataType) for name in READING_VALUES}
+    readings = skewed.withColumns({"dt": F.pmod("dt", F.lit(10**7)), **values})
+    names = ["hot", *map(str, range(61))]
+    sites = spark.createDataFrame([(name, 1.0, 2.0, "Europe/Rome") for name in names], SITE_CONFIG)
+    with settings(spark, TINY_LIMITS):
+        assert re.search(rf"skew=true\) \[{SITE}#\d+\]", final_plan(job(readings, sites)))
+
+
+def test_the_streamed_dates_reach_the_scan_of_the_history_as_ranges(spark, awkward):
+    streamed = frame(spark, [reading(dt=START + day * DAY + 5) for day in (0, 1, 3)])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        plan = final_plan(batch_stream_reconcile(load(spark, awkward, "readings"), streamed))
+    for first, end in [(START, START + 2 * DAY), (START + 3 * DAY, START + 4 * DAY)]:
+        assert f"And(GreaterThanOrEqual(dt,{first}),LessThanOrEqual(dt,{end - 1}))" in plan
+
+
+def test_scattered_dates_are_selected_exactly(spark):
+    rows = spark.range(-50, 400).selectExpr(f"id * {DAY // 2} AS dt")
+    wanted = [day * DAY + offset for day in range(-20, 150, 3) for offset in (0, DAY // 2)]
+    other = spark.createDataFrame([(dt + 1,) for dt in wanted] + [(None,), (2**62,)], "dt long")
+    assert_rows(on_dates_of(rows, other), [(dt,) for dt in wanted])
+
+
+def test_gold_files_are_in_the_order_of_time(spark, awkward, tmp_path):
+    write_gold(load(spark, awkward, "readings"), str(tmp_path / "gold"))
+    for file in tmp_path.rglob("*.parquet"):
+        times = pq.ParquetFile(file).read(["dt"])["dt"].drop_null().to_pylist()
+        assert times == sorted(times)
+
+
 def test_a_hot_site_is_written_by_several_tasks_and_small_sites_by_few(spark, skewed, tmp_path):
     with settings(spark, TINY_LIMITS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
         assert replace_table(skewed, str(tmp_path), SITE).count() == 200_000
