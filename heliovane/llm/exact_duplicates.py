@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliovane.llm.frames import as_lookup, doc_key, id_in, staged, whole_text
+from heliovane.llm.frames import doc_key, id_in, staged, whole_text
 from heliovane.llm.quotient_filter import CountingQuotientFilter
 from heliovane.llm.ragged import run_starts
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import as_lookup, attach
 from heliovane.session import task_count
 
 _BATCHES_PER_FILTER = 200

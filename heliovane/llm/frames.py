@@ -16,8 +16,6 @@ from heliovane.sources.scratch import materialize
 PORTION_BYTES = 2 << 20
 """The text that a task works on at once. With the longest single text, it bounds the task's memory."""
 
-MAX_BROADCAST_ROWS = 1_000_000
-
 DOC_KEY = "struct<no_id:boolean,id:long,variant:int>"
 
 # Once a step's result is a table in the shared folder, nothing needs its shuffle files any more.
@@ -34,14 +32,6 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """A staged table of fixed-width rows, ready to be joined to texts.
-
-    Up to :data:`MAX_BROADCAST_ROWS` rows it is broadcast and the texts stay where they are; beyond, both are shuffled.
-    """
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
-
-
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

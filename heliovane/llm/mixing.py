@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliovane.llm.frames import as_lookup, doc_id, staged, unused_name, whole_text
+from heliovane.llm.frames import doc_id, staged, unused_name, whole_text
+from heliovane.operators.joins import as_lookup
 
 
 @dataclass(frozen=True)

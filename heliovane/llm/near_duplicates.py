@@ -20,21 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heliovane.llm.frames import (
-    DOC_KEY,
-    as_lookup,
-    doc_key,
-    id_in,
-    map_portions,
-    staged,
-    text_bytes,
-    texts_in,
-    unused_name,
-)
+from heliovane.llm.frames import DOC_KEY, doc_key, id_in, map_portions, staged, text_bytes, texts_in, unused_name
 from heliovane.llm.graph import connected_components, relabelled
 from heliovane.llm.probminhash import Shingles, band_keys, probability_jaccard, signatures
 from heliovane.llm.ragged import as_lists, owners
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import as_lookup, attach
 
 # A similarity that equals the threshold must reach it, whatever the order of its floating-point sums.
 _TOLERANCE = 1e-9

@@ -97,7 +97,8 @@ def test_held_out_documents_get_their_language(spark, sample):
     labels = dict(sql_rows(sample, "SELECT doc_id, lang FROM documents WHERE lang IS NOT NULL AND text IS NOT NULL"))
     rows = queries.language_id(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
-    assert np.mean([row.lang_pred == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    right = [row.lang_pred == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean(right) > 0.95
 
 
 @pytest.mark.parametrize("query", [queries.language_id, queries.license_scan, queries.decontamination])
