@@ -39,13 +39,13 @@ def _one_of(raw: bytes, wanted: bytes) -> np.ndarray:
 
 def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the first byte of every sentence in a batch, each followed by the batch's end."""
-    blank, stop, closer = (_one_of(words.raw, wanted) for wanted in (b" \t\n\v\f\r", b".!?", b"\"')]"))
-    breaks = _one_of(words.raw, b"\n").copy()
-    breaks[1:] |= blank[1:] & stop[:-1]
-    breaks[2:] |= blank[2:] & closer[1:-1] & stop[:-2]
+    blank = _one_of(words.raw, b" \t\n\v\f\r")
     after_blanks = np.append(np.flatnonzero(np.diff(blank, prepend=True) & ~blank), blank.size)
-    after_break = after_blanks[np.searchsorted(after_blanks, np.append(0, np.flatnonzero(breaks)))]
+    stops = np.append(-1, np.flatnonzero(_one_of(words.raw, b".!?\n")))
+    after_break = after_blanks[np.searchsorted(after_blanks, stops, side="right")]
     next_word = np.searchsorted(words.starts, after_break)
+    before_next_word = next_word == np.searchsorted(words.starts, stops)
+    next_word, after_break = next_word[before_next_word], after_break[before_next_word]
     is_last = np.append(next_word[:-1] != next_word[1:], True)
     return next_word[is_last], after_break[is_last]
 
@@ -116,8 +116,8 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     One row per input row: ``doc_id``, the remaining ``text``, ``changed``, ``n_chars_removed``, and the
     ``removed`` stretches as character ranges of the original, from 0 and without their ends.
 
-    A sentence ends at a line feed, or at ``.``, ``!`` or ``?`` before white space, with at most one
-    closing quote or bracket between. Spans are equal if their words are, whatever the case and
+    A sentence ends at a line feed, or at ``.``, ``!`` or ``?`` with white space before the next word,
+    and includes that white space. Spans are equal if their words are, whatever the case and
     punctuation. The first is that of the smallest ``doc_id``, then the earliest in its text. Different
     texts under one id are ordered by a hash; rows repeated with the same id and text are one document
     and get the same result. A null text comes back empty, and one too short for a span unchanged.

@@ -26,8 +26,8 @@ def without_repeats(texts: list[list[str]], spans: Spans) -> list[str]:
 @pytest.mark.parametrize("spans", [Spans(), Spans(2, 1, 99)], ids=["usual", "plain pairs"])
 def test_every_run_that_occurred_before_goes(spark, spans):
     rng = random.Random(5)
-    pool = [sentence(rng, size, "fr") for size in (2, 3, 5, 9, 17, 31)]
-    texts = [[rng.choice(pool) + rng.choice([" ", "\n", '"  ']) for _ in range(rng.randint(0, 9))] for _ in range(60)]
+    pool = [sentence(rng, size, "fr") for size in (2, 3, 9, 17, 31)] + ["(It is 3.14, or a.b?"]
+    texts = [[rng.choice(pool) + rng.choice([" ", "\n", '")  ']) for _ in range(rng.randint(0, 9))] for _ in range(60)]
     docs = documents(spark, enumerate(map("".join, texts)))
     found = sorted(remove_repeated_spans(docs, spans).collect())
     assert [row.text for row in found] == without_repeats(texts, spans)
