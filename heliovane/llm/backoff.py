@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from heliovane.llm.frames import arrow_schema, doc_id, map_portions, staged, text_bytes, texts_in
 from heliovane.llm.ragged import as_lists, bounds_of, owners, packed, ranges, run_starts, unpacked
 from heliovane.llm.words import Words, hash_each, hash_runs
+from heliovane.operators.joins import as_lookup
 from heliovane.session import task_count
 
 _BLOCKS = "doc_ids array<long>, n_words long, lengths binary, vocabulary binary, codes binary"
 _NGRAMS = "partition int, block long, keys binary, counts binary"
-_COUNT_TABLE = "partition int, keys binary, counts binary"
+_COUNT_TABLE = "partition int, n_blocks long, keys binary, counts binary"
 _JOINED = "block long, partition int, counts binary"
 _SCORES = "doc_id long, n_words long, log10_score double, perplexity double, n_backoffs long, n_unknown long"
 
@@ -34,14 +35,15 @@ _SCORES = "doc_id long, n_words long, log10_score double, perplexity double, n_b
 class Backoff:
     """The longest n-gram, and the factor paid for each step down to a shorter one.
 
-    ``block_bytes`` of text make a block and ``partition_words`` words a hash partition. They bound the
-    memory of a task and don't change the scores.
+    ``block_bytes`` of text make a block and ``partition_words`` words a hash partition, which is
+    joined with ``blocks_per_join`` blocks at a time. They bound the memory of a task and don't change the scores.
     """
 
     order: int = 3
     factor: float = 0.4
     block_bytes: int = 4 << 20
     partition_words: int = 1 << 20
+    blocks_per_join: int = 1 << 20
 
     def __post_init__(self):
         if self.order < 1 or not 0 < self.factor <= 1:
@@ -52,8 +54,8 @@ def _one_cell(values: np.ndarray) -> pa.BinaryArray:
     return packed(values, bounds_of([values.size]))
 
 
-def _blocks(docs: DataFrame, model: Backoff) -> tuple[DataFrame, int]:
-    """The documents' words, in numbered blocks, and how many words there are."""
+def _blocks(docs: DataFrame, model: Backoff) -> tuple[DataFrame, int, int]:
+    """The documents' words in numbered blocks, and how many blocks and words there are."""
 
     def to_block(rows: pa.RecordBatch) -> tuple:
         words = Words(texts_in(rows["text"]))
@@ -63,7 +65,7 @@ def _blocks(docs: DataFrame, model: Backoff) -> tuple[DataFrame, int]:
 
     blocks = map_portions(docs.select(doc_id(), text_bytes()), to_block, _BLOCKS, model.block_bytes)
     blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
-    return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
+    return blocks, *blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_words"))).first()
 
 
 class _Block:
@@ -97,22 +99,28 @@ def _exploded(blocks: DataFrame, order: int, n_partitions: int) -> DataFrame:
 
 
 def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
-    """Per hash partition, its n-grams in ascending order and their counts over all blocks."""
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys, counts = unpacked(rows["keys"], np.uint64)[0], unpacked(rows["counts"], np.int32)[0]
-        merged = np.argsort(keys, kind="stable")
-        firsts = run_starts(keys[merged])
-        totals = np.add.reduceat(counts[merged], firsts, dtype=np.int64)
-        wanted = totals >= min_count
-        cells = {"keys": _one_cell(keys[merged[firsts[wanted]]]), "counts": _one_cell(totals[wanted])}
-        return pa.table({"partition": rows["partition"][:1]} | cells)
+    """Per hash partition, its n-grams in ascending order, their counts, and how many blocks have any of them."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, n_blocks = np.empty(0, np.uint64), np.empty(0, np.int64), 0
+        for rows in batches:
+            keys = np.append(keys, unpacked(rows["keys"], np.uint64)[0])
+            counts = np.append(counts, unpacked(rows["counts"], np.int32)[0])
+            merged = np.argsort(keys, kind="stable")
+            firsts = run_starts(keys[merged])
+            keys, counts = keys[merged[firsts]], np.add.reduceat(counts[merged], firsts)
+            n_blocks += rows.num_rows
+        cells = {"keys": _one_cell(keys[counts >= min_count]), "counts": _one_cell(counts[counts >= min_count])}
+        yield pa.record_batch({"partition": rows["partition"][:1], "n_blocks": [n_blocks]} | cells)
 
     return ngrams.groupBy("partition").applyInArrow(add_up, _COUNT_TABLE)
 
 
-def _joined(ngrams: DataFrame, count_table: DataFrame) -> DataFrame:
-    """Left join, partition by partition: each row's n-grams are replaced with their counts in the table, or 0."""
+def _joined(ngrams: DataFrame, count_table: DataFrame, blocks_per_join: float) -> DataFrame:
+    """Left join, partition by partition: each row's n-grams are replaced with their counts in the table, or 0.
+
+    The partition of an n-gram that very many blocks have is salted, and its share of the table repeated.
+    """
 
     def look_up(rows: pa.Table, table: pa.Table) -> pa.Table:
         keys, bounds = unpacked(rows["keys"], np.uint64)
@@ -122,7 +130,12 @@ def _joined(ngrams: DataFrame, count_table: DataFrame) -> DataFrame:
         counts = packed(np.where(known[slots] == keys, totals[slots], 0), bounds)
         return pa.table({"block": rows["block"], "partition": rows["partition"], "counts": counts})
 
-    return ngrams.groupBy("partition").cogroup(count_table.groupBy("partition")).applyInArrow(look_up, _JOINED)
+    n_salts = F.ceil(F.col("n_blocks") / blocks_per_join)
+    hot = count_table.where(n_salts > 1).select("partition", n_salts.alias("n_salts"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64("block"), "n_salts"))
+    salted = ngrams.join(as_lookup(hot), "partition", "left").withColumn("salt", salt).groupBy("partition", "salt")
+    repeated = count_table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).groupBy("partition", "salt")
+    return salted.cogroup(repeated).applyInArrow(look_up, _JOINED)
 
 
 def _counts_by_position(block: _Block, order: int, totals: np.ndarray, without_own: bool) -> np.ndarray:
@@ -175,17 +188,19 @@ def score_documents(docs: DataFrame, reference: DataFrame | None = None, model:
     own, so repeated rows vouch for each other. A text without words has score 0 and null perplexity.
     """
     without_own = reference is None
-    blocks, n_words = _blocks(docs, model)
-    corpus, corpus_words = (blocks, n_words) if without_own else _blocks(reference, model)
+    blocks, n_blocks, n_words = _blocks(docs, model)
+    corpus, corpus_blocks, corpus_words = (blocks, n_blocks, n_words) if without_own else _blocks(reference, model)
     n_partitions = max(task_count(docs.sparkSession), max(n_words, corpus_words) // model.partition_words)
     # An n-gram that occurs once is unknown to all other documents, so their table can do without it.
     min_count = 2 if without_own else 1
+    # The table counts the corpus's blocks, each of which stands for this many of the documents'.
+    scale = max(n_blocks, 1) / max(corpus_blocks, 1)
 
     joins = []
     for order in range(model.order, 0, -1):
-        table = _count_table(_exploded(corpus, order, n_partitions), min_count)
-        joined = _joined(_exploded(blocks, order, n_partitions), table)
-        joins.append(staged(joined, f"counts-{order}").withColumn("order", F.lit(order)))
+        table = staged(_count_table(_exploded(corpus, order, n_partitions), min_count), f"counts-{order}")
+        joined = _joined(_exploded(blocks, order, n_partitions), table, model.blocks_per_join / scale)
+        joins.append(staged(joined, f"joined-{order}").withColumn("order", F.lit(order)))
 
     fields = arrow_schema(_SCORES)
 

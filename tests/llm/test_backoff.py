@@ -8,7 +8,7 @@ import pytest
 
 from heliovane.llm.backoff import Backoff, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def ngram_counts(texts: list[str | None], order: int) -> Counter:
@@ -41,11 +41,16 @@ def rows():
     return [*enumerate(texts + ODD_TEXTS), (30, texts[30]), (None, "w0 w1 W0!")]
 
 
-@pytest.mark.parametrize("model", [Backoff(), Backoff(4, 0.5, block_bytes=300, partition_words=1_000)], ids=str)
+@pytest.mark.parametrize(
+    "model",
+    [Backoff(), Backoff(4, 0.5, block_bytes=300, partition_words=1_000, blocks_per_join=4)],
+    ids=["usual", "tiny and salted"],
+)
 def test_each_document_is_scored_by_all_the_others(spark, rows, model):
     counts = ngram_counts([text for _, text in rows], model.order)
     expected = [(key, *by_definition(text, counts - ngram_counts([text], model.order), model)) for key, text in rows]
-    assert_rows(score_documents(documents(spark, rows), model=model), expected)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert_rows(score_documents(documents(spark, rows), model=model), expected)
 
 
 @pytest.mark.parametrize("n_reference", [25, 0])
