@@ -182,3 +182,28 @@ def sensor_fault_scoring(readings: DataFrame, sites: DataFrame) -> DataFrame:
         .withColumn("fault_score", F.greatest(F.lit(0.0), *evidence))
         .select(*OBSERVATION.names, score, F.when(score >= 0.5, reason).alias("fault_reason"))
     )
+
+
+def fault_ticket_check(scored: DataFrame, tickets: DataFrame, open_seconds: int = 2 * DAY) -> DataFrame:
+    """Per maintenance ticket, the ``n_readings`` in its period, the ``n_flagged`` of those, and the ``finding``.
+
+    A ticket is ``confirmed`` if most of its readings are flagged, ``unconfirmed`` if they aren't, which
+    means a false alarm or a fault that the scores miss, and otherwise has ``no_readings``. The log is kept
+    by hand: sites match in any case, swapped times are put in order, and a ticket without an end lasts
+    ``open_seconds``. A ticket meets only the readings of its own site and days.
+    """
+    began, ended = F.col("first_dt"), F.coalesce("last_dt", F.col("first_dt") + open_seconds)
+    first, last, site = F.least(began, ended), F.greatest(began, ended), F.lower(SITE).alias("site")
+    days = F.explode(F.sequence(F.floor(first / DAY), F.floor(last / DAY))).alias("day")
+    periods = tickets.select("ticket_id", site, first.alias("first"), last.alias("last"), days)
+    counts = (
+        scored.select(site, "dt", F.floor(F.col("dt") / DAY).alias("day"), "fault_reason")
+        .join(periods.hint("merge"), ["day", "site"])
+        .where(F.col("dt").between(F.col("first"), F.col("last")))
+        .groupBy("ticket_id")
+        .agg(F.count("*").alias("n_readings"), F.count("fault_reason").alias("n_flagged"))
+    )
+    n_readings, n_flagged = F.col("n_readings"), F.col("n_flagged")
+    finding = F.when(n_readings == 0, "no_readings").when(2 * n_flagged > n_readings, "confirmed")
+    checked = tickets.join(counts, "ticket_id", "left").fillna(0, ["n_readings", "n_flagged"])
+    return checked.withColumn("finding", finding.otherwise("unconfirmed"))

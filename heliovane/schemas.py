@@ -73,3 +73,13 @@ HISTORY_LINE = extend(
 
 MESSAGE = extend(StructType(), msg_offset=LongType(), sent_at=TimestampType(), value=BinaryType())
 """Undecoded messages of the live topic."""
+
+FAULT_TICKET = extend(
+    StructType(),
+    ticket_id=LongType(),
+    source_stream=StringType(),
+    sensor=StringType(),
+    first_dt=LongType(),
+    last_dt=LongType(),
+)
+"""The technicians' maintenance log, which is kept by hand."""

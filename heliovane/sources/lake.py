@@ -31,6 +31,10 @@ class Lake:
     def sites(self) -> str:
         return self.path("config/sites")
 
+    @property
+    def sensor_faults(self) -> str:
+        return self.path("maintenance/sensor_faults")
+
     @property
     def history(self) -> str:
         return self.path(self.history_prefix)

@@ -1,4 +1,4 @@
-"""The six tables that the ready-made queries read, from a live lake or from a snapshot of one.
+"""The tables that the ready-made queries read, from a live lake or from a snapshot of one.
 
 A snapshot is a folder with a Parquet table ``<name>.parquet`` for each of them.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.operators.gold import to_gold
-from heliovane.schemas import HISTORY_LINE, LANDED, LANDING_OBJECT, MESSAGE, OBSERVATION, SITE_CONFIG
+from heliovane.schemas import FAULT_TICKET, HISTORY_LINE, LANDED, LANDING_OBJECT, MESSAGE, OBSERVATION, SITE_CONFIG
 from heliovane.sources.history import read_history
 from heliovane.sources.lake import Lake
 from heliovane.sources.listing import inventory_of, list_files, read_objects
@@ -23,6 +23,7 @@ TABLES = {
     "readings": OBSERVATION,
     "topic_messages": MESSAGE,
     "stream_readings": LANDED,
+    "sensor_faults": FAULT_TICKET,
 }
 
 
@@ -35,6 +36,7 @@ def table_path(source: Source, name: str) -> str:
         "readings": source.refined,
         "topic_messages": source.topic_mirror,
         "stream_readings": source.raw_stream,
+        "sensor_faults": source.sensor_faults,
     }
     return stored[name]
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from heliovane.functions.limits import is_plausible
 from heliovane.models import queries, regimes
-from heliovane.models.faults import sensor_fault_scoring
+from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
 from heliovane.models.forecasts import forecast_errors, poor_solar_day_warning, wind_next_day_forecast
 from heliovane.models.imputation import impute_missing_clouds
 from heliovane.models.linear import LinearModel, fit_least_squares
 from heliovane.models.queries import TEST_FROM
 from heliovane.models.regimes import find_regimes, publish_regimes
 from heliovane.operators.gold import to_gold
-from heliovane.schemas import MEASURES, OBSERVATION, SITE_CONFIG
+from heliovane.schemas import FAULT_TICKET, MEASURES, OBSERVATION, SITE_CONFIG
 from heliovane.sources.tables import load, load_gold
 from tests.support import DAY, HOUR, MIDNIGHT, NOON, assert_rows, connect, frame, grouped, reading
 
@@ -218,3 +218,18 @@ def test_a_thin_season_is_judged_by_itself_and_distant_sites_still_vouch(spark):
     assert sensor_fault_scoring(frame(spark, rows), sites).where("fault_score >= 0.5").collect() == []
     alone = sensor_fault_scoring(frame(spark, rows), sites.where("source_stream = 'north'"))
     assert_rows(alone.where("fault_score >= 0.5").select("dt"), [(NOON + 300 * DAY,)] * 4)
+
+
+def test_the_scores_confirm_nearly_all_of_the_technicians_tickets(spark, sample):
+    findings = dict(queries.fault_ticket_check(spark, sample).groupBy("finding").count().collect())
+    assert sum(findings.values()) == load(spark, sample, "sensor_faults").count()
+    assert findings["confirmed"] >= 9 * findings.get("unconfirmed", 0)
+
+
+def test_a_ticket_may_be_swapped_open_ended_or_in_capitals(spark):
+    readings = [("north", DAY - 1, "stuck_temp"), ("north", DAY, "stuck_temp"), ("north", 3 * DAY, None)]
+    scored = spark.createDataFrame(readings, ["source_stream", "dt", "fault_reason"])
+    tickets = [(1, "NORTH", None, DAY, DAY - 1), (2, "north", "logger", DAY, None), (3, "north", None, 0, DAY - 2)]
+    checked = fault_ticket_check(scored, spark.createDataFrame(tickets, FAULT_TICKET))
+    findings = [(2, 2, "confirmed"), (2, 1, "unconfirmed"), (0, 0, "no_readings")]
+    assert_rows(checked, [ticket + finding for ticket, finding in zip(tickets, findings)])
