@@ -23,9 +23,13 @@ def _beside_row(docs: DataFrame, *inputs: Column | str) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter or a clear language, learned from the labelled rows. With no labels, all go."""
+    """Set ``lang`` to the language found, and drop the texts that have no letter or no clear language.
+
+    Languages are learned from the rows that have a label. If none has, no text is clear and all go.
+    """
     identified = identify_languages(_beside_row(docs, "text"), learn_languages(docs))
-    return identified.where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE).select("row.*")
+    clear = identified.where(F.col("score") >= recipe.MIN_LANGUAGE_SCORE)
+    return clear.withColumn("row", F.col("row").withField("lang", F.col("lang_pred"))).select("row.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
