@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from heliovane.llm import queries, recipe, specs
 from heliovane.llm.frames import staged
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, TABLES, prose, sql_rows, write_corpus
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, TABLES, documents, prose, sql_rows, write_corpus
 from tests.support import assert_rows, final_plan
 
 PER_DOCUMENT = [
@@ -154,3 +154,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert 0.15 < len(dropped.pop("source_mix")) / len(clean) < 0.35
     assert dropped == {name: {row[0] for row in some} for name, some in planted.items()}
     assert_rows(corpus_pipeline.run(spark, snapshot).select("doc_id"), docs.select("doc_id"))
+
+
+def test_the_language_stage_labels_a_text_that_had_no_label(spark):
+    rng, langs = random.Random(3), ["de", "fr"] * 20
+    rows = [(key, prose(rng, 30, lang), lang) for key, lang in enumerate(langs)]
+    docs = documents(spark, [*rows, (40, prose(rng, 9, "de"), None)])
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert_rows(kept.select("doc_id", "lang"), enumerate([*langs, "de"]))
