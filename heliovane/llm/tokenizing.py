@@ -1,10 +1,11 @@
 """Token ids of whole texts from a ``tokenizers`` vocabulary, encoding a repeated word only once where that is exact."""
 
 import json
-from itertools import chain, compress, repeat
+from itertools import chain, compress, count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from heliovane.llm.ragged import bounds_of, ranges
@@ -68,18 +69,21 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One text per call, so that the library keeps no other cores busy than the task's own."""
-        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return _flat([self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
-        ids, lengths = _flat(self._encode_each([text.decode(errors="replace") for text in texts]))
+        ids, lengths = self._encode_each([text.decode(errors="replace") for text in texts])
         return ids, bounds_of(lengths)
 
 
 def _cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut at ASCII blanks and before punctuation that follows a word: distinct words, codes and each text's bounds."""
+    """Cut at ASCII blanks and before punctuation that follows a word: distinct words, codes and each text's bounds.
+
+    A word of ASCII letters alone is put in lower case, as the tokenizer would do.
+    """
     raw = b"\n".join([b"", *texts, b""])
     kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
     solid = kinds != _BLANK
@@ -88,7 +92,10 @@ def _cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(raw.translate(None, _BLANKS.encode()))]
     coded = pa.Array.from_buffers(pa.large_binary(), starts.size, buffers).dictionary_encode()
     bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
-    return coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy(), bounds
+    words = coded.dictionary.view(pa.large_string())
+    folded = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words).view(pa.large_binary())
+    folded = folded.dictionary_encode()
+    return folded.dictionary.to_numpy(zero_copy_only=False), folded.indices.take(coded.indices).to_numpy(), bounds
 
 
 class WordEncoder(TextEncoder):
@@ -105,36 +112,43 @@ class WordEncoder(TextEncoder):
         self._slots: dict[bytes, int] = {}
         self._ids, self._bounds = np.empty(0, np.uint32), bounds_of([])
 
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The letters a to z pass the normaliser and the splitter unchanged, so such words go straight to the model."""
+        tokenize = self._tokenizer.model.tokenize
+        return _flat([[token.id for token in tokenize(word)] for word in words])
+
     def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters share a call and are told apart by their last tokens, unless one has several of those."""
         lines = [" ".join(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL)]
-        ids, _ = _flat(self._encode_each(lines))
+        ids, _ = self._encode_each(lines)
         lasts = np.flatnonzero(self._ends_word[ids])
-        return (ids, np.diff(lasts, prepend=-1)) if lasts.size == len(words) else _flat(self._encode_each(words))
+        return (ids, np.diff(lasts, prepend=-1)) if lasts.size == len(words) else self._encode_each(words)
 
-    def _learn(self, words: np.ndarray) -> None:
+    def _learn(self, words: np.ndarray) -> np.ndarray:
+        """Encode and remember new words, and return their slots."""
+        slots = np.empty(words.size, np.int64)
         decoded = [word.decode(errors="replace") for word in words]
-        letters = np.array([*map(str.isalpha, decoded)], bool)
-        letter_ids, letter_lengths = self._encode_letters([*compress(decoded, letters)])
-        other_ids, other_lengths = _flat(self._encode_each([*compress(decoded, ~letters)]))
-        known = len(self._slots)
-        self._slots.update(zip(chain(words[letters], words[~letters]), range(known, known + words.size)))
-        ends = self._ids.size + np.cumsum(np.concatenate([letter_lengths, other_lengths]))
-        self._bounds = np.concatenate([self._bounds, ends])
-        self._ids = np.concatenate([self._ids, letter_ids, other_ids])
-
-    def _slots_of(self, words: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, words.size)
+        letters, in_ascii = (np.fromiter(map(test, decoded), bool, words.size) for test in (str.isalpha, str.isascii))
+        for chosen, encode in (
+            (letters & in_ascii, self._encode_plain),
+            (letters & ~in_ascii, self._encode_letters),
+            (~letters, self._encode_each),
+        ):
+            ids, lengths = encode([*compress(decoded, chosen.tolist())])
+            slots[chosen] = len(self._slots) + np.arange(lengths.size)
+            self._slots.update(zip(words[chosen], count(len(self._slots))))
+            self._bounds = np.concatenate([self._bounds, self._ids.size + np.cumsum(lengths)])
+            self._ids = np.concatenate([self._ids, ids])
+        return slots
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
         if len(self._slots) > _WORDS_REMEMBERED:
             self._forget()
         words, codes, bounds = _cut(texts)
-        slots = self._slots_of(words)
+        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, words.size)
         new = slots < 0
-        self._learn(words[new])
-        slots[new] = self._slots_of(words[new])
+        slots[new] = self._learn(words[new])
         starts = self._bounds[slots]
         lengths = (self._bounds[slots + 1] - starts)[codes]
         return self._ids.take(ranges(starts[codes], lengths)), bounds_of(lengths)[bounds]
