@@ -13,6 +13,7 @@ A corpus folder holds:
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,9 @@ _RANKING, _MANIFEST = "ranking.u32", "manifest"
 _FILES = "part int, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
+# So many portions of text are encoded together, sharing the work on the words that they repeat.
+_PORTIONS_HELD = 24
+
 _MAGIC = b"HVT1"
 # Magic, documents, tokens, data bytes, and the CRC-32 of all that follows the header.
 _HEADER = "<4sIQQI"
@@ -73,12 +77,12 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for rows in in_portions(batches, "text"):
+        encoder, portions = None, in_portions(batches, "text")
+        while held := list(islice(portions, _PORTIONS_HELD)):
             encoder = encoder or encoder_type(shared.value)
-            ids, bounds = encoder.encode(texts_in(rows["text"]))
-            ended = packed(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(bounds.size))
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ended})
+            for rows, (ids, bounds) in zip(held, encoder.encode(texts_in(rows["text"]) for rows in held)):
+                ended = packed(np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(bounds.size))
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ended})
 
     return docs.select(doc_id(), text_bytes()).mapInArrow(tokenize, "doc_id long, ids binary")
 

@@ -1,14 +1,15 @@
 """Token ids of whole texts from a ``tokenizers`` vocabulary, encoding a repeated word only once where that is exact."""
 
 import json
-from itertools import chain, compress, count, repeat
+import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from heliovane.llm.ragged import bounds_of, ranges
+from heliovane.llm.ragged import bounds_of, packed, ranges
 
 # The steps of a tokenizer that drops white space and ends a token where letters or digits meet punctuation.
 _WORD_LEVEL_STEPS = {
@@ -42,18 +43,25 @@ _KINDS = bytes(
     for char in map(chr, range(128))
 ).ljust(256, bytes([_OTHER]))
 
-_WORDS_PER_CALL = 200
-_WORDS_REMEMBERED = 500_000
+# The Latin, Greek and Cyrillic letters lie below this code point. None of them combines with its neighbour.
+_END_OF_PLAIN_LETTERS = 0x530
+
+_WORDS_PER_STEP = 2_000
+
+
+def _survives_cutting(special_token: dict) -> bool:
+    """Whether a special token is neither cut apart nor taken for a plain word."""
+    text = special_token["content"]
+    return not (special_token["normalized"] or text.isalpha() or {*text} & {*_BLANKS, *_MARKS})
 
 
 def is_word_level(definition: str) -> bool:
     """Whether a tokenizer gives a text the ids of its words, encoded one by one."""
-    parts, cuts = json.loads(definition), {*_BLANKS, *_MARKS}
+    parts = json.loads(definition)
     return (
         all(parts[step] == expected for step, expected in _WORD_LEVEL_STEPS.items())
-        and bool(parts["model"].get("end_of_word_suffix"))
         and not parts["model"].get("dropout")
-        and not any(token["normalized"] or cuts & {*token["content"]} for token in parts["added_tokens"])
+        and all(map(_survives_cutting, parts["added_tokens"]))
     )
 
 
@@ -69,86 +77,63 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_one(self, text: str) -> list[int]:
         """One text per call, so that the library keeps no other cores busy than the task's own."""
-        return _flat([self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts])
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text's."""
-        ids, lengths = self._encode_each([text.decode(errors="replace") for text in texts])
-        return ids, bounds_of(lengths)
+    def encode(self, portions: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each portion of texts, the ids of all of them and the bounds of each one's."""
+        for texts in portions:
+            ids, lengths = _flat([self._encode_one(text.decode(errors="replace")) for text in texts])
+            yield ids, bounds_of(lengths)
 
 
-def _cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut at ASCII blanks and before punctuation that follows a word: distinct words, codes and each text's bounds.
-
-    A word of ASCII letters alone is put in lower case, as the tokenizer would do.
-    """
+def _cut(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """Cut at ASCII blanks and before punctuation that follows a word: all words, and the bounds of each text's."""
     raw = b"\n".join([b"", *texts, b""])
     kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
     solid = kinds != _BLANK
     seam = (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)
     starts, ends = np.flatnonzero((solid[1:] > solid[:-1]) | seam), np.flatnonzero((solid[1:] < solid[:-1]) | seam)
-    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(raw.translate(None, _BLANKS.encode()))]
-    coded = pa.Array.from_buffers(pa.large_binary(), starts.size, buffers).dictionary_encode()
-    bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
-    words = coded.dictionary.view(pa.large_string())
-    folded = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words).view(pa.large_binary())
-    folded = folded.dictionary_encode()
-    return folded.dictionary.to_numpy(zero_copy_only=False), folded.indices.take(coded.indices).to_numpy(), bounds
+    words = packed(np.frombuffer(raw.translate(None, _BLANKS.encode()), np.uint8), bounds_of(ends - starts))
+    return words, np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
+
+
+def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer spells each plain letter for its model, by code point."""
+    letters = filter(str.isalpha, map(chr, range(_END_OF_PLAIN_LETTERS)))
+    normalised = ((letter, tokenizer.normalizer.normalize_str(letter)) for letter in letters)
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(letter): split(form)[0][0] for letter, form in normalised if form.isalpha()}
 
 
 class WordEncoder(TextEncoder):
-    """The same ids for a tokenizer that :func:`is_word_level`, from a bounded memory of the words seen so far."""
+    """The same ids for a tokenizer that :func:`is_word_level`, with each distinct word of a call encoded once."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids, self._bounds = np.empty(0, np.uint32), bounds_of([])
-
-    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The letters a to z pass the normaliser and the splitter unchanged, so such words go straight to the model."""
-        tokenize = self._tokenizer.model.tokenize
-        return _flat([[token.id for token in tokenize(word)] for word in words])
-
-    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words of letters share a call and are told apart by their last tokens, unless one has several of those."""
-        lines = [" ".join(words[first : first + _WORDS_PER_CALL]) for first in range(0, len(words), _WORDS_PER_CALL)]
-        ids, _ = self._encode_each(lines)
-        lasts = np.flatnonzero(self._ends_word[ids])
-        return (ids, np.diff(lasts, prepend=-1)) if lasts.size == len(words) else self._encode_each(words)
-
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        """Encode and remember new words, and return their slots."""
-        slots = np.empty(words.size, np.int64)
-        decoded = [word.decode(errors="replace") for word in words]
-        letters, in_ascii = (np.fromiter(map(test, decoded), bool, words.size) for test in (str.isalpha, str.isascii))
-        for chosen, encode in (
-            (letters & in_ascii, self._encode_plain),
-            (letters & ~in_ascii, self._encode_letters),
-            (~letters, self._encode_each),
-        ):
-            ids, lengths = encode([*compress(decoded, chosen.tolist())])
-            slots[chosen] = len(self._slots) + np.arange(lengths.size)
-            self._slots.update(zip(words[chosen], count(len(self._slots))))
-            self._bounds = np.concatenate([self._bounds, self._ids.size + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, ids])
-        return slots
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the bounds of each text's."""
-        if len(self._slots) > _WORDS_REMEMBERED:
-            self._forget()
-        words, codes, bounds = _cut(texts)
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, words.size)
-        new = slots < 0
-        slots[new] = self._learn(words[new])
-        starts = self._bounds[slots]
-        lengths = (self._bounds[slots + 1] - starts)[codes]
-        return self._ids.take(ranges(starts[codes], lengths)), bounds_of(lengths)[bounds]
+        self._spelling = _plain_letters(self._tokenizer)
+        self._plain_word = re.compile(f"[{''.join(map(chr, self._spelling))}]+")
+
+    def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """A word of plain letters reaches the model in one piece, so the costly steps before that are skipped."""
+        tokenize, is_plain, spelling = self._tokenizer.model.tokenize, self._plain_word.fullmatch, self._spelling
+        decoded = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+        return _flat(
+            [
+                [token.id for token in tokenize(word.translate(spelling))] if is_plain(word) else self._encode_one(word)
+                for word in decoded
+            ]
+        )
+
+    def encode(self, portions: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each portion of texts, the ids of all of them and the bounds of each one's."""
+        words, text_bounds = zip(*map(_cut, portions))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        steps = range(0, len(words.dictionary) + 1, _WORDS_PER_STEP)
+        encoded = (self._encode_words(words.dictionary.slice(first, _WORDS_PER_STEP)) for first in steps)
+        ids, lengths = map(np.concatenate, zip(*encoded))
+
+        starts, portion_ends = bounds_of(lengths), np.cumsum([bounds[-1] for bounds in text_bounds])
+        for codes, bounds in zip(np.split(words.indices.to_numpy(), portion_ends), text_bounds):
+            yield ids.take(ranges(starts[codes], lengths[codes])), bounds_of(lengths[codes])[bounds]

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ from tests.support import assert_rows
 
 CHARACTERS = "aJs7 \n\t\v.,'!-<|>=_éİΣſ\u0301\u030c\u0338\u00a0\u0958\u2003\x00\x1f日🙂"
 PIECES = [*CHARACTERS, "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY_TEXTS = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
 
 @settings(database=None, deadline=None)
@@ -45,12 +47,12 @@ def encoders():
 
 
 @settings(database=None, deadline=None, max_examples=1_000)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join) | st.text(), max_size=4))
+@given(st.lists(TRICKY_TEXTS | st.text(st.characters(categories=["L"], max_codepoint=0x600)) | st.text(), max_size=4))
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     by_word, whole = encoders
-    ids, bounds = by_word.encode([text.encode() for text in texts])
-    for text, start, end in zip(texts, bounds[:-1], bounds[1:], strict=True):
-        assert ids[start:end].tolist() == whole.encode(text, add_special_tokens=False).ids
+    portions = by_word.encode([text.encode() for text in some] for some in (texts[:1], texts[1:]))
+    found = [ids[start:end].tolist() for ids, bounds in portions for start, end in pairwise(bounds)]
+    assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize(("name", "end_id"), [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 70_000)])
