@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heliovane.llm.frames import per_text, text_bytes, texts_in, whole_text, with_fields
 from heliovane.llm.ragged import bounds_of, owners
-from heliovane.llm.suffix_automaton import PADDING, CrossParser
+from heliovane.llm.suffix_automaton import PADDING, CrossParser, suffix_automaton
 from heliovane.llm.words import Words
 
 UNDETERMINED = "und"
@@ -100,23 +100,26 @@ def identify_languages(docs: DataFrame, references: Mapping[str, bytes], max_mod
 
     A text that is null or has no letter is ``und`` with score 0 and null bits, as is every text if
     no language was learned. Repeated rows get the same answer. Nothing is shuffled; the automata are
-    broadcast, and it is an error if they could exceed ``max_model_bytes``.
+    broadcast, and it is an error if their tables could exceed ``max_model_bytes`` in a task.
     """
     if not references:
         no_bits = F.lit(None).cast("double")
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": no_bits})
     references = dict(sorted(references.items()))
     if sum(map(_table_bytes, references.values())) > max_model_bytes:
-        raise ValueError("the automata are too large to broadcast; learn them with fewer reference_bytes")
-    tables = docs.sparkSession.sparkContext.broadcast([vars(CrossParser.of(text)) for text in references.values()])
+        raise ValueError("the automata are too large; learn them with fewer reference_bytes")
+    automata = docs.sparkSession.sparkContext.broadcast([*map(suffix_automaton, references.values())])
+    parsers: list[CrossParser] = []
     names = np.array([*references, UNDETERMINED], object)
     phrase_bits = np.log2([max(len(text), 1) for text in references.values()]) + _LENGTH_BITS
 
     def identify(texts: list[bytes]) -> tuple:
+        if not parsers:
+            parsers.extend(map(CrossParser.of, automata.value))
         windows, text_of, lengths = _windows(Words(texts))
         bits = np.empty((phrase_bits.size, len(texts)))
-        for row, table in enumerate(tables.value):
-            phrases = np.bincount(text_of, CrossParser(**table).count_phrases(windows), len(texts))
+        for row, parser in enumerate(parsers):
+            phrases = np.bincount(text_of, parser.count_phrases(windows), len(texts))
             bits[row] = phrases / np.maximum(lengths, 1) * phrase_bits[row]
         unknown = ~np.array([*map(_has_letter, texts)])
         # Knowing no language, when each byte is a phrase at the lowest price, competes for second place.

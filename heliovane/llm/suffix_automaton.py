@@ -8,8 +8,8 @@ PADDING = 0xFF
 """A byte that UTF-8 never uses. It fills a window after the end of its text and is not parsed."""
 
 
-def _transitions(reference: bytes) -> list[dict[int, int]]:
-    """The smallest automaton in which exactly the substrings of ``reference`` can be walked from state 0."""
+def suffix_automaton(reference: bytes) -> np.ndarray:
+    """Rows of state, byte and next state, along which exactly the substrings of ``reference`` lead from state 0."""
     edges: list[dict[int, int]] = [{}]
     suffix_link, longest, whole = [-1], [0], 0
 
@@ -35,7 +35,8 @@ def _transitions(reference: bytes) -> list[dict[int, int]]:
         while state >= 0 and edges[state][byte] == target:
             edges[state][byte] = clone
             state = suffix_link[state]
-    return edges
+    rows = ((state, byte, target) for state, own in enumerate(edges) for byte, target in own.items())
+    return np.fromiter(rows, (np.int32, 3))
 
 
 @dataclass(frozen=True)
@@ -51,23 +52,21 @@ class CrossParser:
     moves: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> "CrossParser":
-        """Build the parser for a reference."""
-        alphabet = sorted(set(reference) - {PADDING})
+    def of(cls, automaton: np.ndarray) -> "CrossParser":
+        """Spread a :func:`suffix_automaton` out into the table, which is some ten times its size."""
+        state, byte, target = automaton.T
+        alphabet = np.unique(byte)
         width = len(alphabet) + 2
         columns = np.full(256, width - 2, np.int32)
         columns[alphabet] = np.arange(len(alphabet))
         columns[PADDING] = width - 1
 
-        edges = _transitions(reference)
-        triples = [(state, byte, target) for state, own in enumerate(edges) for byte, target in own.items()]
-        state, byte, target = np.array(triples, np.int64).reshape(-1, 3).T
-        moves = np.zeros((len(edges), width), np.int32)
-        moves[state, columns[byte]] = 2 * width * target
-        restarts = moves[0] + 1
-        moves[0] = 0
-        moves = np.where(moves == 0, restarts, moves)
-        moves[:, -1] = 0
+        begins_phrase = state == 0
+        entries = 2 * width * target + begins_phrase
+        restarts = np.array([1] * (width - 1) + [0], np.int32)
+        restarts[columns[byte[begins_phrase]]] = entries[begins_phrase]
+        moves = np.tile(restarts, (target.max(initial=0) + 1, 1))
+        moves[state, columns[byte]] = entries
         return cls(columns, moves.ravel())
 
     def count_phrases(self, windows: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heliovane.llm.language import identify_languages, learn_languages
-from heliovane.llm.suffix_automaton import PADDING, CrossParser
+from heliovane.llm.suffix_automaton import PADDING, CrossParser, suffix_automaton
 from tests.llm.corpus import SYLLABLES, documents, prose
 
 
@@ -26,7 +26,7 @@ def greedy_phrases(text: bytes, reference: bytes) -> int:
 @given(st.text("abé ", max_size=60), st.lists(st.text("abéz ", max_size=20), min_size=1, max_size=5))
 def test_the_automaton_finds_the_longest_phrases(reference, texts):
     windows = np.array([list(text.encode().ljust(40, bytes([PADDING]))) for text in texts], np.uint8).T
-    counted = CrossParser.of(reference.encode()).count_phrases(windows)
+    counted = CrossParser.of(suffix_automaton(reference.encode())).count_phrases(windows)
     assert counted.tolist() == [greedy_phrases(text.encode(), reference.encode()) for text in texts]
 
 
