@@ -116,26 +116,27 @@ def _count_table(ngrams: DataFrame, min_count: int) -> DataFrame:
     return ngrams.groupBy("partition").applyInArrow(add_up, _COUNT_TABLE)
 
 
-def _joined(ngrams: DataFrame, count_table: DataFrame, blocks_per_join: float) -> DataFrame:
-    """Left join, partition by partition: each row's n-grams are replaced with their counts in the table, or 0.
-
-    The partition of an n-gram that very many blocks have is salted, and its share of the table repeated.
-    """
+def _joined(ngrams: DataFrame, count_table: DataFrame, *keys: str) -> DataFrame:
+    """Left join within equal ``keys``: each row's n-grams are replaced with their counts in the table, or 0."""
 
     def look_up(rows: pa.Table, table: pa.Table) -> pa.Table:
-        keys, bounds = unpacked(rows["keys"], np.uint64)
+        wanted, bounds = unpacked(rows["keys"], np.uint64)
         known = np.append(unpacked(table["keys"], np.uint64)[0], ~np.uint64(0))
         totals = np.append(unpacked(table["counts"], np.int64)[0], 0)
-        slots = np.searchsorted(known, keys)
-        counts = packed(np.where(known[slots] == keys, totals[slots], 0), bounds)
+        slots = np.searchsorted(known, wanted)
+        counts = packed(np.where(known[slots] == wanted, totals[slots], 0), bounds)
         return pa.table({"block": rows["block"], "partition": rows["partition"], "counts": counts})
 
-    n_salts = F.ceil(F.col("n_blocks") / blocks_per_join)
-    hot = count_table.where(n_salts > 1).select("partition", n_salts.alias("n_salts"))
-    salt = F.zeroifnull(F.pmod(F.xxhash64("block"), "n_salts"))
-    salted = ngrams.join(as_lookup(hot), "partition", "left").withColumn("salt", salt).groupBy("partition", "salt")
-    repeated = count_table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).groupBy("partition", "salt")
-    return salted.cogroup(repeated).applyInArrow(look_up, _JOINED)
+    return ngrams.groupBy(*keys).cogroup(count_table.groupBy(*keys)).applyInArrow(look_up, _JOINED)
+
+
+def _joined_with_salt(ngrams: DataFrame, count_table: DataFrame, blocks_per_join: float) -> DataFrame:
+    """:func:`_joined` with each partition that too many blocks have split up, and its share of the table repeated."""
+    count_table, n_salts = staged(count_table, "counts"), F.ceil(F.col("n_blocks") / blocks_per_join)
+    hot = as_lookup(count_table.where(n_salts > 1).select("partition", n_salts.alias("n_salts")))
+    salted = ngrams.join(hot, "partition", "left").withColumn("salt", F.zeroifnull(F.pmod(F.hash("block"), "n_salts")))
+    repeated = count_table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _joined(salted, repeated, "partition", "salt")
 
 
 def _counts_by_position(block: _Block, order: int, totals: np.ndarray, without_own: bool) -> np.ndarray:
@@ -193,13 +194,15 @@ def score_documents(docs: DataFrame, reference: DataFrame | None = None, model:
     n_partitions = max(task_count(docs.sparkSession), max(n_words, corpus_words) // model.partition_words)
     # An n-gram that occurs once is unknown to all other documents, so their table can do without it.
     min_count = 2 if without_own else 1
-    # The table counts the corpus's blocks, each of which stands for this many of the documents'.
-    scale = max(n_blocks, 1) / max(corpus_blocks, 1)
 
     joins = []
     for order in range(model.order, 0, -1):
-        table = staged(_count_table(_exploded(corpus, order, n_partitions), min_count), f"counts-{order}")
-        joined = _joined(_exploded(blocks, order, n_partitions), table, model.blocks_per_join / scale)
+        ngrams = _exploded(blocks, order, n_partitions)
+        table = _count_table(_exploded(corpus, order, n_partitions), min_count)
+        if n_blocks <= model.blocks_per_join:
+            joined = _joined(ngrams, table, "partition")
+        else:
+            joined = _joined_with_salt(ngrams, table, model.blocks_per_join * max(corpus_blocks, 1) / n_blocks)
         joins.append(staged(joined, f"joined-{order}").withColumn("order", F.lit(order)))
 
     fields = arrow_schema(_SCORES)
