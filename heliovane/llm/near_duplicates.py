@@ -1,15 +1,16 @@
 """Near-duplicate classes from ProbMinHash sketches, banding and exact verification.
 
-Two documents are linked if they share a band and their probability Jaccard similarity, computed
-exactly, reaches the threshold. A class is a connected component of those links. No bucket is capped,
-and none is expanded into pairs:
+Documents that share a band are candidates, and are linked if their probability Jaccard similarity,
+computed exactly, reaches the threshold. A class is a connected component of the links. No bucket is
+capped, and none is expanded into pairs:
 
 1. Documents with the same weighted shingles become one node before any bucket is formed.
 2. Every member of a bucket is verified against one pivot, which settles a group of close copies.
-3. Members that are still outside their pivot's class are verified against the whole bucket.
+3. Members that are still outside their pivot's class are verified against all that share the pivot.
 
 Verification runs in tiles of bounded size that return only spanning links. In a crowded bucket,
-members with too much text of their own to reach the threshold are set aside first.
+members with too much text of their own to reach the threshold are set aside first. Only the last step
+is more than linear: it costs the members that narrowly miss their pivot times those that share it.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from heliovane.llm.frames import DOC_KEY, doc_key, id_in, map_portions, staged, text_bytes, texts_in, unused_name
 from heliovane.llm.graph import connected_components, relabelled
-from heliovane.llm.probminhash import Shingles, band_keys, probability_jaccard, signatures
+from heliovane.llm.probminhash import Shingles, band_keys, probability_jaccard, signatures, similarity_bounds
 from heliovane.llm.ragged import as_lists, owners
 from heliovane.operators.joins import as_lookup, attach
 
@@ -104,7 +105,7 @@ def _own_odds(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _followers(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every bucket's members other than its ``pivot``, without those that can't be similar to any of the rest."""
+    """Every ``pivot`` with the other members of its buckets, less those that can't be similar to any member."""
     is_crowded = F.col("n_members") >= similarity.crowd
     crowded = texts.join(members.where(is_crowded).select("node").distinct(), "node", "left_semi")
     odds = F.coalesce(F.when(is_crowded, F.col("odds")), F.lit(0))
@@ -112,30 +113,22 @@ def _followers(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     pivots = rated.groupBy("bucket").agg(F.min(F.struct("odds", "node")).alias("lowest"))
     within_reach = 1 / (1 + F.col("odds") + F.col("lowest.odds")) >= similarity.threshold - 2 * _TOLERANCE
     followers = attach(rated, pivots, ["bucket"]).where(within_reach & (F.col("node") != F.col("lowest.node")))
-    return followers.select("bucket", "node", "load", F.col("lowest.node").alias("pivot"))
+    return followers.select(F.col("lowest.node").alias("pivot"), "node", "load").distinct()
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Verify a tile's probes against all its texts, skipping those already known to be in the probe's class."""
     shingles = Shingles.of(texts_in(tile["text"]), similarity.shingle_words)
-    distinct, codes = np.unique(shingles.keys, return_inverse=True)
-    shares, bounds = shingles.shares(), shingles.bounds
+    keys, shares = (np.split(values, shingles.bounds[1:-1]) for values in (shingles.keys, shingles.shares()))
     nodes, classes = tile["node"].to_numpy(), tile["component"].to_numpy().copy()
-    needed = similarity.threshold - _TOLERANCE
+    probes, needed = np.flatnonzero(tile["is_probe"].to_numpy()), similarity.threshold - _TOLERANCE
     links = []
-    for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
-        by_code = np.zeros(distinct.size)
-        own = slice(bounds[probe], bounds[probe + 1])
-        by_code[codes[own]] = shares[own]
-        in_probe = by_code[codes]
-        common = in_probe > 0
-        mine, theirs = np.add.reduceat(in_probe, bounds[:-1]), np.add.reduceat(shares * common, bounds[:-1])
-        at_most = mine * theirs / np.maximum(mine + theirs - mine * theirs, _TOLERANCE)
+    for probe, at_most in zip(probes, similarity_bounds(shingles, probes)):
         for other in np.flatnonzero((at_most >= needed) & (classes != classes[probe])):
             if classes[other] == classes[probe]:
                 continue
-            both = bounds[other] + np.flatnonzero(common[bounds[other] : bounds[other + 1]])
-            if probability_jaccard(in_probe[both], shares[both]) >= needed:
+            _, mine, theirs = np.intersect1d(keys[probe], keys[other], assume_unique=True, return_indices=True)
+            if probability_jaccard(shares[probe][mine], shares[other][theirs]) >= needed:
                 links.append((nodes[probe], nodes[other]))
                 classes[classes == classes[other]] = classes[probe]
     return pa.table(dict(zip(("src", "dst"), np.array(links, np.int64).reshape(-1, 2).T)))
@@ -181,13 +174,13 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     """The ``component`` of every ``node`` that has a verified link."""
     followers = staged(_followers(members, texts, similarity), "followers")
     node, pivot = F.col("node"), F.col("pivot")
-    stars = followers.select(pivot.alias("group"), node, "load").union(followers.select(pivot, pivot, F.lit(1)))
-    stars = stars.distinct().withColumns({"component": node, "is_probe": node == F.col("group")})
-    labels = connected_components(_verified_links(stars, texts, similarity))
+    pivots = followers.select(pivot, pivot.alias("node"), F.lit(1)).distinct()
+    seats = followers.union(pivots).withColumns({"group": pivot, "component": node, "is_probe": node == pivot})
+    labels = connected_components(_verified_links(seats, texts, similarity))
 
-    seats = relabelled(followers.withColumn("component", node), labels, "component", "pivot")
-    seats = seats.withColumns({"group": F.col("bucket"), "is_probe": F.col("component") != pivot})
-    further = _verified_links(staged(seats, "seats"), texts, similarity)
+    seats = relabelled(seats.where(node != pivot), labels, "component", "pivot")
+    seats = staged(seats.withColumn("is_probe", F.col("component") != pivot), "seats")
+    further = _verified_links(seats, texts, similarity)
     return labels if further.isEmpty() else connected_components(labels.toDF("src", "dst").union(further))
 
 

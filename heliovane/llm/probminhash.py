@@ -15,6 +15,11 @@ from heliovane.llm.words import Words, hash_each, hash_runs, random_bits, scramb
 
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
+_COLUMNS_PER_PRODUCT = 1_024
+
+# More than single precision can lose in a sum over that many columns.
+_ROUNDING = 1e-3
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -93,6 +98,27 @@ def band_keys(registers: np.ndarray, band_size: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def similarity_bounds(shingles: Shingles, probes: np.ndarray) -> np.ndarray:
+    """For each of the texts ``probes`` and each other text, a similarity that the two can't exceed.
+
+    It follows from the share of each one's weight that lies on common shingles. Those shares are
+    products of the matrix of texts by shingles, which needs only the shingles that several texts have.
+    """
+    order = np.argsort(shingles.keys, kind="stable")
+    n_holders = np.diff(run_starts(shingles.keys[order]), append=order.size)
+    order, bounds = order[np.repeat(n_holders > 1, n_holders)], bounds_of(n_holders[n_holders > 1])
+    text, column, shares = owners(shingles.bounds)[order], owners(bounds), shingles.shares()[order]
+
+    mine, theirs = np.zeros((2, probes.size, shingles.bounds.size - 1))
+    for start, end in pairwise([*bounds[:-1:_COLUMNS_PER_PRODUCT], bounds[-1]]):
+        matrix = np.zeros((mine.shape[1], column[end - 1] - column[start] + 1), np.float32)
+        matrix[text[start:end], column[start:end] - column[start]] = shares[start:end]
+        present = np.sign(matrix)
+        mine += matrix[probes] @ present.T
+        theirs += present[probes] @ matrix.T
+    return mine * theirs / np.maximum(mine + theirs - mine * theirs, _ROUNDING) + _ROUNDING
+
+
 def probability_jaccard(left: np.ndarray, right: np.ndarray) -> float:
     """The exact similarity of two texts, from the shares that their common shingles have in each.
 

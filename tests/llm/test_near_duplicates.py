@@ -10,7 +10,7 @@ import pytest
 
 from heliovane.llm.graph import connected_components
 from heliovane.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
-from heliovane.llm.probminhash import Shingles, probability_jaccard, signatures
+from heliovane.llm.probminhash import Shingles, probability_jaccard, signatures, similarity_bounds
 from heliovane.llm.words import random_bits
 from tests.llm.corpus import components_of, documents, made_up_words, words_of
 from tests.support import assert_rows
@@ -43,6 +43,7 @@ def test_the_exact_similarity_and_its_estimate(seed):
     keys, shares = (np.split(values, shingles.bounds[1:2]) for values in (shingles.keys, shingles.shares()))
     _, left, right = np.intersect1d(*keys, return_indices=True)
     assert probability_jaccard(shares[0][left], shares[1][right]) == pytest.approx(expected)
+    assert expected <= similarity_bounds(shingles, np.array([0]))[0, 1]
     assert np.equal(*signatures(shingles, 8_000)).mean() == pytest.approx(expected, abs=0.02)
 
 
