@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline on realistic, odd and empty snapshots."""
 
 import random
+import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from heliovane.llm import queries, recipe, specs
+from heliovane.llm import frames, queries, recipe, specs
 from heliovane.llm.frames import staged
+from heliovane.operators import joins
+from heliovane.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, TABLES, documents, prose, sql_rows, write_corpus
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, settings
 
 PER_DOCUMENT = [
     queries.language_id,
@@ -108,6 +111,30 @@ def test_a_scan_shuffles_nothing_and_reads_each_text_once(spark, odd, query):
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.source_mix])
+def test_no_step_of_a_native_query_runs_python(spark, odd, query, monkeypatch):
+    steps = []
+
+    def recorded(rows, purpose):
+        steps.append(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(frames, "materialize", recorded)
+    steps.append(query(spark, odd))
+    plans = [step._jdf.queryExecution().executedPlan().toString() for step in steps]
+    assert len(plans) > 2 and not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.mark.parametrize("query", [queries.exact_dedup, queries.source_mix])
+def test_keys_too_many_to_broadcast_give_the_same_rows(spark, odd, query, monkeypatch):
+    expected = query(spark, odd).collect()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = query(spark, odd)
+        assert "Broadcast" not in final_plan(shuffled)
+        assert_rows(shuffled, expected)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     assert not any(side_by_side(spark, write_corpus(tmp_path)).values())
 
