@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.llm.frames import DOC_KEY, doc_id, doc_key, map_portions, staged, text_bytes, texts_in
-from heliovane.llm.words import Words
+from heliovane.llm.ragged import bounds_of, ranges, run_starts
+from heliovane.llm.words import Words, hash_each, hash_runs
 from heliovane.operators.joins import attach
 
 _HASHED = f"high long, low long, doc {DOC_KEY}, start int, end int"
@@ -22,16 +23,25 @@ class Spans:
 
     A run needs ``sentences`` sentences and ``min_words`` words, so that a few curt sentences that
     recur by chance stay. With ``long_words`` words it counts however few sentences it has.
+
+    Where sentences are so long that more than ``long_words + slack_words`` words hold no whole run,
+    ``long_words`` of them stand in for one. So a long repeat is found even in text without punctuation.
     """
 
     sentences: int = 3
     min_words: int = 15
     long_words: int = 30
+    slack_words: int = 20
 
     def __post_init__(self):
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words) < 1 or self.slack_words < 0:
             raise ValueError(f"out of range: {self}")
 
+    @property
+    def window_words(self) -> int:
+        """So many consecutive words always hold a run or a stand-in."""
+        return self.long_words + self.slack_words + 1
+
 
 def _one_of(raw: bytes, wanted: bytes) -> np.ndarray:
     return np.frombuffer(raw.translate(bytes(byte in wanted for byte in range(256))), bool)
@@ -50,41 +60,74 @@ def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return next_word[is_last], after_break[is_last]
 
 
-def _shortest_runs(first_words: np.ndarray, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+def _run_ends(first_words: np.ndarray, spans: Spans) -> np.ndarray:
+    """Where the shortest run that counts from each sentence ends, which is beyond the batch if there is none."""
+    enough, long = (np.searchsorted(first_words, first_words + words) for words in (spans.min_words, spans.long_words))
+    return np.minimum(np.maximum(np.arange(first_words.size) + spans.sentences, enough), long)
+
+
+def _shortest_runs(first_words: np.ndarray, ends: np.ndarray, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
     """The shortest run that counts from each sentence and up to each sentence, as its first sentence and its end.
 
     Any longer run that counts is covered by those of these that lie inside it.
     """
     edge = np.arange(first_words.size)
 
-    def ahead(words: int) -> np.ndarray:
-        return np.searchsorted(first_words, first_words + words)
-
     def behind(words: int) -> np.ndarray:
         return np.searchsorted(first_words, first_words - words, side="right") - 1
 
-    ends = np.minimum(np.maximum(edge + spans.sentences, ahead(spans.min_words)), ahead(spans.long_words))
     firsts = np.maximum(np.minimum(edge - spans.sentences, behind(spans.min_words)), behind(spans.long_words))
     forward = ends < edge.size
     backward = (firsts >= 0) & (ends[np.maximum(firsts, 0)] != edge)
     return np.concatenate([edge[forward], firsts[backward]]), np.concatenate([ends[forward], edge[backward]])
 
 
+def _windows_without_run(words: Words, first_words: np.ndarray, run_ends: np.ndarray, spans: Spans) -> np.ndarray:
+    """The first word of every window of a text that has no run between its first word and its last."""
+    begins, following = first_words[:-1], first_words[1:]
+    reach = np.minimum(first_words.take(run_ends[1:], mode="clip"), words.bounds[words.text_of(begins) + 1])
+    return ranges(begins, np.maximum(np.minimum(following, reach - spans.window_words + 1) - begins, 0))
+
+
+def _stand_ins(words: Words, windows: np.ndarray, spans: Spans) -> np.ndarray:
+    """Where the ``long_words`` with the lowest hash begin in each window (Schleimer, Wilkerson and Aiken, 2003).
+
+    Equal windows choose equal words, and overlapping ones mostly the same place. In periodic text,
+    where each chooses the same words a little later, two per ``long_words`` are kept.
+    """
+    new_words = np.minimum(np.diff(windows, append=words.starts.size), spans.window_words)
+    positions, firsts = ranges(windows, new_words), bounds_of(new_words)[:-1]
+    vocabulary, codes = words.encoded(positions)
+    keys = hash_runs(hash_each(vocabulary)[codes], spans.long_words)
+    lowest = firsts
+    for shift in range(1, spans.window_words - spans.long_words + 1):
+        lowest = np.where(keys[firsts + shift] < keys[lowest], firsts + shift, lowest)
+
+    chosen = positions[lowest]
+    series = run_starts(keys[lowest], words.text_of(chosen))
+    origin = np.repeat(chosen[series], np.diff(series, append=chosen.size))
+    return chosen[run_starts(origin, 2 * (chosen - origin) // spans.long_words)]
+
+
 def _hashed_spans(rows: pa.RecordBatch, spans: Spans) -> tuple:
-    """Per span, the two halves of the hash of its words, its document, and its bytes within that."""
+    """Per run and stand-in, the two halves of the hash of its words, its document, and its bytes within that."""
     words = Words(texts_in(rows["text"]))
     first_words, first_bytes = _sentences(words)
-    firsts, ends = _shortest_runs(first_words, spans)
-    text = words.text_of(first_words[firsts])
-    inside = first_words[ends] <= words.bounds[text + 1]
-    firsts, ends, text = firsts[inside], ends[inside], text[inside]
-
-    edges = words.offsets[first_words]
-    passages = (words.normalised[start:end] for start, end in zip(edges[firsts].tolist(), edges[ends].tolist()))
+    run_ends = _run_ends(first_words, spans)
+    runs = np.array(_shortest_runs(first_words, run_ends, spans))
+    runs = runs[:, first_words[runs[1]] <= words.bounds[words.text_of(first_words[runs[0]]) + 1]]
+    chosen = _stand_ins(words, _windows_without_run(words, first_words, run_ends, spans), spans)
+    stand_ins = np.array([chosen, chosen + spans.long_words])
+
+    # A stand-in is hashed without its last space, so that it never equals a run.
+    edges = np.hstack([words.offsets[first_words[runs]], words.offsets[stand_ins] - [[0], [1]]])
+    passages = (words.normalised[start:end] for start, end in zip(*edges.tolist()))
     high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, passages)), np.int64).reshape(-1, 2).T
-    origin = words.text_starts[text]
-    end_bytes = np.minimum(first_bytes[ends], words.text_starts[text + 1] - 1)
-    return high, low, rows["doc"].take(text), first_bytes[firsts] - origin, end_bytes - origin
+
+    text = words.text_of(np.concatenate([first_words[runs[0]], chosen]))
+    starts, ends = np.hstack([first_bytes[runs], np.append(words.starts, len(words.raw))[stand_ins]])
+    origin, last = words.text_starts[text], words.text_starts[text + 1] - 1
+    return high, low, rows["doc"].take(text), starts - origin, np.minimum(ends, last) - origin
 
 
 def _cut(text: bytes, cuts: list[dict] | None) -> tuple[str, list[tuple[int, int]]]:
@@ -122,6 +165,9 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     texts under one id are ordered by a hash; rows repeated with the same id and text are one document
     and get the same result. A null text comes back empty, and one too short for a span unchanged.
 
+    No :attr:`Spans.window_words` words that an earlier document has with the same sentence ends stay
+    whole. A repeated stand-in takes only its own words with it, not the rest of its long sentence.
+
     A span that a third of the corpus shares is aggregated before the shuffle, and Spark splits its join.
     """
     keyed = docs.select(doc_key().alias("doc"), doc_id(), text_bytes())

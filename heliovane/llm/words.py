@@ -49,10 +49,11 @@ class Words:
         """The text that each of these words belongs to."""
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
-    def encoded(self) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-        """The distinct words, and each word's position among them."""
+    def encoded(self, positions: np.ndarray | None = None) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+        """The distinct words, of all or of those at some ``positions``, and each word's position among them."""
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.normalised)]
-        coded = pa.Array.from_buffers(pa.large_binary(), self.starts.size, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), self.starts.size, buffers)
+        coded = (words if positions is None else words.take(positions)).dictionary_encode()
         return pc.binary_slice(coded.dictionary, 0, -1), coded.indices.to_numpy()
 
 

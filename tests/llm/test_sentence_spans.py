@@ -1,25 +1,51 @@
-"""Removing repeated spans, against a search of every run of sentences."""
+"""Removing repeated spans, against a search of every run of sentences and every window of words."""
 
 import random
-from itertools import combinations
+import re
+from itertools import accumulate, combinations
 
+import pyarrow as pa
 import pytest
 
 from heliovane.llm.sentence_spans import Spans, remove_repeated_spans
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sentence, words_of
+from heliovane.llm.words import hash_each, hash_runs
+from tests.llm.corpus import ODD_TEXTS, documents, made_up_words, prose, sentence, words_of
 from tests.support import assert_rows
 
 
+def spans_of(sentences: list[str], spans: Spans):
+    """Every run that counts and then every stand-in, each as what identifies it and its characters."""
+    text = "".join(sentences)
+    words, runs = words_of(text), []
+    first_words = accumulate((len(words_of(one)) for one in sentences), initial=0)
+    for (first, start), (end, stop) in combinations(zip(first_words, accumulate(map(len, sentences), initial=0)), 2):
+        n_sentences = sum(start < edge <= stop for edge in accumulate(map(len, sentences)))
+        if (n_sentences >= spans.sentences and end - first >= spans.min_words) or end - first >= spans.long_words:
+            runs.append((first, end))
+            yield ("run", *words[first:end]), range(start, stop)
+
+    starts = [*(word.start() for word in re.finditer(r"[^\W_]+", text)), len(text)]
+    size, previous = spans.long_words, None
+    hashes = hash_runs(hash_each(pa.array(words, pa.binary())), size)
+    for window in range(len(words) - spans.window_words + 1):
+        if any(window < first and end < window + spans.window_words for first, end in runs):
+            continue
+        first = min(range(window, window + spans.window_words - size + 1), key=hashes.item)
+        if words[first : first + size] != previous:
+            previous, origin, halves = words[first : first + size], first, set()
+        if (half := 2 * (first - origin) // size) not in halves:
+            halves.add(half)
+            yield ("stand-in", *previous), range(starts[first], starts[first + size])
+
+
 def without_repeats(texts: list[list[str]], spans: Spans) -> list[str]:
     seen, results = set(), []
     for sentences in texts:
         gone = set()
-        for first, end in combinations(range(len(sentences) + 1), 2):
-            words = tuple(words_of("".join(sentences[first:end])))
-            if (end - first >= spans.sentences and len(words) >= spans.min_words) or len(words) >= spans.long_words:
-                gone.update(range(first, end) if words in seen else ())
-                seen.add(words)
-        results.append("".join(one for place, one in enumerate(sentences) if place not in gone))
+        for identity, characters in spans_of(sentences, spans):
+            gone.update(characters if identity in seen else ())
+            seen.add(identity)
+        results.append("".join(char for place, char in enumerate("".join(sentences)) if place not in gone))
     return results
 
 
@@ -45,6 +71,27 @@ def test_a_passage_stays_only_in_its_first_document_however_long_that_is(spark):
     assert_rows(remove_repeated_spans(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("sentence_words", [9, 18, 29, 45, 500])
+def test_over_fifty_repeated_words_never_stay_whole_wherever_they_begin(spark, sentence_words):
+    rng = random.Random(sentence_words)
+    source = " ".join(sentence(rng, sentence_words) for _ in range(1_000 // sentence_words)).split()
+    quotes = [" ".join(source[first : first + 51]) for first in range(0, 900, 53)]
+    frames = [[" ".join(made_up_words(rng, 40, "de")) for _ in range(2)] for _ in quotes]
+    texts = [" ".join(source), *(f"{head} {quote} {tail}" for quote, (head, tail) in zip(quotes, frames))]
+    first, *later = sorted(remove_repeated_spans(documents(spark, enumerate(texts))).collect())
+    assert not first.changed
+    for row, quote, (head, tail) in zip(later, quotes, frames, strict=True):
+        assert quote not in row.text and row.text.startswith(head) and row.text.endswith(tail)
+
+
+def test_little_is_left_of_long_repeats_without_punctuation(spark):
+    endless = " ".join(made_up_words(random.Random(8), 5_000))
+    rows = enumerate([endless, f"Before {endless} after", "again " * 500_000, "to and fro " * 50_000])
+    first, *later = sorted(remove_repeated_spans(documents(spark, rows)).collect())
+    assert first.text == endless
+    assert all(0 < len(words_of(row.text)) < 60 and len(row.removed) == 1 for row in later)
+
+
 def test_odd_rows(spark):
     passage = prose(random.Random(7), 4)
     short = list(enumerate(ODD_TEXTS * 2))
