@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heliovane.llm.mixing import Level, Mixture
-from heliovane.llm.url_filter import ALLOW, BLOCK, Rule
+from heliovane.llm.url_rules import ALLOW, BLOCK, Rule
 
 MIN_LANGUAGE_SCORE = 0.05
 """Below this lead over the runner-up, a text is an even mix of languages or in none that was learned."""

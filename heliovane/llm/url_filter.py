@@ -1,62 +1,32 @@
 """Allowing and blocking pages by URL, with blocks carried over to the aliases of a page. No step runs Python."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.llm import urls
 from heliovane.llm.frames import staged
 from heliovane.llm.graph import connected_components
+from heliovane.llm.url_rules import ALLOW, Rule, rule_finder
 from heliovane.operators.joins import attach
 
-ALLOW, BLOCK = "allow", "block"
 
-
-@dataclass(frozen=True)
-class Rule:
-    """A verdict for the URLs on a lower-case host or any of its subdomains whose path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self):
-        if self.verdict not in (ALLOW, BLOCK) or not self.host:
-            raise ValueError(f"not a rule: {self}")
-
-
-def _longest_fit(rules: Sequence[Rule], host: Column, path: Column) -> Column:
-    """The longest rule that fits, or null. Of equally long ones, allow wins, and then the first by name."""
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict, rule.host + rule.path))
-    table = F.array(*(F.struct(F.lit(rule.verdict), F.lit(rule.host), F.lit(rule.path)) for rule in ranked))
-    dot = F.lit(".")
-
-    def fits(rule: Column) -> Column:
-        return path.startswith(rule["path"]) & F.concat(dot, host).endswith(F.concat(dot, rule["host"]))
-
-    return F.get(F.filter(table.cast("array<struct<verdict:string,host:string,path:string>>"), fits), 0)
-
-
-def _judged_alone(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per page, what its own URL says, and the addresses that it declares itself to be."""
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Per page, the parts of its own URL, and the addresses that it declares itself to be."""
     url, links = F.col("url").cast("string"), urls.declared_targets(F.col("html").cast("string"))
-    parts = pages.select(
+    return pages.select(
         "page_id",
         urls.host_of(url).alias("host"),
         urls.path_of(url).alias("path"),
         urls.address_of(url).alias("address"),
         F.transform(links, lambda link: urls.linked_address(url, link)).alias("targets"),
     )
-    fit = F.col("fit")
-    judged = parts.withColumn("fit", _longest_fit(rules, F.col("host"), F.col("path")))
-    return judged.withColumns({"rule": F.concat(fit["host"], fit["path"]), "own_verdict": fit["verdict"]}).drop("fit")
 
 
-def _edges(judged: DataFrame, redirects: DataFrame | None, usual_redirects: bool) -> DataFrame:
+def _edges(parsed: DataFrame, redirects: DataFrame | None, usual_redirects: bool) -> DataFrame:
     """Pairs of addresses that name the same page. A page without a target is there too, with a null ``dst``."""
-    edges = judged.select(F.col("address").alias("src"), F.explode_outer("targets").alias("dst"))
+    edges = parsed.select(F.col("address").alias("src"), F.explode_outer("targets").alias("dst"))
     if redirects is not None:
         edges = edges.union(redirects.select(*(urls.address_of(F.col(end)) for end in ("from_url", "to_url"))))
     if not usual_redirects:
@@ -66,7 +36,10 @@ def _edges(judged: DataFrame, redirects: DataFrame | None, usual_redirects: bool
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None, usual_redirects: bool = True
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    redirects: DataFrame | None = None,
+    usual_redirects: bool = True,
 ) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: its id, ``host``, ``path``, ``rule``, ``verdict``, ``alias_rule``.
 
@@ -76,26 +49,29 @@ def filter_urls(
     turned off, the :func:`~heliovane.llm.urls.usual_redirect`. It is blocked if a rule blocks one of
     them and none allows one, so an explicit allow takes precedence; ``alias_rule`` names the rule
     that decided. An alias counts even if it was never fetched. A page that no rule reaches is allowed.
+    The ``rules`` are a list or a table, as :func:`~heliovane.llm.url_rules.rule_finder` takes them.
 
     A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases. Null
     ``html`` has no links. Repeated rows and rows that share a URL each get their row.
     """
-    judged = staged(_judged_alone(pages, rules), "judged-pages")
-    labels = connected_components(_edges(judged, redirects, usual_redirects))
+    with_fit = rule_finder(rules)
+    parsed = staged(_parsed(pages), "parsed-pages")
+    labels = connected_components(_edges(parsed, redirects, usual_redirects))
 
     as_url = F.concat(F.lit("://"), "node")
     aliases = labels.select("component", urls.host_of(as_url).alias("host"), urls.path_of(as_url).alias("path"))
-    fits = aliases.select("component", _longest_fit(rules, F.col("host"), F.col("path")).alias("fit"))
     # Rules sort by their verdict first, and allow comes before block.
-    decisions = fits.groupBy("component").agg(F.min("fit").alias("fit")).where(F.col("fit").isNotNull())
-    by_address = attach(labels, decisions, ["component"]).select(F.col("node").alias("address"), "fit")
+    decisions = with_fit(aliases).groupBy("component").agg(F.min("fit").alias("alias_fit")).dropna()
+    by_address = attach(labels, decisions, ["component"]).select(F.col("node").alias("address"), "alias_fit")
 
-    inherited = F.when(F.col("rule").isNull(), F.col("fit"))
-    return judged.join(by_address, "address", "left").select(
+    own = F.col("fit")
+    inherited = F.when(own.isNull(), F.col("alias_fit"))
+    judged = with_fit(parsed).join(by_address, "address", "left")
+    return judged.select(
         "page_id",
         "host",
         "path",
-        "rule",
-        F.coalesce("own_verdict", inherited["verdict"], F.lit(ALLOW)).alias("verdict"),
+        F.concat(own["host"], own["path"]).alias("rule"),
+        F.coalesce(own["verdict"], inherited["verdict"], F.lit(ALLOW)).alias("verdict"),
         F.concat(inherited["host"], inherited["path"]).alias("alias_rule"),
     )

@@ -1,12 +1,21 @@
 """URL rules, the links between aliases, and how verdicts travel along them. All addresses are made up."""
 
+import random
+import re
+from dataclasses import astuple
+
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from heliovane.llm import urls
 from heliovane.llm.recipe import URL_RULES
-from heliovane.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from heliovane.llm.url_filter import filter_urls
+from heliovane.llm.url_rules import ALLOW, BLOCK, Rule, rule_finder
 from tests.llm.corpus import table
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan, settings
+
+RULES = "verdict string, host string, path string"
 
 
 def pages(spark, rows):
@@ -22,6 +31,11 @@ def evaluate(spark, function, values):
     return dict(frame.select("value", function(F.col("value"))).collect())
 
 
+@pytest.fixture(params=["list", "table"])
+def given_as(request, spark):
+    return list if request.param == "list" else lambda rules: spark.createDataFrame([*map(astuple, rules)], RULES)
+
+
 def test_the_longest_rule_on_the_host_or_a_parent_wins(spark):
     cases = {
         "https://A.Example.ORG/es/x?y#z": ("a.example.org", "/es/x", "example.org/es/", "block"),
@@ -68,7 +82,7 @@ def test_links_are_resolved_against_their_page(spark):
     assert evaluate(spark, lambda link: urls.linked_address(page, link), cases) == cases
 
 
-def test_blocks_reach_all_aliases_unless_one_is_allowed(spark):
+def test_blocks_reach_all_aliases_unless_one_is_allowed(spark, given_as):
     rules = [Rule(BLOCK, "bad.test"), Rule(ALLOW, "good.test"), Rule(BLOCK, "good.test"), Rule(BLOCK, "www.m.test")]
     blocked, cleared, untouched = ("block", "bad.test/"), ("allow", "good.test/"), ("allow", None)
     cases = [
@@ -87,10 +101,51 @@ def test_blocks_reach_all_aliases_unless_one_is_allowed(spark):
     ]
     followed = [("https://short.test/x", "http://bad.test/y"), (None, "x")]
     redirects = spark.createDataFrame(followed, ["from_url", "to_url"])
-    judged = filter_urls(pages(spark, [page for page, _ in cases]), rules, redirects)
+    judged = filter_urls(pages(spark, [page for page, _ in cases]), given_as(rules), redirects)
     expected = [(number, *result) for number, (_, result) in enumerate(cases)]
     assert_rows(judged.select("page_id", "verdict", "alias_rule"), expected)
 
 
-def test_without_rules_everything_is_allowed(spark):
-    assert_rows(filter_urls(pages(spark, [("http://a.test/", None)]), []), [(0, "a.test", "/", None, "allow", None)])
+def test_without_rules_everything_is_allowed(spark, given_as):
+    judged = filter_urls(pages(spark, [("http://a.test/", None)]), given_as([]))
+    assert_rows(judged, [(0, "a.test", "/", None, "allow", None)])
+
+
+def test_the_rule_found_is_the_best_of_all_that_fit(spark, given_as):
+    rng = random.Random(1)
+
+    def place():
+        labels, letters = rng.choices(["a", "b", "ab", ""], k=rng.randint(1, 4)), rng.choices("/é", k=rng.randint(0, 4))
+        return ".".join(labels), "".join(letters)
+
+    def best(host, path):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        fitting.sort(key=lambda rule: (-len(rule.host + rule.path), rule.verdict, rule.host + rule.path))
+        return astuple(fitting[0]) if fitting else (None, None, None)
+
+    rules = [Rule(rng.choice([ALLOW, BLOCK]), host, path) for host, path in (place() for _ in range(90)) if host]
+    places = [place() for _ in range(900)]
+    found = rule_finder(given_as(rules))(spark.createDataFrame(places, "host string, path string"))
+    assert_rows(found.select("host", "path", "fit.*"), [(*one, *best(*one)) for one in places])
+
+
+def test_many_rules_and_pages_of_one_host_are_not_paired(spark):
+    host, path = F.lit("video.test").alias("host"), F.format_string("/watch/%d/", "id").alias("path")
+    rules = spark.range(0, 300_000, 3).select(F.lit(BLOCK).alias("verdict"), host, path)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = rule_finder(rules)(spark.range(300_000).select("id", host, path))
+        counts = found.groupBy(F.col("id") % 3 == 0, "fit.verdict").count()
+        assert_rows(counts, [(True, BLOCK, 100_000), (False, None, 200_000)])
+        assert not re.search("Python|Arrow|Broadcast|Cartesian|NestedLoop", final_plan(counts))
+
+
+def test_a_stored_rule_without_a_path_covers_its_host(spark):
+    with_fit = rule_finder(spark.createDataFrame([(BLOCK, "a.test", None)] * 2, RULES))
+    found = with_fit(spark.createDataFrame([("." * 100_000 + "a.test", "/x")], "host string, path string"))
+    assert_rows(found.select("fit.*"), [(BLOCK, "a.test", "/")])
+
+
+@pytest.mark.parametrize("row", [("deny", "a.test", "/"), (None, "a.test", "/"), (BLOCK, None, "/"), (BLOCK, "", "/")])
+def test_a_stored_row_that_is_no_rule_is_refused(spark, row):
+    with pytest.raises(PySparkException, match="not a rule"):
+        rule_finder(spark.createDataFrame([row], RULES))
