@@ -1,12 +1,13 @@
 """Token ids of whole texts from a ``tokenizers`` vocabulary, encoding a repeated word only once where that is exact."""
 
 import json
-import re
+import string
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from heliovane.llm.ragged import bounds_of, packed, ranges
@@ -35,19 +36,21 @@ _WORD_LEVEL_STEPS = {
     },
 }
 
-_BLANK, _ALPHANUMERIC, _PUNCTUATION, _OTHER = range(4)
+_BLANK, _PUNCTUATION, _OTHER = range(3)
 _BLANKS = " \t\n\r"
 _MARKS = '!"#$%&()*+,-./:;=?@[\\]^`{}~'
 _KINDS = bytes(
-    _BLANK if char in _BLANKS else _PUNCTUATION if char in _MARKS else _ALPHANUMERIC if char.isalnum() else _OTHER
-    for char in map(chr, range(128))
-).ljust(256, bytes([_OTHER]))
+    _BLANK if char in _BLANKS else _PUNCTUATION if char in _MARKS else _OTHER for char in map(chr, range(256))
+)
 
 # The Latin, Greek and Cyrillic letters lie below this code point. None of them combines with its neighbour.
 _END_OF_PLAIN_LETTERS = 0x530
 
 _WORDS_PER_STEP = 2_000
 
+# In a spelled word, this takes the place of every character that isn't a plain letter.
+_NOT_PLAIN = "?"
+
 
 def _survives_cutting(special_token: dict) -> bool:
     """Whether a special token is neither cut apart nor taken for a plain word."""
@@ -88,12 +91,13 @@ class TextEncoder:
             yield ids, bounds_of(lengths)
 
 
-def _cut(texts: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
+def _cut(texts: list[bytes], ends_word: np.ndarray) -> tuple[pa.BinaryArray, np.ndarray]:
     """Cut at ASCII blanks and before punctuation that follows a word: all words, and the bounds of each text's."""
     raw = b"\n".join([b"", *texts, b""])
     kinds = np.frombuffer(raw.translate(_KINDS), np.uint8)
-    solid = kinds != _BLANK
-    seam = (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)
+    solid, seam = kinds != _BLANK, kinds[1:] == _PUNCTUATION
+    before_marks, data = np.flatnonzero(seam), np.frombuffer(raw, np.uint8)
+    seam[before_marks] = ends_word[data[before_marks - 1], data[before_marks]]
     starts, ends = np.flatnonzero((solid[1:] > solid[:-1]) | seam), np.flatnonzero((solid[1:] < solid[:-1]) | seam)
     words = packed(np.frombuffer(raw.translate(None, _BLANKS.encode()), np.uint8), bounds_of(ends - starts))
     return words, np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
@@ -107,33 +111,59 @@ def _plain_letters(tokenizer: Tokenizer) -> dict[int, str]:
     return {ord(letter): split(form)[0][0] for letter, form in normalised if form.isalpha()}
 
 
+def _word_ends(letters: Iterable[int]) -> np.ndarray:
+    """For every two bytes, whether they end with an ASCII digit or one of these letters, which take two at most."""
+    ends_word = np.zeros((256, 256), bool)
+    for code in [*letters, *string.digits.encode()]:
+        *lead, last = chr(code).encode()
+        ends_word[lead or slice(None), last] = True
+    return ends_word
+
+
+def _spelling_table(letters: dict[int, str]) -> np.ndarray:
+    """Per code point, those that spell it, filled up with zeros. The last row stands for all higher ones."""
+    forms = letters | {ord("\n"): "\n"}
+    table = np.array([forms.get(code, _NOT_PLAIN) for code in range(_END_OF_PLAIN_LETTERS + 1)])
+    return table.view(np.uint32).reshape(table.size, -1).astype("<u2")
+
+
 class WordEncoder(TextEncoder):
     """The same ids for a tokenizer that :func:`is_word_level`, with each distinct word of a call encoded once."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._spelling = _plain_letters(self._tokenizer)
-        self._plain_word = re.compile(f"[{''.join(map(chr, self._spelling))}]+")
+        letters = _plain_letters(self._tokenizer)
+        self._spelling, self._ends_word = _spelling_table(letters), _word_ends(letters)
+
+    def _spelled(self, lines: str) -> str:
+        forms = self._spelling.take(np.frombuffer(lines.encode("utf-32-le"), "<u4"), axis=0, mode="clip").ravel()
+        return forms.compress(forms > 0).tobytes().decode("utf-16-le")
 
     def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """A word of plain letters reaches the model in one piece, so the costly steps before that are skipped."""
-        tokenize, is_plain, spelling = self._tokenizer.model.tokenize, self._plain_word.fullmatch, self._spelling
-        decoded = (word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False))
+        lines = b"\n".join([*words.to_numpy(zero_copy_only=False), b""]).decode(errors="replace")
+        tokenize = self._tokenizer.model.tokenize
         return _flat(
             [
-                [token.id for token in tokenize(word.translate(spelling))] if is_plain(word) else self._encode_one(word)
-                for word in decoded
+                self._encode_one(word) if _NOT_PLAIN in spelled else [token.id for token in tokenize(spelled)]
+                for word, spelled in zip(lines.split("\n")[:-1], self._spelled(lines).split("\n"))
             ]
         )
 
+    def _encode_distinct(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and the start and length of each word's. In sorted order, neighbours look up the same merges."""
+        order = pc.sort_indices(words).to_numpy()
+        steps = np.array_split(order, order.size // _WORDS_PER_STEP + 1)
+        ids, lengths = map(np.concatenate, zip(*(self._encode_words(words.take(step)) for step in steps)))
+        place = np.empty(order.size, np.int64)
+        place[order] = np.arange(order.size)
+        return ids, bounds_of(lengths)[place], lengths[place]
+
     def encode(self, portions: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each portion of texts, the ids of all of them and the bounds of each one's."""
-        words, text_bounds = zip(*map(_cut, portions))
+        words, text_bounds = zip(*(_cut(texts, self._ends_word) for texts in portions))
         words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        steps = range(0, len(words.dictionary) + 1, _WORDS_PER_STEP)
-        encoded = (self._encode_words(words.dictionary.slice(first, _WORDS_PER_STEP)) for first in steps)
-        ids, lengths = map(np.concatenate, zip(*encoded))
-
-        starts, portion_ends = bounds_of(lengths), np.cumsum([bounds[-1] for bounds in text_bounds])
+        ids, starts, lengths = self._encode_distinct(words.dictionary)
+        portion_ends = np.cumsum([bounds[-1] for bounds in text_bounds])
         for codes, bounds in zip(np.split(words.indices.to_numpy(), portion_ends), text_bounds):
             yield ids.take(ranges(starts[codes], lengths[codes])), bounds_of(lengths[codes])[bounds]

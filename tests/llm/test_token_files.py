@@ -55,6 +55,16 @@ def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     assert found == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_short_character_is_encoded_alike_inside_a_word_and_before_punctuation(encoders):
+    by_word, whole = encoders
+    texts = [f"{char}. a{char}b {char}{char}!? é{char}=\u0338".encode() for char in map(chr, range(0x1000))]
+    # These bytes are invalid UTF-8 on purpose.
+    texts += [b"caf\xc3 au\xa9. lait\xe2\x80", b"\xe2\xc3\xa9, \xc3a."]
+    ids, bounds = next(by_word.encode([texts]))
+    expected = whole.encode_batch([text.decode(errors="replace") for text in texts], add_special_tokens=False)
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [one.ids for one in expected]
+
+
 @pytest.mark.parametrize(("name", "end_id"), [("word_bpe_49k.json", 2), ("byte_bpe_50k.json", 70_000)])
 def test_a_corpus_comes_back_in_order_with_its_ids(spark, tmp_path, name, end_id):
     rng, file, folder = random.Random(1), os.path.join(os.environ["TOKENIZER_DIR"], name), tmp_path / "corpus"
