@@ -9,6 +9,8 @@ Four kinds of evidence are weighed, and the strongest gives the score and the re
   sites around it were off in the same way that day, in which case it was the weather.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,11 @@ from heliovane.functions.geo import AXES, cartesian, chord, great_circle_m, grid
 from heliovane.functions.limits import has_impossible_value, is_plausible
 from heliovane.functions.timeparts import DAY, HOUR, epoch_to_date, floor_to
 from heliovane.models.linear import logistic
-from heliovane.operators.joins import attach
+from heliovane.operators.joins import as_lookup, attach
+from heliovane.operators.series import by_week
 from heliovane.quality.timeline import stuck_sensor_runs
 from heliovane.schemas import OBSERVATION, SITE
+from heliovane.session import tasks_for
 from heliovane.sources.scratch import materialize
 
 # The least spread assumed for each sensor, in its own unit, so that a quiet site doesn't make noise alarming.
@@ -31,8 +35,9 @@ POSITION_TOLERANCE_M = 10_000
 # In a seasonal normal, the site's all-year mean counts for as much as this many readings.
 ALL_YEAR_WEIGHT = 1.0
 
-# Sites are pooled in cubes of these sides. One of the largest holds the whole Earth.
+# Sites are pooled in nested cubes of these sides. One of the largest holds the whole Earth; the next are its regions.
 CUBE_SIDES_M = (32_000.0, 128_000.0, 512_000.0, 2_048_000.0, 16_384_000.0)
+_REGION_SIDE_M, _EARTH_SIDE_M = CUBE_SIDES_M[-2:]
 
 # The guess that the weather was normal counts for as much as a site at this distance.
 WEATHER_SCALE_M = 500_000.0
@@ -43,44 +48,88 @@ WRONG_POSITION_SCORE = 0.99
 STUCK_SCORE = 0.95
 
 _SLOT_KEY = ["slot", SITE]
-_DAY_KEY = ["obs_date", SITE]
+_DAY_KEY = ["day", SITE]
+_MONTH_KEY = ["month", SITE]
+_SEASON_KEY = ["season", SITE]
+
+
+def _month(dt: Column) -> Column:
+    """The UTC month as the number ``yyyyMM``, or 0 for a time that no calendar holds."""
+    date = epoch_to_date(dt)
+    return F.when(dt.isNotNull(), F.zeroifnull(F.year(date) * 100 + F.month(date)))
+
+
+def _season(month: Column) -> Column:
+    return month % 100
+
+
+def _time_of_day(dt: Column) -> Column:
+    """The second of the day at which a time's slot starts."""
+    return floor_to(F.pmod(dt, F.lit(DAY)), SLOT)
+
+
+def _plausible(name: str) -> Column:
+    return F.when(is_plausible(name), F.col(name).cast("double"))
+
+
+def _lookup(key: str, values: Iterable[str]) -> Column:
+    """Aggregate: a map from each row's ``key`` to a struct of its ``values``."""
+    return F.map_from_entries(F.collect_list(F.struct(key, F.struct(*values))))
 
 
-def _slot_moments(slotted: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of each sensor's plausible values, per site and slot."""
+def _by_month(periods: DataFrame, start: str, name: str) -> DataFrame:
+    """Rows of a site's days or slots as one row per month, with a map ``name`` from their ``start`` to the rest."""
+    values = [column for column in periods.columns if column not in (SITE, start)]
+    return periods.groupBy(_month(F.col(start)).alias("month"), SITE).agg(_lookup(start, values).alias(name))
+
+
+def _slot_moments(timed: DataFrame) -> DataFrame:
+    """Count, sum and sum of squares of each sensor's plausible values, per site, season and slot of the day."""
     moments = []
     for name in MIN_SPREAD:
-        value = F.when(is_plausible(name), F.col(name).cast("double"))
+        value = _plausible(name)
         moments += [
             F.count(value).alias(f"{name}_count"),
             F.sum(value).alias(f"{name}_sum"),
             F.sum(value * value).alias(f"{name}_squares"),
         ]
-    slots = slotted.dropna(subset="slot").groupBy(*_SLOT_KEY).agg(*moments)
-    return slots.withColumn("obs_date", epoch_to_date(F.col("slot")))
+    dt = F.col("dt")
+    return timed.groupBy(SITE, _season(_month(dt)).alias("season"), _time_of_day(dt).alias("time_of_day")).agg(*moments)
 
 
 def _expectations(moments: DataFrame) -> DataFrame:
-    """Per site and slot, each sensor's ``normal`` value, its ``spread``, and the summed ``excess`` over normal."""
+    """Per site and season, what is ``expected`` at each time of day: every sensor's ``normal`` value and ``spread``."""
     site = Window.partitionBy(SITE)
-    season = Window.partitionBy(SITE, F.month("obs_date"), F.pmod("slot", F.lit(DAY)))
-    normals, departures = {}, {}
+    normals, spreads = {}, {}
     for name, min_spread in MIN_SPREAD.items():
         count, total, squares, normal = (F.col(f"{name}_{part}") for part in ("count", "sum", "squares", "normal"))
         all_year = F.try_divide(F.sum(total).over(site), F.sum(count).over(site))
-        blended_total = F.coalesce(F.sum(total).over(season), F.lit(0.0)) + ALL_YEAR_WEIGHT * all_year
-        normals[f"{name}_normal"] = blended_total / (F.sum(count).over(season) + ALL_YEAR_WEIGHT)
+        normals[f"{name}_normal"] = (F.zeroifnull(total) + ALL_YEAR_WEIGHT * all_year) / (count + ALL_YEAR_WEIGHT)
 
         squared_residuals = F.sum(squares - 2 * normal * total + count * normal * normal).over(site)
         variance = F.try_divide(squared_residuals, F.sum(count).over(site))
-        departures[f"{name}_spread"] = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
-        departures[f"{name}_excess"] = total - count * normal
-    by_site = moments.repartition(SITE).withColumns(normals).withColumns(departures)
-    return by_site.select(*_SLOT_KEY, "obs_date", *normals, *departures, *(f"{name}_count" for name in MIN_SPREAD))
+        spreads[f"{name}_spread"] = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
+    by_site = moments.withColumns(normals).withColumns(spreads)
+    return by_site.groupBy(*_SEASON_KEY).agg(_lookup("time_of_day", [*normals, *spreads]).alias("expected"))
+
+
+def _daily_anomalies(timed: DataFrame, expectations: DataFrame) -> DataFrame:
+    """Per site and day, the mean excess of each sensor's plausible values over normal."""
+    dt, starts = F.col("dt"), range(0, DAY, SLOT)
+    totals, anomalies = [], []
+    for name in MIN_SPREAD:
+        counts = {start: f"{name}_count_{start}" for start in starts}
+        totals.append(F.sum(_plausible(name)).alias(name))
+        totals += [F.count_if(is_plausible(name) & (F.col("time_of_day") == at)).alias(counts[at]) for at in starts]
+        normal_total = sum(F.zeroifnull(F.col(counts[at]) * F.col("expected")[at][f"{name}_normal"]) for at in starts)
+        anomalies.append(F.try_divide(F.col(name) - normal_total, sum(map(F.col, counts.values()))).alias(name))
+    days = timed.withColumns({"day": floor_to(dt, DAY), "time_of_day": _time_of_day(dt)}).groupBy(*_DAY_KEY)
+    in_season = days.agg(*totals).withColumn("season", _season(_month(F.col("day"))))
+    return in_season.join(expectations, _SEASON_KEY).select(*_DAY_KEY, *anomalies)
 
 
 def _surroundings(sites: DataFrame) -> DataFrame:
-    """Each site's ``cube`` of every size, with the ``weight`` that the other sites in it have for this one.
+    """Each site's ``region`` and its ``cubes`` of every size, with the ``weight`` of their other sites for this one.
 
     That is the inverse cube of their root mean square distance, which follows from the cube's centre and spread.
     """
@@ -96,25 +145,44 @@ def _surroundings(sites: DataFrame) -> DataFrame:
     n_sites = F.col("n_sites")
     distance = F.sqrt((F.pow(chord(point, F.col("centre")), 2) + F.col("variance")) * n_sites / (n_sites - 1))
     weight = F.pow(WEATHER_SCALE_M / (distance + POSITION_TOLERANCE_M), 3)
-    return attach(cubes, crowds.where(n_sites > 1), ["cube"]).select(SITE, "cube", weight.alias("weight"))
+    return (
+        attach(cubes, crowds.where(n_sites > 1), ["cube"])
+        .groupBy(SITE, F.xxhash64(grid_cell(point, _REGION_SIDE_M)).alias("region"))
+        .agg(F.collect_list(F.struct(side, "cube", weight.alias("weight"))).alias("cubes"))
+    )
 
 
-def _neighbour_anomalies(expectations: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per site and date, how far from normal all other sites were, the near ones weighing most.
+def _neighbour_anomalies(anomalies: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and day, how far from normal all other sites were, the near ones weighing most.
 
     No two sites are compared. Anomalies are summed in cubes of several sizes, and each site takes its own out again.
+    One shuffle by region and day serves all cubes within a region. The Earth's sums, a row a day, are looked up.
     """
-    anomalies = (F.try_divide(F.sum(f"{name}_excess"), F.sum(f"{name}_count")).alias(name) for name in MIN_SPREAD)
-    days = materialize(expectations.groupBy(*_DAY_KEY).agg(*anomalies).join(_surroundings(sites), SITE), "anomalies")
+    days = anomalies.join(_surroundings(sites), SITE)
+    per_cube = [*_DAY_KEY, "region", *MIN_SPREAD, F.inline("cubes")]
 
-    totals, nearby, weight = [], [], F.col("weight")
+    totals, nearby, weight = {}, [], F.col("weight")
     for name in MIN_SPREAD:
-        totals += [F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count")]
+        totals |= {f"{name}_sum": F.sum(name), f"{name}_count": F.count(name)}
         others_sum = F.col(f"{name}_sum") - F.coalesce(name, F.lit(0.0))
         others_count = F.col(f"{name}_count") - F.col(name).isNotNull().cast("int")
         nearby.append((F.sum(weight * others_sum) / (F.sum(weight * others_count) + 1)).alias(f"{name}_nearby"))
-    in_cubes = days.groupBy("cube", "obs_date").agg(*totals)
-    return attach(days, in_cubes, ["cube", "obs_date"]).groupBy(*_DAY_KEY).agg(*nearby)
+    earth = (
+        days.select(*per_cube)
+        .where(F.col("side") == _EARTH_SIDE_M)
+        .groupBy("cube", "day")
+        .agg(F.struct(*(total.alias(name) for name, total in totals.items())).alias("earth"))
+    )
+    in_cube = Window.partitionBy("cube", "day", "region")
+    return (
+        days.repartition(tasks_for(anomalies, len(CUBE_SIDES_M)), "day", "region")
+        .select(*per_cube)
+        .withColumns({name: total.over(in_cube) for name, total in totals.items()})
+        .join(as_lookup(materialize(earth, "earth")), ["cube", "day"], "left")
+        .withColumns({name: F.coalesce(F.col("earth")[name], name) for name in totals})
+        .groupBy(*_DAY_KEY)
+        .agg(*nearby)
+    )
 
 
 def _stuck_slots(readings: DataFrame) -> DataFrame:
@@ -128,7 +196,8 @@ def _stuck_slots(readings: DataFrame) -> DataFrame:
         own = F.col("measure") == name
         edges.append(F.max(F.when(own & (first <= slot), last)).alias(f"{name}_stuck_until"))
         edges.append(F.min(F.when(own & (first > slot), first)).alias(f"{name}_stuck_from"))
-    stretches = stuck_sensor_runs(readings.where(F.col("dt") > 0), STICKING_SENSORS, min_seconds=SLOT)
+    weeks = by_week(readings.where(F.col("dt") > 0), [SITE])
+    stretches = stuck_sensor_runs(weeks, STICKING_SENSORS, min_seconds=SLOT)
     touched = F.explode(F.sequence(floor_to(first, SLOT), last, F.lit(SLOT)))
     return stretches.withColumn("slot", touched).groupBy(*_SLOT_KEY).agg(*edges)
 
@@ -164,20 +233,29 @@ def _evidence() -> dict[str, Column]:
 def sensor_fault_scoring(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Every reading with a ``fault_score`` from 0 to 1 and, from 0.5 up, the ``fault_reason``.
 
-    All that is learned is gathered per site and six-hour slot, so the readings are joined only once.
+    All that is learned is gathered in one row per site and month, so the readings are joined only once
+    and nothing that holds for a season or a day is repeated for each of its slots.
     """
-    slotted = readings.withColumn("slot", floor_to(F.col("dt"), SLOT))
-    expectations = materialize(_expectations(_slot_moments(slotted)), "expectations")
+    dt = F.col("dt")
+    timed = readings.where(dt.isNotNull())
+    expectations = materialize(_expectations(_slot_moments(timed)), "expectations")
+    anomalies = materialize(_daily_anomalies(timed, expectations), "anomalies")
+    months = anomalies.select(_month(F.col("day")).alias("month"), SITE).distinct()
     context = (
-        expectations.join(_neighbour_anomalies(expectations, sites), _DAY_KEY, "left")
-        .join(_stuck_slots(readings), _SLOT_KEY, "left")
+        months.withColumn("season", _season(F.col("month")))
         .join(sites.select(SITE, F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")), SITE, "left")
+        .join(expectations, _SEASON_KEY)
+        .join(_by_month(_neighbour_anomalies(anomalies, sites), "day", "nearby"), _MONTH_KEY, "left")
+        .join(_by_month(_stuck_slots(readings), "slot", "stuck"), _MONTH_KEY, "left")
     )
+    keys = {"expected": _time_of_day(dt), "nearby": floor_to(dt, DAY), "stuck": floor_to(dt, SLOT)}
     evidence = _evidence()
     score = F.col("fault_score")
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in evidence))
     return (
-        attach(slotted, context, _SLOT_KEY, "left")
+        attach(readings.withColumn("month", _month(dt)), context, _MONTH_KEY, "left")
+        .withColumns({name: F.try_element_at(name, key) for name, key in keys.items()})
+        .select(*OBSERVATION.names, "site_lat", "site_lon", *(f"{name}.*" for name in keys))
         .withColumns(evidence)
         .withColumn("fault_score", F.greatest(F.lit(0.0), *evidence))
         .select(*OBSERVATION.names, score, F.when(score >= 0.5, reason).alias("fault_reason"))

@@ -11,11 +11,27 @@ from pyspark.sql import functions as F
 
 from heliovane.functions.timeparts import WEEK
 from heliovane.operators.cleaning import drop_incomplete
+from heliovane.session import tasks_for
+
+
+def _week() -> Column:
+    return F.floor(F.col("dt") / WEEK)
+
+
+def by_week(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each week of a series together, so that its points and their runs need no shuffle of their own.
+
+    Copies then collapse after this one shuffle, instead of before the first of two.
+    A task holds each row twice, once to collapse it and once to sort it.
+    """
+    return rows.repartition(tasks_for(rows, fan_out=2), *keys, _week())
 
 
 def points_per_second(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One point per series and second, with the greatest of each of the ``values`` reported for it."""
-    return drop_incomplete(rows, ["dt"]).groupBy("dt", *keys).agg(*(F.max(name).alias(name) for name in values))
+    # The week splits no group, but lets rows that come from by_week stay where they are.
+    seconds = drop_incomplete(rows, ["dt"]).groupBy("dt", _week().alias("week"), *keys)
+    return seconds.agg(*(F.max(name).alias(name) for name in values)).drop("week")
 
 
 def _in_blocks(points: DataFrame, keys: Sequence[str], block: Column) -> tuple[DataFrame, list[str]]:
@@ -83,7 +99,7 @@ def equal_value_runs(
         raise ValueError("a run has at least two points")
     qualifies = (F.col("n_points") >= min_points) & (F.col("last_dt") - F.col("first_dt") >= min_seconds)
 
-    blocked, block = _in_blocks(points, keys, F.floor(F.col("dt") / WEEK))
+    blocked, block = _in_blocks(points, keys, _week())
     in_week = Window.partitionBy(*block, "measure").orderBy("dt")
     repeats = F.col("repeats")
     first_position = F.min(F.col("position") - repeats.cast("int"))
