@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from heliovane.models.faults import sensor_fault_scoring
+from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
 from heliovane.operators.gold import stack
-from heliovane.schemas import OBSERVATION, SITE, SITE_CONFIG
+from heliovane.schemas import FAULT_TICKET, OBSERVATION, SITE, SITE_CONFIG
 from tests.support import DAY, HOUR, MIDNIGHT, assert_rows, final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -52,3 +52,11 @@ def test_fault_scoring_shuffles_the_readings_twice_and_little_else(spark, scored
         assert sum(n_rows for _, n_rows in shuffles(scored.select("*"))) < 2.5 * N_SITES * N_TIMES
     stuck = [("site 0", dt, "stuck_wind_speed") for dt in range(STUCK_FROM, STUCK_UNTIL + 1, 2 * HOUR)]
     assert_rows(scored.where("fault_score >= 0.5").select(SITE, "dt", "fault_reason"), stuck)
+
+
+def test_the_ticket_check_shuffles_the_readings_only_once_more(spark, scored):
+    tickets = [(number, f"site {number}", "anemometer", STUCK_FROM, STUCK_UNTIL) for number in range(2)]
+    with settings(spark, NO_BROADCAST):
+        checked = fault_ticket_check(scored, spark.createDataFrame(tickets, FAULT_TICKET))
+        assert sum(n_rows for _, n_rows in shuffles(checked)) < 3.5 * N_SITES * N_TIMES
+        assert_rows(checked, [(*tickets[0], 25, 25, "confirmed"), (*tickets[1], 25, 0, "unconfirmed")])
