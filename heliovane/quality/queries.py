@@ -6,7 +6,7 @@ from heliovane.operators.gold import stack
 from heliovane.quality import coverage, feed, raw_files, readings, timeline
 from heliovane.sources.parquet import replace_table
 from heliovane.sources.restore import scratch_lake
-from heliovane.sources.tables import Source, load, load_spread
+from heliovane.sources.tables import Source, load, load_in_short_splits, load_spread
 
 
 def landing_file_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,7 +31,7 @@ def history_schema_census(spark: SparkSession, source: Source) -> DataFrame:
 
 def reading_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Missing values, impossible values and repeats per site."""
-    return readings.reading_quality_profile(load(spark, source, "readings"))
+    return readings.reading_quality_profile(load_in_short_splits(spark, source, "readings"))
 
 
 def batch_stream_reconcile(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
 from heliovane.operators.gold import stack
+from heliovane.quality import queries as quality
 from heliovane.schemas import FAULT_TICKET, OBSERVATION, SITE, SITE_CONFIG
-from tests.support import DAY, HOUR, MIDNIGHT, assert_rows, final_plan, settings
+from tests.support import DAY, HOUR, MIDNIGHT, assert_rows, final_plan, frame, reading, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Each file counts as that large, and the number of cores does not shorten the splits.
+FILES_OF_8_MB = {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
 N_SITES, N_TIMES = 8, 720
 STUCK_FROM, STUCK_UNTIL = MIDNIGHT + 30 * DAY, MIDNIGHT + 32 * DAY
 
@@ -60,3 +63,18 @@ def test_the_ticket_check_shuffles_the_readings_only_once_more(spark, scored):
         checked = fault_ticket_check(scored, spark.createDataFrame(tickets, FAULT_TICKET))
         assert sum(n_rows for _, n_rows in shuffles(checked)) < 3.5 * N_SITES * N_TIMES
         assert_rows(checked, [(*tickets[0], 25, 25, "confirmed"), (*tickets[1], 25, 0, "unconfirmed")])
+
+
+def test_the_quality_profile_reads_short_splits_and_finds_conflicts_across_them(spark, tmp_path):
+    rows = [reading(dt=1), reading(dt=1), reading(dt=2, temp=0.0), reading(dt=2, temp=-0.0)]
+    rows += [reading(dt=3, lat=None), reading(dt=3, lat=None), reading(dt=4, clouds=None), reading(dt=4)]
+    rows += [reading(dt=5, lon=21.0), reading(dt=5), reading(dt=None, temp=-999.0), reading(dt=None)]
+    frame(spark, rows).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "readings.parquet"))
+
+    with settings(spark, FILES_OF_8_MB):
+        before = spark.conf.getAll
+        profile = quality.reading_quality_profile(spark, str(tmp_path))
+        n_scan_tasks, _ = shuffles(profile)[-1]
+        assert n_scan_tasks == 6
+        assert profile.sparkSession is spark and spark.conf.getAll == before
+    assert_rows(profile, [("north", 12, 2, 0, 0, 0, 1, 1, 5, 2)])
