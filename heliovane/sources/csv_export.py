@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from heliovane.session import tuned_for_small_files
+from heliovane.session import preferring, tuned_for_small_files
 from heliovane.sources import folders
 from heliovane.sources.listing import list_files, spread_files
 from heliovane.sources.object_store import ObjectStore, map_with_store
 
 ROWS_PER_FILE = 1_000_000
 MAX_COLUMNS = 1_000
+MAX_OPEN_FILES = 100
 
 # RFC 4180 quoting with spaces kept, so that any site name survives the trip.
 _DIALECT = {
@@ -32,6 +33,8 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False, partition_
     """Replace the CSV copy at ``path``. Every file has a header.
 
     ``single_file`` makes one task write all rows, so it suits only exports meant to be opened by hand.
+    With ``partition_by``, a task keeps a file open per folder and holds no rows. Only one that meets
+    :data:`MAX_OPEN_FILES` folders sorts the rest of its rows by folder, on disk if need be.
     """
     if single_file:
         writer = rows.repartition(1).write.option("maxRecordsPerFile", 0)
@@ -39,7 +42,8 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False, partition_
         writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
-    with tuned_for_small_files(rows.sparkSession):
+    spark, unsorted = rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+    with tuned_for_small_files(spark), preferring(spark, unsorted):
         writer.options(partitionOverwriteMode="static", **_DIALECT).csv(path, mode="overwrite")
 
 

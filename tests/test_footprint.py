@@ -1,5 +1,7 @@
 """What the heavy queries shuffle, and how much of it one task holds. All readings are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
 from heliovane.operators.gold import stack
 from heliovane.quality import queries as quality
 from heliovane.schemas import FAULT_TICKET, OBSERVATION, SITE, SITE_CONFIG
+from heliovane.sources import queries as sources
 from tests.support import DAY, HOUR, MIDNIGHT, assert_rows, final_plan, frame, reading, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -78,3 +81,27 @@ def test_the_quality_profile_reads_short_splits_and_finds_conflicts_across_them(
         assert n_scan_tasks == 6
         assert profile.sparkSession is spark and spark.conf.getAll == before
     assert_rows(profile, [("north", 12, 2, 0, 0, 0, 1, 1, 5, 2)])
+
+
+def readings_until_exported(spark, folder):
+    """One task's readings of two years, which go on until a CSV file is begun in ``folder`` and fail if none is."""
+
+    def until_exported(batches):
+        (batch,) = batches
+        for _ in range(1_000):
+            yield batch
+            if any(Path(folder).rglob("*.csv")):
+                return
+        raise RuntimeError("the export holds its rows back")
+
+    pair = frame(spark, [reading(dt=MIDNIGHT - 1), reading(dt=MIDNIGHT)] * 500)
+    return pair.coalesce(1).mapInArrow(until_exported, OBSERVATION)
+
+
+def test_a_csv_tree_is_written_as_its_rows_arrive(spark, lake, monkeypatch):
+    monkeypatch.setattr(sources, "scratch_lake", lambda _: lake)
+    monkeypatch.setattr(sources, "load", lambda *_: readings_until_exported(spark, lake.root))
+    gold = sources.scan_csv_tree(spark, "unused")
+    counts = dict(gold.groupBy("dt").count().collect())
+    assert counts[MIDNIGHT - 1] == counts[MIDNIGHT] >= 500
+    assert sorted(file.parent.name for file in Path(lake.root).rglob("*.csv")) == ["year=2023", "year=2024"]
