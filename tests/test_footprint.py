@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
 from heliovane.operators.gold import stack
+from heliovane.plans import queries as plans
 from heliovane.quality import queries as quality
 from heliovane.schemas import FAULT_TICKET, OBSERVATION, SITE, SITE_CONFIG
 from heliovane.sources import queries as sources
@@ -105,3 +106,11 @@ def test_a_csv_tree_is_written_as_its_rows_arrive(spark, lake, monkeypatch):
     counts = dict(gold.groupBy("dt").count().collect())
     assert counts[MIDNIGHT - 1] == counts[MIDNIGHT] >= 500
     assert sorted(file.parent.name for file in Path(lake.root).rglob("*.csv")) == ["year=2023", "year=2024"]
+
+
+def test_the_business_report_exports_its_rows_as_they_arrive(spark, lake, monkeypatch):
+    monkeypatch.setattr(plans, "scratch_lake", lambda _: lake)
+    monkeypatch.setattr(plans, "load", lambda *_: readings_until_exported(spark, lake.root))
+    answers = plans.job_business_report(spark, "unused")
+    daily_wind = [("daily_wind", "north", day, 50.0) for day in ("2023-12-31", "2024-01-01")]
+    assert_rows(answers.where("answer = 'daily_wind'"), daily_wind)
