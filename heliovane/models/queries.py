@@ -15,20 +15,21 @@ from heliovane.models import (
     regimes,
     weibull,
 )
+from heliovane.operators.gold import to_gold
 from heliovane.sources.restore import scratch_lake
-from heliovane.sources.tables import Source, load, load_gold
+from heliovane.sources.tables import Source, load, load_gold, load_in_short_splits
 
 TEST_FROM = date(2025, 2, 1)
 
 
 def hourly_solar_bootstrap_band(spark: SparkSession, source: Source) -> DataFrame:
     """The hourly solar profile with a 95% band from 1,000 resamples."""
-    return bootstrap.hourly_solar_bootstrap_band(load_gold(spark, source))
+    return bootstrap.hourly_solar_bootstrap_band(to_gold(load_in_short_splits(spark, source, "readings")))
 
 
 def wind_weibull_fit(spark: SparkSession, source: Source) -> DataFrame:
     """The Weibull distribution of each site's wind speed."""
-    return weibull.wind_weibull_fit(load(spark, source, "readings"))
+    return weibull.wind_weibull_fit(load_in_short_splits(spark, source, "readings"))
 
 
 def wind_long_term_estimate(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,7 +39,7 @@ def wind_long_term_estimate(spark: SparkSession, source: Source) -> DataFrame:
 
 def clipped_site_baseline(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's normal temperature and wind after repeated three-sigma clipping."""
-    return baseline.clipped_site_baseline(load(spark, source, "readings"))
+    return baseline.clipped_site_baseline(load_in_short_splits(spark, source, "readings"))
 
 
 def cloud_solar_regression(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,7 +49,7 @@ def cloud_solar_regression(spark: SparkSession, source: Source) -> DataFrame:
 
 def negative_solar_probability(spark: SparkSession, source: Source) -> DataFrame:
     """Each site's chance of a negative solar score under clear, half and full cover."""
-    return cloud_response.negative_solar_probability(load_gold(spark, source))
+    return cloud_response.negative_solar_probability(to_gold(load_in_short_splits(spark, source, "readings")))
 
 
 def wind_next_day_forecast(spark: SparkSession, source: Source, test_from: date = TEST_FROM) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 from heliovane.operators.cleaning import drop_incomplete
 from heliovane.operators.joins import attach
 from heliovane.schemas import extend
-from heliovane.session import task_count
+from heliovane.session import tasks_for
 from heliovane.sources.scratch import materialize
 
 SHARD_ENTRIES = 100_000
@@ -59,9 +59,11 @@ def histogram_shards(
     """Each group's distinct ``values`` with their ``weight``, as sorted arrays of about ``shard_entries`` at most.
 
     Gives the keys, ``shard``, ``n_shards``, the group's ``summaries`` over its histogram, and ``entries``.
-    Rows with a null key or value are left out.
+    Rows with a null key or value are left out. The more rows, the more tasks build the shards. A task that
+    reads ``rows`` holds their distinct values, so a large table should be read in short splits.
     """
-    histogram = drop_incomplete(rows, [*keys, *values]).groupBy(*keys, *values).agg(F.count("*").alias("weight"))
+    complete = drop_incomplete(rows, [*keys, *values])
+    histogram = complete.groupBy(*keys, *values).agg(F.count("*").alias("weight"))
     # Counting through the weight keeps both uses of the histogram alike, so they share one scan.
     groups = histogram.groupBy(*keys).agg(
         F.ceil(F.count_if(F.col("weight") > 0) / shard_entries).alias("n_shards"),
@@ -70,7 +72,7 @@ def histogram_shards(
     return (
         attach(histogram, groups, keys)
         .withColumn("shard", F.pmod(F.xxhash64(*values), "n_shards"))
-        .repartition(task_count(rows.sparkSession), *keys, "shard")
+        .repartition(tasks_for(complete), *keys, "shard")
         .groupBy(*keys, "shard")
         .agg(
             *(F.first(name).alias(name) for name in ("n_shards", *summaries)),

@@ -5,11 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from heliovane.models import queries as models
 from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
+from heliovane.operators.fitting import histogram_shards
 from heliovane.operators.gold import stack
 from heliovane.plans import queries as plans
 from heliovane.quality import queries as quality
 from heliovane.schemas import FAULT_TICKET, OBSERVATION, SITE, SITE_CONFIG
+from heliovane.session import task_count
 from heliovane.sources import queries as sources
 from tests.support import DAY, HOUR, MIDNIGHT, assert_rows, final_plan, frame, reading, settings
 
@@ -114,3 +117,27 @@ def test_the_business_report_exports_its_rows_as_they_arrive(spark, lake, monkey
     answers = plans.job_business_report(spark, "unused")
     daily_wind = [("daily_wind", "north", day, 50.0) for day in ("2023-12-31", "2024-01-01")]
     assert_rows(answers.where("answer = 'daily_wind'"), daily_wind)
+
+
+@pytest.mark.parametrize(
+    ("module", "name"),
+    [
+        ("baseline", "clipped_site_baseline"),
+        ("bootstrap", "hourly_solar_bootstrap_band"),
+        ("cloud_response", "negative_solar_probability"),
+        ("weibull", "wind_weibull_fit"),
+    ],
+)
+def test_histograms_are_counted_over_short_splits(spark, tmp_path, monkeypatch, module, name):
+    frame(spark, [reading()] * 12).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "readings.parquet"))
+    monkeypatch.setattr(getattr(models, module), name, lambda rows: rows.groupBy(F.spark_partition_id()).count())
+    with settings(spark, FILES_OF_8_MB):
+        assert_rows(getattr(models, name)(spark, str(tmp_path)), [(task, 2) for task in range(6)])
+
+
+def test_histogram_shards_are_built_by_more_tasks_for_more_rows(spark):
+    millions = task_count(spark) + 1
+    rows = spark.range(millions * 1_000_000).select((F.col("id") % 1).alias(SITE), (F.col("id") % 2).alias("value"))
+    shards = histogram_shards(rows, [SITE], ["value"], {})
+    assert shards.rdd.getNumPartitions() >= millions
+    assert [row.entries for row in shards.collect()] == [[(0, millions * 500_000), (1, millions * 500_000)]]
