@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from heliovane.session import preferring, tuned_for_small_files
+from heliovane.session import session_with, tuned_for_small_files
 from heliovane.sources import folders
 from heliovane.sources.listing import list_files, spread_files
 from heliovane.sources.object_store import ObjectStore, map_with_store
+from heliovane.sources.parquet import no_rows
 
 ROWS_PER_FILE = 1_000_000
 MAX_COLUMNS = 1_000
@@ -36,14 +37,17 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False, partition_
     With ``partition_by``, a task keeps a file open per folder and holds no rows. Only one that meets
     :data:`MAX_OPEN_FILES` folders sorts the rest of its rows by folder, on disk if need be.
     """
+    if partition_by is not None:
+        # Another thread's write must not see this setting come and go, so the union moves the rows to a copy.
+        own = session_with(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)})
+        rows = no_rows(own, rows.schema).union(rows)
     if single_file:
         writer = rows.repartition(1).write.option("maxRecordsPerFile", 0)
     else:
         writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by is not None:
         writer = writer.partitionBy(partition_by)
-    spark, unsorted = rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
-    with tuned_for_small_files(spark), preferring(spark, unsorted):
+    with tuned_for_small_files(rows.sparkSession):
         writer.options(partitionOverwriteMode="static", **_DIALECT).csv(path, mode="overwrite")
 
 
