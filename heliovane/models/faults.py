@@ -18,7 +18,7 @@ from heliovane.functions.geo import AXES, cartesian, chord, great_circle_m, grid
 from heliovane.functions.limits import has_impossible_value, is_plausible
 from heliovane.functions.timeparts import DAY, HOUR, epoch_to_date, floor_to
 from heliovane.models.linear import logistic
-from heliovane.operators.joins import as_lookup, attach
+from heliovane.operators.joins import as_lookup, attach, attach_in_parts, join_unsorted
 from heliovane.operators.series import by_week
 from heliovane.quality.timeline import stuck_sensor_runs
 from heliovane.schemas import OBSERVATION, SITE
@@ -47,6 +47,9 @@ EVEN_ODDS_DEVIATION = 5.0
 WRONG_POSITION_SCORE = 0.99
 STUCK_SCORE = 0.95
 
+# What is learned about a site's month takes about as much memory as this many readings.
+_READINGS_PER_CONTEXT = 30
+
 _SLOT_KEY = ["slot", SITE]
 _DAY_KEY = ["day", SITE]
 _MONTH_KEY = ["month", SITE]
@@ -114,7 +117,7 @@ def _expectations(moments: DataFrame) -> DataFrame:
 
 
 def _daily_anomalies(timed: DataFrame, expectations: DataFrame) -> DataFrame:
-    """Per site and day, the mean excess of each sensor's plausible values over normal."""
+    """Per site and day, its ``n_rows`` and the mean excess of each sensor's plausible values over normal."""
     dt, starts = F.col("dt"), range(0, DAY, SLOT)
     totals, anomalies = [], []
     for name in MIN_SPREAD:
@@ -124,8 +127,8 @@ def _daily_anomalies(timed: DataFrame, expectations: DataFrame) -> DataFrame:
         normal_total = sum(F.zeroifnull(F.col(counts[at]) * F.col("expected")[at][f"{name}_normal"]) for at in starts)
         anomalies.append(F.try_divide(F.col(name) - normal_total, sum(map(F.col, counts.values()))).alias(name))
     days = timed.withColumns({"day": floor_to(dt, DAY), "time_of_day": _time_of_day(dt)}).groupBy(*_DAY_KEY)
-    in_season = days.agg(*totals).withColumn("season", _season(_month(F.col("day"))))
-    return in_season.join(expectations, _SEASON_KEY).select(*_DAY_KEY, *anomalies)
+    in_season = days.agg(F.count("*").alias("n_rows"), *totals).withColumn("season", _season(_month(F.col("day"))))
+    return in_season.join(expectations, _SEASON_KEY).select(*_DAY_KEY, "n_rows", *anomalies)
 
 
 def _surroundings(sites: DataFrame) -> DataFrame:
@@ -233,16 +236,18 @@ def _evidence() -> dict[str, Column]:
 def sensor_fault_scoring(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Every reading with a ``fault_score`` from 0 to 1 and, from 0.5 up, the ``fault_reason``.
 
-    All that is learned is gathered in one row per site and month, so the readings are joined only once
+    All that is learned is gathered in one row per site and month, so the readings are joined only once, unsorted,
     and nothing that holds for a season or a day is repeated for each of its slots.
     """
     dt = F.col("dt")
     timed = readings.where(dt.isNotNull())
     expectations = materialize(_expectations(_slot_moments(timed)), "expectations")
     anomalies = materialize(_daily_anomalies(timed, expectations), "anomalies")
-    months = anomalies.select(_month(F.col("day")).alias("month"), SITE).distinct()
+    in_month = anomalies.groupBy(_month(F.col("day")).alias("month"), SITE)
+    months = materialize(in_month.agg(F.sum("n_rows").alias("n_rows")), "months")
+    n_tasks = max(tasks_for(readings), tasks_for(months, _READINGS_PER_CONTEXT))
     context = (
-        months.withColumn("season", _season(F.col("month")))
+        months.select(*_MONTH_KEY, _season(F.col("month")).alias("season"))
         .join(sites.select(SITE, F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon")), SITE, "left")
         .join(expectations, _SEASON_KEY)
         .join(_by_month(_neighbour_anomalies(anomalies, sites), "day", "nearby"), _MONTH_KEY, "left")
@@ -253,7 +258,7 @@ def sensor_fault_scoring(readings: DataFrame, sites: DataFrame) -> DataFrame:
     score = F.col("fault_score")
     reason = F.coalesce(*(F.when(F.col(name) == score, name) for name in evidence))
     return (
-        attach(readings.withColumn("month", _month(dt)), context, _MONTH_KEY, "left")
+        attach_in_parts(readings.withColumn("month", _month(dt)), context, months, _MONTH_KEY, n_tasks)
         .withColumns({name: F.try_element_at(name, key) for name, key in keys.items()})
         .select(*OBSERVATION.names, "site_lat", "site_lon", *(f"{name}.*" for name in keys))
         .withColumns(evidence)
@@ -268,15 +273,15 @@ def fault_ticket_check(scored: DataFrame, tickets: DataFrame, open_seconds: int
     A ticket is ``confirmed`` if most of its readings are flagged, ``unconfirmed`` if they aren't, which
     means a false alarm or a fault that the scores miss, and otherwise has ``no_readings``. The log is kept
     by hand: sites match in any case, swapped times are put in order, and a ticket without an end lasts
-    ``open_seconds``. A ticket meets only the readings of its own site and days.
+    ``open_seconds``. A ticket meets only the readings of its own site and days, which pass by unsorted.
     """
     began, ended = F.col("first_dt"), F.coalesce("last_dt", F.col("first_dt") + open_seconds)
     first, last, site = F.least(began, ended), F.greatest(began, ended), F.lower(SITE).alias("site")
     days = F.explode(F.sequence(F.floor(first / DAY), F.floor(last / DAY))).alias("day")
     periods = tickets.select("ticket_id", site, first.alias("first"), last.alias("last"), days)
+    readings = scored.select(site, "dt", F.floor(F.col("dt") / DAY).alias("day"), "fault_reason")
     counts = (
-        scored.select(site, "dt", F.floor(F.col("dt") / DAY).alias("day"), "fault_reason")
-        .join(periods.hint("merge"), ["day", "site"])
+        join_unsorted(readings, periods, ["day", "site"], tasks_for(periods))
         .where(F.col("dt").between(F.col("first"), F.col("last")))
         .groupBy("ticket_id")
         .agg(F.count("*").alias("n_readings"), F.count("fault_reason").alias("n_flagged"))

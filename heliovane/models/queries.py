@@ -74,7 +74,7 @@ def weather_regimes(spark: SparkSession, source: Source) -> DataFrame:
 
 def sensor_fault_scoring(spark: SparkSession, source: Source) -> DataFrame:
     """Every reading scored for how likely it is a sensor fault."""
-    return faults.sensor_fault_scoring(load(spark, source, "readings"), load(spark, source, "sites"))
+    return faults.sensor_fault_scoring(load_in_short_splits(spark, source, "readings"), load(spark, source, "sites"))
 
 
 def fault_ticket_check(spark: SparkSession, source: Source) -> DataFrame:

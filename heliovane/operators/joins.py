@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliovane.functions.timeparts import DAY, epoch_to_date
+from heliovane.session import ROWS_PER_TASK
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Several parts of large groups may be dealt to one task, so each is well below a task's share.
+ROWS_PER_PART = ROWS_PER_TASK // 4
+
 # A scan's filter is kept to this many ranges by closing the shortest gaps. An exact test follows it.
 _PUSHED_RANGES = 16
 
@@ -36,6 +40,35 @@ def as_lookup(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
+def join_unsorted(rows: DataFrame, held: DataFrame, keys: Sequence[str], n_tasks: int, how: str = "inner") -> DataFrame:
+    """A join in which each task holds its share of ``held``, and ``rows`` pass by without being sorted or spilled.
+
+    That share must fit in memory, so ``n_tasks`` has to grow with ``held``.
+    """
+    shares = held.repartition(n_tasks, *keys).hint("shuffle_hash")
+    return rows.repartition(n_tasks, *keys).join(shares, list(keys), how)
+
+
+def attach_in_parts(
+    rows: DataFrame, per_group: DataFrame, sizes: DataFrame, keys: Sequence[str], n_tasks: int
+) -> DataFrame:
+    """A left :func:`attach` by :func:`join_unsorted`, for rows too many to sort.
+
+    ``sizes`` is a stored table of the groups' ``n_rows``. A group of more than :data:`ROWS_PER_PART` rows is
+    cut into parts that each get a copy of its row. A row's values decide its part, so a rerun task deals alike.
+    """
+    n_parts = F.ceil(F.col("n_rows") / ROWS_PER_PART)
+    large = as_lookup(sizes.where(n_parts > 1).select(*keys, n_parts.alias("n_parts")))
+
+    def with_part(table: DataFrame, part: Column) -> DataFrame:
+        return table.join(large, list(keys), "left").withColumn("part", part).drop("n_parts")
+
+    own_parts = F.coalesce("n_parts", F.lit(1))
+    dealt = with_part(rows, F.pmod(F.xxhash64(*rows.columns), own_parts))
+    copied = with_part(per_group, F.explode(F.sequence(F.lit(0), own_parts - 1)))
+    return join_unsorted(dealt, copied, [*keys, "part"], n_tasks, "left").drop("part")
+
+
 def around_spans(spans: Iterable[tuple[int, int]]) -> Column:
     """Literal ranges of ``dt`` that cover some disjoint spans, ends included, so that a scan can skip the rest."""
     ordered = sorted(spans)

@@ -9,6 +9,7 @@ from heliovane.models import queries as models
 from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
 from heliovane.operators.fitting import histogram_shards
 from heliovane.operators.gold import stack
+from heliovane.operators.joins import ROWS_PER_PART, attach_in_parts
 from heliovane.plans import queries as plans
 from heliovane.quality import queries as quality
 from heliovane.schemas import FAULT_TICKET, OBSERVATION, SITE, SITE_CONFIG
@@ -41,6 +42,25 @@ def shuffles(rows):
     return list(below(rows._jdf.queryExecution().executedPlan()))
 
 
+def columns_sorted_for_joins(rows):
+    """Run a DataFrame, and give the names of all columns that its joins had to sort."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for position in range(node.children().size()):
+            child = node.children().apply(position)
+            if kind == "SortMergeJoinExec":
+                yield from child.schema().fieldNames()
+            yield from below(child)
+
+    final_plan(rows)
+    return set(below(rows._jdf.queryExecution().executedPlan()))
+
+
 @pytest.fixture(scope="module")
 def scored(spark):
     """Two-hourly readings with their scores. One anemometer sticks across the end of a week and a month."""
@@ -72,6 +92,26 @@ def test_the_ticket_check_shuffles_the_readings_only_once_more(spark, scored):
         assert_rows(checked, [(*tickets[0], 25, 25, "confirmed"), (*tickets[1], 25, 0, "unconfirmed")])
 
 
+def test_readings_meet_their_normals_and_their_tickets_unsorted(spark, scored):
+    tickets = [(1, "SITE 0", None, STUCK_UNTIL, STUCK_FROM), (2, "site 0", None, STUCK_UNTIL, None)]
+    with settings(spark, NO_BROADCAST):
+        checked = fault_ticket_check(scored, spark.createDataFrame(tickets, FAULT_TICKET))
+        assert "dt" not in columns_sorted_for_joins(checked)
+        assert_rows(checked, [(*tickets[0], 25, 25, "confirmed"), (*tickets[1], 25, 1, "unconfirmed")])
+
+
+def test_a_large_group_is_attached_by_several_tasks_and_keeps_each_row_once(spark):
+    n_busy, number = 8 * ROWS_PER_PART, F.col("id")
+    site = F.when(number >= 0, "busy").when(number == -1, "quiet").when(number == -2, "unknown")
+    groups = spark.createDataFrame([("busy", n_busy, 1), ("quiet", 1, 2)], [SITE, "n_rows", "value"])
+    rows = spark.range(-3, n_busy).withColumn(SITE, site)
+    attached = attach_in_parts(rows, groups.drop("n_rows"), groups, [SITE], n_tasks=16)
+    assert attached.columns == [SITE, "id", "value"]
+    expected = [("busy", 1, n_busy), ("quiet", 2, 1), ("unknown", None, 1), (None, None, 1)]
+    assert_rows(attached.groupBy(SITE, "value").count(), expected)
+    assert max(n_rows for _, n_rows in attached.groupBy(F.spark_partition_id()).count().collect()) < n_busy / 2
+
+
 def test_the_quality_profile_reads_short_splits_and_finds_conflicts_across_them(spark, tmp_path):
     rows = [reading(dt=1), reading(dt=1), reading(dt=2, temp=0.0), reading(dt=2, temp=-0.0)]
     rows += [reading(dt=3, lat=None), reading(dt=3, lat=None), reading(dt=4, clouds=None), reading(dt=4)]
