@@ -9,19 +9,27 @@ from heliovane.functions.scores import STANDARD, Scoring
 from heliovane.reports.business import business_answers, preview
 from heliovane.reports.solar import cloud_solar_points
 from heliovane.schemas import GOLD
+from heliovane.session import widen_shuffles, with_tasks_up_to
 from heliovane.sources.csv_export import read_csv_tree
-from heliovane.sources.parquet import replace_table
+from heliovane.sources.parquet import read_table, replace_table
 from heliovane.sources.scratch import materialize_observing
 
 log = logging.getLogger(__name__)
 
+# A row may open a group for its date and another for its hour, and a task holds all groups of the bytes it reads.
+GROUPS_PER_ROW = 2
+BYTES_PER_TASK = 8 << 20
+
 
 def write_business_report(spark: SparkSession, csv_root: str, output: str, scoring: Scoring = STANDARD) -> DataFrame:
     """Load every CSV under ``csv_root``, write ``answers`` and ``cloud_solar_points``, and return the answers.
 
     The CSV is parsed once, into a columnar scratch table that all the questions share.
+    A larger export is answered by more tasks rather than by larger ones; the caller's settings stay as they are.
     """
-    gold, n_rows = materialize_observing(read_csv_tree(spark, csv_root, GOLD), "loaded-gold", F.count("*"))
+    own = with_tasks_up_to(spark, BYTES_PER_TASK)
+    gold, n_rows = materialize_observing(read_csv_tree(own, csv_root, GOLD), "loaded-gold", F.count("*"))
+    widen_shuffles(own, GROUPS_PER_ROW * n_rows)
     if n_rows:
         first_rows = "\n".join(str(row.asDict()) for row in preview(gold).collect())
         log.info("loaded %d rows and %d columns, starting with:\n%s", n_rows, len(gold.columns), first_rows)
@@ -29,4 +37,5 @@ def write_business_report(spark: SparkSession, csv_root: str, output: str, scori
         log.warning("no CSV file with rows under %s; the report is empty", csv_root)
 
     replace_table(cloud_solar_points(gold, scoring), f"{output}/cloud_solar_points")
-    return replace_table(business_answers(gold, scoring), f"{output}/answers")
+    answers = replace_table(business_answers(gold, scoring), f"{output}/answers")
+    return read_table(spark, f"{output}/answers", answers.schema)

@@ -10,6 +10,7 @@ from heliovane.plans.business_report import write_business_report
 from heliovane.plans.cleanup import clean_scratch_landing
 from heliovane.plans.lake_runs import run_daily_batch, run_landing_to_gold, run_whole_lake
 from heliovane.schemas import GOLD, SITE
+from heliovane.session import with_splits_up_to
 from heliovane.sources import folders
 from heliovane.sources.listing import site_files_in_inventory
 from heliovane.sources.parquet import replace_table
@@ -21,7 +22,15 @@ from heliovane.sources.restore import (
     restore_processed_stream,
     scratch_lake,
 )
-from heliovane.sources.tables import Source, landing_prefix, load, load_landing_inventory, load_spread, table_path
+from heliovane.sources.tables import (
+    SHORT_SPLIT_BYTES,
+    Source,
+    landing_prefix,
+    load,
+    load_landing_inventory,
+    load_spread,
+    table_path,
+)
 from heliovane.streaming.replay import instalments
 from heliovane.streaming.topic import follow_mirror
 
@@ -156,7 +165,7 @@ def unified_gold_deduped(spark: SparkSession, source: Source) -> DataFrame:
 def job_business_report(spark: SparkSession, source: Source) -> DataFrame:
     """Answer the business questions from a tree of gold CSV exports."""
     lake = scratch_lake(spark)
-    restore_gold_csv(load(spark, source, "readings"), lake)
+    restore_gold_csv(load(with_splits_up_to(spark, SHORT_SPLIT_BYTES), source, "readings"), lake)
     return write_business_report(spark, lake.gold_csv, lake.analytics("business_report"))
 
 

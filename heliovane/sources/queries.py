@@ -7,11 +7,12 @@ from heliovane.operators import envelopes
 from heliovane.operators.gold import stack
 from heliovane.operators.normalize import parse_lines, refine_lines
 from heliovane.schemas import GOLD, OBSERVATION, PROCESSED, SITE
+from heliovane.session import with_splits_up_to
 from heliovane.sources import csv_export
 from heliovane.sources.history import read_history
 from heliovane.sources.parquet import read_optional, read_table, replace_table
 from heliovane.sources.restore import lake_with_history, restore_gold_csv, restore_processed_stream, scratch_lake
-from heliovane.sources.tables import Source, load, load_gold, table_path
+from heliovane.sources.tables import SHORT_SPLIT_BYTES, Source, load, load_gold, table_path
 
 
 def scan_json_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,7 +58,7 @@ def scan_optional(spark: SparkSession, source: Source) -> DataFrame:
 def scan_csv_tree(spark: SparkSession, source: Source) -> DataFrame:
     """Gold exported to nested CSV folders and loaded again with its types."""
     lake = scratch_lake(spark)
-    restore_gold_csv(load(spark, source, "readings"), lake)
+    restore_gold_csv(load(with_splits_up_to(spark, SHORT_SPLIT_BYTES), source, "readings"), lake)
     return csv_export.read_csv_tree(spark, lake.root, GOLD)
 
 

@@ -89,6 +89,9 @@ def restore_processed_stream(stream_readings: DataFrame, lake: Lake) -> None:
 
 
 def restore_gold_csv(readings: DataFrame, lake: Lake) -> None:
-    """Write ``readings`` as gold CSV exports, in a folder for each year."""
+    """Write ``readings`` as gold CSV exports, in a folder for each year.
+
+    A task that meets very many years sorts its rows, so ``readings`` should come in short splits.
+    """
     gold = to_gold(readings)
     export_csv(gold.withColumn("year", F.year("obs_date")), lake.gold_csv, partition_by="year")

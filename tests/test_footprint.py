@@ -10,6 +10,7 @@ from heliovane.models.faults import fault_ticket_check, sensor_fault_scoring
 from heliovane.operators.fitting import histogram_shards
 from heliovane.operators.gold import stack
 from heliovane.operators.joins import ROWS_PER_PART, attach_in_parts
+from heliovane.plans import business_report
 from heliovane.plans import queries as plans
 from heliovane.quality import queries as quality
 from heliovane.schemas import FAULT_TICKET, OBSERVATION, SITE, SITE_CONFIG
@@ -159,6 +160,37 @@ def test_the_business_report_exports_its_rows_as_they_arrive(spark, lake, monkey
     assert_rows(answers.where("answer = 'daily_wind'"), daily_wind)
 
 
+@pytest.mark.parametrize(("module", "name"), [(plans, "job_business_report"), (sources, "scan_csv_tree")])
+def test_gold_is_exported_over_short_splits(spark, tmp_path, lake, monkeypatch, module, name):
+    frame(spark, [reading()] * 12).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "readings.parquet"))
+    monkeypatch.setattr(module, "scratch_lake", lambda _: lake)
+    with settings(spark, FILES_OF_8_MB):
+        getattr(module, name)(spark, str(tmp_path))
+    assert len(list(Path(lake.root).rglob("*.csv"))) == 6
+
+
+def test_a_larger_export_is_answered_by_more_tasks(spark, lake, monkeypatch):
+    widths, answer = [], business_report.business_answers
+
+    def noting_widths(gold, scoring):
+        scan_tasks = gold.select(F.spark_partition_id(), F.input_file_name()).distinct().collect()
+        assert len(dict(scan_tasks)) == len(scan_tasks) > 1
+        widths.append(int(gold.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return answer(gold, scoring)
+
+    monkeypatch.setattr(business_report, "business_answers", noting_widths)
+    monkeypatch.setattr("heliovane.session.ROWS_PER_TASK", 2)
+    days = range(28)
+    plans.restore_gold_csv(frame(spark, [reading(dt=MIDNIGHT + day * DAY) for day in days]).repartition(28), lake)
+    with settings(spark, FILES_OF_8_MB):
+        before = spark.conf.getAll
+        answers = business_report.write_business_report(spark, lake.gold_csv, lake.path("report"))
+        assert answers.sparkSession is spark and spark.conf.getAll == before
+    assert widths == [29]
+    daily_wind = [("daily_wind", "north", f"2024-01-{day + 1:02}", 50.0) for day in days]
+    assert_rows(answers.where("answer = 'daily_wind'"), daily_wind)
+
+
 @pytest.mark.parametrize(
     ("module", "name"),
     [
